@@ -35,9 +35,8 @@ def running_totals(counts: DataFrame, keys: Sequence[str], order: Sequence[str],
         )
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return lookup_join(sliced, offsets, [*keys, "_slice"], "inner", match_nulls=True).withColumns(
-        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_slice) for name in weights}
-    )
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_slice) for name in weights}
+    return lookup_join(sliced, offsets, [*keys, "_slice"], "inner", match_nulls=True).withColumns(so_far).drop("_slice")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
