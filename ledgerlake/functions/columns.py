@@ -41,7 +41,9 @@ def first_label(rules: Mapping[str, Column], otherwise: str | None = None) -> Co
 
 def all_labels(rules: Mapping[str, Column]) -> Column:
     """The labels of all rules that hold, in rule order. A rule that is null does not hold."""
-    return F.array_compact(F.array(*[F.when(holds, label) for label, holds in rules.items()]).cast("array<string>"))
+    labels = F.array(*[F.when(holds, label).otherwise("") for label, holds in rules.items()])
+    # Dropping nulls with array_compact would take the whole projection out of code generation.
+    return F.array_remove(labels.cast("array<string>"), "")
 
 
 def translate_code(code: ColumnOrName, meanings: Mapping[str, object], otherwise: object = None) -> Column:

@@ -11,10 +11,12 @@ from ledgerlake.functions.columns import ColumnOrName, as_column
 SKETCH_BITS = 14
 
 
-def distinct_sketch(value: ColumnOrName) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values.
-
-    They are hashed first, because the sketch takes only a few types and would ignore empty text.
-    """
+def value_hash(value: ColumnOrName) -> Column:
+    """A 64-bit hash that keeps nulls null. A sketch takes only a few types as they are, and ignores empty text."""
     value = as_column(value)
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def distinct_sketch(hashes: ColumnOrName) -> Column:
+    """Aggregate: a HyperLogLog sketch of the non-null ``value_hash`` values."""
+    return F.hll_sketch_agg(as_column(hashes), SKETCH_BITS)

@@ -25,13 +25,13 @@ def compare_columns(baseline: DataFrame, current: DataFrame, columns: Sequence[s
     else. All columns share one scan, and nothing is sampled.
     """
     fields = [baseline.schema[name] for name in columns]
-    both = union_labelled({"baseline": baseline.select(*columns), "current": current.select(*columns)}, "_side")
     slots = ["exact", "real", "label"]
     filled = F.col("exact").isNotNull() | F.col("real").isNotNull() | F.col("label").isNotNull()
     counts = (
-        _with_every_column(both.select("_side", rows_of(map(_typed_cell, fields))), columns)
+        _both_sides(baseline, current, columns)
+        .select("_side", rows_of(map(_typed_cell, fields)))
         .groupBy("column_name", *slots)
-        .agg(*[F.count_if(F.col("_side") == side).alias(f"{side}_rows") for side in SIDES])
+        .agg(*[F.count_if(F.col("_side") == index).alias(f"{side}_rows") for index, side in enumerate(SIDES)])
         .withColumns({side: F.when(filled, F.col(f"{side}_rows")).otherwise(0) for side in SIDES})
     )
     number = F.coalesce(F.col("exact").cast("double"), "real")
@@ -76,8 +76,8 @@ def value_set_drift(before: DataFrame, after: DataFrame, sides: Sequence[str] =
     """
     shared = [name for name in before.columns if name in after.columns]
     compared = [name for name in text_columns(before) if name in shared]
-    both = union_labelled({0: before.select(*compared), 1: after.select(*compared)}, "_side")
-    values = _with_every_column(cells(both, compared, ["_side"]).where(F.col("value").isNotNull()), compared)
+    filled_or_placeholder = F.col("value").isNotNull() | F.col("_side").isNull()
+    values = cells(_both_sides(before, after, compared), compared, ["_side"]).where(filled_or_placeholder)
     presence = values.groupBy("column_name", "value").agg(F.min("_side").alias("first"), F.max("_side").alias("last"))
     only_before, only_after = F.count_if(F.col("last") == 0), F.count_if(F.col("first") == 1)
     drifted_columns = over_all_columns(F.count_if("drifted"))
@@ -111,10 +111,11 @@ def over_all_columns(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy())
 
 
-def _with_every_column(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a cell that belongs to neither side for each column, so that one without values is still reported."""
-    names = literal_rows(values.sparkSession, [(name,) for name in columns], "column_name string")
-    return values.unionByName(names, allowMissingColumns=True)
+def _both_sides(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Both tables, as ``_side`` 0 and 1. An all-null row on neither side keeps empty columns in the report."""
+    sides = {index: rows.select(*map(as_column, columns)) for index, rows in enumerate((first, second))}
+    placeholder = literal_rows(first.sparkSession, [[None]], "_side int")
+    return union_labelled(sides, "_side").unionByName(placeholder, allowMissingColumns=True)
 
 
 def _typed_cell(field: StructField) -> dict[str, object]:

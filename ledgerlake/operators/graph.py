@@ -7,43 +7,55 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.reshape import union_batches
 from ledgerlake.sources.parquet import measured, read_parquet, replace_table
 from ledgerlake.sources.scratch import materialize, scratch_folder
+from ledgerlake.sources.sizing import fits_broadcast
 
 
-def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Every other ``node`` that each ``origin`` reaches, with its least ``depth`` and whether a ``clear`` path exists.
+def reachable(edges: DataFrame, origins: DataFrame, stride: int = 4) -> DataFrame:
+    """Every other ``node`` that each ``origin`` reaches, its least ``depth``, and whether a ``clear`` path exists.
 
     ``edges`` has ``source``, ``target`` and ``clear``; a path is clear when all its edges are. ``origins`` has
     one row per ``origin``. Nodes may be of any comparable type.
 
-    All origins advance together, one join per level, until a level finds nothing new, so cycles end and
-    there is no depth limit. A node is visited again only when a clear path to it turns up after another kind.
-    Each level is written to the shared scratch folder: the plan stays short, a lost executor costs one
-    level at most, and Spark knows the frontier's size when it chooses the join.
+    All origins advance together, ``stride`` levels per query, until the last of those levels holds nothing new.
+    So cycles end and there is no depth limit. A node is visited again only when a clear path to it turns up
+    after another kind. The levels of one query share a single shuffle or broadcast of the edges. They are written
+    to the shared scratch folder, which keeps the plan short and limits what a lost executor can cost.
     """
     spark = edges.sparkSession
-    levels = scratch_folder(spark, "levels")
+    visits = scratch_folder(spark, "visits")
     edges = materialize(edges.groupBy("source", "target").agg(F.bool_or("clear").alias("clear_edge")))
-    frontier = origins.select("origin", F.col("origin").alias("node"), F.lit(True).alias("clear"))
-    schema = frontier.withColumn("depth", F.lit(0)).schema
-
-    follows = F.col("node") == F.col("source")
-    still_clear = F.bool_or(F.col("clear") & F.col("clear_edge")).alias("clear")
-    same_visit = (F.col("step.origin") == F.col("seen.origin")) & (F.col("step.node") == F.col("seen.node"))
-    nothing_new = same_visit & (F.col("seen.clear") | ~F.col("step.clear"))
-
-    for depth in count():
-        frontier, size = measured(frontier, F.count("*"))
-        frontier = replace_table(frontier, f"{levels}/depth={depth}")
-        visited = read_parquet(spark, levels, schema)
-        if not size():
+    if fits_broadcast(edges):
+        edges = F.broadcast(edges)
+    start = origins.select("origin", F.col("origin").alias("node"), F.lit(True).alias("clear"), F.lit(0).alias("depth"))
+    frontier = visited = replace_table(start, f"{visits}/up_to=0")
+
+    same_visit = (F.col("found.origin") == F.col("seen.origin")) & (F.col("found.node") == F.col("seen.node"))
+    nothing_new = same_visit & (F.col("seen.clear") | ~F.col("found.clear"))
+    for horizon in count(stride, stride):
+        news = _walk(frontier, edges, stride).alias("found").join(visited.alias("seen"), nothing_new, "left_anti")
+        at_horizon = F.col("depth") == horizon
+        news, frontier_size = measured(news, F.count_if(at_horizon))
+        frontier = replace_table(news, f"{visits}/up_to={horizon}").where(at_horizon)
+        visited = read_parquet(spark, visits, start.schema)
+        if not frontier_size():
             break
-        step = frontier.join(edges, follows).groupBy("origin", F.col("target").alias("node")).agg(still_clear)
-        frontier = step.alias("step").join(visited.alias("seen"), nothing_new, "left_anti")
 
     return (
         visited.where(F.col("depth") > 0)
         .groupBy("origin", "node")
         .agg(F.min("depth").alias("depth"), F.bool_or("clear").alias("clear"))
     )
+
+
+def _walk(frontier: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+    """The visits within some steps of the frontier. Paths that meet are merged at every step, so they never multiply."""
+    advanced = {"node": F.col("target"), "clear": F.col("clear") & F.col("clear_edge"), "depth": F.col("depth") + 1}
+    levels = []
+    for _ in range(steps):
+        followed = frontier.join(edges, F.col("node") == F.col("source"))
+        frontier = followed.withColumns(advanced).select("origin", *advanced).distinct()
+        levels.append(frontier)
+    return union_batches(levels).groupBy("origin", "node", "clear").agg(F.min("depth").alias("depth"))

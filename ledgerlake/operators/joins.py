@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import all_of, as_column
-from ledgerlake.sources.parquet import input_bytes
 from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.sizing import fits_broadcast, shuffle_partitions
 
 # A key is hot above this many rows. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.ledgerlake.hotKeyRows"
@@ -22,8 +22,10 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on the key columns that is true for the oversized keys, or None when there are none.
 
     Keys are counted by their hash, so the extra pass shuffles two numbers per key. A collision only makes
-    an ordinary key share the treatment of a hot one.
+    an ordinary key share the treatment of a hot one. Rows that are few enough to broadcast need no pass.
     """
+    if fits_broadcast(rows):
+        return None
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*[as_column(name).cast(rows.schema[name].dataType) for name in keys])
     oversized = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > limit)
@@ -31,11 +33,6 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin(hot) if hot else None
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from is within the session's broadcast threshold."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
@@ -59,7 +56,7 @@ def lookup_join(
     if is_hot is None:
         return _join(rows, lookup, keys, how, match_nulls)
 
-    salts = rows.sparkSession._jconf.numShufflePartitions()
+    salts = shuffle_partitions(rows.sparkSession)
     row_salt = F.pmod(F.hash(*map(as_column, rows.columns)), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     spread = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import ColumnOrName, as_column
 from ledgerlake.sources.literals import literal_rows
+from ledgerlake.sources.sizing import spread
 
 # 128 bits: a collision stays out of reach at any number of customers.
 TOKEN_HEX_DIGITS = 32
@@ -77,7 +78,7 @@ def mask_columns(rows: DataFrame, plan: Mapping[str, str], secret: str, identity
         hashed = {"keep_domain": _email_user(value), "pseudonym": as_column(identity or name)}.get(strategy, value)
         digests[f"_digest_{index}"] = hmac(hashed)
         masks[name] = STRATEGIES[strategy](value, F.col(f"_digest_{index}"))
-    return rows.withColumns(digests).withColumns(masks).drop(*digests)
+    return spread(rows).withColumns(digests).withColumns(masks).drop(*digests)
 
 
 def _token(digest: Column) -> Column:
@@ -100,7 +101,9 @@ def _same_shape(value: Column, digest: Column) -> Column:
             return F.substr(F.lit(alphabet), F.pmod(draw, F.lit(len(alphabet))).cast("int") + 1, F.lit(1))
 
         return (
-            F.when(character.rlike(r"\p{Ll}"), pick(string.ascii_lowercase))
+            F.when(character.between("A", "Z"), pick(string.ascii_uppercase))
+            .when(character.between("0", "9"), pick(string.digits))
+            .when(character.rlike(r"\p{Ll}"), pick(string.ascii_lowercase))
             .when(character.rlike(r"\p{L}"), pick(string.ascii_uppercase))
             .when(character.rlike(r"\p{Nd}"), pick(string.digits))
             .otherwise(character)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import all_labels, first_label, translate_code
+from ledgerlake.functions.columns import all_labels, as_column, first_label, translate_code
 from ledgerlake.functions.text import empty_to_null, matches_whole, strip
-from ledgerlake.operators.reshape import cells, text_columns, union_labelled
+from ledgerlake.operators.reshape import cells, text_columns, union_batches
 from ledgerlake.sources.literals import literal_rows
+from ledgerlake.sources.sizing import spread
 
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -25,23 +26,36 @@ LOAD_RESTRICTIONS = {
 
 
 class PiiType(NamedTuple):
-    """What a kind of identifier looks like, how sensitive it is, and the ``masking`` strategy that hides it."""
+    """What a kind of identifier looks like, how sensitive it is, and the ``masking`` strategy that hides it.
+
+    ``plausible`` is a cheap test that every match passes. Most values fail it and are spared the pattern.
+    """
 
     pattern: str
     sensitivity: str
     strategy: str
+    plausible: Callable[[Column], Column]
+
+
+def _starts_like_number(value: Column) -> Column:
+    """The plus sign and the digits sort before the colon, and all letters after it."""
+    return value < ":"
+
+
+def _has(mark: str) -> Callable[[Column], Column]:
+    return lambda value: value.contains(mark)
 
 
 # The kinds of identifier in order of precedence: twelve digits are a national id before they are an account.
 PII_TYPES = {
-    "pan_number": PiiType(r"[A-Z]{5}\d{4}[A-Z]", "Restricted", "same_shape_token"),
-    "aadhaar_number": PiiType(r"\d{4}\s?\d{4}\s?\d{4}", "Restricted", "last_four"),
-    "phone_number": PiiType(r"(\+91)?[7-9]\d{9}", "Confidential", "covered_last_four"),
-    "email_address": PiiType(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", "Confidential", "keep_domain"),
-    "account_number": PiiType(r"\d{9,18}", "Restricted", "token"),
-    "credit_card": PiiType(r"\d{4}([\s-]?\d{4}){3}", "Restricted", "token"),
-    "full_name": PiiType(r"[A-Z][a-z]+ [A-Z][a-z]+", "Confidential", "pseudonym"),
-    "ip_address": PiiType(r"\d{1,3}(\.\d{1,3}){3}", "Internal", "token"),
+    "pan_number": PiiType(r"[A-Z]{5}\d{4}[A-Z]", "Restricted", "same_shape_token", lambda value: F.octet_length(value) == 10),
+    "aadhaar_number": PiiType(r"\d{4}\s?\d{4}\s?\d{4}", "Restricted", "last_four", _starts_like_number),
+    "phone_number": PiiType(r"(\+91)?[7-9]\d{9}", "Confidential", "covered_last_four", _starts_like_number),
+    "email_address": PiiType(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", "Confidential", "keep_domain", _has("@")),
+    "account_number": PiiType(r"\d{9,18}", "Restricted", "token", _starts_like_number),
+    "credit_card": PiiType(r"\d{4}([\s-]?\d{4}){3}", "Restricted", "token", _starts_like_number),
+    "full_name": PiiType(r"[A-Z][a-z]+ [A-Z][a-z]+", "Confidential", "pseudonym", _has(" ")),
+    "ip_address": PiiType(r"\d{1,3}(\.\d{1,3}){3}", "Internal", "token", _has(".")),
 }
 
 
@@ -50,36 +64,33 @@ def tier_rank(sensitivity: str) -> Column:
     return F.array_position(F.lit(list(LOAD_RESTRICTIONS)), F.col(sensitivity))
 
 
-def text_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name``, ``column_name`` and ``value`` of all text cells; an empty table still lists its columns."""
+def count_matches(tables: Mapping[str, DataFrame], tests: Mapping[str, Column]) -> DataFrame:
+    """Per ``table_name`` and text ``column_name``: its ``value_count``, and how many values pass each named test.
+
+    A test reads the trimmed text from the column ``value``. Each task sends on only its counts. An empty table
+    still lists its columns.
+    """
     columns = {name: text_columns(table) for name, table in tables.items()}
+    counts = {"value_count": F.count("value"), **{name: F.count_if(test) for name, test in tests.items()}}
+
+    def counted(name: str) -> DataFrame:
+        texts = spread(tables[name].select(*map(as_column, columns[name])))
+        trimmed = cells(texts, columns[name]).withColumn("value", strip("value", ASCII_WHITE_SPACE))
+        grouped = trimmed.groupBy(F.lit(name).alias("table_name"), "column_name")
+        return grouped.agg(*[count.alias(label) for label, count in counts.items()])
+
     spark = next(iter(tables.values())).sparkSession
-    placeholders = [(table, column, None) for table, names in columns.items() for column in names]
-    listed = literal_rows(spark, placeholders, "table_name string, column_name string, value string")
-    values = {name: cells(tables[name], names) for name, names in columns.items() if names}
-    return listed.unionByName(union_labelled(values, "table_name")) if values else listed
+    names = [(table, column) for table in tables for column in columns[table]]
+    zeros = literal_rows(spark, names, "table_name string, column_name string").withColumns(dict.fromkeys(counts, F.lit(0)))
+    stacked = union_batches([zeros, *[counted(name) for name in tables if columns[name]]])
+    return stacked.groupBy("table_name", "column_name").agg(*[F.sum(label).alias(label) for label in counts])
 
 
 def pii_scan(tables: Mapping[str, DataFrame], min_rate: float = 0.2, high_rate: float = 0.5) -> DataFrame:
-    """Per table and text column: the first kind of identifier that more than ``min_rate`` of its values look like.
-
-    Values are counted where they are read, so no personal data is shuffled. Most cells match no pattern,
-    and a single combined test spares them the individual ones.
-    """
-    trimmed = strip("value", ASCII_WHITE_SPACE)
-    any_pattern = "|".join(kind.pattern for kind in PII_TYPES.values())
-    rates = (
-        text_cells(tables)
-        .withColumn("suspect", F.when(matches_whole(trimmed, any_pattern), trimmed))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count("value").alias("value_count"),
-            *[
-                F.try_divide(F.count_if(matches_whole("suspect", kind.pattern)), F.count("value")).alias(name)
-                for name, kind in PII_TYPES.items()
-            ],
-        )
-    )
+    """Per table and text column: the first kind of identifier that more than ``min_rate`` of its values look like."""
+    value = F.col("value")
+    tests = {name: kind.plausible(value) & matches_whole(value, kind.pattern) for name, kind in PII_TYPES.items()}
+    rates = count_matches(tables, tests).withColumns({name: F.try_divide(name, "value_count") for name in PII_TYPES})
     found = {name: F.col(name) > min_rate for name in PII_TYPES}
     pii_type = first_label(found)
     match_rate = F.coalesce(*[F.when(is_found, F.col(name)) for name, is_found in found.items()])
@@ -115,6 +126,23 @@ def classify_tables(findings: DataFrame, table_names: list[str]) -> DataFrame:
     )
 
 
+def pii_surface(findings: DataFrame) -> DataFrame:
+    """Per kind of identifier in a ``pii_scan``: over how many tables and columns it is spread, and which they are.
+
+    The findings have one row per scanned column, so the schemas bound the list.
+    """
+    return (
+        findings.where(F.col("pii_type").isNotNull())
+        .groupBy("sensitivity", "pii_type")
+        .agg(
+            F.size(F.collect_set("table_name")).alias("table_count"),
+            F.count("*").cast("int").alias("column_count"),
+            F.sum("value_count").alias("value_count"),
+            F.array_join(F.sort_array(F.collect_list(F.concat_ws(".", "table_name", "column_name"))), ",").alias("columns"),
+        )
+    )
+
+
 def masking_plan(findings: DataFrame) -> DataFrame:
     """The personal columns of a ``pii_scan``, each with the ``strategy`` that ``mask_columns`` should apply."""
     strategy = translate_code("pii_type", {name: kind.strategy for name, kind in PII_TYPES.items()})

@@ -10,44 +10,58 @@ import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from ledgerlake.functions.columns import as_column, first_label, rows_of, translate_code
-from ledgerlake.operators.pii import text_cells
+from ledgerlake.functions.columns import all_of, as_column, first_label, rows_of, translate_code
+from ledgerlake.operators.pii import count_matches
 from ledgerlake.operators.ranking import top_k_per_group
 
 
 class Clue(NamedTuple):
-    """The column-name words and the content that point to one kind of personal data."""
+    """The column-name words and the content that point to one kind of personal data.
+
+    Content that also occurs in harmless columns, such as shop names, booking dates and long ids, ``needs_name``.
+    Values shorter than ``min_length``, or without ``mark``, cannot match and are spared the search.
+    """
 
     name_words: str
     content: str
     sensitivity: str
     needs_name: bool = False
+    min_length: int = 0
+    mark: str = ""
 
 
-# Content marked needs_name also occurs in harmless columns (shop names, booking dates, long ids).
 CLUES = {
-    "pan_number": Clue("pan tin taxid", r"(?i)(?<![a-z])[a-z]{5}\d{4}[a-z](?![a-z])", "Restricted"),
-    "credit_card": Clue("card cc ccn", r"(?<!\d)\d{4}([ -]?\d{4}){3}(?!\d)", "Restricted"),
+    "pan_number": Clue("pan tin taxid", r"(?i)(?<![a-z])[a-z]{5}\d{4}[a-z](?![a-z])", "Restricted", min_length=10),
+    "credit_card": Clue("card cc ccn", r"(?<!\d)\d{4}([ -]?\d{4}){3}(?!\d)", "Restricted", min_length=16),
     "aadhaar_number": Clue("aadhaar aadhar uid", r"(?<!\d)\d{4}([ -]?\d{4}){2}(?!\d)", "Restricted", needs_name=True),
     "account_number": Clue("account acct acc iban", r"(?<!\d)\d{9,18}(?!\d)", "Restricted", needs_name=True),
     "phone_number": Clue(
-        "phone ph mob mobile cell tel msisdn whatsapp", r"(?<!\w)(\+91[ -]?)?[6-9]\d{4}[ -]?\d{5}(?!\d)", "Confidential"
+        "phone ph mob mobile cell tel msisdn whatsapp",
+        r"(?<!\w)(\+91[ -]?)?[6-9]\d{4}[ -]?\d{5}(?!\d)",
+        "Confidential",
+        min_length=10,
     ),
-    "email_address": Clue("email mail eml", r"\w@[\w-]++\.\w", "Confidential"),
+    "email_address": Clue("email mail eml", r"\w@[\w-]++\.\w", "Confidential", mark="@"),
     "postal_address": Clue(
         "address addr adr street residence",
         r"(?i)\d,? (\p{L}++ ){1,3}(road|rd|street|st|lane|cross|avenue|nagar|marg|colony)\b",
         "Confidential",
+        mark=" ",
+    ),
+    "date_of_birth": Clue(
+        "dob birth birthday born", r"\d{4}-\d\d-\d\d|\d\d[-/]\d\d[-/]\d{4}", "Confidential", needs_name=True
     ),
-    "date_of_birth": Clue("dob birth birthday born", r"\d{4}-\d\d-\d\d|\d\d[-/]\d\d[-/]\d{4}", "Confidential", needs_name=True),
     "full_name": Clue(
-        "full fname lname surname nm holder nominee", r"\A\s*\p{L}[\p{L}.'-]*+( \p{L}[\p{L}.'-]*+){1,3}\s*\z", "Confidential", needs_name=True
+        "full fname lname surname nm holder nominee",
+        r"\A\p{L}[\p{L}.'-]*+( \p{L}[\p{L}.'-]*+){1,3}\z",
+        "Confidential",
+        needs_name=True,
     ),
-    "ip_address": Clue("ip ipv4", r"(?<![\d.])\d{1,3}(\.\d{1,3}){3}(?![\d.])", "Internal"),
+    "ip_address": Clue("ip ipv4", r"(?<![\d.])\d{1,3}(\.\d{1,3}){3}(?![\d.])", "Internal", min_length=7, mark="."),
 }
 
 
@@ -62,27 +76,19 @@ def contextual_pii(tables: Mapping[str, DataFrame], min_rate: float = 0.01) -> D
     Telling content counts from ``min_rate`` of the values, or from a single value if the name agrees.
     A telling name alone counts only while the column is still empty.
     """
-    scanned = {
-        name: table.select(
-            *[as_column(field.name).cast("string") for field in table.schema if isinstance(field.dataType, StringType | DateType)]
-        )
-        for name, table in tables.items()
+    scanned = {name: _text_and_dates(table) for name, table in tables.items()}
+    all_columns = sorted({column for table in scanned.values() for column in table.columns})
+    is_named = {
+        kind: F.col("column_name").isin([name for name in all_columns if name_words(name) & set(clue.name_words.split())])
+        for kind, clue in CLUES.items()
     }
-    all_columns = {column for table in scanned.values() for column in table.columns}
-    counts = (
-        text_cells(scanned)
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count("value").alias("value_count"),
-            *[F.count_if(F.col("value").rlike(clue.content)).alias(kind) for kind, clue in CLUES.items()],
-        )
-    )
+    counts = count_matches(scanned, {kind: _has_content(clue, is_named[kind]) for kind, clue in CLUES.items()})
     per_clue = rows_of(
         {
             "kind": kind,
             "precedence": precedence,
             "hits": F.col(kind),
-            "named": F.col("column_name").isin([name for name in all_columns if name_words(name) & set(clue.name_words.split())]),
+            "named": is_named[kind],
             "needs_name": clue.needs_name,
         }
         for precedence, (kind, clue) in enumerate(CLUES.items())
@@ -111,3 +117,14 @@ def contextual_pii(tables: Mapping[str, DataFrame], min_rate: float = 0.01) -> D
         "value_count",
         F.when(is_pii, rate).alias("content_rate"),
     )
+
+
+def _text_and_dates(table: DataFrame) -> DataFrame:
+    fields = [field for field in table.schema if isinstance(field.dataType, StringType | DateType)]
+    return table.select(*[as_column(field.name).cast("string") for field in fields])
+
+
+def _has_content(clue: Clue, is_named: Column) -> Column:
+    value = F.col("value")
+    worth_searching = [is_named] if clue.needs_name else [F.octet_length(value) >= clue.min_length, value.contains(clue.mark)]
+    return all_of([*worth_searching, value.rlike(clue.content)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import as_column, rows_of
 from ledgerlake.functions.numeric import MONEY, count_sum, finite_or_null, percent, rounded_quotient
 from ledgerlake.functions.parsing import parse_amount
-from ledgerlake.functions.sketches import distinct_sketch
+from ledgerlake.functions.sketches import distinct_sketch, value_hash
 from ledgerlake.functions.text import empty_to_null
 from ledgerlake.operators.ranking import top_k_per_group
 from ledgerlake.operators.reshape import cells
@@ -87,10 +87,11 @@ def profile_top_values(rows: DataFrame, columns: Sequence[str], k: int = 5) -> D
 
 def profile_columns_approx(rows: DataFrame) -> DataFrame:
     """Exact null counts and estimated distinct counts of all columns. Each task sends only its sketches."""
-    totals = rows.agg(
+    hashes = rows.select(*[value_hash(name).alias(f"hash_{index}") for index, name in enumerate(rows.columns)])
+    totals = hashes.agg(
         F.count("*").alias("rows"),
-        *[F.count(as_column(name)).alias(f"filled_{index}") for index, name in enumerate(rows.columns)],
-        *[distinct_sketch(name).alias(f"sketch_{index}") for index, name in enumerate(rows.columns)],
+        *[F.count(name).alias(f"filled_{index}") for index, name in enumerate(hashes.columns)],
+        *[distinct_sketch(name).alias(f"sketch_{index}") for index, name in enumerate(hashes.columns)],
     )
     return totals.select(
         rows_of(

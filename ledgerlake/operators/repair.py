@@ -46,9 +46,12 @@ def batch_medians(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     return exact_median(amounts, by, "amount").select(*by, "median")
 
 
-def impute_median(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """Turn a text column of amounts into doubles: a blank takes its batch's median, and unreadable text is null."""
-    medians = batch_medians(rows, column, by).withColumnRenamed("median", "_median")
+def impute_median(rows: DataFrame, column: str, by: Sequence[str], source: DataFrame | None = None) -> DataFrame:
+    """Turn a text column of amounts into doubles: a blank takes its batch's median, and unreadable text is null.
+
+    ``source`` names a frame with the same batches and amounts that is cheaper to read than the rows themselves.
+    """
+    medians = batch_medians(rows if source is None else source, column, by).withColumnRenamed("median", "_median")
     amount = F.when(is_blank(column), F.col("_median")).otherwise(parse_amount(strip(column)).cast("double"))
     return lookup_join(rows, medians, by, match_nulls=True).withColumn(column, amount).drop("_median")
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 from ledgerlake.functions.text import ascii_words
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.sizing import shuffle_partitions
 
 
 def text_sentiment(rows: DataFrame, column: str, lexicon: Mapping[str, float]) -> DataFrame:
@@ -69,6 +70,6 @@ def batch_score(rows: DataFrame, column: str, model: Callable[[str], object], re
             yield batch.append_column("result", results).append_column("error", errors)
 
     texts = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    spread = texts.repartition(rows.sparkSession._jconf.numShufflePartitions(), column)
+    spread = texts.repartition(shuffle_partitions(rows.sparkSession), column)
     scored = materialize(spread.mapInArrow(score, f"`{column}` string, result {result_type}, error string"))
     return lookup_join(rows, scored, [column])

@@ -1,16 +1,17 @@
 """Keeping a date-partitioned Parquet table at one row per key.
 
-The table stays plain Parquet that any reader can open. A merge follows the usual two steps of a lake without
-transactions: write the new content of the affected dates to a staging folder, then overwrite those dates from
-it. A small note beside the table records how far that got, so that a restart can finish it. There must be
-one writer at a time.
+The table stays plain Parquet that any reader can open. Parquet has no transactions, so a merge first copies
+the stored rows of the dates it will rewrite to a backup folder, and then overwrites those dates from the copy
+and the batch. A small note beside the table names the backup for as long as the overwrite is unfinished: a
+merge that stops midway counts as not having happened. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +19,13 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.functions.columns import is_true
 from ledgerlake.operators.ranking import dedup_latest
-from ledgerlake.operators.reshape import union_batches
+from ledgerlake.operators.reshape import union_labelled
 from ledgerlake.sources import files
-from ledgerlake.sources.parquet import (
-    Day,
-    as_days,
-    clustered,
-    dates_in,
-    measured,
-    on_dates,
-    read_parquet,
-    replace_dates,
-    replace_table,
-)
-
-
-@dataclass(frozen=True)
+from ledgerlake.sources.parquet import Day, measured, on_dates, read_parquet, replace_dates, replace_table
+from ledgerlake.sources.sizing import clustered
+
+
+@dataclass
 class KeyedTable:
     """A table at ``path`` with one row per ``keys``, partitioned by the date column ``partition_by``."""
 
@@ -41,22 +33,24 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     partition_by: str
+    _listed: tuple[str, DataFrame] | None = field(default=None, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether a first load has finished."""
         return "schema" in self._note()
 
     def read(self) -> DataFrame:
-        """The current rows. After an interrupted merge, the dates it was replacing come from its staging folder."""
+        """The rows as of the last finished merge. The files are listed again only when the table has changed."""
         note = self._note()
         if "schema" not in note:
             raise FileNotFoundError(self.path)
-        schema = StructType.fromJson(note["schema"])
-        stored = read_parquet(self.spark, self.path, schema)
-        if not note.get("staging"):
+        if self._listed is None or self._listed[0] != note["version"]:
+            self._listed = note["version"], self._open(self.path, note)
+        stored = self._listed[1]
+        if not note.get("backup"):
             return stored
-        untouched = stored.where(~is_true(on_dates(self.partition_by, note["staged_dates"])))
-        return untouched.unionByName(read_parquet(self.spark, note["staging"], schema))
+        untouched = stored.where(~is_true(on_dates(self.partition_by, note["backup_dates"])))
+        return untouched.unionByName(self._open(note["backup"], note))
 
     def upsert(
         self, batch: DataFrame, newest_by: Sequence[str], withdraw: Column | None = None, keep: Column | None = None
@@ -67,29 +61,26 @@ class KeyedTable:
         taken out before the merge, and winners that fail ``keep`` after it. Repeating a merge changes nothing.
         """
         keep = F.lit(True) if keep is None else keep
+        withdraw = F.lit(False) if withdraw is None else is_true(withdraw)
         if not self.exists():
             self._create(dedup_latest(batch, self.keys, newest_by).where(keep))
             return
 
-        self._publish_staged()
+        self._roll_back_unfinished()
         stored = self.read()
         days = self._affected_dates(stored, batch, withdraw)
         if not days:
             return
-        standing = stored if withdraw is None else stored.where(~is_true(withdraw))
-        rivals = standing.where(on_dates(self.partition_by, days)).withColumn("_incoming", F.lit(False))
-        contest = rivals.unionByName(batch.withColumn("_incoming", F.lit(True)))
-        winners = dedup_latest(contest, self.keys, [*newest_by, "_incoming"]).drop("_incoming").where(keep)
-        with files.new_folder_until_done(self.spark, self._merge_folder) as staging:
-            replace_table(winners, staging)
-            self._update_note(staging=staging, staged_dates=list(days), changed_dates=[*self.changed_dates() | days])
-            self._publish_staged()
+        with files.new_folder_until_done(self.spark, self._merge_folder) as backup:
+            rivals = replace_table(stored.where(on_dates(self.partition_by, days)), backup).where(~withdraw)
+            self._update_note(backup=backup, backup_dates=list(days))
+            contest = union_labelled({False: rivals, True: batch}, "_incoming")
+            winners = dedup_latest(contest, self.keys, [*newest_by, "_incoming"]).drop("_incoming")
+            replace_dates(winners.where(keep), self.path, self.partition_by, days)
+            self._update_note(backup=None, backup_dates=[], changed_dates=list(self.changed_dates() | days))
 
     def newer_than_stored(self, column: str, source_column: str | None = None) -> Column:
-        """A condition for the source rows strictly above the stored high-water mark; all of them on a first load.
-
-        The mark becomes a constant, so the source scan can skip the files that lie wholly below it.
-        """
+        """A condition for the source rows strictly above the stored high-water mark; all of them on a first load."""
         if not self.exists():
             return F.lit(True)
         stored = self.read()
@@ -104,7 +95,7 @@ class KeyedTable:
 
     def acknowledge_changes(self) -> None:
         """Record that everything derived from the changed dates is up to date."""
-        self._update_note(changed_dates=[])
+        self._update_note(changed_dates=[], version=self._note().get("version"))
 
     def _create(self, rows: DataFrame) -> None:
         if not self._note() and files.list_names(self.spark, self.path):
@@ -113,22 +104,25 @@ class KeyedTable:
         days = replace_dates(rows, self.path, self.partition_by)
         self._update_note(schema=rows.schema.jsonValue(), changed_dates=list(days))
 
-    def _publish_staged(self) -> None:
+    def _roll_back_unfinished(self) -> None:
         note = self._note()
-        if note.get("staging"):
-            staged = read_parquet(self.spark, note["staging"], StructType.fromJson(note["schema"]))
-            replace_dates(staged, self.path, self.partition_by, note["staged_dates"])
-            self._update_note(staging=None, staged_dates=[])
-
-    def _affected_dates(self, stored: DataFrame, batch: DataFrame, withdraw: Column | None) -> set[Day]:
-        """The dates that rows enter or leave. Unless the date is part of the key, finding them scans all stored keys."""
-        affected = [batch]
+        if note.get("backup"):
+            replace_dates(self._open(note["backup"], note), self.path, self.partition_by, note["backup_dates"])
+            self._update_note(backup=None, backup_dates=[])
+
+    def _affected_dates(self, stored: DataFrame, batch: DataFrame, withdraw: Column) -> set[Day]:
+        """The dates that rows enter or leave. Unless the date is part of the key, this scans all stored keys."""
+        day = F.col(self.partition_by)
+        touched = batch.select(day)
         if self.partition_by not in self.keys:
-            affected.append(stored.join(batch.select(*self.keys).distinct(), list(self.keys), "left_semi"))
-        if withdraw is not None:
-            affected.append(stored.where(withdraw))
-        dates = union_batches(rows.select(self.partition_by).distinct() for rows in affected)
-        return as_days(dates.agg(dates_in(self.partition_by)).first()[0])
+            homes = stored.select(*self.keys, F.array(day).alias("_left"))
+            moves = batch.select(*self.keys, day).distinct().join(homes, list(self.keys), "left")
+            touched = moves.select(F.explode(F.concat(F.array(day), F.coalesce("_left", F.array()))))
+        dates = stored.where(withdraw).select(day).union(touched).distinct()
+        return {text for (text,) in dates.select(day.cast("string")).collect()}
+
+    def _open(self, path: str, note: dict[str, Any]) -> DataFrame:
+        return read_parquet(self.spark, path, StructType.fromJson(note["schema"]))
 
     @property
     def _merge_folder(self) -> str:
@@ -138,7 +132,8 @@ class KeyedTable:
         return files.read_json(self.spark, f"{self._merge_folder}/note.json") or {}
 
     def _update_note(self, **changes: Any) -> None:
-        files.write_json(self.spark, f"{self._merge_folder}/note.json", {**self._note(), **changes})
+        note = {**self._note(), "version": uuid4().hex, **changes}
+        files.write_json(self.spark, f"{self._merge_folder}/note.json", note)
 
 
 def append_new_keys(batch: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> int:

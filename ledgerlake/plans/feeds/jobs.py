@@ -6,12 +6,14 @@ from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.config import load_config
 from ledgerlake.plans.feeds import customers, finance, partners, risk
 from ledgerlake.plans.periods import AS_OF, RUN_AT
 from ledgerlake.plans.secrets import secret_or_demo
-from ledgerlake.plans.silver import read_silver
+from ledgerlake.plans.silver import read_silver, with_run_date
+from ledgerlake.sources.parquet import on_dates
 from ledgerlake.sources.scratch import output_folder, publish
 from ledgerlake.sources.tables import read_table, read_tables
 
@@ -81,9 +83,19 @@ def settlement_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_feed_export(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, salts: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    salts: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Write each partner a daily feed of its own merchants' transactions, with customer ids masked."""
+    """Write each partner a daily feed of its own merchants' transactions, with customer ids masked.
+
+    With a run date, only that day's arrivals are exported.
+    """
     salts = secret_or_demo(salts, DEMO_SALTS, output_dir)
     raw, merchants = read_tables(spark, data_dir, "raw_transactions", "merchants")
-    return partners.export_feeds(raw, merchants, salts, f"{output_folder(spark, output_dir)}/partners")
+    due = on_dates("run_date", [run_date]) if run_date else F.lit(True)
+    folder = f"{output_folder(spark, output_dir)}/partners"
+    return partners.export_feeds(with_run_date(raw).where(due), merchants, salts, folder).where(due)

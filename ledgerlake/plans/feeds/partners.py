@@ -16,10 +16,11 @@ from ledgerlake.functions.numeric import exceeds_percent
 from ledgerlake.functions.text import sha256_hex
 from ledgerlake.operators.expectations import flag_repeats
 from ledgerlake.operators.ranking import dedup_latest
-from ledgerlake.plans.silver import is_valid, with_merchant, with_run_date
+from ledgerlake.plans.silver import is_valid, with_merchant
 from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.parallel import side_by_side
-from ledgerlake.sources.parquet import clustered, on_dates, overwrite_partitions, read_parquet, replace_dates
+from ledgerlake.sources.parquet import on_dates, overwrite_partitions, read_parquet, replace_dates
+from ledgerlake.sources.sizing import clustered
 
 log = logging.getLogger(__name__)
 
@@ -72,13 +73,12 @@ def bad_rows(arrivals: DataFrame) -> DataFrame:
     return explained.where(F.col("quarantine_reason").isNotNull())
 
 
-def export_feeds(raw: DataFrame, merchants: DataFrame, salts: Mapping[str, str], output_dir: str) -> DataFrame:
-    """Write ``feeds/partner_id=<id>/run_date=<date>/`` for each arrival date, and return the feeds as stored.
+def export_feeds(arrivals: DataFrame, merchants: DataFrame, salts: Mapping[str, str], output_dir: str) -> DataFrame:
+    """Write ``feeds/partner_id=<id>/run_date=<date>/`` for each ``run_date``, and return the feeds as stored.
 
     A date that fails ``check_runs`` gets no feed; it is logged in ``audit/`` and its bad rows go to ``quarantine/``.
     """
-    spark = raw.sparkSession
-    arrivals = with_run_date(raw)
+    spark = arrivals.sparkSession
     aborted = check_runs(arrivals).where(F.col("abort_reason").isNotNull())
     mapped = partner_scope(merchants.select("merchant_id"), merchants, salts).select("partner_id").distinct()
     aborted_runs, mapped_partners = side_by_side(spark, aborted.collect, mapped.collect)
@@ -97,4 +97,4 @@ def export_feeds(raw: DataFrame, merchants: DataFrame, salts: Mapping[str, str],
             lambda: replace_dates(bad_rows(arrivals.where(is_aborted)), f"{output_dir}/quarantine", "run_date", aborted_dates),
         ]
     side_by_side(spark, *writes)
-    return read_parquet(spark, f"{output_dir}/feeds", feeds.schema)
+    return read_parquet(spark, f"{output_dir}/feeds", feeds.schema).where(~is_aborted)

@@ -38,6 +38,12 @@ PII_FINDINGS = f"""
 WITH {findings("customers", "merchants", "workforce", "csv_transactions", "raw_transactions")}
 SELECT * FROM findings"""
 
+PII_SURFACE = f"""
+SELECT sensitivity, pii_type, count(DISTINCT table_name)::INT AS table_count, count(*)::INT AS column_count,
+    sum(value_count)::BIGINT AS value_count,
+    array_to_string(list_sort(list(table_name || '.' || column_name)), ',') AS "columns"
+FROM ({PII_FINDINGS}) WHERE pii_type IS NOT NULL GROUP BY ALL"""
+
 TABLE_SENSITIVITY = f"""
 WITH {findings("customers", "merchants", "csv_transactions", "raw_transactions", "ledger_entries", "settlements")}
 SELECT table_name, count(pii_type)::INT AS pii_columns, count_if(sensitivity = 'Restricted')::INT AS restricted_columns,
@@ -78,3 +84,17 @@ walk(origin, node, exposed, depth) USING KEY (origin, node, exposed) AS (
 SELECT origin[1] AS origin_table, origin[2] AS origin_column, node[1] AS table_name, node[2] AS column_name,
     min(depth) AS depth, bool_or(exposed) AS exposed
 FROM walk WHERE node <> origin GROUP BY ALL"""
+
+TABLE_CATALOGUE = r"""
+WITH ends AS (
+    SELECT lower(target_table) AS table_name, lower(target_column) AS column_name, transformation = 'sha256' AS hashed,
+        lower(source_table) AS source, NULL AS dependent
+    FROM lineage_edges
+    UNION ALL
+    SELECT lower(source_table), lower(source_column), false, NULL, lower(target_table) FROM lineage_edges)
+SELECT table_name, nullif(regexp_extract(table_name, '^([^.]+)\.[a-z]+_', 1), '') AS area,
+    nullif(regexp_extract(table_name, '^[^.]+\.([a-z]+)_', 1), '') AS layer,
+    count(DISTINCT column_name) AS column_count, count(DISTINCT column_name) FILTER (WHERE hashed) AS hashed_columns,
+    count(DISTINCT nullif(source, table_name)) AS source_tables,
+    count(DISTINCT nullif(dependent, table_name)) AS dependent_tables
+FROM ends WHERE table_name IS NOT NULL GROUP BY table_name"""

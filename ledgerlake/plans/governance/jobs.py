@@ -18,6 +18,9 @@ from ledgerlake.sources.scratch import output_folder, publish
 from ledgerlake.sources.tables import read_as_stored, read_table
 from ledgerlake.sources.text_files import write_json_report
 
+PERSONAL_TABLES = ("customers", "merchants", "workforce", "csv_transactions", "raw_transactions")
+PAYMENT_TABLES = ("customers", "merchants", "csv_transactions", "raw_transactions", "ledger_entries", "settlements")
+
 # A made-up secret for trial runs.
 DEMO_SECRET = "demo-secret"
 
@@ -38,7 +41,7 @@ def pii_scan(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    tables: Sequence[str] = ("customers", "merchants", "workforce", "csv_transactions", "raw_transactions"),
+    tables: Sequence[str] = PERSONAL_TABLES,
 ) -> DataFrame:
     """Find the columns that hold personal data, judging by their values and not their names."""
     findings = pii.pii_scan(_as_stored(spark, data_dir, tables))
@@ -50,12 +53,17 @@ def sensitivity_report(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    tables: Sequence[str] = ("customers", "merchants", "csv_transactions", "raw_transactions", "ledger_entries", "settlements"),
+    tables: Sequence[str] = PAYMENT_TABLES,
 ) -> DataFrame:
     """Classify each table by its most sensitive column, and say whether it may be loaded as it is."""
     return write_sensitivity_report(_as_stored(spark, data_dir, tables), f"{output_folder(spark, output_dir)}/sensitivity")
 
 
+def pii_surface(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PERSONAL_TABLES) -> DataFrame:
+    """Show how widely each kind of identifier is spread over the tables, to size a breach or an erasure request."""
+    return pii.pii_surface(pii.pii_scan(_as_stored(spark, data_dir, tables)))
+
+
 def contextual_pii_detection(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] = ("customers", "csv_transactions")
 ) -> DataFrame:
@@ -100,6 +108,11 @@ def pii_lineage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.pii_exposure(read_table(spark, data_dir, "lineage_edges"))
 
 
+def table_catalogue(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Catalogue every warehouse table with its layer, its columns, and how many tables it reads and feeds."""
+    return publish(lineage.table_catalogue(read_table(spark, data_dir, "lineage_edges")), output_dir, "table_catalogue")
+
+
 def _as_stored(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict[str, DataFrame]:
     """The tables with every column they have; an undeclared one is where personal data would hide."""
     opened = side_by_side(spark, *[partial(read_as_stored, spark, data_dir, name) for name in tables])

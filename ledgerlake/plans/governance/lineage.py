@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import is_true, rows_of
+from ledgerlake.functions.text import empty_to_null
 from ledgerlake.operators.graph import reachable
 from ledgerlake.sources.literals import literal_rows
 
 # The end of an edge that each direction starts from, and the end it leads to.
 DIRECTIONS = {"downstream": ("source", "target"), "upstream": ("target", "source")}
+TABLE_NAME_PATTERN = r"^([^.]+)\.([a-z]+)_"
 
 
 def lineage_impact(edges: DataFrame, downstream_of: tuple[str, str], upstream_of: tuple[str, str]) -> DataFrame:
@@ -54,6 +56,34 @@ def pii_exposure(
     )
 
 
+def table_catalogue(edges: DataFrame, hashing: Sequence[str] = ("sha256",)) -> DataFrame:
+    """Per table of the lineage: its area and layer, its columns, and how many tables it reads and feeds.
+
+    Tables are named ``area.layer_name``. Neighbours are counted and not listed, since a shared source may feed
+    every other table. A table is not its own neighbour.
+    """
+    source, target = F.lower("source_table"), F.lower("target_table")
+    hashed = is_true(F.col("transformation").isin(list(hashing)))
+    ends = [
+        {"table_name": target, "column": F.lower("target_column"), "other": source, "reads": True, "hashed": hashed},
+        {"table_name": source, "column": F.lower("source_column"), "other": target, "reads": False, "hashed": False},
+    ]
+    neighbour = F.when(F.col("other") != F.col("table_name"), F.col("other"))
+    return (
+        edges.select(rows_of(ends))
+        .where(F.col("table_name").isNotNull())
+        .groupBy("table_name")
+        .agg(
+            empty_to_null(F.regexp_extract("table_name", TABLE_NAME_PATTERN, 1)).alias("area"),
+            empty_to_null(F.regexp_extract("table_name", TABLE_NAME_PATTERN, 2)).alias("layer"),
+            F.count_distinct("column").alias("column_count"),
+            F.count_distinct(F.when(F.col("hashed"), F.col("column"))).alias("hashed_columns"),
+            F.count_distinct(F.when(F.col("reads"), neighbour)).alias("source_tables"),
+            F.count_distinct(F.when(~F.col("reads"), neighbour)).alias("dependent_tables"),
+        )
+    )
+
+
 def _known(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source_table").isNotNull() & F.col("source_column").isNotNull())
 

@@ -19,6 +19,7 @@ from ledgerlake.operators.repair import clean_text, impute_median, is_invalid_da
 from ledgerlake.operators.reshape import text_columns
 from ledgerlake.sources.parallel import side_by_side
 from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.sizing import spread
 from ledgerlake.sources.tables import LANDING_FIELDS
 from ledgerlake.sources.text_files import read_raw_csv, write_csv, write_json_report
 
@@ -26,15 +27,18 @@ BY_FILE = ("source_file",)
 
 
 class Fix(NamedTuple):
-    """A safe repair that a rule may ask for: which raw values it affects, and how it changes the rows."""
+    """A safe repair that a rule may ask for.
+
+    ``affects`` tests a raw value. ``apply`` takes the rows so far, the column, and the raw lines to learn from.
+    """
 
     affects: Callable[[str], Column]
-    apply: Callable[[DataFrame, str], DataFrame]
+    apply: Callable[[DataFrame, str, DataFrame], DataFrame]
 
 
 FIXES = {
-    "fill_median": Fix(is_blank, lambda lines, column: impute_median(lines, column, BY_FILE)),
-    "mark_invalid_date": Fix(is_invalid_date, mark_invalid_dates),
+    "fill_median": Fix(is_blank, lambda rows, column, raw: impute_median(rows, column, BY_FILE, raw)),
+    "mark_invalid_date": Fix(is_invalid_date, lambda rows, column, raw: mark_invalid_dates(rows, column)),
 }
 
 
@@ -50,9 +54,9 @@ def screen_and_repair(lines: DataFrame, suite: Sequence[Expectation]) -> DataFra
         raise ValueError(f"unknown fixes: {', '.join(unknown)}")
 
     affected = all_labels({f"{name}:{column}": FIXES[name].affects(column) for name, column in requested})
-    repaired = quarantine(lines, suite, BY_FILE).withColumn("fixes", affected)
+    repaired = spread(quarantine(lines, suite, BY_FILE)).withColumn("fixes", affected)
     for name, column in requested:
-        repaired = FIXES[name].apply(repaired, column)
+        repaired = FIXES[name].apply(repaired, column, lines)
     still_text = [name for name in _partner_fields(lines) if name in text_columns(repaired)]
     trimmed = clean_text(repaired, dict.fromkeys(still_text, "text"), changed="trimmed")
     return trimmed.withColumn("fixes", F.concat("fixes", all_labels({"trim_text": F.col("trimmed")}))).drop("trimmed")

@@ -1,4 +1,4 @@
-"""Entry points for lines that have landed in a table. The gate for CSV files is ``gate.run_gate``."""
+"""Entry points for partner lines. All but ``gate_csv_files`` read those that have landed in a table."""
 
 from __future__ import annotations
 
@@ -32,6 +32,13 @@ FIELD_FORMATS = {
 }
 
 
+def gate_csv_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str, run_at: datetime, suite: str = "partner_suite"
+) -> DataFrame:
+    """Take in the CSV files of a folder: profile, check, repair and quarantine, then decide whether each loads."""
+    return gate.run_gate(spark, data_dir, load_suite(suite), f"{output_dir}/intake", run_at)
+
+
 def intake_repair_quarantine(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, suite: str = "partner_suite", run_at: datetime = RUN_AT
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import ColumnOrName, as_column, rows_of
-from ledgerlake.functions.numeric import money_mean, money_sum, percent
+from ledgerlake.functions.numeric import count_sum, money_per, money_sum, percent
 
 KNOWN_STATUSES = ("COMPLETED", "FAILED", "PENDING")
 
@@ -19,29 +19,44 @@ def has_status(*statuses: str, column: str = "status") -> Column:
     return F.upper(column).isin(*statuses)
 
 
-MEASURES: Mapping[str, Callable[[], Column]] = {
+# Measures that can be added up from subtotals.
+COUNTS: Mapping[str, Callable[[], Column]] = {
     "total_txns": lambda: F.count("*"),
     "completed_txns": lambda: F.count_if(has_status("COMPLETED")),
     "failed_txns": lambda: F.count_if(has_status("FAILED")),
     "refunded_txns": lambda: F.count_if(has_status("REFUNDED")),
+    "priced_txns": lambda: F.count("amount"),
+    "priced_completed_txns": lambda: F.count(F.when(has_status("COMPLETED"), F.col("amount"))),
+}
+AMOUNTS: Mapping[str, Callable[[], Column]] = {
     "total_amount": lambda: money_sum("amount"),
     "total_revenue": lambda: money_sum("amount", has_status("COMPLETED")),
     "failed_amount": lambda: money_sum("amount", has_status("FAILED")),
-    "avg_amount": lambda: money_mean("amount"),
-    "avg_completed_amount": lambda: money_mean(F.when(has_status("COMPLETED"), F.col("amount"))),
-    "failure_rate_pct": lambda: percent(F.count_if(has_status("FAILED")), F.count("*")),
-    "unique_customers": lambda: F.count_distinct("customer_id"),
-    "unique_merchants": lambda: F.count_distinct("merchant_id"),
 }
+# Measures that divide one of those by another.
+RATIOS = {
+    "avg_amount": (money_per, "total_amount", "priced_txns"),
+    "avg_completed_amount": (money_per, "total_revenue", "priced_completed_txns"),
+    "failure_rate_pct": (percent, "failed_txns", "total_txns"),
+}
+# Measures that count the distinct values of a column.
+DISTINCT_COUNTS = {"unique_customers": "customer_id", "unique_merchants": "merchant_id"}
 
 
 def measures(*names: str, **renamed: str) -> list[Column]:
     """Aggregates for the named measures; ``txn_count="total_txns"`` gives one under another name."""
+    return [_measure(name).alias(alias) for alias, name in {**{name: name for name in names}, **renamed}.items()]
+
+
+def subtotals(transactions: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """All additive measures by a fine grouping, for ``rolled_up``. Spark computes only those that get used."""
+    return transactions.groupBy(*by).agg(*measures(*COUNTS, *AMOUNTS))
+
+
+def rolled_up(*names: str, **renamed: str) -> list[Column]:
+    """``measures`` over ``subtotals`` in place of transactions. A distinct count needs its column in their grouping."""
     wanted = {**{name: name for name in names}, **renamed}
-    unknown = sorted(set(wanted.values()) - set(MEASURES))
-    if unknown:
-        raise ValueError(f"unknown measures: {', '.join(unknown)}")
-    return [MEASURES[name]().alias(alias) for alias, name in wanted.items()]
+    return [_measure(name, from_subtotals=True).alias(alias) for alias, name in wanted.items()]
 
 
 def measure_query(
@@ -58,18 +73,40 @@ class Request(NamedTuple):
     by: ColumnOrName | None = None
     where: Column | None = None
 
+    def group_value(self) -> Column:
+        """The group that a row falls in, as text; null when the filter leaves the row out."""
+        value = F.lit("ALL") if self.by is None else F.coalesce(as_column(self.by).cast("string"), F.lit("UNKNOWN"))
+        return value if self.where is None else F.when(self.where, value)
+
 
 def measure_requests(transactions: DataFrame, names: Sequence[str], requests: Mapping[str, Request]) -> DataFrame:
     """The same measures for several requests at once, per ``request`` and ``group_value``.
 
-    Each row is handed to all requests it qualifies for, so a whole dashboard costs one scan and one shuffle.
+    Rows are subtotalled once, by the combination of groups they fall in, and only those subtotals are handed
+    to each request. A whole dashboard thus costs about as much as one of its figures.
     """
+    groups = {f"_group_{index}": request.group_value() for index, request in enumerate(requests.values())}
+    counted_ids = [DISTINCT_COUNTS[name] for name in names if name in DISTINCT_COUNTS]
     memberships = rows_of(
-        {
-            "request": name,
-            "group_value": "ALL" if by is None else F.coalesce(as_column(by).cast("string"), F.lit("UNKNOWN")),
-            "_selected": True if where is None else where,
-        }
-        for name, (by, where) in requests.items()
+        {"request": name, "group_value": F.col(group)} for name, group in zip(requests, groups, strict=True)
+    )
+    return (
+        subtotals(transactions.withColumns(groups), *groups, *counted_ids)
+        .select("*", memberships)
+        .where(F.col("group_value").isNotNull())
+        .groupBy("request", "group_value")
+        .agg(*rolled_up(*names))
     )
-    return measure_query(transactions.select("*", memberships), names, ["request", "group_value"], F.col("_selected"))
+
+
+def _measure(name: str, from_subtotals: bool = False) -> Column:
+    if name in COUNTS:
+        return count_sum(name) if from_subtotals else COUNTS[name]()
+    if name in AMOUNTS:
+        return money_sum(name) if from_subtotals else AMOUNTS[name]()
+    if name in RATIOS:
+        divide, *parts = RATIOS[name]
+        return divide(*[_measure(part, from_subtotals) for part in parts])
+    if name in DISTINCT_COUNTS:
+        return F.count_distinct(DISTINCT_COUNTS[name])
+    raise ValueError(f"unknown measure {name!r}")

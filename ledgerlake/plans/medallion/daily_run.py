@@ -2,7 +2,7 @@
 
 The input folder holds ``transactions/run_date=<date>/`` and ``merchants/``, both header CSV files. The output
 folder gets ``bronze/``, ``silver/``, ``gold/`` and ``runs/``. Every step can be repeated, so the way to recover
-from any failure is to run the same dates again.
+from any failure is to run the same dates again, with ``resume`` to keep what the stopped run finished.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.ranking import dedup_latest
+from ledgerlake.operators.upsert import KeyedTable
 from ledgerlake.plans.medallion.bronze import BRONZE_SCHEMA, LANDED_HEADER, ingest_bronze, read_bronze
 from ledgerlake.plans.medallion.gold import refresh_gold
 from ledgerlake.plans.medallion.silver_load import HALT_ABOVE_PCT, DayLoad, load_days, silver_table
@@ -44,6 +45,7 @@ def run_days(
     run_id: str,
     header: Sequence[str] = LANDED_HEADER,
     halt_above_pct: float = HALT_ABOVE_PCT,
+    resume: bool = False,
     after_stage: Callable[[str], None] = lambda stage: None,
 ) -> list[DayLoad]:
     """Load several days in one go, with the same tables and records as one run per day would leave.
@@ -51,7 +53,10 @@ def run_days(
     This is how to backfill or catch up: Silver is merged and Gold refreshed once, however many days there are.
     A day without files is SKIPPED, and one with too many invalid lines is HALTED before Silver. On an error
     all dates are recorded as FAILED and the error is raised. ``after_stage`` is told of each finished layer.
+
+    With ``resume``, dates that the previous run had already merged into Silver when it stopped only need Gold.
     """
+    progress_path = f"{output_dir}/runs/_progress.json"
     started_at = datetime.now(UTC)
 
     def record(loads: Sequence[DayLoad], error: str | None = None) -> None:
@@ -59,20 +64,29 @@ def run_days(
         path = f"{output_dir}/runs/{started_at:%Y%m%dT%H%M%S}-{uuid4().hex}.json"
         files.write_json(spark, path, *[{**asdict(load), **run} for load in loads])
 
-    try:
+    def load_through_silver(silver: KeyedTable, merchants: DataFrame) -> list[DayLoad]:
+        _note_awaiting_gold(spark, progress_path, [])
         bronze_dir = f"{output_dir}/bronze"
         rerun = not {f"run_date={day}" for day in run_dates}.isdisjoint(files.list_names(spark, bronze_dir))
         delivered = ingest_bronze(spark, f"{input_dir}/transactions", bronze_dir, run_dates, run_id, header)
         after_stage("bronze")
 
-        silver = silver_table(spark, f"{output_dir}/silver")
-        merchants = read_raw_csv(spark, files.require(spark, f"{input_dir}/merchants"), MERCHANT_HEADER)
-        merchants = dedup_latest(merchants, ["merchant_id"], MERCHANT_DETAILS)
+        # A day whose files are gone is skipped, even if Bronze still holds an earlier delivery of it.
         bronze = read_bronze(spark, bronze_dir) if delivered else literal_rows(spark, [], BRONZE_SCHEMA)
-        loads = load_days(silver, bronze, merchants, run_dates, rerun, halt_above_pct)
+        loads = load_days(silver, bronze, merchants, run_dates, rerun, halt_above_pct, set(run_dates) - set(delivered))
+        _note_awaiting_gold(spark, progress_path, loads)
         after_stage("silver")
+        return loads
 
+    try:
+        silver = silver_table(spark, f"{output_dir}/silver")
+        merchants = read_raw_csv(spark, files.require(spark, f"{input_dir}/merchants"), MERCHANT_HEADER)
+        merchants = dedup_latest(merchants, ["merchant_id"], MERCHANT_DETAILS)
+        loads = _awaiting_gold(spark, progress_path) if resume else []
+        if [load.run_date for load in loads] != sorted(run_dates):
+            loads = load_through_silver(silver, merchants)
         refresh_gold(silver, merchants, f"{output_dir}/gold")
+        _note_awaiting_gold(spark, progress_path, [])
         after_stage("gold")
     except BaseException as error:
         record([DayLoad(day, "FAILED") for day in run_dates], f"{type(error).__name__}: {error}")
@@ -89,3 +103,12 @@ def read_run_records(spark: SparkSession, output_dir: str) -> DataFrame:
 def latest_run_records(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each date's most recent attempt."""
     return dedup_latest(read_run_records(spark, output_dir), ["run_date"], ["started_at"])
+
+
+def _note_awaiting_gold(spark: SparkSession, path: str, loads: Sequence[DayLoad]) -> None:
+    files.write_json(spark, path, {"awaiting_gold": [asdict(load) for load in loads]})
+
+
+def _awaiting_gold(spark: SparkSession, path: str) -> list[DayLoad]:
+    noted = (files.read_json(spark, path) or {}).get("awaiting_gold", [])
+    return [DayLoad(**{**load, "run_date": date.fromisoformat(load["run_date"])}) for load in noted]

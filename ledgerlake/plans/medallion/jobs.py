@@ -1,4 +1,4 @@
-"""Entry points for the Silver and Gold tables. The load from CSV files is ``daily_run.run_daily``."""
+"""Entry points for the Bronze, Silver and Gold tables."""
 
 from __future__ import annotations
 
@@ -7,18 +7,35 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans.medallion import gold
-from ledgerlake.plans.medallion.bronze import as_bronze
+from ledgerlake.plans.medallion import daily_run, gold
+from ledgerlake.plans.medallion.bronze import LANDED_HEADER, as_bronze
 from ledgerlake.plans.medallion.silver_load import append_after_cutoff, cast_lines, load_days, silver_table
-from ledgerlake.plans.periods import AS_OF, MONTHLY_LOADS, successive_views
+from ledgerlake.plans.periods import AS_OF, MONTHLY_LOADS, date_range, successive_views
 from ledgerlake.plans.silver import CORE_COLUMNS, MERCHANT_DETAILS, enrich_merchants, first_transactions, read_silver
 from ledgerlake.sources.files import write_json
 from ledgerlake.sources.parallel import side_by_side
-from ledgerlake.sources.parquet import publish_dates, read_parquet, replace_table
+from ledgerlake.sources.parquet import on_dates, publish_dates, read_parquet, replace_table
 from ledgerlake.sources.scratch import materialize, output_folder, publish
 from ledgerlake.sources.tables import read_table, read_tables
 
 
+def daily_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str,
+    run_date: date,
+    run_id: str,
+    until: date | None = None,
+    header: Sequence[str] = LANDED_HEADER,
+    resume: bool = False,
+) -> DataFrame:
+    """Load the CSV files of one day, or of all days up to another, through Bronze and Silver to Gold."""
+    days = date_range(run_date, until or run_date)
+    daily_run.run_days(spark, data_dir, output_dir, days, run_id, header, resume=resume)
+    return daily_run.latest_run_records(spark, output_dir).where(on_dates("run_date", days))
+
+
 def silver_transactions_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Cast, filter, deduplicate and enrich the landed lines into Silver, halting each day that is too dirty.
 

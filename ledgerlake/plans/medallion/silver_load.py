@@ -56,17 +56,19 @@ def load_days(
     run_dates: Collection[date],
     rerun: bool = False,
     halt_above_pct: float = HALT_ABOVE_PCT,
+    skipped: Collection[date] = (),
 ) -> list[DayLoad]:
     """Merge the given days of Bronze into Silver, leaving out each day on which too many lines are invalid.
 
     Every day is judged and counted by itself, but all share one merge. The outcome equals loading them one
-    by one, at the cost of a single pass over Silver's keys.
+    by one, at the cost of a single pass over Silver's keys. Days without lines, or named in ``skipped``, load nothing.
 
     On a ``rerun`` the rows that these days loaded before are withdrawn. Should a corrected file no longer
     hold one of them, the transaction falls back to its version from another day.
     """
     lines = cast_lines(bronze)
-    counted = _count_days(lines.where(on_dates("run_date", run_dates)), merchants, halt_above_pct)
+    due = set(run_dates) - set(skipped)
+    counted = _count_days(lines.where(on_dates("run_date", due)), merchants, halt_above_pct) if due else {}
     loads = [counted.get(day) or DayLoad(day) for day in sorted(run_dates)]
     accepted = [load.run_date for load in loads if load.run_status == "SUCCESS"]
     added: dict[date, int] = {}

@@ -85,19 +85,6 @@ FROM raw_transactions UNPIVOT (value FOR column_name IN (payment_method, currenc
 QUALIFY row_number() OVER (PARTITION BY column_name, value ORDER BY first_seen_date) = 1
     AND first_seen_date > (SELECT min(ingestion_timestamp)::DATE FROM raw_transactions)"""
 
-SCHEMA_EVOLUTION_OUTCOMES = """
-WITH counts AS (
-    SELECT count(*) AS n, n - count(discount_amount) AS no_discount, n - count(amount) AS no_amount FROM raw_transactions)
-SELECT outcomes.* FROM counts, (VALUES
-    ('same', NULL, NULL, 'NONE', NULL, n),
-    ('added', 'payment_gateway', 'ADD_TO_SCHEMA', 'LOW', NULL, n),
-    ('added', 'discount_amount', 'FLAG_ANOMALY', 'LOW', no_discount, n),
-    ('added', 'refund_flag', 'ADD_TO_SCHEMA', 'LOW', NULL, n),
-    ('widened', 'merchant_rating', 'ADD_TO_SCHEMA', 'HIGH', NULL, n),
-    ('narrowed', 'amount', 'FLAG_ANOMALY', 'BREAKING', no_amount, n),
-    ('removed', 'upi_ref_id', 'HALT', 'BREAKING', NULL, 0)
-) outcomes(scenario, column_name, action, severity, anomaly_rows, rows_written)"""
-
 SLO_ALERTS = """
 WITH runs AS (
     SELECT job_name, run_id, started_at, completed_at, row_count::HUGEINT AS n, min_rows::HUGEINT AS least,

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.config import load_config
 from ledgerlake.functions.dates import time_literal
 from ledgerlake.functions.parsing import parse_amount
 from ledgerlake.operators import drift
-from ledgerlake.operators.reshape import nulls_for_empty, union_labelled
+from ledgerlake.operators.reshape import nulls_for_empty
 from ledgerlake.operators.text_scoring import classify_text
 from ledgerlake.plans.monitoring import health, operations
 from ledgerlake.plans.monitoring.schema_load import load_evolving
 from ledgerlake.plans.periods import LAST_MONTH_START
 from ledgerlake.plans.silver import CORE_COLUMNS, current_transactions, with_run_date
-from ledgerlake.sources.parallel import side_by_side
 from ledgerlake.sources.scratch import output_folder
-from ledgerlake.sources.tables import read_as_stored, read_table, read_tables
+from ledgerlake.sources.tables import SCHEMAS, read_as_stored, read_table, read_tables
 
 CODE_COLUMNS = ("status", "currency", "payment_method", "merchant_id")
 
@@ -56,19 +55,15 @@ def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.compare_datasets(real, candidate.withColumn("amount", parse_amount("amount")), ["amount", *text])
 
 
-def schema_evolution_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Load the feed against five expected schemas, one for each kind of drift, and report what each load did."""
-    raw = read_as_stored(spark, data_dir, "raw_transactions")
-    expectations = {
-        "same": raw,
-        "added": raw.drop("payment_gateway", "discount_amount", "refund_flag"),
-        "widened": raw.withColumn("merchant_rating", F.lit(None).cast("int")),
-        "narrowed": raw.withColumn("amount", F.lit(None).cast("decimal(28,4)")),
-        "removed": raw.withColumn("upi_ref_id", F.lit(None).cast("string")),
-    }
-    folder = f"{output_folder(spark, output_dir)}/schema_evolution"
-    loads = [partial(load_evolving, raw, shape.schema, f"{folder}/{name}") for name, shape in expectations.items()]
-    return union_labelled(dict(zip(expectations, side_by_side(spark, *loads), strict=True)), "scenario")
+def evolve_table(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, table: str = "raw_transactions", expected: str | None = None
+) -> DataFrame:
+    """Load a raw table whose schema may have drifted, evolving it where that is safe and halting where it is not.
+
+    ``expected`` is the schema that the table's readers rely on, as DDL; by default it is the declared one.
+    """
+    folder = f"{output_folder(spark, output_dir)}/schema_evolution/{table}"
+    return load_evolving(read_as_stored(spark, data_dir, table), StructType.fromDDL(expected or SCHEMAS[table]), folder)
 
 
 def slo_alerts(

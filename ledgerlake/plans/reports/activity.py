@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import rows_of
-from ledgerlake.functions.sketches import distinct_sketch
+from ledgerlake.functions.sketches import distinct_sketch, value_hash
 from ledgerlake.operators.ranking import top_k_per_group
 from ledgerlake.plans.measures import measures
 
@@ -49,7 +49,7 @@ def active_accounts_approx(silver: DataFrame) -> DataFrame:
     daily = (
         silver.where(day.isNotNull())
         .groupBy(day)
-        .agg(F.count("*").alias("rows"), distinct_sketch("customer_id").alias("customers"), distinct_sketch("merchant_id").alias("merchants"))
+        .agg(F.count("*").alias("rows"), distinct_sketch(value_hash("customer_id")).alias("customers"), distinct_sketch(value_hash("merchant_id")).alias("merchants"))
     )
     periods = {"day": day, "month": F.trunc(day, "month"), "all": None}
     return (

@@ -19,6 +19,22 @@ SELECT request, coalesce(grouped_by, 'UNKNOWN') AS group_value, count(*) AS tota
     avg(amount) FILTER (WHERE {COMPLETED}) AS avg_completed_amount, {FAILURE_RATE} AS failure_rate_pct
 FROM requested GROUP BY ALL"""
 
+FAILURE_BY_METHOD = f"""
+WITH {SILVER}
+SELECT payment_method, count(*) AS total_txns, {FAILURES} AS failed_txns, {FAILURE_RATE} AS failure_rate_pct
+FROM silver GROUP BY ALL"""
+
+DAILY_FAILURE_RATE = f"""
+WITH {SILVER}
+SELECT transaction_date, count(*) AS total_txns, {FAILURES} AS failed_txns, {FAILURE_RATE} AS failure_rate_pct
+FROM silver GROUP BY ALL"""
+
+AVERAGE_AMOUNTS = f"""
+WITH {SILVER}
+SELECT merchant_id, payment_method, count(*) AS total_txns, avg(amount) AS avg_amount,
+    avg(amount) FILTER (WHERE {COMPLETED}) AS avg_completed_amount
+FROM silver GROUP BY ALL"""
+
 FAILURE_REASONS = f"""
 WITH {SILVER}
 SELECT payment_method, payment_gateway, failure_reason, count(*) AS failed_txns, {total()} AS failed_amount,

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.order_statistics import approx_median
-from ledgerlake.plans.measures import Request, measure_query, measure_requests
+from ledgerlake.plans.measures import Request, has_status, measure_query, measure_requests
 from ledgerlake.plans.periods import AS_OF
 from ledgerlake.plans.reports import activity, customers, merchants, questions
 from ledgerlake.plans.silver import CORE_COLUMNS, read_silver, with_merchant
 from ledgerlake.sources.scratch import output_folder, publish
 from ledgerlake.sources.tables import read_table
 
+FAILURE_MEASURES = ("total_txns", "failed_txns", "failure_rate_pct")
 DASHBOARD_MEASURES = (
     "total_txns",
     "completed_txns",
@@ -41,11 +43,27 @@ def semantic_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_requests(described, DASHBOARD_MEASURES, requests)
 
 
+def failure_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the failure rate of each payment method, worst first."""
+    rates = measure_query(read_silver(spark, data_dir), FAILURE_MEASURES, ["payment_method"])
+    return rates.orderBy(F.desc("failure_rate_pct"), "payment_method")
+
+
+def daily_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the failure rate of each day, to tell an outage from the usual level."""
+    return measure_query(read_silver(spark, data_dir), FAILURE_MEASURES, ["transaction_date"])
+
+
+def average_amount(spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("merchant_id", "payment_method")) -> DataFrame:
+    """Give the mean amount of all payments and of the completed ones, per merchant and payment method."""
+    return measure_query(read_silver(spark, data_dir), ["total_txns", "avg_amount", "avg_completed_amount"], by)
+
+
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the failed payments down by method, gateway and stated reason, to show where to intervene."""
     figures = ["failed_txns", "failed_amount", "unique_customers"]
     by = ["payment_method", "payment_gateway", "failure_reason"]
-    return measure_query(read_silver(spark, data_dir), figures, by, F.upper("status") == "FAILED")
+    return measure_query(read_silver(spark, data_dir), figures, by, has_status("FAILED"))
 
 
 def merchant_summary(spark: SparkSession, data_dir: str) -> DataFrame:

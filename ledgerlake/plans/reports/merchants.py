@@ -7,25 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.numeric import exact, money_per, money_sum, percent
+from ledgerlake.functions.numeric import exact, money_per
 from ledgerlake.operators.ranking import top_k
-from ledgerlake.plans.measures import has_status, measure_query, measures
+from ledgerlake.plans.measures import has_status, measure_query, measures, rolled_up, subtotals
 from ledgerlake.plans.silver import with_merchant
 from ledgerlake.sources.scratch import materialize
 
 
 def merchant_summary(silver: DataFrame, merchants: DataFrame) -> DataFrame:
     """Volume, failures and revenue per merchant name and category; branches that share both are one row."""
-    counts = ("total_txns", "completed_txns", "failed_txns")
-    per_id = measure_query(silver, [*counts, "total_revenue"], ["merchant_id"])
     return (
-        with_merchant(per_id, merchants, "merchant_name", "category", how="inner")
+        with_merchant(subtotals(silver, "merchant_id"), merchants, "merchant_name", "category", how="inner")
         .groupBy("merchant_name", "category")
-        .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            percent(F.sum("failed_txns"), F.sum("total_txns")).alias("failure_rate_pct"),
-            money_sum("total_revenue").alias("revenue"),
-        )
+        .agg(*rolled_up("total_txns", "completed_txns", "failed_txns", "failure_rate_pct", revenue="total_revenue"))
     )
 
 
@@ -36,7 +30,7 @@ def top_merchants(silver: DataFrame, merchants: DataFrame, first: date, last: da
     per_name = (
         with_merchant(per_id, merchants, "merchant_name", how="inner")
         .groupBy("merchant_name")
-        .agg(money_sum("total_revenue").alias("total_revenue"), F.sum("total_txns").alias("txn_count"))
+        .agg(*rolled_up("total_revenue", txn_count="total_txns"))
     )
     return top_k(per_name, k, F.desc("total_revenue"), F.asc_nulls_last("merchant_name"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import rows_of
 from ledgerlake.functions.json_text import json_number, json_string, outer_braces, strict_object
 from ledgerlake.functions.numeric import count_sum, exact
+from ledgerlake.sources.sizing import spread
 
 THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
 
@@ -23,7 +24,7 @@ def parse_replies(spans: DataFrame) -> DataFrame:
         "confidence": json_number(F.col("answer.confidence")),
     }
     answer = strict_object(outer_braces("reply"), ["decision", "reason", "confidence"])
-    return spans.withColumn("answer", answer).withColumns(fields).drop("answer")
+    return spread(spans).withColumn("answer", answer).withColumns(fields).drop("answer")
 
 
 def typed_decisions(spans: DataFrame, excerpt_length: int = 100) -> DataFrame:

@@ -11,18 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from ledgerlake.sources.files import exists
+from ledgerlake.sources.sizing import clustered
 
 # A date partition is named by a date, by its ISO text, or by None for the rows without a date.
 Day = date | str | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything the rows are computed from. A source of unknown size counts as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
 def measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[], Any]]:
@@ -57,17 +51,6 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def clustered(rows: DataFrame, *by: str) -> DataFrame:
-    """Gather each partition's rows before a write, so that it gets a few large files and not one per task.
-
-    Spark's rebalance splits an oversized date over many tasks. It would also merge all dates of a small
-    table into one task, so a table that is known to be small is hashed over the cores instead.
-    """
-    if input_bytes(rows) <= SMALL_INPUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
-    return rows.hint("rebalance", *by)
-
-
 def overwrite_partitions(rows: DataFrame, path: str, *by: str) -> None:
     """Replace the partitions that the rows fall in and leave all others as they are."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)

@@ -5,25 +5,37 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.files import new_folder_until_exit
+from ledgerlake.sources.files import new_folder_until_done, new_folder_until_exit
 from ledgerlake.sources.parquet import measured, replace_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str = "work") -> str:
-    """A new folder that all executors can reach and that lasts until the application ends."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = _local_root()
-    return new_folder_until_exit(spark, root, label)
+    """A new folder that all executors can reach. It lasts until the ``scratch_scope`` or else the application ends."""
+    if scope := _scope.get():
+        return f"{scope}/{label}-{uuid4().hex}"
+    return new_folder_until_exit(spark, _shared_root(spark), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables of a block when it is done, so that an endless stream does not pile them up."""
+    with new_folder_until_done(spark, _shared_root(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -56,6 +68,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _shared_root(spark: SparkSession) -> str:
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return _local_root()
+
+
 @cache
 def _local_root() -> str:
     return tempfile.mkdtemp(prefix="ledgerlake-")

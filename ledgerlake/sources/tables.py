@@ -82,7 +82,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema, which saves the job that would inspect its files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -92,8 +92,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns its files really have, for jobs that must notice new or missing ones."""
-    return spark.read.parquet(_location(spark, data_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
-def _location(spark: SparkSession, data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a raw table lies; raises ``FileNotFoundError`` before any work is done if it is missing."""
     return require(spark, f"{data_dir}/{name}.parquet")

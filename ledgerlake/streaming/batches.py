@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.sources.scratch import scratch_scope
 from ledgerlake.sources.tables import SCHEMAS
 from ledgerlake.sources.text_files import CSV_READ_OPTIONS, text_schema
 
@@ -31,6 +32,11 @@ def for_each_batch(
 
     It looks for new input at the interval ``every``; with None it takes what is there and then ends.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output_dir}/progress")
-    return writer.trigger(**trigger).foreachBatch(handle).start()
+    return writer.trigger(**trigger).foreachBatch(handle_and_tidy).start()

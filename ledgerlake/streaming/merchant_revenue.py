@@ -6,16 +6,17 @@ Batches may come in any order, and a correction may be any age. Silver itself is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions.numeric import money_sum, percent
-from ledgerlake.plans.measures import measure_query
+from ledgerlake.plans.measures import measure_query, rolled_up
 from ledgerlake.plans.medallion.silver_load import silver_table
 from ledgerlake.plans.silver import ARRIVAL_ORDER, CORE_COLUMNS, is_valid, with_merchant
-from ledgerlake.sources.parquet import on_dates, publish_dates, replace_table
+from ledgerlake.sources.parquet import publish_dates, replace_table
 from ledgerlake.streaming.batches import for_each_batch
 
+DAILY_MEASURES = ("total_revenue", "total_txns", "failed_txns")
+TOTAL_COLUMNS = ("merchant_id", "merchant_name", "total_revenue", "txn_count", "failure_rate_pct")
+
 
 def start(arrivals: DataFrame, merchants: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep ``silver/`` and ``merchant_totals/`` current."""
@@ -31,17 +32,11 @@ def apply_batch(valid: DataFrame, merchants: DataFrame, output_dir: str) -> None
     silver = silver_table(valid.sparkSession, f"{output_dir}/silver")
     silver.upsert(valid, ARRIVAL_ORDER)
     days = silver.changed_dates()
-    recounted = measure_query(
-        silver.read(), ["total_revenue", "total_txns", "failed_txns"], ["merchant_id", "transaction_date"], on_dates("transaction_date", days)
-    )
-    subtotals = publish_dates(recounted, f"{output_dir}/merchant_days", "transaction_date", days)
-    totals = subtotals.groupBy("merchant_id").agg(
-        money_sum("total_revenue").alias("total_revenue"),
-        F.sum("total_txns").alias("txn_count"),
-        percent(F.sum("failed_txns"), F.sum("total_txns")).alias("failure_rate_pct"),
-    )
-    named = with_merchant(totals, merchants, "merchant_name").select("merchant_id", "merchant_name", *totals.columns[1:])
-    replace_table(named, f"{output_dir}/merchant_totals")
+    recounted = measure_query(silver.read(), DAILY_MEASURES, ["merchant_id", "transaction_date"])
+    daily = publish_dates(recounted, f"{output_dir}/merchant_days", "transaction_date", days)
+    totals = daily.groupBy("merchant_id").agg(*rolled_up("total_revenue", "failure_rate_pct", txn_count="total_txns"))
+    named = with_merchant(totals, merchants, "merchant_name")
+    replace_table(named.select(*TOTAL_COLUMNS), f"{output_dir}/merchant_totals")
     silver.acknowledge_changes()
 
 

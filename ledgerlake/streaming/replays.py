@@ -27,14 +27,14 @@ def start(arrivals: DataFrame, output_dir: str, minutes: int = REPLAY_MINUTES, e
     """Write the rows that are no replay to ``kept/``, as soon as they arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Two folders take turns, so a repeated batch still finds what the one before it left.
+        ours, previous = (f"{output_dir}/recent/{number % 2}" for number in (batch_id, batch_id - 1))
         sightings = batch.select("transaction_id", "ingestion_timestamp")
-        recent = sightings.limit(0)
-        if batch_id > 0:
-            recent = read_parquet(batch.sparkSession, f"{output_dir}/recent/batch_id={batch_id - 1}", sightings.schema)
+        recent = read_parquet(batch.sparkSession, previous, sightings.schema) if batch_id else sightings.limit(0)
         side_by_side(
             batch.sparkSession,
             lambda: replace_table(drop_replays(batch, recent, minutes), f"{output_dir}/kept/batch_id={batch_id}"),
-            lambda: replace_table(still_recent(sightings.union(recent), minutes), f"{output_dir}/recent/batch_id={batch_id}"),
+            lambda: replace_table(still_recent(sightings.union(recent), minutes), ours),
         )
 
     return for_each_batch(arrivals, handle, output_dir, every)
