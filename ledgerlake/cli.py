@@ -70,7 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the job's input")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many result rows")
@@ -108,4 +110,6 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         required = default is parameter.empty
         shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
         note = None if required or not default else f"default: {shown}"
-        command.add_argument(f"--{name.replace('_', '-')}", required=required, default=argparse.SUPPRESS, help=note, **style)
+        command.add_argument(
+            f"--{name.replace('_', '-')}", required=required, default=argparse.SUPPRESS, help=note, **style
+        )

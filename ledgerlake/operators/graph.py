@@ -51,7 +51,7 @@ def reachable(edges: DataFrame, origins: DataFrame, stride: int = 4) -> DataFram
 
 
 def _walk(frontier: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
-    """The visits within some steps of the frontier. Paths that meet are merged at every step, so they never multiply."""
+    """The visits within some steps of the frontier. Paths that meet are merged at once, so they never multiply."""
     advanced = {"node": F.col("target"), "clear": F.col("clear") & F.col("clear_edge"), "depth": F.col("depth") + 1}
     levels = []
     for _ in range(steps):

@@ -16,6 +16,8 @@ HOT_KEY_SETTING = "spark.ledgerlake.hotKeyRows"
 HOT_KEY_ROWS = 100_000
 # A key outside the thousand largest holds under a thousandth of the rows, and takes the ordinary path.
 MAX_HOT_KEYS = 1_000
+# Salts are hashed to reducers. With one each, some reducers would get three shares of a hot key and others none.
+SALTS_PER_REDUCER = 16
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -56,7 +58,7 @@ def lookup_join(
     if is_hot is None:
         return _join(rows, lookup, keys, how, match_nulls)
 
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = SALTS_PER_REDUCER * shuffle_partitions(rows.sparkSession)
     row_salt = F.pmod(F.hash(*map(as_column, rows.columns)), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     spread = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))

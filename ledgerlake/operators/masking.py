@@ -41,7 +41,9 @@ def keyed_hash(spark: SparkSession, secret: str) -> Callable[[Column], Column]:
         raise ValueError("masking needs a secret")
     key = secret.encode()
     block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
-    pads = literal_rows(spark, [[bytes(byte ^ pad for byte in block) for pad in (0x36, 0x5C)]], "inner binary, outer binary")
+    pads = literal_rows(
+        spark, [[bytes(byte ^ pad for byte in block) for pad in (0x36, 0x5C)]], "inner binary, outer binary"
+    )
     inner, outer = pads.select("inner").scalar(), pads.select("outer").scalar()
 
     def digest(value: Column) -> Column:

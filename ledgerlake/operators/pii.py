@@ -48,10 +48,14 @@ def _has(mark: str) -> Callable[[Column], Column]:
 
 # The kinds of identifier in order of precedence: twelve digits are a national id before they are an account.
 PII_TYPES = {
-    "pan_number": PiiType(r"[A-Z]{5}\d{4}[A-Z]", "Restricted", "same_shape_token", lambda value: F.octet_length(value) == 10),
+    "pan_number": PiiType(
+        r"[A-Z]{5}\d{4}[A-Z]", "Restricted", "same_shape_token", lambda value: F.octet_length(value) == 10
+    ),
     "aadhaar_number": PiiType(r"\d{4}\s?\d{4}\s?\d{4}", "Restricted", "last_four", _starts_like_number),
     "phone_number": PiiType(r"(\+91)?[7-9]\d{9}", "Confidential", "covered_last_four", _starts_like_number),
-    "email_address": PiiType(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", "Confidential", "keep_domain", _has("@")),
+    "email_address": PiiType(
+        r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}", "Confidential", "keep_domain", _has("@")
+    ),
     "account_number": PiiType(r"\d{9,18}", "Restricted", "token", _starts_like_number),
     "credit_card": PiiType(r"\d{4}([\s-]?\d{4}){3}", "Restricted", "token", _starts_like_number),
     "full_name": PiiType(r"[A-Z][a-z]+ [A-Z][a-z]+", "Confidential", "pseudonym", _has(" ")),
@@ -81,7 +85,8 @@ def count_matches(tables: Mapping[str, DataFrame], tests: Mapping[str, Column])
 
     spark = next(iter(tables.values())).sparkSession
     names = [(table, column) for table in tables for column in columns[table]]
-    zeros = literal_rows(spark, names, "table_name string, column_name string").withColumns(dict.fromkeys(counts, F.lit(0)))
+    listed = literal_rows(spark, names, "table_name string, column_name string")
+    zeros = listed.withColumns(dict.fromkeys(counts, F.lit(0)))
     stacked = union_batches([zeros, *[counted(name) for name in tables if columns[name]]])
     return stacked.groupBy("table_name", "column_name").agg(*[F.sum(label).alias(label) for label in counts])
 
@@ -109,7 +114,9 @@ def pii_scan(tables: Mapping[str, DataFrame], min_rate: float = 0.2, high_rate:
 
 def classify_tables(findings: DataFrame, table_names: list[str]) -> DataFrame:
     """Per table of a ``pii_scan``: its personal columns by tier, its highest tier, and what that allows."""
-    tables = literal_rows(findings.sparkSession, [(name, "Public") for name in table_names], "table_name string, sensitivity string")
+    tables = literal_rows(
+        findings.sparkSession, [(name, "Public") for name in table_names], "table_name string, sensitivity string"
+    )
     per_tier = [
         F.count_if(F.col("sensitivity") == tier).cast("int").alias(f"{tier.lower()}_columns")
         for tier in ("Restricted", "Confidential", "Internal")
@@ -131,6 +138,7 @@ def pii_surface(findings: DataFrame) -> DataFrame:
 
     The findings have one row per scanned column, so the schemas bound the list.
     """
+    qualified_name = F.concat_ws(".", "table_name", "column_name")
     return (
         findings.where(F.col("pii_type").isNotNull())
         .groupBy("sensitivity", "pii_type")
@@ -138,7 +146,7 @@ def pii_surface(findings: DataFrame) -> DataFrame:
             F.size(F.collect_set("table_name")).alias("table_count"),
             F.count("*").cast("int").alias("column_count"),
             F.sum("value_count").alias("value_count"),
-            F.array_join(F.sort_array(F.collect_list(F.concat_ws(".", "table_name", "column_name"))), ",").alias("columns"),
+            F.array_join(F.sort_array(F.collect_list(qualified_name)), ",").alias("columns"),
         )
     )
 

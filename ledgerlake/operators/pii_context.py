@@ -79,7 +79,9 @@ def contextual_pii(tables: Mapping[str, DataFrame], min_rate: float = 0.01) -> D
     scanned = {name: _text_and_dates(table) for name, table in tables.items()}
     all_columns = sorted({column for table in scanned.values() for column in table.columns})
     is_named = {
-        kind: F.col("column_name").isin([name for name in all_columns if name_words(name) & set(clue.name_words.split())])
+        kind: F.col("column_name").isin(
+            [name for name in all_columns if name_words(name) & set(clue.name_words.split())]
+        )
         for kind, clue in CLUES.items()
     }
     counts = count_matches(scanned, {kind: _has_content(clue, is_named[kind]) for kind, clue in CLUES.items()})
@@ -107,12 +109,13 @@ def contextual_pii(tables: Mapping[str, DataFrame], min_rate: float = 0.01) -> D
         weighed, ["table_name", "column_name"], 1, is_pii.desc(), named.desc(), F.desc("hits"), F.asc("precedence")
     )
     pii_type = F.when(is_pii, F.col("kind"))
+    tiers = {kind: clue.sensitivity for kind, clue in CLUES.items()}
     return strongest.select(
         "table_name",
         "column_name",
         is_pii.alias("is_pii"),
         pii_type.alias("pii_type"),
-        translate_code(pii_type, {kind: clue.sensitivity for kind, clue in CLUES.items()}, "Public").alias("sensitivity"),
+        translate_code(pii_type, tiers, "Public").alias("sensitivity"),
         "evidence",
         "value_count",
         F.when(is_pii, rate).alias("content_rate"),
@@ -126,5 +129,8 @@ def _text_and_dates(table: DataFrame) -> DataFrame:
 
 def _has_content(clue: Clue, is_named: Column) -> Column:
     value = F.col("value")
-    worth_searching = [is_named] if clue.needs_name else [F.octet_length(value) >= clue.min_length, value.contains(clue.mark)]
+    worth_searching = [is_named] if clue.needs_name else [
+        F.octet_length(value) >= clue.min_length,
+        value.contains(clue.mark),
+    ]
     return all_of([*worth_searching, value.rlike(clue.content)])

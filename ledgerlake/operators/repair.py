@@ -23,8 +23,8 @@ TEXT_FORMATS = {
     "text": lambda text: text,
     "lower": F.lower,
     "upper": F.upper,
-    "amount": lambda text: F.when(matches_whole(text, GROUPED_AMOUNT_PATTERN), F.translate(text, ",", "")).otherwise(text),
-    "date": lambda text: F.when(matches_whole(text, SLASHED_DATE_PATTERN), F.translate(text, "/", "-")).otherwise(text),
+    "amount": lambda text: _swap_if_matching(text, GROUPED_AMOUNT_PATTERN, ",", ""),
+    "date": lambda text: _swap_if_matching(text, SLASHED_DATE_PATTERN, "/", "-"),
 }
 
 
@@ -93,7 +93,11 @@ def canonicalize_names(rows: DataFrame, column: str, brands: Sequence[str]) -> D
 
 
 def spelling_variants(rows: DataFrame, column: str, brands: Sequence[str]) -> DataFrame:
-    """Each ``spelling`` that contains a ``brand`` in any case, with its ``row_count``; only distinct names are searched."""
+    """Each distinct ``spelling`` that contains a ``brand`` in any case, with its ``row_count``."""
     spellings = rows.groupBy(as_column(column).alias("spelling")).agg(F.count("*").alias("row_count"))
     mentioned = all_labels({brand: F.lower("spelling").contains(brand.lower()) for brand in brands})
     return spellings.select(F.explode(mentioned).alias("brand"), "spelling", "row_count")
+
+
+def _swap_if_matching(text: Column, pattern: str, old: str, new: str) -> Column:
+    return F.when(text.contains(old) & matches_whole(text, pattern), F.translate(text, old, new)).otherwise(text)

@@ -90,12 +90,8 @@ def evolve_schema(rows: DataFrame, drift: Sequence[ColumnDrift]) -> DataFrame:
 
 def cast_columns(rows: DataFrame, target: T.StructType) -> DataFrame:
     """Exactly the target's columns: a missing one is null, and so is a value that does not fit its type."""
-    return rows.select(
-        *[
-            (as_column(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in target
-        ]
-    )
+    values = {name: as_column(name) if name in rows.columns else F.lit(None) for name in target.names}
+    return rows.select(*[values[field.name].try_cast(field.dataType).alias(field.name) for field in target])
 
 
 def conform_versions(
@@ -119,7 +115,9 @@ def read_versions(
     return conform_versions({version: spark.read.parquet(path) for version, path in paths.items()}, target, renames)
 
 
-def migration_loss(before: DataFrame, after: DataFrame, key: str, renames: Mapping[str, str] | None = None) -> DataFrame:
+def migration_loss(
+    before: DataFrame, after: DataFrame, key: str, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """Per column of ``before``: the values that a migration lost, gained or changed, and the rows it dropped.
 
     Both tables have one row per key. ``renames`` maps old names to new; a dropped column reads as null.
@@ -130,7 +128,10 @@ def migration_loss(before: DataFrame, after: DataFrame, key: str, renames: Mappi
     migrated = after.select(
         as_column(renames.get(key, key)).alias(key),
         F.lit(True).alias("_kept"),
-        *[(as_column(new) if new in after.columns else F.lit(None)).alias(f"_new_{i}") for i, new in enumerate(new_names)],
+        *[
+            (as_column(new) if new in after.columns else F.lit(None)).alias(f"_new_{i}")
+            for i, new in enumerate(new_names)
+        ],
     )
     kept = F.col("_kept")
     counts = [F.count_if(kept.isNull()).alias("missing"), F.count(kept).alias("compared")]

@@ -50,7 +50,8 @@ def search_texts(rows: DataFrame, column: str, phrase: str, k: int = 10, expansi
     idf = F.log1p(F.col("corpus.texts") / F.col("spread"))
     # Five unseen texts at the chance rate keep a word seen once or twice from looking related.
     lift = (F.col("with_topic") - F.col("spread") * F.col("corpus.topic_share")) / (F.col("spread") + 5)
-    relatedness = F.when(F.array_contains(asked, F.col("word")), 1.0).otherwise(F.pow(F.greatest(lift, F.lit(0.0)), 2) * expansion)
+    feedback = F.pow(F.greatest(lift, F.lit(0.0)), 2) * expansion
+    relatedness = F.when(F.array_contains(asked, F.col("word")), 1.0).otherwise(feedback)
     vocabulary = materialize(
         postings.groupBy("word")
         .agg(F.count("*").alias("spread"), F.count_if("on_topic").alias("with_topic"))
@@ -73,22 +74,25 @@ def search_texts(rows: DataFrame, column: str, phrase: str, k: int = 10, expansi
 def summarize_and_answer(rows: DataFrame, column: str, question: str) -> DataFrame:
     """Add each text's ``summary`` and its ``answer`` to a question; both are sentences taken from the text.
 
-    The summary is the sentence whose words are, on average, most common across all texts (SumBasic; Nenkova
+    The summary is the sentence whose words occur, on average, in the most texts (after SumBasic; Nenkova
     and Vanderwende, 2005). The answer is the sentence that shares most words with the question, or null if
     none does. Ties go to the earlier sentence.
     """
     sentences = materialize(
         rows.select(column)
         .distinct()
-        .select(F.md5(column).alias("_text"), F.posexplode(F.split(column, SENTENCE_BREAK)).alias("position", "sentence"))
+        .select(
+            F.md5(column).alias("_text"), F.posexplode(F.split(column, SENTENCE_BREAK)).alias("position", "sentence")
+        )
         .withColumns({"sentence": F.trim("sentence"), "words": content_words("sentence")})
         .where(F.col("sentence") != "")
     )
     postings = sentences.select("_text", "position", F.explode("words").alias("word"))
+    usage = postings.groupBy("word").agg(F.count_distinct("_text").alias("texts"))
     salience = (
-        lookup_join(postings, postings.groupBy("word").count(), ["word"], "inner")
+        lookup_join(postings, usage, ["word"], "inner")
         .groupBy("_text", "position")
-        .agg(F.avg("count").alias("salience"))
+        .agg(F.avg("texts").alias("salience"))
     )
     overlap = F.size(F.array_intersect("words", content_words(F.lit(question))))
     earlier = -F.col("position")

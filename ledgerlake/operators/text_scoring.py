@@ -19,7 +19,9 @@ from ledgerlake.sources.sizing import shuffle_partitions
 def text_sentiment(rows: DataFrame, column: str, lexicon: Mapping[str, float]) -> DataFrame:
     """Add ``matched_words`` and ``sentiment``, their mean weight or 0. Rows are scored in place, with no shuffle."""
     weights = {word.lower(): float(weight) for word, weight in lexicon.items()}
-    weight_of = F.map_from_arrays(F.lit(list(weights)).cast("array<string>"), F.lit(list(weights.values())).cast("array<double>"))
+    weight_of = F.map_from_arrays(
+        F.lit(list(weights)).cast("array<string>"), F.lit(list(weights.values())).cast("array<double>")
+    )
     matched = F.filter(ascii_words(column), lambda word: word.isin(list(weights)))
     total = F.aggregate("_matched", F.lit(0.0), lambda so_far, word: so_far + weight_of[word])
     scores = {

@@ -33,6 +33,11 @@ def hundredths(dividend: str, divisor: str) -> str:
     return f"(sign({top}) * sign({bottom}) * ((abs({top}) * 200 + abs({bottom})) // nullif(2 * abs({bottom}), 0)))"
 
 
+def or_null_row(table: str) -> str:
+    """A table's rows, or one row of nulls if it has none, so that a report per column still lists its columns."""
+    return f"(SELECT padded.* FROM (SELECT 1) LEFT JOIN {table} padded ON true)"
+
+
 def stripped(text: str) -> str:
     """Text without spaces, tabs, CR and LF at its ends."""
     return f"trim({text}, ' ' || chr(9) || chr(13) || chr(10))"
@@ -51,7 +56,8 @@ def blank(text: str) -> str:
 def amount_of(text: str) -> str:
     """The amount that text states, or null."""
     digits = spaces_trimmed(text)
-    return rf"CASE WHEN regexp_full_match({digits}, '-?[0-9]{{1,16}}(\.[0-9]{{1,2}})?') THEN {digits}::DECIMAL(18,2) END"
+    well_formed = rf"regexp_full_match({digits}, '-?[0-9]{{1,16}}(\.[0-9]{{1,2}})?')"
+    return f"CASE WHEN {well_formed} THEN {digits}::DECIMAL(18,2) END"
 
 
 def date_of(text: str) -> str:

@@ -30,7 +30,12 @@ def churn_risk(silver: DataFrame, as_of: date, idle_days: int = 14) -> DataFrame
 
 
 def customer_segments(
-    silver: DataFrame, as_of: date, days: int = 30, vip_above: float = 5000, high_from: float = 1000, mid_from: float = 200
+    silver: DataFrame,
+    as_of: date,
+    days: int = 30,
+    vip_above: float = 5000,
+    high_from: float = 1000,
+    mid_from: float = 200,
 ) -> DataFrame:
     """Each recently active customer's spend and segment: VIP, High, Mid or Low."""
     spent = F.col("total_spent")

@@ -1,6 +1,15 @@
 """The business feeds stated in plain SQL for DuckDB."""
 
-from ledgerlake.plans.duckdb_fragments import COMPLETED, FAILURE_RATE, FAILURES, REVENUE, SILVER, percent, rows_with, total
+from ledgerlake.plans.duckdb_fragments import (
+    COMPLETED,
+    FAILURE_RATE,
+    FAILURES,
+    REVENUE,
+    SILVER,
+    percent,
+    rows_with,
+    total,
+)
 
 LAST_30_DAYS = "transaction_date BETWEEN DATE '2024-03-02' AND DATE '2024-03-31'"
 
@@ -65,7 +74,8 @@ FROM silver GROUP BY ALL"""
 FEE_ANALYSIS = f"""
 WITH {SILVER},
 rates(payment_method, rate) AS (VALUES ('CREDIT_CARD', 2.0), ('DEBIT_CARD', 1.5), ('UPI', 0.0))
-SELECT transaction_date, payment_method, count(*) AS txn_count, {REVENUE} AS gross_revenue, rate::DOUBLE AS fee_rate_pct,
+SELECT transaction_date, payment_method, count(*) AS txn_count, {REVENUE} AS gross_revenue,
+    rate::DOUBLE AS fee_rate_pct,
     round(gross_revenue * rate * 0.01, 2)::DECIMAL(28,2) AS fee_amount,
     (gross_revenue - fee_amount)::DECIMAL(28,2) AS effective_revenue
 FROM silver LEFT JOIN rates USING (payment_method) GROUP BY transaction_date, payment_method, rate"""
@@ -73,7 +83,8 @@ FROM silver LEFT JOIN rates USING (payment_method) GROUP BY transaction_date, pa
 RECONCILED = f"""{SILVER},
 standing AS (
     SELECT * FROM settlements
-    QUALIFY row_number() OVER (PARTITION BY gateway, transaction_id ORDER BY settlement_date DESC, settlement_no DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY gateway, transaction_id
+        ORDER BY settlement_date DESC, settlement_no DESC) = 1),
 reconciled AS (
     SELECT l.transaction_id, payment_gateway AS gateway, transaction_date, amount, settled_amount, settlement_date,
         CASE WHEN s.transaction_id IS NULL THEN 'missing'
@@ -85,7 +96,8 @@ reconciled AS (
 SETTLEMENT_RECONCILIATION = f"""
 WITH {RECONCILED}
 SELECT gateway, transaction_date AS reconciliation_date, {rows_with("match_status = 'matched'")} AS matched_count,
-    {rows_with("match_status = 'disputed'")} AS disputed_count, {rows_with("match_status = 'missing'")} AS missing_count,
+    {rows_with("match_status = 'disputed'")} AS disputed_count,
+        {rows_with("match_status = 'missing'")} AS missing_count,
     {total()} AS ledger_amount, {total("settled_amount")} AS settled_amount,
     ({total()} - {total("settled_amount")})::DECIMAL(28,2) AS net_variance
 FROM reconciled GROUP BY ALL"""

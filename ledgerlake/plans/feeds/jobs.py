@@ -65,7 +65,9 @@ def compliance_daily_summary(
     return publish(summary, output_dir, "compliance_daily_summary")
 
 
-def fee_analysis(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rates: str = "fee_rates") -> DataFrame:
+def fee_analysis(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rates: str = "fee_rates"
+) -> DataFrame:
     """Compute volume, fees and revenue after fees per payment method and day."""
     return publish(finance.fee_analysis(read_silver(spark, data_dir), load_config(rates)), output_dir, "fee_analysis")
 

@@ -47,12 +47,15 @@ def check_runs(arrivals: DataFrame, max_duplicate_pct: float = 2, max_null_merch
 def partner_scope(rows: DataFrame, merchants: DataFrame, partners: Collection[str]) -> DataFrame:
     """Each row once for every one of the given partners that owns its merchant, with that ``partner_id``."""
     owners = F.array_intersect("partner_ids", F.lit(sorted(partners)).cast("array<string>")).alias("owners")
-    return with_merchant(rows, merchants, owners, how="inner").withColumn("partner_id", F.explode("owners")).drop("owners")
+    owned = with_merchant(rows, merchants, owners, how="inner")
+    return owned.withColumn("partner_id", F.explode("owners")).drop("owners")
 
 
 def partner_feed(arrivals: DataFrame, merchants: DataFrame, salts: Mapping[str, str]) -> DataFrame:
     """The feed rows of all partners that have a salt: each run's latest complete version of every transaction."""
-    complete = arrivals.where(is_valid(allow_zero=False) & F.col("merchant_id").isNotNull() & F.col("customer_id").isNotNull())
+    complete = arrivals.where(
+        is_valid(allow_zero=False) & F.col("merchant_id").isNotNull() & F.col("customer_id").isNotNull()
+    )
     latest = dedup_latest(complete, ["run_date", "transaction_id"], ["txn_timestamp", "ingest_seq"])
     needed = latest.select("run_date", "transaction_id", "merchant_id", "customer_id", *FEED_VALUES)
     # As a subquery rather than a constant, the salts appear in no query plan.
@@ -94,7 +97,9 @@ def export_feeds(arrivals: DataFrame, merchants: DataFrame, salts: Mapping[str,
         audit = literal_rows(spark, aborted_runs, aborted.schema.toDDL())
         writes += [
             lambda: replace_dates(audit, f"{output_dir}/audit", "run_date", aborted_dates),
-            lambda: replace_dates(bad_rows(arrivals.where(is_aborted)), f"{output_dir}/quarantine", "run_date", aborted_dates),
+            lambda: replace_dates(
+                bad_rows(arrivals.where(is_aborted)), f"{output_dir}/quarantine", "run_date", aborted_dates
+            ),
         ]
     side_by_side(spark, *writes)
     return read_parquet(spark, f"{output_dir}/feeds", feeds.schema).where(~is_aborted)

@@ -49,7 +49,9 @@ def merchant_risk_rolling(silver: DataFrame, days: int = 7, above_pct: float = 2
 
 def flag_for_review(silver: DataFrame, review_above: float = 50_000) -> DataFrame:
     """Give each transaction a ``compliance_flag``: requires_review above the limit, else standard."""
-    return silver.withColumn("compliance_flag", first_label({"requires_review": F.col("amount") > review_above}, "standard"))
+    return silver.withColumn(
+        "compliance_flag", first_label({"requires_review": F.col("amount") > review_above}, "standard")
+    )
 
 
 def compliance_summary(flagged: DataFrame, generated_at: datetime) -> DataFrame:

@@ -1,5 +1,7 @@
 """The privacy scans and lineage walks stated in plain SQL for DuckDB."""
 
+from ledgerlake.plans.duckdb_fragments import or_null_row
+
 PII_TYPES = r"""types(precedence, pii_type, pattern, tier) AS (VALUES
     (1, 'pan_number', '[A-Z]{5}\d{4}[A-Z]', 'Restricted'),
     (2, 'aadhaar_number', '\d{4}[[:space:]]?\d{4}[[:space:]]?\d{4}', 'Restricted'),
@@ -14,7 +16,8 @@ PII_TYPES = r"""types(precedence, pii_type, pattern, tier) AS (VALUES
 def findings(*tables: str) -> str:
     """Common table expressions that end in ``findings``: one row per text column of the tables."""
     cells = " UNION ALL ".join(
-        f"""SELECT '{table}' AS table_name, column_name, value FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
+        f"""SELECT '{table}' AS table_name, column_name, value
+        FROM (SELECT COLUMNS(*)::VARCHAR FROM {or_null_row(table)})
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
         WHERE column_name IN (SELECT column_name FROM (DESCRIBE {table}) WHERE column_type = 'VARCHAR')"""
         for table in tables
@@ -62,9 +65,11 @@ EDGES = """edges AS (
 
 LINEAGE_IMPACT = f"""
 WITH RECURSIVE {EDGES},
-steps AS (SELECT 'downstream' AS direction, source, target FROM edges UNION SELECT 'upstream', target, source FROM edges),
+steps AS (SELECT 'downstream' AS direction, source, target FROM edges UNION SELECT 'upstream', target, source
+    FROM edges),
 walk(direction, node, depth) USING KEY (direction, node) AS (
-    SELECT * FROM (VALUES ('downstream', ['core.raw_payments', 'merchant_id'], 0), ('upstream', ['core.rpt_revenue', 'gmv'], 0))
+    SELECT * FROM (VALUES ('downstream', ['core.raw_payments', 'merchant_id'], 0),
+        ('upstream', ['core.rpt_revenue', 'gmv'], 0))
     UNION ALL
     SELECT DISTINCT w.direction, target, w.depth + 1
     FROM walk w JOIN steps s ON s.direction = w.direction AND s.source = w.node

@@ -56,7 +56,9 @@ def sensitivity_report(
     tables: Sequence[str] = PAYMENT_TABLES,
 ) -> DataFrame:
     """Classify each table by its most sensitive column, and say whether it may be loaded as it is."""
-    return write_sensitivity_report(_as_stored(spark, data_dir, tables), f"{output_folder(spark, output_dir)}/sensitivity")
+    return write_sensitivity_report(
+        _as_stored(spark, data_dir, tables), f"{output_folder(spark, output_dir)}/sensitivity"
+    )
 
 
 def pii_surface(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PERSONAL_TABLES) -> DataFrame:
@@ -71,7 +73,9 @@ def contextual_pii_detection(
     return contextual_pii(_as_stored(spark, data_dir, tables))
 
 
-def mask_pii(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, secret: str | None = None) -> DataFrame:
+def mask_pii(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
     """Write a copy of the customers in which every identifier is masked and no other personal detail remains."""
     kept = read_table(spark, data_dir, "customers").select(
         "customer_id",

@@ -30,7 +30,8 @@ def lineage_impact(edges: DataFrame, downstream_of: tuple[str, str], upstream_of
     )
     starts = [("downstream", *downstream_of), ("upstream", *upstream_of)]
     origins = literal_rows(edges.sparkSession, starts, "direction string, start_table string, start_column string")
-    return reachable(directed, origins.select(_node("start", F.col("direction")).alias("origin"))).select("node.*", "depth")
+    origin = _node("start", F.col("direction")).alias("origin")
+    return reachable(directed, origins.select(origin)).select("node.*", "depth")
 
 
 def pii_exposure(
@@ -45,7 +46,8 @@ def pii_exposure(
         _node("target").alias("target"),
         (~is_true(F.col("transformation").isin(list(hashing)))).alias("clear"),
     )
-    is_origin = F.col("source.table_name").contains(raw_marker) & F.col("source.column_name").isin(list(personal_columns))
+    is_raw = F.col("source.table_name").contains(raw_marker)
+    is_origin = is_raw & F.col("source.column_name").isin(list(personal_columns))
     origins = links.where(is_origin).select(F.col("source").alias("origin")).distinct()
     return reachable(links, origins).select(
         F.col("origin.table_name").alias("origin_table"),

@@ -4,16 +4,19 @@ from ledgerlake.plans.duckdb_fragments import amount_of, blank, date_of, rows_wi
 
 # The lines with empty text as null, and the two reasons to hold one back.
 SCREENED_LINES = f"""lines AS (
-    SELECT line_id, source_file, nullif(COLUMNS(* EXCLUDE (line_id, source_file, landed_at)), '') FROM csv_transactions),
+    SELECT line_id, source_file, nullif(COLUMNS(* EXCLUDE (line_id, source_file, landed_at)), '')
+    FROM csv_transactions),
 screened AS (
-    SELECT *, {blank("transaction_id")} AS no_id, count(*) OVER (PARTITION BY source_file, transaction_id) > 1 AS repeated,
+    SELECT *, {blank("transaction_id")} AS no_id,
+        count(*) OVER (PARTITION BY source_file, transaction_id) > 1 AS repeated,
         no_id OR repeated AS held, transaction_date IS NOT NULL AND {date_of("transaction_date")} IS NULL AS bad_date
     FROM lines)"""
 
 REPAIRED_LINES = f"""
 WITH {SCREENED_LINES},
 parsed AS (SELECT *, ({amount_of(stripped("amount"))})::DOUBLE AS number FROM screened)
-SELECT line_id, source_file, {stripped("transaction_id")} AS transaction_id, {stripped("merchant_name")} AS merchant_name,
+SELECT line_id, source_file, {stripped("transaction_id")} AS transaction_id,
+    {stripped("merchant_name")} AS merchant_name,
     {stripped("category")} AS category,
     if({blank("amount")}, median(number) OVER (PARTITION BY source_file), number) AS amount,
     {stripped("currency")} AS currency, if(bad_date, 'INVALID_DATE', transaction_date) AS transaction_date,
@@ -79,7 +82,8 @@ WITH raw AS (
 trimmed AS (SELECT line_id, {stripped("COLUMNS(* EXCLUDE (line_id))")} FROM raw),
 cleaned AS (
     SELECT line_id, transaction_id, merchant_name,
-        if(regexp_full_match(amount, '-?[0-9]+(,[0-9]{{2,3}})+(\.[0-9]+)?'), replace(amount, ',', ''), amount) AS amount,
+        if(regexp_full_match(amount, '-?[0-9]+(,[0-9]{{2,3}})+(\.[0-9]+)?'), replace(amount, ',', ''),
+            amount) AS amount,
         if(regexp_full_match(transaction_date, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}'),
             replace(transaction_date, '/', '-'), transaction_date) AS transaction_date,
         lower(status) AS status, upper(currency) AS currency

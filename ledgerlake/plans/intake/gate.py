@@ -62,13 +62,16 @@ def screen_and_repair(lines: DataFrame, suite: Sequence[Expectation]) -> DataFra
     return trimmed.withColumn("fixes", F.concat("fixes", all_labels({"trim_text": F.col("trimmed")}))).drop("trimmed")
 
 
-def write_split(screened: DataFrame, output_dir: str, run_at: datetime, rejected_files: DataFrame | None = None) -> None:
+def write_split(
+    screened: DataFrame, output_dir: str, run_at: datetime, rejected_files: DataFrame | None = None
+) -> None:
     """Replace ``loadable/`` and ``quarantine/`` (CSV) and ``fix_log/`` (JSON) from ``screen_and_repair`` output."""
     loadable = screened.where(~F.col("held")).drop("held", "quarantine_reason", "fixes")
     if rejected_files is not None:
         loadable = lookup_join(loadable, rejected_files, BY_FILE, "left_anti", match_nulls=True)
     held = screened.where("held").drop("held", "fixes").withColumn("quarantined_at", time_literal(run_at))
-    fix_log = screened.select(*BY_FILE, F.explode("fixes").alias("fix")).groupBy(*BY_FILE, "fix").agg(F.count("*").alias("rows_affected"))
+    applied = screened.select(*BY_FILE, F.explode("fixes").alias("fix"))
+    fix_log = applied.groupBy(*BY_FILE, "fix").agg(F.count("*").alias("rows_affected"))
     side_by_side(
         screened.sparkSession,
         lambda: write_csv(loadable, f"{output_dir}/loadable"),
@@ -93,9 +96,20 @@ def run_gate(
 
     def decide() -> DataFrame:
         screened = materialize(screen_and_repair(lines, suite))
-        counts = [_rows_fixed("fill_median").alias("blank_amounts"), _rows_fixed("mark_invalid_date").alias("invalid_dates")]
+        counts = [
+            _rows_fixed("fill_median").alias("blank_amounts"),
+            _rows_fixed("mark_invalid_date").alias("invalid_dates"),
+        ]
         decisions = load_decisions(screened, BY_FILE, *counts).select(
-            *BY_FILE, "total_rows", "held_rows", "held_pct", "blank_amounts", "invalid_dates", "load_decision", "alert_required", "loaded_rows"
+            *BY_FILE,
+            "total_rows",
+            "held_rows",
+            "held_pct",
+            "blank_amounts",
+            "invalid_dates",
+            "load_decision",
+            "alert_required",
+            "loaded_rows",
         )
         report = write_json_report(decisions, f"{output_dir}/quality_report")
         write_split(screened, output_dir, run_at, report.where(F.col("load_decision") == "reject_all").select(*BY_FILE))

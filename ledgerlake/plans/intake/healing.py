@@ -47,7 +47,9 @@ def apply_remedies(lines: DataFrame) -> DataFrame:
     treated = lines.withColumn("kept", F.lit(True))
     for number, remedy in enumerate(chain):
         fixed = F.col(f"fixed_{number}")
-        changes = {name: F.when(fixed, F.lit(value)).otherwise(F.col(name)) for name, value in remedy.new_values.items()}
+        changes = {
+            name: F.when(fixed, F.lit(value)).otherwise(F.col(name)) for name, value in remedy.new_values.items()
+        }
         treated = (
             treated.withColumn(f"fixed_{number}", F.col("kept") & remedy.needed)
             .withColumns(changes or {"kept": F.col("kept") & ~fixed})
@@ -99,9 +101,16 @@ def heal_files(lines: DataFrame, target: StructType, output_dir: str) -> DataFra
 
 def _incidents(files: DataFrame) -> DataFrame:
     escalation = F.struct(
-        F.lit("escalate").alias("action"), F.lit(0).cast("long").alias("rows_fixed"), F.col("repeated_ids").alias("rows_still_failing")
+        F.lit("escalate").alias("action"),
+        F.lit(0).cast("long").alias("rows_fixed"),
+        F.col("repeated_ids").alias("rows_still_failing"),
     )
-    steps = F.when(F.col("outcome") == "escalated", F.concat("attempts", F.array(escalation))).otherwise(F.col("attempts"))
+    attempts = F.col("attempts")
+    steps = F.when(F.col("outcome") == "escalated", F.concat(attempts, F.array(escalation))).otherwise(attempts)
     return files.select("source_file", "outcome", F.posexplode(steps).alias("index", "step")).select(
-        "source_file", (F.col("index") + 1).alias("attempt"), "step.*", "outcome", (F.col("step.action") == "escalate").alias("alert")
+        "source_file",
+        (F.col("index") + 1).alias("attempt"),
+        "step.*",
+        "outcome",
+        (F.col("step.action") == "escalate").alias("alert"),
     )

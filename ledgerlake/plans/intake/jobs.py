@@ -40,7 +40,12 @@ def gate_csv_files(
 
 
 def intake_repair_quarantine(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, suite: str = "partner_suite", run_at: datetime = RUN_AT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    suite: str = "partner_suite",
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Repair what is safe in the partner lines, and split them into loadable and quarantined, with reasons."""
     screened = materialize(gate.screen_and_repair(_lines(spark, data_dir), load_suite(suite)))
@@ -61,7 +66,8 @@ def self_heal_load(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 def triage_rows(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Decide for every line whether it passes, is flagged for a second look, or goes to quarantine."""
-    return triage.triage_rows(read_table(spark, data_dir, "csv_transactions"), as_of).select("line_id", "decision", "reason")
+    judged = triage.triage_rows(read_table(spark, data_dir, "csv_transactions"), as_of)
+    return judged.select("line_id", "decision", "reason")
 
 
 def clean_text_values(spark: SparkSession, data_dir: str) -> DataFrame:

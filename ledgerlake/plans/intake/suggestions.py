@@ -46,14 +46,36 @@ def suggest_suite(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     fixed_length = identifier & ~coded & (F.col("length.spread") < 0.5)
     usual_length = F.round("length.mean")
 
-    def rule(check_type: str, applies: Column, severity: object, support: Column, **parameters: object) -> dict[str, object]:
+    def rule(
+        check_type: str, applies: Column, severity: object, support: Column, **parameters: object
+    ) -> dict[str, object]:
         unset = dict.fromkeys(("minimum", "maximum", "allowed_values", "pattern", "fix"))
-        return {"check_type": check_type, "severity": severity, **unset, **parameters, "support": support, "applies": applies}
+        return {
+            "check_type": check_type,
+            "severity": severity,
+            **unset,
+            **parameters,
+            "support": support,
+            "applies": applies,
+        }
 
     rules = [
-        rule("not_null", filled_share >= USUAL_SHARE, F.when(key, "critical").otherwise("medium"), filled_share, fix=F.when(amount, "fill_median")),
+        rule(
+            "not_null",
+            filled_share >= USUAL_SHARE,
+            F.when(key, "critical").otherwise("medium"),
+            filled_share,
+            fix=F.when(amount, "fill_median"),
+        ),
         rule("unique", key, "critical", share["distinct"]),
-        rule("between", amount, "high", share["numbers"], minimum=F.when(share["negatives"] <= 1 - USUAL_SHARE, 0.0).otherwise(-ceiling), maximum=ceiling),
+        rule(
+            "between",
+            amount,
+            "high",
+            share["numbers"],
+            minimum=F.when(share["negatives"] <= 1 - USUAL_SHARE, 0.0).otherwise(-ceiling),
+            maximum=ceiling,
+        ),
         rule("regex", dated, "high", share["dates"], pattern=DATE_PATTERN, fix="mark_invalid_date"),
         rule("in_set", coded, "high", share["coded"], allowed_values=F.to_json("codes")),
         rule("length", fixed_length, "medium", filled_share, minimum=usual_length, maximum=usual_length),

@@ -22,10 +22,12 @@ HIGH_VALUE = 100_000
 
 
 def anomaly_counts(ledger: DataFrame) -> DataFrame:
-    """One row of defect counts. Negative amounts are shown but not totalled, because refunds are meant to be negative."""
+    """One row of defect counts. The total leaves negative amounts out, because refunds are meant to be negative."""
     time, name = F.col("transaction_timestamp"), F.col("merchant_name")
     bad_time = (time >= PLACEHOLDER_TIMES_FROM) | time.contains("/") | (time.contains("-") & (F.length(time) == 10))
-    odd_name = any_of([*map(name.contains, NAME_SUFFIXES), name == F.lower(name), name == F.upper(name), name != F.trim(name)])
+    odd_name = any_of(
+        [*map(name.contains, NAME_SUFFIXES), name == F.lower(name), name == F.upper(name), name != F.trim(name)]
+    )
     counts = {
         "duplicate_ids": F.count("transaction_id") - F.count_distinct("transaction_id"),
         "null_ids": F.count_if(F.col("transaction_id").isNull()),

@@ -7,7 +7,8 @@ LATEST = """latest AS (
     SELECT * FROM ledger_entries WHERE transaction_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY transaction_id ORDER BY transaction_timestamp DESC NULLS LAST, entry_no DESC) = 1)"""
-RETYPED = "CASE WHEN transaction_amount < 0 AND transaction_type <> 'CHARGEBACK' THEN 'REFUND' ELSE transaction_type END"
+RETYPED = """CASE WHEN transaction_amount < 0 AND transaction_type <> 'CHARGEBACK' THEN 'REFUND'
+    ELSE transaction_type END"""
 
 TREATED_LEDGER = rf"""
 WITH {BRANDS}, {LATEST},
@@ -16,7 +17,8 @@ timed AS (
         WHEN regexp_full_match(transaction_timestamp, '\d{{4}}/\d\d/\d\d \d\d:\d\d')
             THEN try_strptime(transaction_timestamp, '%Y/%m/%d %H:%M')
         WHEN regexp_full_match(transaction_timestamp, '\d\d-\d\d-\d{{4}}')
-            THEN try_strptime(transaction_timestamp, '%d-%m-%Y') END, '%Y-%m-%d %H:%M:%S'), transaction_timestamp) AS iso
+            THEN try_strptime(transaction_timestamp, '%d-%m-%Y') END, '%Y-%m-%d %H:%M:%S'),
+                transaction_timestamp) AS iso
     FROM latest)
 SELECT transaction_id, coalesce(customer_id, 'GUEST') AS customer_id,
     coalesce(brand, {spaces_trimmed("merchant_name")}, 'UNKNOWN') AS merchant_name, transaction_amount,
@@ -54,7 +56,8 @@ FROM ledger_entries"""
 
 TOP_NET_MERCHANTS = f"""
 WITH totals AS (
-    SELECT coalesce(merchant_name, 'NULL') AS merchant, {total("transaction_amount")} AS net_revenue, count(*) AS txn_count
+    SELECT coalesce(merchant_name, 'NULL') AS merchant, {total("transaction_amount")} AS net_revenue,
+        count(*) AS txn_count
     FROM ledger_entries GROUP BY ALL)
 SELECT row_number() OVER (ORDER BY net_revenue DESC, merchant)::INT AS place, * FROM totals QUALIFY place <= 5"""
 

@@ -26,7 +26,9 @@ def repair_negatives(ledger: DataFrame, policy: str = "retype") -> DataFrame:
     """``retype`` keeps the sign and calls a mistyped negative entry a REFUND. ``abs`` turns refunds into revenue."""
     amount, kind = F.col("transaction_amount"), F.col("transaction_type")
     if policy == "retype":
-        return ledger.withColumn("transaction_type", F.when((amount < 0) & (kind != "CHARGEBACK"), "REFUND").otherwise(kind))
+        return ledger.withColumn(
+            "transaction_type", F.when((amount < 0) & (kind != "CHARGEBACK"), "REFUND").otherwise(kind)
+        )
     if policy == "abs":
         return ledger.withColumn("transaction_amount", F.abs(amount))
     raise ValueError(f"unknown policy {policy!r}; use retype or abs")

@@ -32,7 +32,9 @@ RUN_RECORD_SCHEMA = """
     completed_at timestamp, error string"""
 
 
-def run_daily(spark: SparkSession, input_dir: str, output_dir: str, run_date: date, run_id: str, **options: Any) -> DayLoad:
+def run_daily(
+    spark: SparkSession, input_dir: str, output_dir: str, run_date: date, run_id: str, **options: Any
+) -> DayLoad:
     """Load one day. The options are those of ``run_days``."""
     return run_days(spark, input_dir, output_dir, [run_date], run_id, **options)[0]
 

@@ -1,6 +1,14 @@
 """The Silver and Gold tables stated in plain SQL for DuckDB."""
 
-from ledgerlake.plans.duckdb_fragments import FAILURE_RATE, FAILURES, REVENUE, SILVER, amount_of, date_of, spaces_trimmed
+from ledgerlake.plans.duckdb_fragments import (
+    FAILURE_RATE,
+    FAILURES,
+    REVENUE,
+    SILVER,
+    amount_of,
+    date_of,
+    spaces_trimmed,
+)
 
 # The landed lines typed, the days that pass the halt rule, and each id's last line from those days.
 LOADED_LINES = f"""typed AS (

@@ -16,7 +16,14 @@ from ledgerlake.plans.silver import MERCHANT_DETAILS, with_merchant
 from ledgerlake.sources.parallel import side_by_side
 from ledgerlake.sources.parquet import on_dates, replace_dates, replace_table
 
-DAILY_MEASURES = ("total_revenue", "total_txns", "failed_txns", "unique_customers", "unique_merchants", "failure_rate_pct")
+DAILY_MEASURES = (
+    "total_revenue",
+    "total_txns",
+    "failed_txns",
+    "unique_customers",
+    "unique_merchants",
+    "failure_rate_pct",
+)
 LTV_INPUTS = ("customer_id", "amount", "status", "transaction_date", "payment_method")
 
 

@@ -105,7 +105,9 @@ def gold_merchant_performance(
     )
     performance, _ = side_by_side(
         spark,
-        lambda: replace_table(gold.merchant_performance(silver, merchants, as_of), f"{folder}/gold/merchant_performance"),
+        lambda: replace_table(
+            gold.merchant_performance(silver, merchants, as_of), f"{folder}/gold/merchant_performance"
+        ),
         lambda: replace_table(gold.daily_summary(silver), f"{folder}/gold/daily_summary"),
     )
     return performance

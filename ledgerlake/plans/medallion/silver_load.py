@@ -113,7 +113,7 @@ def _is_halted(halt_above_pct: float) -> Column:
 
 
 def _count_days(lines: DataFrame, merchants: DataFrame, halt_above_pct: float) -> dict[date, DayLoad]:
-    """The stage counts of every day from one pass. Invalid lines gather under a null id, as one partial count per task."""
+    """The stage counts of every day, from one pass. Invalid lines gather under a null id, as one count per task."""
     per_id = lines.groupBy("run_date", F.when(is_valid(), F.col("transaction_id")).alias("valid_id")).agg(
         F.count("*").alias("lines"), F.max_by("merchant_id", F.struct(*LINE_ORDER)).alias("merchant_id")
     )
@@ -143,6 +143,8 @@ def _new_ids_per_day(batch: DataFrame, silver: KeyedTable) -> dict[date, int]:
 
 def _loadable_versions(lines: DataFrame, ids: DataFrame, halt_above_pct: float) -> DataFrame:
     """The valid lines of the given transactions on the days that pass the halt rule."""
-    per_day = lines.groupBy("run_date").agg(F.count("*").alias("input_rows"), F.count_if(is_valid()).alias("after_filter"))
+    per_day = lines.groupBy("run_date").agg(
+        F.count("*").alias("input_rows"), F.count_if(is_valid()).alias("after_filter")
+    )
     good_days = [day.run_date for day in per_day.where(~_is_halted(halt_above_pct)).collect()]
     return lookup_join(lines.where(on_dates("run_date", good_days) & is_valid()), ids, ["transaction_id"], "left_semi")

@@ -28,6 +28,8 @@ def comment_sentiment_model(spark: SparkSession, data_dir: str, *, score_from: d
     return wording.comment_sentiments(stage_ratings(read_table(spark, data_dir, "delivery_orders")), score_from)
 
 
-def transaction_category_model(spark: SparkSession, data_dir: str, *, score_from: date = date(2024, 3, 28)) -> DataFrame:
+def transaction_category_model(
+    spark: SparkSession, data_dir: str, *, score_from: date = date(2024, 3, 28)
+) -> DataFrame:
     """Learn to categorise incoming lines from the merchant name written on them."""
     return wording.predicted_categories(read_table(spark, data_dir, "csv_transactions"), score_from)

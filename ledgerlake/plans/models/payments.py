@@ -50,7 +50,9 @@ def churn_probabilities(silver: DataFrame, cutoff: date, horizon_days: int = 14)
         .groupBy("customer_id")
         .agg(_history(cutoff - horizon, horizon_days).alias("earlier"), _history(cutoff, horizon_days).alias("now"))
     )
-    earlier, now = (histories.select("customer_id", f"{view}.*").where(F.col("payments") > 0) for view in ("earlier", "now"))
+    earlier, now = (
+        histories.select("customer_id", f"{view}.*").where(F.col("payments") > 0) for view in ("earlier", "now")
+    )
     # The payments that the idle days would have brought at the customer's usual pace.
     overdue = F.col("idle_days") * F.col("payments") / (F.col("known_days") + horizon_days)
     features = [_log_steps(count) for count in (F.col("idle_days"), F.col("recent"), F.col("less_recent"), overdue)]

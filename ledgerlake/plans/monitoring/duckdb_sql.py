@@ -1,6 +1,6 @@
 """The monitoring reports stated in plain SQL for DuckDB."""
 
-from ledgerlake.plans.duckdb_fragments import FAILURE_RATE, REVENUE, SILVER, amount_of, percent, rows_with
+from ledgerlake.plans.duckdb_fragments import FAILURE_RATE, REVENUE, SILVER, amount_of, or_null_row, percent, rows_with
 
 MORNING_SUMMARY = f"""
 WITH {SILVER},
@@ -23,9 +23,11 @@ shares AS (
     SELECT *, a / nullif(sum(a) OVER whole, 0) AS p, b / nullif(sum(b) OVER whole, 0) AS q,
         abs(sum(a) OVER so_far * sum(b) OVER whole - sum(b) OVER so_far * sum(a) OVER whole)
             / nullif(sum(a) OVER whole * sum(b) OVER whole, 0) AS gap
-    FROM counts WINDOW whole AS (PARTITION BY column_name), so_far AS (PARTITION BY column_name ORDER BY amount, rating)),
+    FROM counts WINDOW whole AS (PARTITION BY column_name),
+        so_far AS (PARTITION BY column_name ORDER BY amount, rating)),
 distances AS (
-    SELECT column_name, sum(a) AS a_values, sum(b) AS b_values, count_if(a > 0) AS a_distinct, count_if(b > 0) AS b_distinct,
+    SELECT column_name, sum(a) AS a_values, sum(b) AS b_values, count_if(a > 0) AS a_distinct,
+        count_if(b > 0) AS b_distinct,
         if(count(label) = 0, max(gap), sqrt(abs(sum(
             p * log2(if(p > 0, 2 * p / (p + q), 1)) + q * log2(if(q > 0, 2 * q / (p + q), 1)))) / 2)) AS distance
     FROM shares GROUP BY ALL)"""
@@ -40,14 +42,16 @@ cells AS (
 {DISTANCES}
 SELECT column_name, coalesce(a_values, 0)::BIGINT AS baseline_values, coalesce(b_values, 0)::BIGINT AS current_values,
     distance, (distance > 0.1) IS TRUE AS drifted, avg(drifted::INT) OVER () AS drift_share
-FROM (SELECT unnest(['amount', 'merchant_rating', 'status', 'currency', 'payment_method', 'merchant_id']) AS column_name)
+FROM (SELECT unnest(['amount', 'merchant_rating', 'status', 'currency', 'payment_method',
+    'merchant_id']) AS column_name)
 LEFT JOIN distances USING (column_name)"""
 
 DATASET_COMPARISON = f"""
 WITH sided AS (
     SELECT true AS is_baseline, amount, status, currency, payment_method, merchant_id, customer_id FROM raw_transactions
     UNION ALL SELECT false, {amount_of("amount")}, status, currency, payment_method, merchant_id, customer_id
-        FROM csv_transactions),
+        FROM csv_transactions
+    UNION ALL BY NAME SELECT NULL AS is_baseline),
 cells AS (
     SELECT 'amount' AS column_name, is_baseline, amount, NULL::DOUBLE AS rating FROM sided
     UNION ALL BY NAME SELECT column_name, is_baseline, nullif(text, '') AS label
@@ -56,7 +60,8 @@ cells AS (
 facts AS (
     SELECT column_name, avg((amount IS NULL AND label IS NULL)::INT) FILTER (WHERE is_baseline) AS real_null_rate,
         avg((amount IS NULL AND label IS NULL)::INT) FILTER (WHERE NOT is_baseline) AS candidate_null_rate,
-        avg(amount) FILTER (WHERE is_baseline) AS real_mean, avg(amount) FILTER (WHERE NOT is_baseline) AS candidate_mean
+        avg(amount) FILTER (WHERE is_baseline) AS real_mean,
+            avg(amount) FILTER (WHERE NOT is_baseline) AS candidate_mean
     FROM cells GROUP BY ALL)
 SELECT column_name, real_null_rate, candidate_null_rate, coalesce(a_distinct, 0)::BIGINT AS real_distinct,
     coalesce(b_distinct, 0)::BIGINT AS candidate_distinct, real_mean, candidate_mean,
@@ -69,7 +74,7 @@ WITH {SILVER},
 presence AS (
     SELECT column_name, value, bool_or(is_bronze AND value IS NOT NULL) AS in_bronze,
         bool_or(NOT is_bronze AND value IS NOT NULL) AS in_silver
-    FROM (SELECT true AS is_bronze, * FROM raw_transactions UNION ALL SELECT false, * FROM silver)
+    FROM (SELECT true AS is_bronze, * FROM raw_transactions UNION ALL SELECT false, * FROM {or_null_row("silver")})
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (transaction_id, status, merchant_id, customer_id, payment_method))
     GROUP BY ALL),
 compared AS (
@@ -81,7 +86,8 @@ SELECT *, {percent("count_if(drifted) OVER ()", "7", places=0)} / 100 AS drift_s
 
 NEW_CATEGORIES = """
 SELECT column_name, value, ingestion_timestamp::DATE AS first_seen_date, count(*) AS first_day_rows
-FROM raw_transactions UNPIVOT (value FOR column_name IN (payment_method, currency, status, merchant_id)) GROUP BY 1, 2, 3
+FROM raw_transactions UNPIVOT (value FOR column_name IN (payment_method, currency, status, merchant_id))
+GROUP BY 1, 2, 3
 QUALIFY row_number() OVER (PARTITION BY column_name, value ORDER BY first_seen_date) = 1
     AND first_seen_date > (SELECT min(ingestion_timestamp)::DATE FROM raw_transactions)"""
 

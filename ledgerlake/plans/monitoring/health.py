@@ -66,7 +66,8 @@ def compare_datasets(real: DataFrame, candidate: DataFrame, columns: Sequence[st
     """
     sides = {"real": "baseline", "candidate": "current"}
     null_rate = {
-        name: F.try_divide(F.col(f"{side}_rows") - F.col(f"{side}_values"), f"{side}_rows") for name, side in sides.items()
+        name: F.try_divide(F.col(f"{side}_rows") - F.col(f"{side}_values"), f"{side}_rows")
+        for name, side in sides.items()
     }
     only_one_has_values = (F.col("baseline_values") + F.col("current_values") > 0).cast("double")
     null_gap = F.coalesce(F.abs(null_rate["real"] - null_rate["candidate"]), F.lit(0.0))
@@ -74,6 +75,10 @@ def compare_datasets(real: DataFrame, candidate: DataFrame, columns: Sequence[st
     return compare_columns(real, candidate, columns).select(
         "column_name",
         *[rate.alias(f"{name}_null_rate") for name, rate in null_rate.items()],
-        *[F.col(f"{side}_{fact}").alias(f"{name}_{fact}") for fact in ("distinct", "mean") for name, side in sides.items()],
+        *[
+            F.col(f"{side}_{fact}").alias(f"{name}_{fact}")
+            for fact in ("distinct", "mean")
+            for name, side in sides.items()
+        ],
         (over_all_columns(F.avg(likeness)) * 100).alias("realism_score"),
     )

@@ -34,7 +34,9 @@ def distribution_drift(spark: SparkSession, data_dir: str, *, current_from: date
     """Measure per column how far recent arrivals have drifted from all earlier ones."""
     raw = read_table(spark, data_dir, "raw_transactions")
     earlier = F.col("ingestion_timestamp") < time_literal(current_from)
-    return drift.distribution_drift(raw.where(earlier), raw.where(~earlier), ["amount", "merchant_rating", *CODE_COLUMNS])
+    return drift.distribution_drift(
+        raw.where(earlier), raw.where(~earlier), ["amount", "merchant_rating", *CODE_COLUMNS]
+    )
 
 
 def value_set_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +47,27 @@ def value_set_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each payment method, currency, status and merchant on the day it is first seen."""
-    return drift.new_categories(with_run_date(read_table(spark, data_dir, "raw_transactions")), CODE_COLUMNS, "run_date")
+    return drift.new_categories(
+        with_run_date(read_table(spark, data_dir, "raw_transactions")), CODE_COLUMNS, "run_date"
+    )
 
 
 def compare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge how well the partners' lines would stand in for the real transactions as test data."""
     text = (*CODE_COLUMNS, "customer_id")
-    real, candidate = (nulls_for_empty(table, text) for table in read_tables(spark, data_dir, "raw_transactions", "csv_transactions"))
+    real, candidate = (
+        nulls_for_empty(table, text) for table in read_tables(spark, data_dir, "raw_transactions", "csv_transactions")
+    )
     return health.compare_datasets(real, candidate.withColumn("amount", parse_amount("amount")), ["amount", *text])
 
 
 def evolve_table(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, table: str = "raw_transactions", expected: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    table: str = "raw_transactions",
+    expected: str | None = None,
 ) -> DataFrame:
     """Load a raw table whose schema may have drifted, evolving it where that is safe and halting where it is not.
 
@@ -67,7 +78,11 @@ def evolve_table(
 
 
 def slo_alerts(
-    spark: SparkSession, data_dir: str, *, checked_at: datetime = datetime(2024, 3, 31, 12), levels: str = "service_levels"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    checked_at: datetime = datetime(2024, 3, 31, 12),
+    levels: str = "service_levels",
 ) -> DataFrame:
     """Raise freshness, quality, volume and runtime alerts from the history of job runs."""
     thresholds = operations.ServiceLevels(**load_config(levels))

@@ -44,7 +44,9 @@ def slo_alerts(runs: DataFrame, checked_at: datetime, levels: ServiceLevels) ->
 
     Ratios are compared as exact decimal products, so a run exactly on a threshold is on its right side.
     """
-    rows, passed, least, most = (F.col(name).cast("decimal(20,0)") for name in ("row_count", "passed_rows", "min_rows", "max_rows"))
+    rows, passed, least, most = (
+        F.col(name).cast("decimal(20,0)") for name in ("row_count", "passed_rows", "min_rows", "max_rows")
+    )
     quality = {
         alert: passed * F.signum(rows).cast("int") * 100 < F.abs(rows) * exact(limit_pct)
         for alert, limit_pct in (
@@ -117,7 +119,8 @@ def delivery_completeness(
 ) -> DataFrame:
     """For every sender and every date of the table's span: whether its files, named in lower case here, arrived.
 
-    The status is ``missing`` for none, ``complete`` for the core files, ``master`` for the extra ones too, else ``partial``.
+    The status is ``missing`` for none, ``complete`` for the core files, ``master`` for the extra ones too, and
+    ``partial`` otherwise.
     """
     expected = [*core, *extra]
     name = F.lower(F.substring_index("source_file", "/", -1))
@@ -134,5 +137,11 @@ def delivery_completeness(
         )
     )
     calendar = received.agg(F.sequence(F.min("delivery_date"), F.max("delivery_date"))).scalar()
-    due = received.select("sender").distinct().withColumn("dates", calendar).select("sender", F.explode("dates").alias("delivery_date"))
-    return due.join(received, ["sender", "delivery_date"], "left").fillna({"files_found": 0, "delivery_status": "missing"})
+    return (
+        received.select("sender")
+        .distinct()
+        .withColumn("dates", calendar)
+        .select("sender", F.explode("dates").alias("delivery_date"))
+        .join(received, ["sender", "delivery_date"], "left")
+        .fillna({"files_found": 0, "delivery_status": "missing"})
+    )

@@ -36,7 +36,9 @@ def load_evolving(arriving: DataFrame, expected: StructType, output_dir: str) ->
 
     severity = overall_severity(drift)
     report = {"status": status, "severity": severity, "rows_written": rows_written, "anomaly_rows": anomaly_rows}
-    write_json(arriving.sparkSession, f"{output_dir}/drift_report.json", {**report, "migration_notes": [*map(asdict, drift)]})
+    write_json(
+        arriving.sparkSession, f"{output_dir}/drift_report.json", {**report, "migration_notes": [*map(asdict, drift)]}
+    )
     changes = [(change.column_name, change.action) for change in drift] or [(None, None)]
     outcomes = [(name, action, severity, anomaly_rows.get(name), rows_written) for name, action in changes]
     return literal_rows(arriving.sparkSession, outcomes, OUTCOME_SCHEMA)

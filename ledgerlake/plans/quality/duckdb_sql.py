@@ -1,10 +1,10 @@
 """The profiles and checks stated in plain SQL for DuckDB."""
 
-from ledgerlake.plans.duckdb_fragments import COMPLETED, SILVER, amount_of, hundredths, percent, rows_with
+from ledgerlake.plans.duckdb_fragments import COMPLETED, SILVER, amount_of, hundredths, or_null_row, percent, rows_with
 
 BAD_STATUS = "status NOT IN ('COMPLETED', 'PENDING', 'FAILED')"
-PARTNER_CELLS = """cells AS (
-    SELECT column_name, nullif(value, '') AS value FROM csv_transactions
+PARTNER_CELLS = f"""cells AS (
+    SELECT line_id, column_name, nullif(value, '') AS value FROM {or_null_row("csv_transactions")}
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (line_id, sender, source_file, landed_at)))))"""
 
 CONTRACT_SCAN = f"""
@@ -16,10 +16,12 @@ WITH metrics AS (
         count(DISTINCT transaction_id) FILTER (WHERE copies > 1) AS duplicate_transaction_id,
         {rows_with(BAD_STATUS)} AS invalid_status,
         {rows_with("payment_method NOT IN ('UPI', 'CREDIT_CARD', 'DEBIT_CARD')")} AS invalid_payment_method
-    FROM (SELECT *, count(*) OVER (PARTITION BY ingestion_timestamp::DATE, transaction_id) AS copies FROM raw_transactions)
+    FROM (SELECT *, count(*) OVER (PARTITION BY ingestion_timestamp::DATE, transaction_id) AS copies
+        FROM raw_transactions)
     GROUP BY ALL)
 SELECT run_date, check_name, value::DECIMAL(28,2) AS measured,
-    CASE check_name WHEN 'row_count' THEN value > 0 WHEN 'min_amount' THEN (value >= 0) IS TRUE ELSE value = 0 END AS passed
+    CASE check_name WHEN 'row_count' THEN value > 0 WHEN 'min_amount' THEN (value >= 0) IS TRUE
+        ELSE value = 0 END AS passed
 FROM metrics UNPIVOT INCLUDE NULLS (value FOR check_name IN (COLUMNS(* EXCLUDE (run_date))))"""
 
 SILVER_TABLE_CHECKS = f"""
@@ -92,13 +94,14 @@ FROM rules UNPIVOT (broken FOR violation IN (COLUMNS(* EXCLUDE (ingest_seq, tran
 COLUMN_PROFILE = f"""
 WITH {PARTNER_CELLS},
 parsed AS (SELECT *, {amount_of("value")} AS number FROM cells)
-SELECT column_name, count(*) AS total_rows, count(*) - count(value) AS null_count,
-    {percent("null_count", places=1)} AS null_pct, count(DISTINCT value) AS distinct_count,
-    {percent("distinct_count", places=1)} AS distinct_pct,
+SELECT column_name, count(line_id) AS total_rows, count(line_id) - count(value) AS null_count,
+    {percent("null_count", "total_rows", places=1)} AS null_pct, count(DISTINCT value) AS distinct_count,
+    {percent("distinct_count", "total_rows", places=1)} AS distinct_pct,
     if(count(number) * 2 > count(*), 'numeric', 'string') AS inferred_type,
     if(inferred_type = 'numeric', min(number), NULL) AS min_value,
     if(inferred_type = 'numeric', max(number), NULL) AS max_value,
-    if(inferred_type = 'numeric', {hundredths("sum(number)", "count(number)")}::DECIMAL(30,0) * 0.01, NULL)::DECIMAL(18,2)
+    if(inferred_type = 'numeric', {hundredths("sum(number)", "count(number)")}::DECIMAL(30,0) * 0.01,
+        NULL)::DECIMAL(18,2)
         AS mean_value,
     if(inferred_type = 'numeric', {rows_with("number < 0")}, NULL) AS negative_count
 FROM parsed GROUP BY column_name"""
@@ -111,12 +114,14 @@ FROM cells WHERE value IS NOT NULL AND column_name <> 'amount' GROUP BY column_n
 
 CORRELATIONS = f"""
 WITH {SILVER},
+numbers AS {or_null_row("silver")},
 pairs AS (
-    SELECT 'amount' AS column_a, 'discount_amount' AS column_b, amount::DOUBLE AS x, discount_amount AS y FROM silver
-    UNION ALL SELECT 'amount', 'merchant_rating', amount, merchant_rating FROM silver
-    UNION ALL SELECT 'discount_amount', 'merchant_rating', discount_amount, merchant_rating FROM silver),
+    SELECT 'amount' AS column_a, 'discount_amount' AS column_b, amount::DOUBLE AS x, discount_amount AS y FROM numbers
+    UNION ALL SELECT 'amount', 'merchant_rating', amount, merchant_rating FROM numbers
+    UNION ALL SELECT 'discount_amount', 'merchant_rating', discount_amount, merchant_rating FROM numbers),
 finite AS (SELECT column_a, column_b, if(isfinite(x) AND isfinite(y), COLUMNS('^[xy]$'), NULL) FROM pairs)
-SELECT column_a, column_b, count(x) AS pair_rows, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
+SELECT column_a, column_b, count(x) AS pair_rows,
+    if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
 FROM finite GROUP BY ALL"""
 
 SILVER_NULL_RATES = f"""
@@ -127,5 +132,6 @@ FROM gaps UNPIVOT (null_count FOR column_name IN (COLUMNS(* EXCLUDE (total_rows)
 
 CODE_DISTRIBUTIONS = """
 SELECT column_name, coalesce(code, 'UNKNOWN') AS value, count(*) AS row_count
-FROM raw_transactions UNPIVOT INCLUDE NULLS (code FOR column_name IN (status, payment_method, currency, payment_gateway))
+FROM raw_transactions
+UNPIVOT INCLUDE NULLS (code FOR column_name IN (status, payment_method, currency, payment_gateway))
 GROUP BY ALL"""

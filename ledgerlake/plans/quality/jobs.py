@@ -46,17 +46,26 @@ def contract_scan(
 
 
 def silver_table_checks(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, checks: str = "silver_checks", strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    checks: str = "silver_checks",
+    strict: bool = False,
 ) -> DataFrame:
     """Assert the table-level rules on Silver. With ``strict``, a failing rule raises ``ChecksFailed``."""
-    silver = enrich_merchants(read_silver(spark, data_dir).select(*CORE_COLUMNS), read_table(spark, data_dir, "merchants"))
+    silver = enrich_merchants(
+        read_silver(spark, data_dir).select(*CORE_COLUMNS), read_table(spark, data_dir, "merchants")
+    )
     results = _record_checks(table_checks.run_checks(silver, load_checks(checks)), output_dir, "silver_checks", strict)
     return results.select("check_name", "measured", F.when(F.col("passed"), "PASS").otherwise("FAIL").alias("outcome"))
 
 
 def failed_row_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first 100 offending rows of the contract's main missing, invalid and duplicate checks."""
-    rows = read_table(spark, data_dir, "raw_transactions").select("ingest_seq", "transaction_id", "customer_id", "amount", "status")
+    rows = read_table(spark, data_dir, "raw_transactions").select(
+        "ingest_seq", "transaction_id", "customer_id", "amount", "status"
+    )
     checks = [check for check in load_checks("transactions_contract") if check.name in SAMPLED_CHECKS]
     samples = table_checks.failed_row_samples(rows, checks, order=["transaction_id", "ingest_seq"])
     return samples.select("check_name", "ingest_seq", "offending_rows", *rows.columns[1:])
@@ -109,7 +118,9 @@ def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how Silver's numeric columns move together."""
-    return profiling.profile_correlations(read_silver(spark, data_dir), ["amount", "discount_amount", "merchant_rating"])
+    return profiling.profile_correlations(
+        read_silver(spark, data_dir), ["amount", "discount_amount", "merchant_rating"]
+    )
 
 
 def silver_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +135,7 @@ def code_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _record_checks(results: DataFrame, output_dir: str | None, name: str, strict: bool) -> DataFrame:
-    """Store check results with their totals. A failure is signalled only after that, so there is something to look at."""
+    """Store check results with their totals, and only then signal a failure, so there is something to look at."""
     folder = f"{output_folder(results.sparkSession, output_dir)}/{name}"
     stored = publish(results, folder, "results")
     totals = table_checks.check_totals(stored)

@@ -49,7 +49,11 @@ def active_accounts_approx(silver: DataFrame) -> DataFrame:
     daily = (
         silver.where(day.isNotNull())
         .groupBy(day)
-        .agg(F.count("*").alias("rows"), distinct_sketch(value_hash("customer_id")).alias("customers"), distinct_sketch(value_hash("merchant_id")).alias("merchants"))
+        .agg(
+            F.count("*").alias("rows"),
+            distinct_sketch(value_hash("customer_id")).alias("customers"),
+            distinct_sketch(value_hash("merchant_id")).alias("merchants"),
+        )
     )
     periods = {"day": day, "month": F.trunc(day, "month"), "all": None}
     return (

@@ -27,7 +27,9 @@ def above_customer_average(silver: DataFrame) -> DataFrame:
 
     A window per customer would hand the busiest customer to one task. Totals joined back do not.
     """
-    payments = materialize(silver.where(F.col("customer_id").isNotNull()).select("transaction_id", "customer_id", "amount"))
+    payments = materialize(
+        silver.where(F.col("customer_id").isNotNull()).select("transaction_id", "customer_id", "amount")
+    )
     totals = measure_query(payments, ["total_amount", "total_txns"], ["customer_id"])
     return (
         lookup_join(payments, totals, ["customer_id"], "inner")

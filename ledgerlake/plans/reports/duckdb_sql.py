@@ -1,6 +1,15 @@
 """The reports stated in plain SQL for DuckDB."""
 
-from ledgerlake.plans.duckdb_fragments import COMPLETED, FAILED, FAILURE_RATE, FAILURES, REVENUE, SILVER, rows_with, total
+from ledgerlake.plans.duckdb_fragments import (
+    COMPLETED,
+    FAILED,
+    FAILURE_RATE,
+    FAILURES,
+    REVENUE,
+    SILVER,
+    rows_with,
+    total,
+)
 
 FIRST_QUARTER = "transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'"
 
@@ -112,7 +121,8 @@ months AS (
     FROM silver GROUP BY ALL)
 SELECT c.payment_method, c.month_start, c.amount AS current_amount, p.amount AS previous_amount,
     if(p.amount = 0, 0, 100 * (c.amount - p.amount) / p.amount) AS growth_pct
-FROM months c JOIN months p ON c.payment_method = p.payment_method AND c.month_start = p.month_start + INTERVAL 1 MONTH"""
+FROM months c JOIN months p
+    ON c.payment_method = p.payment_method AND c.month_start = p.month_start + INTERVAL 1 MONTH"""
 
 TOP_MERCHANTS_OF_MARCH = f"""
 WITH {SILVER}

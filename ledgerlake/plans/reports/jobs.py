@@ -54,7 +54,9 @@ def daily_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_query(read_silver(spark, data_dir), FAILURE_MEASURES, ["transaction_date"])
 
 
-def average_amount(spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("merchant_id", "payment_method")) -> DataFrame:
+def average_amount(
+    spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("merchant_id", "payment_method")
+) -> DataFrame:
     """Give the mean amount of all payments and of the completed ones, per merchant and payment method."""
     return measure_query(read_silver(spark, data_dir), ["total_txns", "avg_amount", "avg_completed_amount"], by)
 
@@ -71,7 +73,9 @@ def merchant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchants.merchant_summary(read_silver(spark, data_dir), read_table(spark, data_dir, "merchants"))
 
 
-def top_merchants(spark: SparkSession, data_dir: str, *, since: date = date(2024, 1, 1), as_of: date = AS_OF) -> DataFrame:
+def top_merchants(
+    spark: SparkSession, data_dir: str, *, since: date = date(2024, 1, 1), as_of: date = AS_OF
+) -> DataFrame:
     """Rank the ten merchant names with the highest completed revenue in a period."""
     return merchants.top_merchants(read_silver(spark, data_dir), read_table(spark, data_dir, "merchants"), since, as_of)
 

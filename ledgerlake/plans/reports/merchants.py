@@ -51,7 +51,9 @@ def top_refund_rate(silver: DataFrame, merchants: DataFrame, as_of: date, k: int
 
 def low_ticket_merchants(silver: DataFrame, min_txns: int = 2, below: float = 1000) -> DataFrame:
     """The merchants with repeated business but little revenue per transaction, each with a ``reason``."""
-    reason = F.format_string(f"%d transactions brought only %s in revenue, under {below:g} each", "txn_count", "total_revenue")
+    reason = F.format_string(
+        f"%d transactions brought only %s in revenue, under {below:g} each", "txn_count", "total_revenue"
+    )
     return (
         silver.where(F.col("merchant_id").isNotNull())
         .groupBy("merchant_id")
@@ -69,7 +71,9 @@ def unusual_merchants(silver: DataFrame, merchants: DataFrame, k: int = 3) -> Da
     per_id = silver.groupBy("merchant_id").agg(*measures(txn_count="total_txns", avg_amount="avg_amount"))
     known = materialize(with_merchant(per_id, merchants, "merchant_name", how="inner"))
     peers = F.struct(
-        F.avg("avg_amount").alias("mean"), F.stddev_pop("avg_amount").alias("spread"), F.median("txn_count").alias("volume")
+        F.avg("avg_amount").alias("mean"),
+        F.stddev_pop("avg_amount").alias("spread"),
+        F.median("txn_count").alias("volume"),
     )
     z_score = F.coalesce(F.try_divide(F.col("avg_amount") - F.col("peers.mean"), "peers.spread"), F.lit(0.0))
     candidates = (

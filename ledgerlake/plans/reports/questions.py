@@ -54,7 +54,8 @@ FILTER_PHRASES = {
 }
 FILLER = set(
     """a across all an and are by compare did do does each every for give had has have in is list me of orders our
-    overall payment payments per s show the there total transaction transactions trend was we were what which with""".split()
+    overall payment payments per s show the there total transaction transactions trend was we were what which
+    with""".split()
 )
 
 
@@ -84,6 +85,8 @@ def read_question(question: str) -> Reading:
             rest = rest[: found.start()] + rest[found.end() :]
         return found
 
+    # "Across all merchants" asks for one total, not for a row per merchant.
+    take(rf"(across|over|of|for) all (customers|{'|'.join(GROUPING_PHRASES.values())})")
     ranking = take(r"(top|bottom) ([1-9]\d{0,2})|highest|most|(lowest|least)")
     month = take(rf"({'|'.join(MONTHS)}) (\d{{4}})")
     wanted = [name for name, phrase in MEASURE_PHRASES.items() if take(phrase)]
@@ -107,7 +110,9 @@ def read_question(question: str) -> Reading:
 
 def answer(silver: DataFrame, merchants: DataFrame, reading: Reading) -> DataFrame:
     """The measures that a reading asks for. Grouping by a merchant's details leaves out unknown merchants."""
-    rows = silver.withColumns({"status": F.upper("status"), "month": F.col("transaction_date").cast("string").substr(1, 7)})
+    rows = silver.withColumns(
+        {"status": F.upper("status"), "month": F.col("transaction_date").cast("string").substr(1, 7)}
+    )
     if details := [name for name in reading.by if name in MERCHANT_DETAILS]:
         rows = with_merchant(rows, merchants, *details, how="inner")
     selected = all_of(F.col(name).isin(codes) for name, codes in reading.filters.items())

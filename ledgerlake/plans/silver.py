@@ -10,7 +10,15 @@ from ledgerlake.operators.ranking import dedup_first, dedup_latest
 from ledgerlake.sources.tables import read_table
 
 ARRIVAL_ORDER = ("ingestion_timestamp", "ingest_seq")
-CORE_COLUMNS = ("transaction_id", "amount", "status", "merchant_id", "customer_id", "transaction_date", "payment_method")
+CORE_COLUMNS = (
+    "transaction_id",
+    "amount",
+    "status",
+    "merchant_id",
+    "customer_id",
+    "transaction_date",
+    "payment_method",
+)
 MERCHANT_DETAILS = ("merchant_name", "category", "city")
 
 

@@ -16,7 +16,7 @@ THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
 
 
 def parse_replies(spans: DataFrame) -> DataFrame:
-    """Add ``parsed``, and the ``decision``, ``reason`` and ``confidence`` of the reply where they have the right type."""
+    """Add ``parsed``, and the reply's ``decision``, ``reason`` and ``confidence`` if they have the right type."""
     fields = {
         "parsed": F.col("answer").isNotNull(),
         "decision": json_string(F.col("answer.decision")),
@@ -28,7 +28,7 @@ def parse_replies(spans: DataFrame) -> DataFrame:
 
 
 def typed_decisions(spans: DataFrame, excerpt_length: int = 100) -> DataFrame:
-    """A decision for every model call. One that cannot be read is an ERROR, with an excerpt of the reply as its reason."""
+    """A decision for every model call. An unreadable one is an ERROR, with an excerpt of the reply as its reason."""
     parsed = F.col("parsed")
     return parse_replies(spans.where(F.col("span_kind") == "LLM")).select(
         "span_id",

@@ -62,4 +62,5 @@ weighed AS (
     SELECT *, [MAP {{'great': 1, 'tasty': 0.75, 'fresh': 0.5, 'quick': 0.5, 'polite': 0.25, 'late': -0.5, 'cold': -0.5,
         'rude': -0.75, 'stale': -0.75, 'awful': -1}}[lower(word)] FOR word IN words] AS weights
     FROM comments)
-SELECT order_id, rating_no, list_count(weights) AS matched_words, coalesce(list_avg(weights), 0) AS sentiment FROM weighed"""
+SELECT order_id, rating_no, list_count(weights) AS matched_words, coalesce(list_avg(weights), 0) AS sentiment
+FROM weighed"""

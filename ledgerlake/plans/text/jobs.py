@@ -53,7 +53,9 @@ def generative_text_columns(
     return summarize_and_answer(_comments(spark, data_dir), "user_comment", question)
 
 
-def semantic_text_search(spark: SparkSession, data_dir: str, *, phrase: str = "the food came cold and late") -> DataFrame:
+def semantic_text_search(
+    spark: SparkSession, data_dir: str, *, phrase: str = "the food came cold and late"
+) -> DataFrame:
     """Find the ten comments closest in meaning to a phrase."""
     return search_texts(_comments(spark, data_dir), "user_comment", phrase)
 

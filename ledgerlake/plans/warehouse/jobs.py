@@ -68,7 +68,9 @@ def dim_merchants_tiered(
     folder = output_folder(spark, output_dir)
     trailing = payments.merchant_tier_30d(_daily_gmv(spark, data_dir), as_of)
     performance = publish(trailing, folder, "int_merchant_performance")
-    return publish(payments.dim_merchants(read_table(spark, data_dir, "merchants"), performance), folder, "dim_merchants")
+    return publish(
+        payments.dim_merchants(read_table(spark, data_dir, "merchants"), performance), folder, "dim_merchants"
+    )
 
 
 def daily_revenue_growth(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

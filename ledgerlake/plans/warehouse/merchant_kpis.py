@@ -24,7 +24,9 @@ def merchant_kpis(staged: DataFrame, merchants: DataFrame) -> DataFrame:
         .groupBy(F.col("merchant_id").alias("staged_id"))
         .agg(
             F.count("transaction_id").alias("total_transactions"),
-            *measures(failed_count="failed_txns", total_revenue="total_revenue", avg_transaction_value="avg_completed_amount"),
+            *measures(
+                failed_count="failed_txns", total_revenue="total_revenue", avg_transaction_value="avg_completed_amount"
+            ),
             *measures("unique_customers"),
         )
         .withColumn("failure_rate_pct", F.try_divide(F.col("failed_count") * 100, "total_transactions"))

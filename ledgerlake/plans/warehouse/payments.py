@@ -29,7 +29,9 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
     return raw.where(is_valid(allow_zero=False)).select(*CORE_COLUMNS, "currency", "failure_reason", *ARRIVAL_ORDER)
 
 
-def stage_payments(raw: DataFrame, customers: DataFrame, merchants: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+def stage_payments(
+    raw: DataFrame, customers: DataFrame, merchants: DataFrame, events: DataFrame
+) -> dict[str, DataFrame]:
     """The four staging views, each without the rows that lack their key."""
     renamed_events = events.withColumnsRenamed({"ts": "event_timestamp", "props": "properties"})
     return {
@@ -69,7 +71,9 @@ def transaction_fact(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/fct_transactions", ["transaction_id"], "transaction_date")
 
 
-def load_transaction_fact(fact: KeyedTable, transactions: DataFrame, customers: DataFrame, merchants: DataFrame) -> None:
+def load_transaction_fact(
+    fact: KeyedTable, transactions: DataFrame, customers: DataFrame, merchants: DataFrame
+) -> None:
     """Upsert the staged payments that arrived after everything stored. Only those are joined."""
     newer = transactions.where(fact.newer_than_stored("loaded_at", "ingestion_timestamp"))
     fact.upsert(fct_transactions(newer, customers, merchants), ["loaded_at", "ingest_seq"])
@@ -101,7 +105,9 @@ def merchant_tier_30d(daily: DataFrame, as_of: date, floors: Mapping[str, float]
             F.max("transaction_date").alias("last_transaction_date"),
         )
         .withColumn(
-            "current_tier", first_label({tier: F.col("gmv_30d_inr") >= floor for tier, floor in floors.items()}, LOWEST_TIER)
+            "current_tier", first_label(
+                {tier: F.col("gmv_30d_inr") >= floor for tier, floor in floors.items()}, LOWEST_TIER
+            )
         )
     )
 

@@ -28,6 +28,8 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        # One JVM does everything here, and a batch job cares for throughput more than for short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         # On a local disk, listing date folders directly is faster than starting a job to list them.

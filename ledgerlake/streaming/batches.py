@@ -20,13 +20,19 @@ def table_stream(spark: SparkSession, inbox: str, table: str, **options: str) ->
 
 def csv_stream(spark: SparkSession, inbox: str, header: Sequence[str], **options: str) -> DataFrame:
     """The CSV files that arrive under a folder, as a stream of text with each line's ``source_file``."""
-    reader = spark.readStream.schema(text_schema(header)).options(**CSV_READ_OPTIONS, recursiveFileLookup=True, **options)
+    reader = spark.readStream.schema(text_schema(header)).options(
+        **CSV_READ_OPTIONS, recursiveFileLookup=True, **options
+    )
     lines = reader.csv(inbox)
     return lines if "source_file" in header else lines.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, every: str | None, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    output_dir: str,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that keeps its progress in the output folder, so that a restart goes on where it stopped.
 

@@ -29,13 +29,17 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str, *, output_dir: str,
     return replays.read_kept(spark, output_dir)
 
 
-def stream_failure_spikes(spark: SparkSession, data_dir: str, *, output_dir: str, every: str | None = None) -> DataFrame:
+def stream_failure_spikes(
+    spark: SparkSession, data_dir: str, *, output_dir: str, every: str | None = None
+) -> DataFrame:
     """Alert on merchants whose failure rate within an hour exceeds 30%."""
     failure_spikes.start(_follow(spark, data_dir, "raw_transactions"), output_dir, every=every).awaitTermination()
     return failure_spikes.read_alerts(spark, output_dir)
 
 
-def stream_merchant_revenue(spark: SparkSession, data_dir: str, *, output_dir: str, every: str | None = None) -> DataFrame:
+def stream_merchant_revenue(
+    spark: SparkSession, data_dir: str, *, output_dir: str, every: str | None = None
+) -> DataFrame:
     """Keep Silver and the totals per merchant current, with corrections replacing what they correct."""
     arrivals, merchants = _follow(spark, data_dir, "raw_transactions"), read_table(spark, data_dir, "merchants")
     merchant_revenue.start(arrivals, merchants, output_dir, every).awaitTermination()

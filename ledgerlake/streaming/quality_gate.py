@@ -23,14 +23,18 @@ from ledgerlake.streaming.batches import for_each_batch
 
 def start(lines: DataFrame, suite: Sequence[Expectation], output_dir: str, every: str | None = None) -> StreamingQuery:
     """Route a stream of partner lines into ``lines/destination=<loaded|quarantined|rejected>/``."""
-    return for_each_batch(lines, lambda batch, batch_id: route_batch(batch, batch_id, suite, output_dir), output_dir, every)
+    return for_each_batch(
+        lines, lambda batch, batch_id: route_batch(batch, batch_id, suite, output_dir), output_dir, every
+    )
 
 
 def route_batch(batch: DataFrame, batch_id: int, suite: Sequence[Expectation], output_dir: str) -> None:
     """Record a decision per file, then send each line to where it and its file's decision put it."""
     with cached(quarantine(batch, suite, BY_FILE)) as screened:
         decisions = replace_table(load_decisions(screened, BY_FILE), f"{output_dir}/decisions/batch_id={batch_id}")
-        destination = first_label({"quarantined": F.col("held"), "rejected": F.col("load_decision") == "reject_all"}, "loaded")
+        destination = first_label(
+            {"quarantined": F.col("held"), "rejected": F.col("load_decision") == "reject_all"}, "loaded"
+        )
         routed = (
             lookup_join(screened, decisions.select(*BY_FILE, "load_decision"), BY_FILE, match_nulls=True)
             .withColumns({"destination": destination, "batch_id": F.lit(batch_id)})

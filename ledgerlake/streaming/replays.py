@@ -23,7 +23,9 @@ from ledgerlake.streaming.batches import for_each_batch
 REPLAY_MINUTES = 10
 
 
-def start(arrivals: DataFrame, output_dir: str, minutes: int = REPLAY_MINUTES, every: str | None = None) -> StreamingQuery:
+def start(
+    arrivals: DataFrame, output_dir: str, minutes: int = REPLAY_MINUTES, every: str | None = None
+) -> StreamingQuery:
     """Write the rows that are no replay to ``kept/``, as soon as they arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +57,11 @@ def drop_replays(batch: DataFrame, recent: DataFrame, minutes: int = REPLAY_MINU
         .groupBy("transaction_id", F.floor(epoch_minute("ingestion_timestamp") / minutes).alias("slot"))
         .agg(F.min_by("row", F.struct(*ARRIVAL_ORDER)).alias("row"), F.max("ingestion_timestamp").alias("last_seen"))
         .withColumn("quiet_from", previous_seen + timedelta(minutes=minutes))
-        .where(F.col("row").isNotNull() & (F.col("quiet_from").isNull() | (F.col("row.ingestion_timestamp") > F.col("quiet_from"))))
+        .where(
+            F.col("row").isNotNull() & (
+                F.col("quiet_from").isNull() | (F.col("row.ingestion_timestamp") > F.col("quiet_from"))
+            )
+        )
         .select("row.*")
         .unionByName(batch.where(~keyed))
     )
