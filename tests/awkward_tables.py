@@ -89,12 +89,34 @@ TEXT = {
 }
 BAD_AMOUNTS = [None, "", " ", "-5", "1,234.50", "1,23,456", "1e3", "1.005", "\t7", "8\n", "12345678901234567"]
 
-DATES = [date(2024, 1, 1), date(2024, 1, 15), date(2024, 1, 16), date(2024, 2, 29), date(2023, 12, 31), date(2099, 1, 1)]
+DATES = [
+    date(2024, 1, 1),
+    date(2024, 1, 15),
+    date(2024, 1, 16),
+    date(2024, 2, 29),
+    date(2023, 12, 31),
+    date(2099, 1, 1),
+]
 DATES += [date(2024, 3, day) for day in (1, 2, 7, 8, 17, 18, 31)] + [date(2024, 4, 1)]
 ANCHOR_TIMES = [datetime(2023, 10, 1), datetime(2024, 2, 1), datetime(2024, 3, 1), datetime(2024, 3, 2)]
 ANCHOR_TIMES += [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 30, 12), datetime(2024, 3, 31, 12)]
 OFFSETS = [timedelta(seconds=seconds) for seconds in (0, 0, -1e-6, 1e-6, -300, 59, 600, 600.000001, 1200, 6600)]
-MONEY = ["0", "0.01", "-0.01", "-250", "0.25", "100", "101", "101.01", "200", "1000", "5000", "50000", "100000", "100000.01"]
+MONEY = [
+    "0",
+    "0.01",
+    "-0.01",
+    "-250",
+    "0.25",
+    "100",
+    "101",
+    "101.01",
+    "200",
+    "1000",
+    "5000",
+    "50000",
+    "100000",
+    "100000.01",
+]
 VALUES = {
     T.DateType: DATES,
     T.TimestampNTZType: [anchor + offset for anchor in ANCHOR_TIMES for offset in OFFSETS],
@@ -123,10 +145,13 @@ class Generator:
             return self.random.choice(ODD_TEXT if self.random.random() < 0.1 else TEXT.get(name, ["A", "B"]))
         return self.random.choice(VALUES[type(data_type)])
 
-    def rows(self, table: str, count: int, fixed: Callable[[int], dict], filled: str = "", copies: int = 0) -> list[dict]:
+    def rows(
+        self, table: str, count: int, fixed: Callable[[int], dict], filled: str = "", copies: int = 0
+    ) -> list[dict]:
         schema = T.StructType.fromDDL(SCHEMAS[table])
         drawn = [
-            {field.name: self.value(field.name, field.dataType, field.name not in filled.split()) for field in schema} | fixed(number)
+            {field.name: self.value(field.name, field.dataType, field.name not in filled.split()) for field in schema}
+            | fixed(number)
             for number in range(count)
         ]
         drawn += self.random.choices(drawn, k=copies)
@@ -163,12 +188,18 @@ class Generator:
             "settlements": self.rows("settlements", 700, lambda n: {"settlement_no": n}, "gateway settlement_date", 30),
             "merchants": self.rows("merchants", len(merchant_ids), lambda n: {"merchant_id": merchant_ids[n]}),
             "customers": self.rows("customers", len(customer_ids), lambda n: {"customer_id": customer_ids[n]}),
-            "delivery_orders": self.rows("delivery_orders", 300, lambda n: {"change_no": n, "order_id": some(150)}, "loaded_at", 30),
+            "delivery_orders": self.rows(
+                "delivery_orders", 300, lambda n: {"change_no": n, "order_id": some(150)}, "loaded_at", 30
+            ),
             "workforce": self.rows("workforce", 60, lambda n: {"emp_id": n}),
             "payroll": self.rows(
                 "payroll",
                 200,
-                lambda n: {"payroll_id": n // 3, "emp_id": some(70), "loaded_at": ANCHOR_TIMES[n % 3] + self.random.choice(OFFSETS)},
+                lambda n: {
+                    "payroll_id": n // 3,
+                    "emp_id": some(70),
+                    "loaded_at": ANCHOR_TIMES[n % 3] + self.random.choice(OFFSETS),
+                },
                 copies=20,
             ),
             "model_traces": self.rows("model_traces", 400, lambda n: {"span_id": n}, "span_kind started_at"),

@@ -5,12 +5,17 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
+from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlake.sources.literals import literal_rows
@@ -29,6 +34,32 @@ def table(spark: SparkSession, name: str, *records: Mapping[str, object]) -> Dat
     return literal_rows(spark, [[record.get(column) for column in columns] for record in records], SCHEMAS[name])
 
 
+def arrivals(spark: SparkSession, *records: Mapping[str, object]) -> DataFrame:
+    """A payment feed in the given order. Unless a record says otherwise, it is a new, completed payment of 100."""
+    usual = {
+        "merchant_id": "M1",
+        "customer_id": "C1",
+        "amount": Decimal(100),
+        "status": "COMPLETED",
+        "payment_method": "UPI",
+        "transaction_date": march(1),
+        "ingestion_timestamp": datetime(2024, 3, 1),
+    }
+    numbered = [{"ingest_seq": n, "transaction_id": f"T{n}", **usual, **record} for n, record in enumerate(records)]
+    return table(spark, "raw_transactions", *numbered)
+
+
+def march(day: int) -> date:
+    """A date in March 2024."""
+    return date(2024, 3, day)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Sequence[object], data_type: str = "string") -> list:
+    """An expression over the column ``value``, for each of the values in order."""
+    inputs = literal_rows(spark, enumerate(values), f"position int, value {data_type}")
+    return [result for _, result in sorted(inputs.select("position", expression).collect())]
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return in_order(map(tuple, frame.select(*columns or ["*"]).collect()))
@@ -77,6 +108,18 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert all(map(_same, ours, theirs)), f"{ours} != {theirs}"
 
 
+def run_ahead(request: pytest.FixtureRequest, argument: str, check: Callable[[Any], None]) -> dict[Any, Future]:
+    """Run a check for every value that the module's selected tests give an argument, several at a time.
+
+    Jobs on a few rows spend their time waiting for Spark's scheduler, so this is several times faster than one
+    by one. Each test then takes the ``result`` of its own run.
+    """
+    selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    values = dict.fromkeys(item.callspec.params[argument] for item in selected if argument in item.callspec.params)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {value: pool.submit(check, value) for value in values}
+
+
 def auc(scored: Iterable[tuple[bool, float]]) -> float:
     """The area under the ROC curve, by comparing every positive with every negative."""
     scored = list(scored)
@@ -88,7 +131,7 @@ def auc(scored: Iterable[tuple[bool, float]]) -> float:
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was executed."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 @contextmanager
