@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import all_of, as_column
-from ledgerlake.sources.scratch import materialize
+from ledgerlake.sources.scratch import with_known_size
 from ledgerlake.sources.sizing import fits_broadcast, shuffle_partitions
 
 # A key is hot above this many rows. The session setting overrides the default.
@@ -47,11 +47,8 @@ def lookup_join(
     The salt is a hash of the row, so a recomputed task sends every row where it went before. Exact copies
     share a salt; adaptive execution can still split them, because both sides are freshly shuffled.
     """
-    small = fits_broadcast(lookup)
-    if not small:
-        lookup = materialize(lookup)
-        small = fits_broadcast(lookup)
-    if small:
+    lookup = with_known_size(lookup)
+    if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, match_nulls)
 
     is_hot = hot_key_test(rows, keys)

@@ -23,9 +23,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column,
     """
     inputs = [feature.cast("double") for feature in features]
     merged = examples.groupBy(F.array(*inputs).alias("inputs"), label.cast("int").alias("label")).count()
-    merged, class_sizes = measured(
-        merged, F.array(*[count_sum(F.when(F.col("label") == value, F.col("count"))) for value in (0, 1)])
-    )
+    per_class = [count_sum(F.when(F.col("label") == value, F.col("count"))) for value in (0, 1)]
+    merged, class_sizes = measured(merged, F.array(*per_class))
     merged = materialize(merged)
     negatives, positives = class_sizes() or (0, 0)
     if not negatives or not positives:
@@ -34,10 +33,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column,
     learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=50, tol=1e-4)
     model = learner.fit(merged.withColumn("features", array_to_vector(F.col("inputs"))))
     # The last digits depend on the order in which tasks finish. Without them, a rerun gives the same scores.
-    weights = [round(float(weight), 6) for weight in model.coefficients]
-    log_odds = sum(
-        (feature * weight for feature, weight in zip(inputs, weights, strict=True)), round(model.intercept, 6)
-    )
+    intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(feature * weight for feature, weight in zip(inputs, weights, strict=True))
     return 1 / (1 + F.exp(-log_odds))
 
 
@@ -51,9 +48,8 @@ def fit_naive_bayes(examples: DataFrame, tokens: Column, label: Column, min_coun
     )
     overall_odds = counts.agg(F.sum("yes") / F.sum("no")).scalar()
     # As decimals, a text's weights add up to the same score in any order.
-    return counts.select(
-        "token", F.log(F.col("yes") / F.col("no") / overall_odds).cast("decimal(12,6)").alias("log_odds")
-    )
+    log_odds = F.log(F.col("yes") / F.col("no") / overall_odds).cast("decimal(12,6)")
+    return counts.select("token", log_odds.alias("log_odds"))
 
 
 def score_naive_bayes(rows: DataFrame, keys: Sequence[str], tokens: Column, model: DataFrame) -> DataFrame:
@@ -67,16 +63,13 @@ def fit_decision_list(examples: DataFrame, tokens: Column, label: Column, weight
 
     The model has one row per token, however many labels there are.
     """
-    pairs = examples.select(
-        label.alias("label"), weight.alias("weight"), F.explode(F.array_distinct(tokens)).alias("token")
-    )
+    reliability = F.max("weight") / (F.sum("weight") + 1)
     return (
-        pairs.groupBy("token", "label")
-        .agg(F.sum("weight").alias("weight"))
+        examples.withColumn("token", F.explode(F.array_distinct(tokens)))
+        .groupBy("token", label.alias("label"))
+        .agg(F.sum(weight).alias("weight"))
         .groupBy("token")
-        .agg(
-            commonest("label", "weight").alias("label"), (F.max("weight") / (F.sum("weight") + 1)).alias("reliability")
-        )
+        .agg(commonest("label", "weight").alias("label"), reliability.alias("reliability"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 from ledgerlake.functions.text import ascii_words
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.sources.scratch import materialize
-from ledgerlake.sources.sizing import shuffle_partitions
+from ledgerlake.sources.sizing import fits_broadcast, shuffle_partitions
 
 
 def text_sentiment(rows: DataFrame, column: str, lexicon: Mapping[str, float]) -> DataFrame:
@@ -53,8 +53,8 @@ def classify_text(
 def batch_score(rows: DataFrame, column: str, model: Callable[[str], object], result_type: str = "string") -> DataFrame:
     """Add the ``result`` of the caller's model for each non-null text, or the ``error`` it raised.
 
-    The model is taken to be the expensive part. It sees each distinct text once, spread over all shuffle
-    partitions, and its answers are stored before they are joined back, so no later action calls it again.
+    The model is taken to be the expensive part. It sees each distinct text once, spread over all
+    cores, and its answers are stored before they are joined back, so no later action calls it again.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
@@ -72,6 +72,23 @@ def batch_score(rows: DataFrame, column: str, model: Callable[[str], object], re
             yield batch.append_column("result", results).append_column("error", errors)
 
     texts = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    spread = texts.repartition(shuffle_partitions(rows.sparkSession), column)
+    # Adaptive execution sizes tasks by their bytes, which says nothing of the time that a model takes over them.
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if fits_broadcast(rows) else shuffle_partitions(spark)
+    spread = texts.repartition(tasks, column)
     scored = materialize(spread.mapInArrow(score, f"`{column}` string, result {result_type}, error string"))
     return lookup_join(rows, scored, [column])
+
+
+def generate_columns(
+    rows: DataFrame, column: str, prompts: Mapping[str, str], model: Callable[[str], str]
+) -> DataFrame:
+    """Add a column per prompt with a language model's reply to that prompt and the text, and ``<name>_error``."""
+
+    def prompted(prompt: str) -> Callable[[str], str]:
+        return lambda text: model(f"{prompt}\n\n{text}")
+
+    for name, prompt in prompts.items():
+        replies = batch_score(rows, column, prompted(prompt))
+        rows = replies.withColumnsRenamed({"result": name, "error": f"{name}_error"})
+    return rows

@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.functions.columns import is_true
 from ledgerlake.operators.ranking import dedup_latest
-from ledgerlake.operators.reshape import union_labelled
+from ledgerlake.operators.reshape import union_batches, union_labelled
 from ledgerlake.sources import files
 from ledgerlake.sources.parquet import Day, measured, on_dates, read_parquet, replace_dates, replace_table
+from ledgerlake.sources.scratch import with_known_size
 from ledgerlake.sources.sizing import clustered
 
 
@@ -111,15 +112,19 @@ class KeyedTable:
             self._update_note(backup=None, backup_dates=[])
 
     def _affected_dates(self, stored: DataFrame, batch: DataFrame, withdraw: Column) -> set[Day]:
-        """The dates that rows enter or leave. Unless the date is part of the key, this scans all stored keys."""
-        day = F.col(self.partition_by)
-        touched = batch.select(day)
-        if self.partition_by not in self.keys:
-            homes = stored.select(*self.keys, F.array(day).alias("_left"))
-            moves = batch.select(*self.keys, day).distinct().join(homes, list(self.keys), "left")
-            touched = moves.select(F.explode(F.concat(F.array(day), F.coalesce("_left", F.array()))))
-        dates = stored.where(withdraw).select(day).union(touched).distinct()
-        return {text for (text,) in dates.select(day.cast("string")).collect()}
+        """The dates that rows enter or leave, which the calendar bounds.
+
+        Unless the date is part of the key, this scans all stored keys. They are shuffled only if the batch's own
+        keys are too many to broadcast.
+        """
+        touched = [stored.where(withdraw)]
+        if self.partition_by in self.keys:
+            touched.append(batch)
+        else:
+            entering = with_known_size(batch.select(*self.keys, self.partition_by).distinct())
+            touched += [entering, stored.join(entering.select(*self.keys), list(self.keys), "left_semi")]
+        dates = union_batches(rows.select(self.partition_by) for rows in touched).distinct()
+        return {text for (text,) in dates.select(F.col(self.partition_by).cast("string")).collect()}
 
     def _open(self, path: str, note: dict[str, Any]) -> DataFrame:
         return read_parquet(self.spark, path, StructType.fromJson(note["schema"]))

@@ -33,56 +33,22 @@ def suggest_suite(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``support`` is the share of the column that the suggestion rests on. A column that is nearly always filled
     and nearly unique is taken for the key, and only its rules are critical.
     """
-    filled = F.col("filled")
-    share = {name: F.try_divide(name, filled) for name in ("distinct", "numbers", "dates", "negatives", "coded")}
-    filled_share = F.try_divide(filled, "rows")
-    numeric, dated = share["numbers"] >= FORMAT_SHARE, share["dates"] >= FORMAT_SHARE
-    identifier = ~dated & (~numeric | F.col("column_name").rlike("(?i)(^|_)(id|key|no)$"))
-    key = identifier & (share["distinct"] >= USUAL_SHARE) & (filled_share >= USUAL_SHARE)
-    coded = ~numeric & ~dated & (share["coded"] >= USUAL_SHARE) & (share["distinct"] <= 0.5)
-    amount = numeric & ~identifier
+    is_key, is_amount, usual_length = F.col("is_key"), F.col("is_amount"), F.round("length.mean")
+    gap_severity, gap_fix = F.when(is_key, "critical").otherwise("medium"), F.when(is_amount, "fill_median")
     # Amounts are roughly log-normal: allow up to the next power of ten beyond four standard deviations.
     ceiling = F.pow(10.0, F.ceil(F.col("magnitude.mean") + 4 * F.col("magnitude.spread")))
-    fixed_length = identifier & ~coded & (F.col("length.spread") < 0.5)
-    usual_length = F.round("length.mean")
-
-    def rule(
-        check_type: str, applies: Column, severity: object, support: Column, **parameters: object
-    ) -> dict[str, object]:
-        unset = dict.fromkeys(("minimum", "maximum", "allowed_values", "pattern", "fix"))
-        return {
-            "check_type": check_type,
-            "severity": severity,
-            **unset,
-            **parameters,
-            "support": support,
-            "applies": applies,
-        }
-
+    floor = F.when(_share("negatives") <= 1 - USUAL_SHARE, 0.0).otherwise(-ceiling)
     rules = [
-        rule(
-            "not_null",
-            filled_share >= USUAL_SHARE,
-            F.when(key, "critical").otherwise("medium"),
-            filled_share,
-            fix=F.when(amount, "fill_median"),
-        ),
-        rule("unique", key, "critical", share["distinct"]),
-        rule(
-            "between",
-            amount,
-            "high",
-            share["numbers"],
-            minimum=F.when(share["negatives"] <= 1 - USUAL_SHARE, 0.0).otherwise(-ceiling),
-            maximum=ceiling,
-        ),
-        rule("regex", dated, "high", share["dates"], pattern=DATE_PATTERN, fix="mark_invalid_date"),
-        rule("in_set", coded, "high", share["coded"], allowed_values=F.to_json("codes")),
-        rule("length", fixed_length, "medium", filled_share, minimum=usual_length, maximum=usual_length),
+        _rule("not_null", "is_required", gap_severity, "filled", fix=gap_fix),
+        _rule("unique", "is_key", "critical", "distinct"),
+        _rule("between", "is_amount", "high", "numbers", minimum=floor, maximum=ceiling),
+        _rule("regex", "is_date", "high", "dates", pattern=DATE_PATTERN, fix="mark_invalid_date"),
+        _rule("in_set", "is_code", "high", "coded", allowed_values=F.to_json("codes")),
+        _rule("length", "is_fixed_length", "medium", "filled", minimum=usual_length, maximum=usual_length),
     ]
     # A null fails every rule, so a column that is often empty gets none.
-    mostly_filled = _column_facts(lines, columns).where(filled_share >= FORMAT_SHARE)
-    return mostly_filled.select("column_name", rows_of(rules)).where("applies").drop("applies")
+    mostly_filled = _column_facts(lines, columns).where(_share("filled") >= FORMAT_SHARE)
+    return mostly_filled.withColumns(_roles()).select("column_name", rows_of(rules)).where("applies").drop("applies")
 
 
 def as_suite(suggestions: DataFrame) -> list[Expectation]:
@@ -103,6 +69,34 @@ def as_suite(suggestions: DataFrame) -> list[Expectation]:
     return sorted(suite, key=lambda rule: (SEVERITIES.index(rule.severity), rule.column, rule.check_type))
 
 
+def _rule(check_type: str, role: str, severity: Column | str, evidence: str, **parameters: object) -> dict[str, object]:
+    """A rule for the columns that have a role, supported by the share of one of their counts."""
+    arguments = {name: parameters.get(name) for name in ("minimum", "maximum", "allowed_values", "pattern", "fix")}
+    described = {"check_type": check_type, "severity": severity, **arguments}
+    return {**described, "support": _share(evidence), "applies": F.col(role)}
+
+
+def _roles() -> dict[str, Column]:
+    """What a column seems to be, judging by its ``_column_facts``."""
+    numeric, dated = _share("numbers") >= FORMAT_SHARE, _share("dates") >= FORMAT_SHARE
+    required = _share("filled") >= USUAL_SHARE
+    identifier = ~dated & (~numeric | F.col("column_name").rlike("(?i)(^|_)(id|key|no)$"))
+    coded = ~numeric & ~dated & (_share("coded") >= USUAL_SHARE) & (_share("distinct") <= 0.5)
+    return {
+        "is_required": required,
+        "is_key": identifier & required & (_share("distinct") >= USUAL_SHARE),
+        "is_amount": numeric & ~identifier,
+        "is_date": dated,
+        "is_code": coded,
+        "is_fixed_length": identifier & ~coded & (F.col("length.spread") < 0.5),
+    }
+
+
+def _share(count: str) -> Column:
+    """The filled rows as a share of all rows, and any other count as a share of the filled ones."""
+    return F.try_divide(count, "rows" if count == "filled" else "filled")
+
+
 def _column_facts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = materialize(value_counts(lines, columns).withColumn("number", parse_amount("value")))
     present = ~is_blank("value")

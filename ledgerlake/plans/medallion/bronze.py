@@ -42,7 +42,8 @@ def ingest_bronze(
     that it lacks are null, and landing fields that it lacks are taken from the file itself.
     """
     folders = {day: f"{landing_dir}/run_date={day}" for day in run_dates}
-    missing = [day for day, folder in folders.items() if not list_names(spark, folder)]
+    present = set(list_names(spark, landing_dir))
+    missing = [day for day in folders if f"run_date={day}" not in present or not list_names(spark, folders[day])]
     if missing and not skip_missing:
         raise FileNotFoundError(folders[missing[0]])
     for day in missing:

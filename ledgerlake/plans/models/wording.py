@@ -24,9 +24,8 @@ def comment_sentiments(ratings: DataFrame, score_from: date) -> DataFrame:
     """
     keys = ["order_id", "rating_no", "food_rating"]
     is_new = (F.col("loaded_at") >= time_literal(score_from)).alias("is_new")
-    comments = materialize(
-        ratings.where(F.col("user_comment") != "").select(*keys, is_new, ascii_words("user_comment").alias("words"))
-    )
+    commented = ratings.where(F.col("user_comment") != "")
+    comments = materialize(commented.select(*keys, is_new, ascii_words("user_comment").alias("words")))
     tokens = F.concat("words", word_pairs("words"))
     past = comments.where(~F.col("is_new") & F.col("food_rating").isin(1, 2, 4, 5))
     model = fit_naive_bayes(past, tokens, F.col("food_rating") >= 4)
@@ -42,13 +41,10 @@ def predicted_categories(lines: DataFrame, score_from: date) -> DataFrame:
     """
     name, category = (empty_to_null(F.lower(F.trim(column))) for column in ("merchant_name", "category"))
     is_new = F.col("landed_at") >= time_literal(score_from)
-    past, new = (
-        lines.where(side).select("line_id", name.alias("name"), category.alias("category"))
-        for side in (~is_new, is_new)
-    )
-    tokens = F.concat(
-        F.array(F.lit(""), F.concat(F.lit("="), "name")), F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    )
+    normalised = lines.select("line_id", "landed_at", name.alias("name"), category.alias("category"))
+    past, new = normalised.where(~is_new), normalised.where(is_new)
+    words = F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    tokens = F.concat(F.array(F.lit(""), F.concat(F.lit("="), "name")), words)
     examples = past.dropna(subset=["name", "category"]).groupBy("name", "category").count()
     model = fit_decision_list(examples, tokens, F.col("category"), F.col("count"))
     judged = apply_decision_list(new.select("name").dropna().distinct(), ["name"], tokens, model)

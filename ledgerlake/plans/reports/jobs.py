@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.order_statistics import approx_median
 from ledgerlake.plans.measures import Request, has_status, measure_query, measure_requests
 from ledgerlake.plans.periods import AS_OF
-from ledgerlake.plans.reports import activity, customers, merchants, questions
+from ledgerlake.plans.reports import activity, customers, merchants, questions, views
 from ledgerlake.plans.silver import CORE_COLUMNS, read_silver, with_merchant
 from ledgerlake.sources.scratch import output_folder, publish
 from ledgerlake.sources.tables import read_table
@@ -143,3 +143,9 @@ def answer_plain_question(
     silver = read_silver(spark, data_dir).select(*CORE_COLUMNS)
     audit_dir = f"{output_folder(spark, output_dir)}/question_audit"
     return questions.ask(silver, read_table(spark, data_dir, "merchants"), question, audit_dir)
+
+
+def run_sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
+    """Run one read-only SQL query over the raw tables, Silver and the daily Gold tables."""
+    views.register_views(spark, data_dir)
+    return views.select_only(spark, statement)

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +16,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import all_of
 from ledgerlake.operators.ranking import top_k
 from ledgerlake.plans.measures import measure_query
+from ledgerlake.plans.reports.audit import Refused, audited
 from ledgerlake.plans.silver import MERCHANT_DETAILS, with_merchant
-from ledgerlake.sources.files import write_json
-from ledgerlake.sources.scratch import materialize_counted
 
 # The vocabulary. Each part is searched in order, and a phrase that is found is used up.
 MEASURE_PHRASES = {
@@ -59,10 +56,6 @@ FILLER = set(
 )
 
 
-class QuestionRefused(ValueError):
-    """The question cannot be answered from the named measures."""
-
-
 @dataclass(frozen=True)
 class Reading:
     """What a question asks for. ``top`` ranks the groups by the first measure."""
@@ -75,7 +68,7 @@ class Reading:
 
 
 def read_question(question: str) -> Reading:
-    """Match a question against the vocabulary; raises ``QuestionRefused`` unless all of it is understood."""
+    """Match a question against the vocabulary; raises ``Refused`` unless all of it is understood."""
     rest = " ".join(re.findall(r"\w+|[<>=%;]", question.lower()))
 
     def take(phrase: str) -> re.Match | None:
@@ -96,9 +89,9 @@ def read_question(question: str) -> Reading:
 
     unknown = [word for word in rest.split() if word not in FILLER]
     if unknown:
-        raise QuestionRefused(f"words not understood: {', '.join(unknown)}")
+        raise Refused(f"words not understood: {', '.join(unknown)}")
     if not wanted or (ranking and not by):
-        raise QuestionRefused("the question must name a measure, and for a ranking also what to rank")
+        raise Refused("the question must name a measure, and for a ranking also what to rank")
     return Reading(
         measures=wanted,
         by=by,
@@ -124,16 +117,12 @@ def answer(silver: DataFrame, merchants: DataFrame, reading: Reading) -> DataFra
 
 
 def ask(silver: DataFrame, merchants: DataFrame, question: str, audit_dir: str) -> DataFrame:
-    """Answer a question, and log it with its reading and outcome whether it is answered, refused or fails."""
-    entry: dict[str, object] = {"asked_at": datetime.now(UTC), "question": question}
-    try:
+    """Answer a question, and log it together with the way it was read."""
+    request: dict[str, object] = {"question": question}
+
+    def read_and_answer() -> DataFrame:
         reading = read_question(question)
-        entry["reading"] = asdict(reading)
-        result, row_count = materialize_counted(answer(silver, merchants, reading))
-        entry.update(outcome="ANSWERED", row_count=row_count)
-        return result
-    except Exception as error:
-        entry.update(outcome="REFUSED" if isinstance(error, QuestionRefused) else "FAILED", error=str(error))
-        raise
-    finally:
-        write_json(silver.sparkSession, f"{audit_dir}/{uuid4().hex}.json", entry)
+        request["reading"] = asdict(reading)
+        return answer(silver, merchants, reading)
+
+    return audited(silver.sparkSession, audit_dir, request, read_and_answer)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.config import load_config
 from ledgerlake.operators.text_retrieval import search_texts, summarize_and_answer
-from ledgerlake.operators.text_scoring import batch_score, text_sentiment
+from ledgerlake.operators.text_scoring import batch_score, generate_columns, text_sentiment
 from ledgerlake.plans.text import decisions
 from ledgerlake.plans.warehouse.delivery import stage_ratings
 from ledgerlake.sources.tables import read_table
@@ -47,10 +47,27 @@ def comment_sentiment_lexicon(spark: SparkSession, data_dir: str, *, lexicon: st
 
 
 def generative_text_columns(
-    spark: SparkSession, data_dir: str, *, question: str = "Was the rider late, early or quick?"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    question: str = "Was the rider late, early or quick?",
+    language: str = "Hindi",
+    model: Callable[[str], str] | None = None,
 ) -> DataFrame:
-    """Summarise every comment and answer a question from it, in the customer's own words."""
-    return summarize_and_answer(_comments(spark, data_dir), "user_comment", question)
+    """Summarise every comment and answer a question from it.
+
+    Without a language model, both are sentences in the customer's own words. With one they are generated, and the
+    comment is also translated into the given language.
+    """
+    comments = _comments(spark, data_dir)
+    if model is None:
+        return summarize_and_answer(comments, "user_comment", question)
+    prompts = {
+        "summary": "Summarise this customer comment in one sentence.",
+        "answer": f"Answer from this customer comment alone: {question}",
+        "translation": f"Translate this customer comment into {language}.",
+    }
+    return generate_columns(comments, "user_comment", prompts, model)
 
 
 def semantic_text_search(

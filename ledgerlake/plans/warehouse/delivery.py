@@ -27,6 +27,15 @@ def current_orders(orders: DataFrame) -> DataFrame:
     return dedup_latest(orders, ["order_id"], EXPORT_ORDER)
 
 
+def stage_orders(orders: DataFrame) -> DataFrame:
+    """Every version of every order, with the stars of its latest rating in place of the list of ratings.
+
+    Choosing the rating here keeps the comments out of all later shuffles, and no join can multiply an order.
+    """
+    rated = orders.where(F.col("order_id").isNotNull()).withColumn("ratings", latest_entry("ratings", "rated_at"))
+    return rated.select("*", "ratings.food_rating", "ratings.rider_rating").drop("ratings")
+
+
 def stage_ratings(orders: DataFrame) -> DataFrame:
     """One row per rating of a current order; ``rating_no`` is its position in the order's list, from 1."""
     entries = current_orders(orders).select("order_id", "loaded_at", F.posexplode("ratings").alias("index", "rating"))
@@ -54,9 +63,9 @@ def stage_outlets(merchants: DataFrame) -> DataFrame:
 
 
 def stage_delivery(orders: DataFrame, merchants: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
-    """The four staging views. Staged orders keep all their versions; the tables built on them pick one."""
+    """The four flat staging views. Staged orders keep all their versions; the tables built on them pick one."""
     return {
-        "stg_orders": orders.where(F.col("order_id").isNotNull()),
+        "stg_orders": stage_orders(orders),
         "stg_ratings": stage_ratings(orders),
         "stg_users": stage_users(customers),
         "stg_outlets": stage_outlets(merchants),
@@ -64,9 +73,8 @@ def stage_delivery(orders: DataFrame, merchants: DataFrame, customers: DataFrame
 
 
 def fct_deliveries(orders: DataFrame, outlets: DataFrame) -> DataFrame:
-    """The orders of known outlets with cuisine, delivery times in minutes, and the latest rating or 0."""
-    rated = orders.withColumn("ratings", latest_entry("ratings", "rated_at"))
-    return lookup_join(rated, outlets.select("outlet_id", "cuisine_type"), ["outlet_id"], "inner").select(
+    """The staged orders of known outlets with cuisine, delivery times in minutes, and 0 for a missing rating."""
+    return lookup_join(orders, outlets.select("outlet_id", "cuisine_type"), ["outlet_id"], "inner").select(
         "order_id",
         F.col("order_placed_at").cast("date").alias("order_date"),
         "user_id",
@@ -81,8 +89,8 @@ def fct_deliveries(orders: DataFrame, outlets: DataFrame) -> DataFrame:
         elapsed_units("minute", "picked_up_at", "delivered_at").alias("actual_delivery_mins"),
         elapsed_units("minute", "order_placed_at", "delivered_at").alias("total_fulfilment_mins"),
         "order_status",
-        F.coalesce("ratings.food_rating", F.lit(0)).alias("food_rating"),
-        F.coalesce("ratings.rider_rating", F.lit(0)).alias("rider_rating"),
+        F.coalesce("food_rating", F.lit(0)).alias("food_rating"),
+        F.coalesce("rider_rating", F.lit(0)).alias("rider_rating"),
         *EXPORT_ORDER,
     )
 
@@ -93,20 +101,18 @@ def delivery_fact(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def load_delivery_fact(fact: KeyedTable, orders: DataFrame, outlets: DataFrame) -> None:
-    """Upsert the order versions that were exported after everything stored."""
+    """Upsert the staged order versions that were exported after everything stored."""
     fact.upsert(fct_deliveries(orders.where(fact.newer_than_stored("loaded_at")), outlets), EXPORT_ORDER)
 
 
 def user_behaviour(orders: DataFrame) -> DataFrame:
-    """Each user's habits over their current orders.
+    """Each user's habits over the current versions of their staged orders.
 
     One pass subtotals every user by payment method and, separately, by outlet. The method rows then give the
     totals and the preferred method, and the outlet rows the distinct count. A very busy user is thus
     a handful of rows before any task sees that user whole.
     """
-    facts = current_orders(orders).withColumns(
-        {"order_hour": F.hour("order_placed_at"), "food_rating": latest_entry("ratings", "rated_at")["food_rating"]}
-    )
+    facts = current_orders(orders).withColumn("order_hour", F.hour("order_placed_at"))
     averaged = ("final_amount_paid", "order_hour", "food_rating")
     subtotal = F.struct(
         F.count("*").alias("orders"),

@@ -1,4 +1,8 @@
-"""Entry points for the three warehouses, as a whole and table by table."""
+"""Entry points for the three warehouses, as a whole and table by table.
+
+The incremental jobs first replay a load as of each of their ``load_dates``, and then load the feed as it is now.
+A scheduled run passes no dates, and so makes a single load.
+"""
 
 from __future__ import annotations
 
@@ -147,22 +151,24 @@ def fct_deliveries(
     """Keep the delivery fact current by upsert, with cuisine, ratings and delivery times."""
     orders, merchants = read_tables(spark, data_dir, "delivery_orders", "merchants")
     fact = delivery.delivery_fact(spark, output_folder(spark, output_dir))
-    for view in successive_views(orders, "loaded_at", load_dates):
+    for view in successive_views(delivery.stage_orders(orders), "loaded_at", load_dates):
         delivery.load_delivery_fact(fact, view, delivery.stage_outlets(merchants))
     return fact.read().drop("change_no")
 
 
 def user_behaviour(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rebuild the summary of each delivery user's ordering habits."""
-    habits = delivery.user_behaviour(read_table(spark, data_dir, "delivery_orders"))
-    return publish(habits, output_dir, "int_user_behaviour")
+    return publish(_user_habits(spark, data_dir), output_dir, "int_user_behaviour")
 
 
 def dim_users(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Rebuild the delivery user dimension with ordering habits, hashed contact details and no addresses."""
-    customers, orders = read_tables(spark, data_dir, "customers", "delivery_orders")
-    users = delivery.dim_users(delivery.stage_users(customers), delivery.user_behaviour(orders), as_of)
-    return publish(users, output_dir, "dim_users")
+    users = delivery.stage_users(read_table(spark, data_dir, "customers"))
+    return publish(delivery.dim_users(users, _user_habits(spark, data_dir), as_of), output_dir, "dim_users")
+
+
+def _user_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.user_behaviour(delivery.stage_orders(read_table(spark, data_dir, "delivery_orders")))
 
 
 def _daily_gmv(spark: SparkSession, data_dir: str) -> DataFrame:

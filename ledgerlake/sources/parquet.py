@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection
 from datetime import date
 from typing import Any
@@ -17,6 +18,8 @@ from ledgerlake.sources.sizing import clustered
 Day = date | str | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# How Spark writes a date; years before 0 and after 9999 get a sign.
+DATE_TEXT = r"[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}"
 
 
 def measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[], Any]]:
@@ -56,16 +59,6 @@ def overwrite_partitions(rows: DataFrame, path: str, *by: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
-def dates_in(column: str) -> Column:
-    """Aggregate: the partition folder names of a date column. The calendar bounds their number."""
-    return F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)))
-
-
-def as_days(folder_names: Collection[str] | None) -> set[Day]:
-    """The dates that ``dates_in`` found."""
-    return {None if name == NULL_PARTITION else name for name in folder_names or ()}
-
-
 def replace_dates(rows: DataFrame, path: str, by: str, days: Collection[Day] | None = None) -> set[Day]:
     """Replace the given dates of a date-partitioned table, or all of it, and return the dates that got rows.
 
@@ -74,17 +67,18 @@ def replace_dates(rows: DataFrame, path: str, by: str, days: Collection[Day] | N
     """
     if rows.schema[by].dataType != DateType():
         raise TypeError(f"{by} must be a date column")
-    if days is not None:
-        rows = rows.where(on_dates(by, days))
-    arranged, folder_names = measured(clustered(rows, by), dates_in(by))
-    if days is None:
-        arranged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
-        return as_days(folder_names())
-
-    overwrite_partitions(arranged, path, by)
-    written = as_days(folder_names())
-    for day in {day and str(day) for day in days} - written:
-        folder = f"{path}/{by}={date.fromisoformat(day) if day else NULL_PARTITION}"
+    due = {day and str(day) for day in days or ()}
+    if not all(day is None or re.fullmatch(DATE_TEXT, day) for day in due):
+        raise ValueError(f"not all of {days} are dates")
+
+    selected = rows if days is None else rows.where(on_dates(by, days))
+    arranged, folder_names = measured(clustered(selected, by), _folder_names(by))
+    mode = "static" if days is None else "dynamic"
+    arranged.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(by).parquet(path)
+
+    written: set[Day] = {None if name == NULL_PARTITION else name for name in folder_names() or ()}
+    for day in due - written:
+        folder = f"{path}/{by}={day or NULL_PARTITION}"
         if exists(rows.sparkSession, folder):
             replace_table(rows.drop(by).limit(0), folder)
     return written
@@ -94,3 +88,8 @@ def publish_dates(rows: DataFrame, path: str, by: str, days: Collection[Day] | N
     """``replace_dates``, returning the whole table as stored."""
     replace_dates(rows, path, by, days)
     return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def _folder_names(column: str) -> Column:
+    """Aggregate: the partition folder names of a date column. The calendar bounds their number."""
+    return F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)))

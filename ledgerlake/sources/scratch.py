@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.sources.files import new_folder_until_done, new_folder_until_exit
 from ledgerlake.sources.parquet import measured, replace_table
+from ledgerlake.sources.sizing import fits_broadcast
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -59,6 +60,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows), row_count() or 0
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """The rows, written out unless they are proven small, so that a join is chosen by their size and not by a guess."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several outputs for the length of the block. Lost blocks are recomputed."""

@@ -16,7 +16,9 @@ from ledgerlake.functions.dates import epoch_minute, hour_start
 from ledgerlake.functions.numeric import exceeds_percent
 from ledgerlake.operators.upsert import KeyedTable
 from ledgerlake.plans.measures import measures
+from ledgerlake.session import overridden
 from ledgerlake.sources.scratch import cached
+from ledgerlake.sources.sizing import shuffle_partitions
 from ledgerlake.streaming.batches import for_each_batch
 
 
@@ -31,7 +33,8 @@ def start(
             spiking = exceeds_percent("failed_count", "txn_count", above_pct)
             _alerts(batch.sparkSession, output_dir).upsert(hours, ["txn_count"], keep=spiking)
 
-    return for_each_batch(hourly_failures(arrivals, tolerance_hours), handle, output_dir, every, mode="update")
+    with overridden(arrivals.sparkSession, _state_settings(arrivals.sparkSession)):
+        return for_each_batch(hourly_failures(arrivals, tolerance_hours), handle, output_dir, every, mode="update")
 
 
 def hourly_failures(arrivals: DataFrame, tolerance_hours: int = 24) -> DataFrame:
@@ -57,5 +60,14 @@ def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     return _alerts(spark, output_dir).read().drop("alert_date")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every batch commits every state partition, and the state is small: a row per merchant and open hour.
+
+    So it gets no more partitions than there are cores, and closed hours wait for the next data to be evicted.
+    """
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
 def _alerts(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/alerts", ["merchant_id", "window_start", "alert_date"], "alert_date")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.plans.measures import measure_query, rolled_up
 from ledgerlake.plans.medallion.silver_load import silver_table
 from ledgerlake.plans.silver import ARRIVAL_ORDER, CORE_COLUMNS, is_valid, with_merchant
+from ledgerlake.sources.files import require
 from ledgerlake.sources.parquet import publish_dates, replace_table
 from ledgerlake.streaming.batches import for_each_batch
 
@@ -42,4 +43,4 @@ def apply_batch(valid: DataFrame, merchants: DataFrame, output_dir: str) -> None
 
 def read_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The totals as of the last batch."""
-    return spark.read.parquet(f"{output_dir}/merchant_totals")
+    return spark.read.parquet(require(spark, f"{output_dir}/merchant_totals"))

@@ -16,6 +16,7 @@ from ledgerlake.functions.columns import first_label
 from ledgerlake.operators.expectations import Expectation, load_decisions, quarantine
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.plans.intake.gate import BY_FILE
+from ledgerlake.sources.files import require
 from ledgerlake.sources.parquet import overwrite_partitions, replace_table
 from ledgerlake.sources.scratch import cached
 from ledgerlake.streaming.batches import for_each_batch
@@ -45,9 +46,9 @@ def route_batch(batch: DataFrame, batch_id: int, suite: Sequence[Expectation], o
 
 def read_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every line that has passed the gate, with its ``destination``."""
-    return spark.read.parquet(f"{output_dir}/lines").drop("batch_id")
+    return spark.read.parquet(require(spark, f"{output_dir}/lines")).drop("batch_id")
 
 
 def read_decisions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The decision on every file."""
-    return spark.read.parquet(f"{output_dir}/decisions")
+    return spark.read.parquet(require(spark, f"{output_dir}/decisions"))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.dates import epoch_minute
 from ledgerlake.plans.silver import ARRIVAL_ORDER
+from ledgerlake.sources.files import require
 from ledgerlake.sources.parallel import side_by_side
 from ledgerlake.sources.parquet import read_parquet, replace_table
 from ledgerlake.streaming.batches import for_each_batch
@@ -79,4 +80,4 @@ def still_recent(sightings: DataFrame, minutes: int = REPLAY_MINUTES) -> DataFra
 
 def read_kept(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every row that was let through."""
-    return spark.read.parquet(f"{output_dir}/kept").drop("batch_id")
+    return spark.read.parquet(require(spark, f"{output_dir}/kept")).drop("batch_id")

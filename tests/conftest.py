@@ -7,9 +7,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerlake.session import local_session
+from ledgerlake.session import local_session, overridden
 from tests.awkward_tables import write_tables
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Send the test's few rows down the paths that are meant for huge input."""
-    with settings(spark, AS_IF_HUGE):
+    with overridden(spark, AS_IF_HUGE):
         yield
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import elapsed_units, hour_start, in_last_days, time_literal
 from ledgerlake.functions.history import entry_in_force, latest_entry
-from tests.support import evaluate, march, settings
+from ledgerlake.session import overridden
+from tests.support import evaluate, march
 
 HISTORY = "array<struct<since: date, grade: string>>"
 
@@ -34,7 +35,7 @@ def test_unknown_units_are_refused(spark):
 
 
 def test_an_hour_that_daylight_saving_skips_still_exists(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         hours = evaluate(spark, hour_start("value"), [datetime(2024, 3, 10, 2, 30)], "timestamp_ntz")
     assert hours == [datetime(2024, 3, 10, 2)]
 

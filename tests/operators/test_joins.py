@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import hot_key_test, lookup_join, orphan_keys
+from ledgerlake.session import overridden
 from ledgerlake.sources.literals import literal_rows
-from tests.support import final_plan, in_order, rows, settings
+from tests.support import final_plan, in_order, rows
 
 FACTS = list(enumerate(["hot"] * 40 + [None] * 10 + ["a", "a", "b", "orphan"]))
 NAMES = {"hot": "H", "a": "A", "b": None, None: "nobody", "unused": "U"}
@@ -44,7 +45,7 @@ def test_a_large_lookup_is_never_broadcast(as_if_huge, facts, names):
 
 def test_a_hot_key_is_spread_over_all_tasks(as_if_huge, spark, names):
     skewed = spark.range(4000).withColumn("key", F.when(F.col("id") < 3990, "hot").otherwise("a"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
         joined = lookup_join(skewed, names, ["key"]).withColumn("task", F.spark_partition_id())
         largest_task = joined.groupBy("task").agg(F.count("name").alias("rows")).agg(F.max("rows")).first()[0]
     assert largest_task < 4000 / 4

@@ -6,8 +6,9 @@ from itertools import accumulate
 import pytest
 
 from ledgerlake.operators.order_statistics import approx_median, exact_median, running_totals
+from ledgerlake.session import overridden
 from ledgerlake.sources.literals import literal_rows
-from tests.support import by_key, in_order, rows, settings
+from tests.support import by_key, in_order, rows
 
 
 @pytest.fixture
@@ -43,7 +44,7 @@ def test_an_estimated_median_is_a_real_amount_near_the_middle(amounts, groups):
 def test_running_totals_carry_over_from_slice_to_slice(spark):
     weights = {"a": list(range(200)), None: [5, 0, 7]}
     counts = [(key, step, weight) for key, members in weights.items() for step, weight in enumerate(members)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = running_totals(literal_rows(spark, counts, "key string, step int, n int"), ["key"], ["step"], ["n"])
     expected = [
         (key, step, so_far, sum(members))

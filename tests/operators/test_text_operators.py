@@ -3,7 +3,7 @@ import math
 import pytest
 
 from ledgerlake.operators.text_retrieval import search_texts, summarize_and_answer
-from ledgerlake.operators.text_scoring import batch_score, classify_text, text_sentiment
+from ledgerlake.operators.text_scoring import batch_score, classify_text, generate_columns, text_sentiment
 from ledgerlake.sources.literals import literal_rows
 from tests.support import by_key, rows
 
@@ -43,6 +43,15 @@ def test_a_model_sees_each_distinct_text_once_and_its_failures_stay_local(any_si
     assert calls.value == 3
 
 
+def test_each_prompt_gives_a_column_of_its_own(spark):
+    def echo(prompt):
+        instruction, text = prompt.split("\n\n")
+        return {"shout": text.upper()}[instruction]
+
+    generated = generate_columns(texts(spark, "hi"), "text", {"loud": "shout", "quiet": "whisper"}, echo)
+    assert rows(generated, "loud", "loud_error", "quiet", "quiet_error") == [("HI", None, None, "'whisper'")]
+
+
 def test_without_expansion_search_is_plain_cosine_similarity(spark):
     corpus = ["cold soup", "cold cold rice late", "late rider", "lovely rice", "soup spilled badly"]
     words = {text: set(text.split()) for text in corpus}

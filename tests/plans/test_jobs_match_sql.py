@@ -22,7 +22,8 @@ from ledgerlake.plans.text import duckdb_sql as text_sql
 from ledgerlake.plans.text import jobs as text
 from ledgerlake.plans.warehouse import duckdb_sql as warehouse_sql
 from ledgerlake.plans.warehouse import jobs as warehouse
-from tests.support import AS_IF_HUGE, assert_matches_sql, run_ahead, sample_tables, settings
+from ledgerlake.session import overridden
+from tests.support import AS_IF_HUGE, assert_matches_sql, run_ahead, sample_tables
 
 STATEMENTS = {
     medallion.silver_transactions_merge: medallion_sql.SILVER_TRANSACTIONS_MERGE,
@@ -131,7 +132,7 @@ def comparisons(request, spark, awkward_dir, empty_dir):
     def compare(job):
         assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
 
-    with settings(spark, changed_settings):
+    with overridden(spark, changed_settings):
         return run_ahead(request, "job", compare)
 
 

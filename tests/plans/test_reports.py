@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from ledgerlake.plans import measures
 from ledgerlake.plans.measures import Request, measure_query, measure_requests
 from ledgerlake.plans.reports import jobs
-from ledgerlake.plans.reports.questions import QuestionRefused, ask
+from ledgerlake.plans.reports.audit import Refused
+from ledgerlake.plans.reports.questions import ask
 from ledgerlake.plans.silver import read_silver
 from ledgerlake.sources.tables import read_table
 from tests.support import arrivals, by_key, json_records, march, rows, sample_tables, table
@@ -63,11 +64,26 @@ def test_questions_are_answered_and_logged(asked, tmp_path, question, expected):
 # The injection attempt is made up for the test.
 @pytest.mark.parametrize("question", ["Revenue; DROP TABLE merchants", "Revenue except UPI", "Show the merchants", ""])
 def test_a_question_that_is_not_fully_understood_is_refused_and_logged(asked, tmp_path, question):
-    with pytest.raises(QuestionRefused):
+    with pytest.raises(Refused):
         asked(question)
     assert [entry["outcome"] for entry in json_records(tmp_path)] == ["REFUSED"]
 
 
+def test_sql_sees_silver_and_gold_and_keeps_its_order(spark, awkward_dir):
+    statement = """
+        WITH counted AS (SELECT transaction_date, count(*) AS n FROM silver_transactions GROUP BY ALL)
+        SELECT n, total_txns FROM counted JOIN gold_daily_summary USING (transaction_date) ORDER BY n DESC;"""
+    counted, stored = zip(*jobs.run_sql(spark, awkward_dir, statement=statement).collect(), strict=True)
+    assert list(counted) == list(stored) == sorted(stored, reverse=True)
+
+
+@pytest.mark.parametrize("statement", ["DROP VIEW merchants", "SELECT 1; DROP VIEW merchants", "SELECT * FROM nowhere"])
+def test_sql_that_is_not_one_valid_query_is_refused(spark, awkward_dir, statement):
+    with pytest.raises(Refused):
+        jobs.run_sql(spark, awkward_dir, statement=statement)
+    assert spark.catalog.tableExists("merchants")
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request, awkward_dir):
     return sample_tables("sf0.01") if request.param == "sample" else awkward_dir

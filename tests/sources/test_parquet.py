@@ -41,6 +41,14 @@ def test_reading_one_date_prunes_the_others(spark, path):
 def test_only_dates_may_name_partitions(spark, path):
     with pytest.raises(TypeError):
         replace_dates(dated(spark), path, "note")
+    with pytest.raises(ValueError):
+        replace_dates(dated(spark), path, "day", ["2024-03-01/../../elsewhere"])
+
+
+def test_a_date_beyond_the_year_9999_can_be_written_and_emptied(spark, path):
+    far = dated(spark, (None, "far")).withColumn("day", F.lit("+12024-03-01").cast("date"))
+    assert publish_dates(far, path, "day", ["+12024-03-01"]).where("year(day) = 12024").count() == 1
+    assert publish_dates(dated(spark), path, "day", ["+12024-03-01"]).count() == 3
 
 
 def test_rows_are_measured_while_they_are_written(spark, tmp_path):

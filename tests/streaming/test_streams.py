@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerlake.session import overridden
 from ledgerlake.sources import scratch
 from ledgerlake.streaming import batches, jobs, quality_gate
-from tests.support import by_key, in_order, rows, settings
+from tests.support import by_key, in_order, rows
 
 
 def read_records(data_dir, table):
@@ -58,7 +59,7 @@ def run_stream(spark, awkward_dir, tmp_path, monkeypatch):
             result = job(spark, str(tmp_path), output_dir=f"{tmp_path}/output")
         return result
 
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         yield run
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -21,6 +20,9 @@ from pyspark.sql.types import StructType
 from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.tables import SCHEMAS
 
+# Under these settings a few rows take the paths meant for huge input: no broadcasts, and every repeated key is hot.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.ledgerlake.hotKeyRows": "3"}
+
 
 def sample_tables(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
@@ -134,23 +136,6 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
-# Under these settings a few rows take the paths meant for huge input: no broadcasts, and every repeated key is hot.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.ledgerlake.hotKeyRows": "3"}
-
-
 def _same(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(ours) and math.isnan(theirs))
