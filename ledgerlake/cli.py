@@ -16,7 +16,8 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from ledgerlake.operators.table_checks import ChecksFailed
-from ledgerlake.session import build_session
+from ledgerlake.plans.silver import STORED_SILVER_SETTING
+from ledgerlake.session import build_session, overridden
 
 Job = Callable[..., DataFrame]
 
@@ -77,6 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the job's input")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many result rows")
         command.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
+        command.add_argument("--silver", metavar="PATH", help="read Silver from this stored table, not from the feed")
         _add_options(command, job)
     return parser
 
@@ -84,12 +86,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 when its input is missing or refused, or a strict check fails."""
     options = vars(build_parser().parse_args(arguments))
-    job, show, save = (options.pop(name) for name in ("job", "show", "save"))
+    job, show, save, silver = (options.pop(name) for name in ("job", "show", "save", "silver"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerlake").setLevel(logging.INFO)
     spark = build_session(f"ledgerlake {job.__name__}")
     try:
-        result = job(spark, **options)
+        with overridden(spark, {STORED_SILVER_SETTING: silver} if silver else {}):
+            result = job(spark, **options)
     except (ChecksFailed, FileNotFoundError, ValueError) as error:
         print(f"{job.__name__}: {type(error).__name__}: {error}", file=sys.stderr)
         return 1

@@ -44,8 +44,8 @@ def lookup_join(
     from large input is first written out to learn its real size. If it is still too large, the rows of each
     hot key are spread over all reducers, and its one lookup row is copied to each.
 
-    The salt is a hash of the row, so a recomputed task sends every row where it went before. Exact copies
-    share a salt; adaptive execution can still split them, because both sides are freshly shuffled.
+    The salt is a hash of the row and of its input partition. That parts even exact copies, and unlike a random
+    salt it lets a recomputed task send every row where it went before.
     """
     lookup = with_known_size(lookup)
     if fits_broadcast(lookup):
@@ -56,7 +56,7 @@ def lookup_join(
         return _join(rows, lookup, keys, how, match_nulls)
 
     salts = SALTS_PER_REDUCER * shuffle_partitions(rows.sparkSession)
-    row_salt = F.pmod(F.hash(*map(as_column, rows.columns)), F.lit(salts))
+    row_salt = F.pmod(F.hash(F.spark_partition_id(), *map(as_column, rows.columns)), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     spread = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(every_salt))

@@ -19,8 +19,8 @@ from ledgerlake.operators.ranking import dedup_latest
 from ledgerlake.operators.upsert import KeyedTable
 from ledgerlake.plans.medallion.bronze import BRONZE_SCHEMA, LANDED_HEADER, ingest_bronze, read_bronze
 from ledgerlake.plans.medallion.gold import refresh_gold
-from ledgerlake.plans.medallion.silver_load import HALT_ABOVE_PCT, DayLoad, load_days, silver_table
-from ledgerlake.plans.silver import MERCHANT_DETAILS
+from ledgerlake.plans.medallion.silver_load import HALT_ABOVE_PCT, DayLoad, load_days
+from ledgerlake.plans.silver import MERCHANT_DETAILS, silver_table
 from ledgerlake.sources import files
 from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.text_files import read_raw_csv

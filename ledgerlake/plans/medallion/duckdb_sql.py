@@ -37,6 +37,8 @@ FROM raw_transactions t LEFT JOIN merchants m ON t.merchant_id = m.merchant_id
 WHERE transaction_date > DATE '2024-01-15' AND transaction_id IS NOT NULL AND amount >= 0
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp, ingest_seq) = 1"""
 
+CURRENT_TRANSACTIONS = f"WITH {SILVER} SELECT * FROM silver"
+
 GOLD_MERCHANT_DAILY = f"""
 WITH {SILVER}
 SELECT merchant_id, transaction_date, merchant_name, category, city,

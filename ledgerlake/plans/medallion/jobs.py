@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.medallion import daily_run, gold
 from ledgerlake.plans.medallion.bronze import LANDED_HEADER, as_bronze
-from ledgerlake.plans.medallion.silver_load import append_after_cutoff, cast_lines, load_days, silver_table
+from ledgerlake.plans.medallion.silver_load import append_after_cutoff, cast_lines, load_days
 from ledgerlake.plans.periods import AS_OF, MONTHLY_LOADS, date_range, successive_views
-from ledgerlake.plans.silver import CORE_COLUMNS, MERCHANT_DETAILS, enrich_merchants, first_transactions, read_silver
+from ledgerlake.plans.silver import (
+    ARRIVAL_ORDER,
+    CORE_COLUMNS,
+    MERCHANT_DETAILS,
+    enrich_merchants,
+    first_transactions,
+    is_valid,
+    read_silver,
+    silver_table,
+)
 from ledgerlake.sources.files import write_json
 from ledgerlake.sources.parallel import side_by_side
 from ledgerlake.sources.parquet import on_dates, publish_dates, read_parquet, replace_table
@@ -30,7 +39,10 @@ def daily_load(
     header: Sequence[str] = LANDED_HEADER,
     resume: bool = False,
 ) -> DataFrame:
-    """Load the CSV files of one day, or of all days up to another, through Bronze and Silver to Gold."""
+    """Load the CSV files of one day, or of all days up to another, through Bronze and Silver to Gold.
+
+    ``header`` declares the columns of the files; an empty one takes them from the first file.
+    """
     days = date_range(run_date, until or run_date)
     daily_run.run_days(spark, data_dir, output_dir, days, run_id, header, resume=resume)
     return daily_run.latest_run_records(spark, output_dir).where(on_dates("run_date", days))
@@ -69,6 +81,17 @@ def silver_append_load(
     return read_parquet(spark, path, enrich_merchants(raw.select(*CORE_COLUMNS).limit(0), merchants).schema)
 
 
+def silver_incremental_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Keep a stored Silver table of the typed feed current, so that reports need not derive it each time.
+
+    A run merges only what arrived after everything stored. The table is ``silver_current`` in the output folder.
+    """
+    silver = silver_table(spark, f"{output_folder(spark, output_dir)}/silver_current")
+    valid = read_table(spark, data_dir, "raw_transactions").where(is_valid())
+    silver.upsert(valid.where(silver.newer_than_stored("ingestion_timestamp")), ARRIVAL_ORDER)
+    return silver.read()
+
+
 def gold_merchant_daily(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:

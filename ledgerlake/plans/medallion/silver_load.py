@@ -7,7 +7,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numeric import count_sum, exceeds_percent
@@ -20,7 +20,7 @@ from ledgerlake.sources.parquet import on_dates
 
 log = logging.getLogger(__name__)
 
-LINE_ORDER = ("ingestion_timestamp", "line_id")
+LINE_ORDER = ("run_date", "ingestion_timestamp", "line_id")
 HALT_ABOVE_PCT = 5
 
 
@@ -38,15 +38,10 @@ class DayLoad:
     silver_rows: int = 0
 
 
-def silver_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Silver as it is stored: one row per transaction, partitioned by its date."""
-    return KeyedTable(spark, path, ["transaction_id"], "transaction_date")
-
-
 def cast_lines(bronze: DataFrame) -> DataFrame:
     """The columns that Silver keeps, typed. An unreadable amount or date becomes null."""
     typed = {"amount": parse_amount("amount"), "transaction_date": parse_date(F.trim("transaction_date"))}
-    return bronze.select(*CORE_COLUMNS, *LINE_ORDER, "run_date").withColumns(typed)
+    return bronze.select(*CORE_COLUMNS, *LINE_ORDER).withColumns(typed)
 
 
 def load_days(

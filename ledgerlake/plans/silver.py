@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.ranking import dedup_first, dedup_latest
+from ledgerlake.operators.upsert import KeyedTable
 from ledgerlake.sources.tables import read_table
 
+# Names the table of ``silver_incremental_load``. Reports that read it skip the deduplication and prune by date.
+STORED_SILVER_SETTING = "spark.ledgerlake.silverPath"
+
 ARRIVAL_ORDER = ("ingestion_timestamp", "ingest_seq")
 CORE_COLUMNS = (
     "transaction_id",
@@ -43,8 +47,15 @@ def first_transactions(raw: DataFrame) -> DataFrame:
     return dedup_first(raw.where(is_valid()), ["transaction_id"], ARRIVAL_ORDER)
 
 
+def silver_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Silver as it is stored: one row per transaction, partitioned by its date."""
+    return KeyedTable(spark, path, ["transaction_id"], "transaction_date")
+
+
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``current_transactions`` of the raw feed in a data folder."""
+    """The stored Silver table if the session names one, else ``current_transactions`` of the folder's raw feed."""
+    if path := spark.conf.get(STORED_SILVER_SETTING, None):
+        return silver_table(spark, path).read()
     return current_transactions(read_table(spark, data_dir, "raw_transactions"))
 
 

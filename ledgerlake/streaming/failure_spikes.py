@@ -6,13 +6,13 @@ Batches must come in order of arrival.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions.dates import epoch_minute, hour_start
+from ledgerlake.functions.dates import elapsed_units, hour_start, time_literal
 from ledgerlake.functions.numeric import exceeds_percent
 from ledgerlake.operators.upsert import KeyedTable
 from ledgerlake.plans.measures import measures
@@ -44,10 +44,12 @@ def hourly_failures(arrivals: DataFrame, tolerance_hours: int = 24) -> DataFrame
     the tolerance therefore bounds the state without ever dropping a row that counts.
     """
     paid, arrived, tolerance = F.col("txn_timestamp"), F.col("ingestion_timestamp"), timedelta(hours=tolerance_hours)
+    # A watermark needs an instant, and starts out by dropping all before 1970. Counting the minutes from the year 1
+    # avoids that, and keeps the session's time zone out of it.
+    instant = F.timestamp_seconds(elapsed_units("minute", time_literal(date.min), paid) * 60)
     return (
         arrivals.where(F.col("merchant_id").isNotNull() & arrived.between(paid - tolerance, paid + tolerance))
-        # A watermark needs an instant. Building it from epoch minutes keeps the session's time zone out of it.
-        .withColumns({"instant": F.timestamp_seconds(epoch_minute(paid) * 60), "window_start": hour_start(paid)})
+        .withColumns({"instant": instant, "window_start": hour_start(paid)})
         .withWatermark("instant", f"{2 * tolerance_hours} hours")
         .groupBy("merchant_id", "window_start", F.window("instant", "1 hour"))
         .agg(*measures(txn_count="total_txns", failed_count="failed_txns", failure_rate_pct="failure_rate_pct"))

@@ -6,19 +6,30 @@ has arrived since its last run and ends, which suits a scheduler.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.config import load_suite
 from ledgerlake.sources.tables import read_table, table_path
 from ledgerlake.streaming import failure_spikes, merchant_revenue, quality_gate, replays
-from ledgerlake.streaming.batches import table_stream
+from ledgerlake.streaming.batches import csv_stream, table_stream
 
 
 def stream_quality_gate(
-    spark: SparkSession, data_dir: str, *, output_dir: str, suite: str = "partner_suite", every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str,
+    suite: str = "partner_suite",
+    header: Sequence[str] = (),
+    every: str | None = None,
 ) -> DataFrame:
-    """Check, split and load each partner file exactly once as it arrives."""
-    lines = _follow(spark, data_dir, "csv_transactions")
+    """Check, split and load each partner file exactly once as it arrives.
+
+    With a ``header``, the data folder is itself an inbox of CSV files that have those columns.
+    """
+    lines = csv_stream(spark, data_dir, header) if header else _follow(spark, data_dir, "csv_transactions")
     quality_gate.start(lines, load_suite(suite), output_dir, every).awaitTermination()
     return quality_gate.read_decisions(spark, output_dir)
 

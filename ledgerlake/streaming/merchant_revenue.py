@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans.measures import measure_query, rolled_up
-from ledgerlake.plans.medallion.silver_load import silver_table
-from ledgerlake.plans.silver import ARRIVAL_ORDER, CORE_COLUMNS, is_valid, with_merchant
+from ledgerlake.plans.silver import ARRIVAL_ORDER, CORE_COLUMNS, is_valid, silver_table, with_merchant
 from ledgerlake.sources.files import require
 from ledgerlake.sources.parquet import publish_dates, replace_table
 from ledgerlake.streaming.batches import for_each_batch

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ledgerlake.sources.tables import SCHEMAS
 
 ODD_TEXT = ["", " ", "\t\n", "NULL", "UNKNOWN", 'a "b", c\\', "line\r\nbreak", "é", "😀", "￮", " ", "#"]
+ODD_TEXT += ["\x00", '""', "\x0b7000000001\x0c", "1" + ",000" * 3000, "{" * 2000]
 MERCHANT_IDS = ["M1", "M1", "M1", "M2", "M3", "M4", "m1", "M9", "TEST", "TEST_1", " M1"]
 CUSTOMER_IDS = ["C0000001"] * 6 + [f"C{number:07d}" for number in range(2, 30)] + ["c0000001"]
 NODE_TABLES = ["core.raw_payments", "CORE.RAW_PAYMENTS", "core.rpt_revenue", "a.raw_people", "a.rawxpeople"]
@@ -69,6 +70,8 @@ TEXT = {
         '{"decision": "FRAUD"} or {"decision": "LEGITIMATE"}',
         "{'decision': 'FRAUD'}",
         '{"decision": "FRAUD", "reason',
+        '{"d\\u0065cision": "FRAUD", "confidence": 0.69999999999999999999}',
+        '{"decision": "FRAUD", "other": [1 2]}',
         "} {",
         "{}",
         "😀" * 120,
@@ -98,8 +101,10 @@ DATES = [
     date(2099, 1, 1),
 ]
 DATES += [date(2024, 3, day) for day in (1, 2, 7, 8, 17, 18, 31)] + [date(2024, 4, 1)]
+DATES += [date.min, date(1582, 10, 10), date.max]
 ANCHOR_TIMES = [datetime(2023, 10, 1), datetime(2024, 2, 1), datetime(2024, 3, 1), datetime(2024, 3, 2)]
 ANCHOR_TIMES += [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 30, 12), datetime(2024, 3, 31, 12)]
+ANCHOR_TIMES += [datetime(1970, 1, 1)]
 OFFSETS = [timedelta(seconds=seconds) for seconds in (0, 0, -1e-6, 1e-6, -300, 59, 600, 600.000001, 1200, 6600)]
 MONEY = [
     "0",

@@ -43,8 +43,10 @@ def test_a_large_lookup_is_never_broadcast(as_if_huge, facts, names):
     assert "Broadcast" not in final_plan(lookup_join(facts, names, ["key"]))
 
 
-def test_a_hot_key_is_spread_over_all_tasks(as_if_huge, spark, names):
-    skewed = spark.range(4000).withColumn("key", F.when(F.col("id") < 3990, "hot").otherwise("a"))
+@pytest.mark.parametrize(("columns", "input_tasks"), [(["id", "key"], 3), (["key"], 200)], ids=["distinct", "copies"])
+def test_a_hot_key_is_spread_over_all_tasks(as_if_huge, spark, names, columns, input_tasks):
+    key = F.when(F.col("id") < 3990, "hot").otherwise("a")
+    skewed = spark.range(4000, numPartitions=input_tasks).withColumn("key", key).select(*columns)
     with overridden(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
         joined = lookup_join(skewed, names, ["key"]).withColumn("task", F.spark_partition_id())
         largest_task = joined.groupBy("task").agg(F.count("name").alias("rows")).agg(F.max("rows")).first()[0]

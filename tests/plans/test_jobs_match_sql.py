@@ -28,6 +28,7 @@ from tests.support import AS_IF_HUGE, assert_matches_sql, run_ahead, sample_tabl
 STATEMENTS = {
     medallion.silver_transactions_merge: medallion_sql.SILVER_TRANSACTIONS_MERGE,
     medallion.silver_append_load: medallion_sql.SILVER_APPEND_LOAD,
+    medallion.silver_incremental_load: medallion_sql.CURRENT_TRANSACTIONS,
     medallion.gold_merchant_daily: medallion_sql.GOLD_MERCHANT_DAILY,
     medallion.gold_daily_summary: medallion_sql.GOLD_DAILY_SUMMARY,
     medallion.gold_customer_ltv: medallion_sql.GOLD_CUSTOMER_LTV,

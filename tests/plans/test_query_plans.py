@@ -6,10 +6,12 @@ import pytest
 
 from ledgerlake.cli import all_jobs
 from ledgerlake.plans.medallion import gold
+from ledgerlake.plans.medallion.jobs import silver_incremental_load
 from ledgerlake.plans.reports import jobs as reports
-from ledgerlake.plans.silver import read_silver
+from ledgerlake.plans.silver import STORED_SILVER_SETTING, read_silver
+from ledgerlake.session import overridden
 from ledgerlake.sources.tables import read_table
-from tests.support import final_plan
+from tests.support import final_plan, rows
 
 ROW_BY_ROW = ["triage_rows", "clean_text_values", "error_classification", "domain_violations"]
 WITH_JOINS = [
@@ -37,6 +39,20 @@ def test_merchant_details_are_joined_to_the_totals_and_not_to_every_row(spark, a
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_a_report_on_stored_silver_prunes_dates_and_deduplicates_nothing(spark, awkward_dir, tmp_path):
+    earlier_feed = read_table(spark, awkward_dir, "raw_transactions").where("ingestion_timestamp < '2024-03-02'")
+    earlier_feed.write.parquet(f"{tmp_path}/earlier/raw_transactions.parquet")
+    for data_dir in (f"{tmp_path}/earlier", awkward_dir):
+        silver_incremental_load(spark, data_dir, output_dir=str(tmp_path))
+
+    with overridden(spark, {STORED_SILVER_SETTING: f"{tmp_path}/silver_current"}):
+        from_stored = reports.top_merchants(spark, awkward_dir)
+    assert rows(from_stored) == rows(reports.top_merchants(spark, awkward_dir))
+    plan = final_plan(from_stored)
+    assert "PartitionFilters: [isnotnull(transaction_date" in plan
+    assert "transaction_id" not in plan
+
+
 @pytest.mark.parametrize("name", ROW_BY_ROW)
 def test_row_by_row_jobs_shuffle_nothing_and_stay_in_the_jvm(spark, awkward_dir, name):
     assert not re.search("ShuffleQueryStage|Python", final_plan(all_jobs()[name](spark, awkward_dir)))

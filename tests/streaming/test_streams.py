@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerlake.operators.expectations import Expectation
 from ledgerlake.session import overridden
 from ledgerlake.sources import scratch
 from ledgerlake.streaming import batches, jobs, quality_gate
@@ -132,3 +133,23 @@ def test_every_line_reaches_one_destination_and_every_file_gets_one_decision(spa
     assert by_key(quality_gate.read_lines(spark, f"{tmp_path}/output"), "line_id", "destination") == expected
     assert set(expected.values()) == {"loaded", "quarantined", "rejected"}
     assert by_key(decisions, "source_file", "total_rows") == {name: len(lines) for name, lines in files.items()}
+
+
+def test_a_running_gate_takes_csv_files_as_they_arrive_and_leaves_no_working_tables(as_if_huge, spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    working_tables = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    before = set(working_tables.iterdir())
+    lines = batches.csv_stream(spark, str(inbox), ["id", "note"])
+    stream = quality_gate.start(lines, [Expectation("unique", "id", "critical")], output, every="100 milliseconds")
+    try:
+        for name, content in {"am.csv": 'id,note\nA,"two\nlines"\n', "pm.csv": "id,note\nA,x\nB,y\nB,z\n"}.items():
+            (tmp_path / name).write_text(content)
+            (tmp_path / name).rename(inbox / name)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    destinations = by_key(quality_gate.read_lines(spark, output), "note", "destination")
+    assert destinations == {"two\nlines": "loaded", "x": "rejected", "y": "quarantined", "z": "quarantined"}
+    assert set(working_tables.iterdir()) == before

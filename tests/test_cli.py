@@ -38,3 +38,17 @@ def test_failed_checks_and_missing_input_set_the_exit_status(spark, awkward_dir,
     assert main(["headcount", str(tmp_path)]) == 1
     errors = capsys.readouterr().err
     assert "invalid_status" in errors and "workforce.parquet" in errors
+
+
+def test_the_daily_load_can_take_its_header_from_the_files(spark, tmp_path):
+    deliveries = {
+        "merchants": "merchant_id,merchant_name,category,city\nM1,One,Dining,Velmora\n",
+        "transactions/run_date=2024-03-18": "amount,status,transaction_id\r\n10,COMPLETED,A\r\n5.5,FAILED,B\r\n",
+    }
+    for folder, content in deliveries.items():
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "delivery.csv").write_text(content)
+    options = ["--output-dir", f"{tmp_path}/lake", "--run-date", "2024-03-18", "--run-id", "nightly", "--header"]
+    assert main(["daily_load", str(tmp_path), *options]) == 0
+    summary = spark.read.parquet(f"{tmp_path}/lake/gold/daily_summary")
+    assert rows(summary, "total_revenue", "failure_rate_pct") == [(10, 50.0)]
