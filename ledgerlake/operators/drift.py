@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType, StructField
 
-from ledgerlake.functions.columns import as_column, is_true, rows_of
+from ledgerlake.functions.columns import any_of, as_column, is_true, rows_of
 from ledgerlake.functions.numeric import finite_or_null, percent_units
 from ledgerlake.operators.order_statistics import running_totals
 from ledgerlake.operators.reshape import cells, text_columns, union_labelled
 from ledgerlake.sources.literals import literal_rows
 
 SIDES = ("baseline", "current")
+# Columns of all types are stacked into these three: decimals and integers, floats, and everything else as text.
+VALUE_SLOTS = ("exact", "real", "label")
 
 
 def compare_columns(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -24,36 +26,13 @@ def compare_columns(baseline: DataFrame, current: DataFrame, columns: Sequence[s
     distance for anything else. It leaves out nulls and non-finite numbers, and is null if a side has nothing
     else. All columns share one scan, and nothing is sampled.
     """
-    fields = [baseline.schema[name] for name in columns]
-    slots = ["exact", "real", "label"]
-    filled = F.col("exact").isNotNull() | F.col("real").isNotNull() | F.col("label").isNotNull()
-    counts = (
-        _both_sides(baseline, current, columns)
-        .select("_side", rows_of(map(_typed_cell, fields)))
-        .groupBy("column_name", *slots)
-        .agg(*[F.count_if(F.col("_side") == index).alias(f"{side}_rows") for index, side in enumerate(SIDES)])
-        .withColumns({side: F.when(filled, F.col(f"{side}_rows")).otherwise(0) for side in SIDES})
-    )
-    number = F.coalesce(F.col("exact").cast("double"), "real")
-    summaries = [
-        summary
-        for side in SIDES
-        for summary in (
-            F.sum(f"{side}_rows").alias(f"{side}_rows"),
-            F.sum(side).alias(f"{side}_values"),
-            F.count_if(F.col(side) > 0).alias(f"{side}_distinct"),
-            F.try_divide(
-                F.coalesce(F.sum(F.col("exact") * F.col(side)).cast("double"), F.sum(number * F.col(side))), F.sum(side)
-            ).alias(f"{side}_mean"),
-        )
-    ]
-    is_numeric = F.col("column_name").isin([field.name for field in fields if isinstance(field.dataType, NumericType)])
-    distance = F.when(is_numeric, _kolmogorov_smirnov()).otherwise(_jensen_shannon())
+    numeric = [name for name in columns if isinstance(baseline.schema[name].dataType, NumericType)]
+    distance = F.when(F.col("column_name").isin(numeric), _kolmogorov_smirnov()).otherwise(_jensen_shannon())
     comparable = (F.sum("baseline") > 0) & (F.sum("current") > 0)
     return (
-        running_totals(counts, ["column_name"], slots, SIDES)
+        running_totals(_counts_per_side(baseline, current, columns), ["column_name"], VALUE_SLOTS, SIDES)
         .groupBy("column_name")
-        .agg(*summaries, F.when(comparable, distance).alias("distance"))
+        .agg(*_summary("baseline"), *_summary("current"), F.when(comparable, distance).alias("distance"))
     )
 
 
@@ -118,6 +97,29 @@ def _both_sides(first: DataFrame, second: DataFrame, columns: Sequence[str]) ->
     return union_labelled(sides, "_side").unionByName(placeholder, allowMissingColumns=True)
 
 
+def _counts_per_side(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column and value: ``<side>_rows``, and under the side's own name the same count, but 0 for a gap."""
+    filled = any_of(F.col(slot).isNotNull() for slot in VALUE_SLOTS)
+    return (
+        _both_sides(baseline, current, columns)
+        .select("_side", rows_of(_typed_cell(baseline.schema[name]) for name in columns))
+        .groupBy("column_name", *VALUE_SLOTS)
+        .agg(*[F.count_if(F.col("_side") == index).alias(f"{side}_rows") for index, side in enumerate(SIDES)])
+        .withColumns({side: F.when(filled, F.col(f"{side}_rows")).otherwise(0) for side in SIDES})
+    )
+
+
+def _summary(side: str) -> list[Column]:
+    weight = F.col(side)
+    total = F.coalesce(F.sum(F.col("exact") * weight).cast("double"), F.sum(F.col("real") * weight))
+    return [
+        F.sum(f"{side}_rows").alias(f"{side}_rows"),
+        F.sum(weight).alias(f"{side}_values"),
+        F.count_if(weight > 0).alias(f"{side}_distinct"),
+        F.try_divide(total, F.sum(weight)).alias(f"{side}_mean"),
+    ]
+
+
 def _typed_cell(field: StructField) -> dict[str, object]:
     """A value in the slot for its type. Decimals stay exact, since two amounts may round to the same double."""
     cell = {

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import all_of, as_column
+from ledgerlake.operators.reshape import union_labelled
 from ledgerlake.sources.scratch import with_known_size
 from ledgerlake.sources.sizing import fits_broadcast, shuffle_partitions
 
@@ -71,11 +72,17 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def orphan_keys(child: DataFrame, foreign_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The non-null foreign keys that no parent row holds, with the number of ``child_rows`` that use each.
 
-    Both sides are reduced to distinct keys first, so a popular key is one row by the time they meet.
+    One aggregation over both sides takes the place of a join, so a popular key is one row per task when shuffled.
     """
-    used = child.groupBy(F.col(foreign_key).alias("orphan_key")).agg(F.count("*").alias("child_rows"))
-    known = parent.select(F.col(parent_key).alias("orphan_key")).distinct()
-    return used.where(F.col("orphan_key").isNotNull()).join(known, "orphan_key", "left_anti")
+    keys = {False: child.select(F.col(foreign_key).alias("key")), True: parent.select(F.col(parent_key).alias("key"))}
+    return (
+        union_labelled(keys, "is_parent")
+        .where(F.col("key").isNotNull())
+        .groupBy(F.col("key").alias("orphan_key"))
+        .agg(F.count("*").alias("child_rows"), F.bool_or("is_parent").alias("has_parent"))
+        .where(~F.col("has_parent"))
+        .drop("has_parent")
+    )
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:

@@ -7,7 +7,7 @@ how often telling content occurs anywhere within its values.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,18 @@ class Clue(NamedTuple):
     min_length: int = 0
     mark: str = ""
 
+    def is_named(self, column_names: Iterable[str]) -> Column:
+        """Whether ``column_name`` is one of the given names that hold a telling word."""
+        telling = set(self.name_words.split())
+        return F.col("column_name").isin([name for name in column_names if name_words(name) & telling])
+
+    def is_in(self, value: Column, is_named: Column) -> Column:
+        """Whether the value holds the telling content."""
+        cheap_tests = [F.octet_length(value) >= self.min_length, value.contains(self.mark)]
+        if self.needs_name:
+            cheap_tests.append(is_named)
+        return all_of([*cheap_tests, value.rlike(self.content)])
+
 
 CLUES = {
     "pan_number": Clue("pan tin taxid", r"(?i)(?<![a-z])[a-z]{5}\d{4}[a-z](?![a-z])", "Restricted", min_length=10),
@@ -76,25 +88,6 @@ def contextual_pii(tables: Mapping[str, DataFrame], min_rate: float = 0.01) -> D
     Telling content counts from ``min_rate`` of the values, or from a single value if the name agrees.
     A telling name alone counts only while the column is still empty.
     """
-    scanned = {name: _text_and_dates(table) for name, table in tables.items()}
-    all_columns = sorted({column for table in scanned.values() for column in table.columns})
-    is_named = {
-        kind: F.col("column_name").isin(
-            [name for name in all_columns if name_words(name) & set(clue.name_words.split())]
-        )
-        for kind, clue in CLUES.items()
-    }
-    counts = count_matches(scanned, {kind: _has_content(clue, is_named[kind]) for kind, clue in CLUES.items()})
-    per_clue = rows_of(
-        {
-            "kind": kind,
-            "precedence": precedence,
-            "hits": F.col(kind),
-            "named": is_named[kind],
-            "needs_name": clue.needs_name,
-        }
-        for precedence, (kind, clue) in enumerate(CLUES.items())
-    )
     named, rate = F.col("named"), F.try_divide("hits", "value_count")
     evidence = first_label(
         {
@@ -103,7 +96,7 @@ def contextual_pii(tables: Mapping[str, DataFrame], min_rate: float = 0.01) -> D
             "name": named & rate.isNull(),
         }
     )
-    weighed = counts.select("table_name", "column_name", "value_count", per_clue).withColumn("evidence", evidence)
+    weighed = _hits_per_clue(tables).withColumn("evidence", evidence)
     is_pii = F.col("evidence").isNotNull()
     strongest = top_k_per_group(
         weighed, ["table_name", "column_name"], 1, is_pii.desc(), named.desc(), F.desc("hits"), F.asc("precedence")
@@ -122,15 +115,19 @@ def contextual_pii(tables: Mapping[str, DataFrame], min_rate: float = 0.01) -> D
     )
 
 
+def _hits_per_clue(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column and ``kind`` of clue: whether the column is ``named`` for it, and its ``hits``."""
+    scanned = {name: _text_and_dates(table) for name, table in tables.items()}
+    column_names = sorted({column for table in scanned.values() for column in table.columns})
+    named = {kind: clue.is_named(column_names) for kind, clue in CLUES.items()}
+    counts = count_matches(scanned, {kind: clue.is_in(F.col("value"), named[kind]) for kind, clue in CLUES.items()})
+    per_clue = rows_of(
+        {"kind": kind, "precedence": index, "hits": F.col(kind), "named": named[kind], "needs_name": clue.needs_name}
+        for index, (kind, clue) in enumerate(CLUES.items())
+    )
+    return counts.select("table_name", "column_name", "value_count", per_clue)
+
+
 def _text_and_dates(table: DataFrame) -> DataFrame:
     fields = [field for field in table.schema if isinstance(field.dataType, StringType | DateType)]
     return table.select(*[as_column(field.name).cast("string") for field in fields])
-
-
-def _has_content(clue: Clue, is_named: Column) -> Column:
-    value = F.col("value")
-    worth_searching = [is_named] if clue.needs_name else [
-        F.octet_length(value) >= clue.min_length,
-        value.contains(clue.mark),
-    ]
-    return all_of([*worth_searching, value.rlike(clue.content)])

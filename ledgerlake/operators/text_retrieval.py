@@ -21,6 +21,8 @@ STOP_WORDS = """a all an and are as at be been but by came come could did do for
 NEGATIONS = "not|no|never"
 # A sentence ends at a line break or at punctuation, but not at the point in a number.
 SENTENCE_BREAK = r"(?:[!?;\r\n]|\.(?!\d))++"
+# So many imagined texts at the chance rate keep a word seen once or twice from looking related to a phrase.
+PRIOR_TEXTS = 5
 
 
 def content_words(text: ColumnOrName) -> Column:
@@ -36,32 +38,17 @@ def search_texts(rows: DataFrame, column: str, phrase: str, k: int = 10, expansi
     occurs with the phrase's words more often than chance joins it, at up to ``expansion`` of a full weight.
     A text can therefore be found without sharing a word with the phrase.
     """
-    asked = content_words(F.lit(phrase))
     texts = materialize(
         rows.where(F.col(column).isNotNull())
         .groupBy(F.sort_array(content_words(column)).alias("_words"))
         .agg(F.max(column).alias(column), F.count("*").alias("occurrences"))
         .withColumn("_text", F.md5(column))
     )
-    on_topic = F.arrays_overlap("_words", asked)
-    corpus = texts.agg(F.struct(F.count("*").alias("texts"), F.avg(on_topic.cast("int")).alias("topic_share"))).scalar()
-
-    postings = texts.select("_text", on_topic.alias("on_topic"), F.explode("_words").alias("word"))
-    idf = F.log1p(F.col("corpus.texts") / F.col("spread"))
-    # Five unseen texts at the chance rate keep a word seen once or twice from looking related.
-    lift = (F.col("with_topic") - F.col("spread") * F.col("corpus.topic_share")) / (F.col("spread") + 5)
-    feedback = F.pow(F.greatest(lift, F.lit(0.0)), 2) * expansion
-    relatedness = F.when(F.array_contains(asked, F.col("word")), 1.0).otherwise(feedback)
-    vocabulary = materialize(
-        postings.groupBy("word")
-        .agg(F.count("*").alias("spread"), F.count_if("on_topic").alias("with_topic"))
-        .withColumn("corpus", corpus)
-        .select("word", idf.alias("idf"), (idf * relatedness).alias("wanted"))
-    )
+    vocabulary = materialize(_word_weights(texts, phrase, expansion))
     phrase_length = vocabulary.agg(F.sqrt(F.sum(F.pow("wanted", 2)))).scalar()
     projection = F.sum(F.col("idf") * F.col("wanted")) / F.sqrt(F.sum(F.pow("idf", 2)))
     scores = (
-        lookup_join(postings.drop("on_topic"), vocabulary, ["word"], "inner")
+        lookup_join(texts.select("_text", F.explode("_words").alias("word")), vocabulary, ["word"], "inner")
         .groupBy("_text")
         .agg(projection.alias("projection"))
         .where(F.col("projection") > 0)
@@ -105,3 +92,21 @@ def summarize_and_answer(rows: DataFrame, column: str, question: str) -> DataFra
         )
     )
     return lookup_join(rows.withColumn("_text", F.md5(column)), extracts, ["_text"]).drop("_text")
+
+
+def _word_weights(texts: DataFrame, phrase: str, expansion: float) -> DataFrame:
+    """Per ``word``: its ``idf``, and how much it is ``wanted`` by the phrase once that has been widened."""
+    asked = content_words(F.lit(phrase))
+    on_topic = F.arrays_overlap("_words", asked)
+    corpus = texts.agg(F.struct(F.count("*").alias("texts"), F.avg(on_topic.cast("int")).alias("topic_share"))).scalar()
+    idf = F.log1p(F.col("corpus.texts") / F.col("texts"))
+    beyond_chance = F.col("on_topic") - F.col("texts") * F.col("corpus.topic_share")
+    lift = F.greatest(beyond_chance / (F.col("texts") + PRIOR_TEXTS), F.lit(0.0))
+    relatedness = F.when(F.array_contains(asked, F.col("word")), 1.0).otherwise(lift * lift * expansion)
+    return (
+        texts.select(on_topic.alias("on_topic"), F.explode("_words").alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("texts"), F.count_if("on_topic").alias("on_topic"))
+        .withColumn("corpus", corpus)
+        .select("word", idf.alias("idf"), (idf * relatedness).alias("wanted"))
+    )

@@ -75,7 +75,7 @@ def batch_score(rows: DataFrame, column: str, model: Callable[[str], object], re
     # Adaptive execution sizes tasks by their bytes, which says nothing of the time that a model takes over them.
     spark = rows.sparkSession
     tasks = spark.sparkContext.defaultParallelism if fits_broadcast(rows) else shuffle_partitions(spark)
-    spread = texts.repartition(tasks, column)
+    spread = texts.repartition(tasks)
     scored = materialize(spread.mapInArrow(score, f"`{column}` string, result {result_type}, error string"))
     return lookup_join(rows, scored, [column])
 

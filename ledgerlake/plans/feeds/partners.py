@@ -6,9 +6,9 @@ Customer ids are hashed with a salt per partner, so two partners cannot match th
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import first_label
@@ -25,6 +25,8 @@ from ledgerlake.sources.sizing import clustered
 log = logging.getLogger(__name__)
 
 FEED_VALUES = ("amount", "payment_method", "txn_timestamp", "merchant_rating")
+FEED_LAYOUT = ("partner_id", "run_date")
+AUDIT_SCHEMA = "run_date date, total_rows bigint, surplus_rows bigint, null_merchant_rows bigint, abort_reason string"
 
 
 def check_runs(arrivals: DataFrame, max_duplicate_pct: float = 2, max_null_merchant_pct: float = 1) -> DataFrame:
@@ -53,9 +55,7 @@ def partner_scope(rows: DataFrame, merchants: DataFrame, partners: Collection[st
 
 def partner_feed(arrivals: DataFrame, merchants: DataFrame, salts: Mapping[str, str]) -> DataFrame:
     """The feed rows of all partners that have a salt: each run's latest complete version of every transaction."""
-    complete = arrivals.where(
-        is_valid(allow_zero=False) & F.col("merchant_id").isNotNull() & F.col("customer_id").isNotNull()
-    )
+    complete = arrivals.where(is_valid(allow_zero=False)).dropna(subset=["merchant_id", "customer_id"])
     latest = dedup_latest(complete, ["run_date", "transaction_id"], ["txn_timestamp", "ingest_seq"])
     needed = latest.select("run_date", "transaction_id", "merchant_id", "customer_id", *FEED_VALUES)
     # As a subquery rather than a constant, the salts appear in no query plan.
@@ -88,18 +88,21 @@ def export_feeds(arrivals: DataFrame, merchants: DataFrame, salts: Mapping[str,
     for partner in sorted(set(salts) - {row.partner_id for row in mapped_partners}):
         log.warning("partner %s has no merchants and gets no feed", partner)
 
-    aborted_dates = [run.run_date for run in aborted_runs]
-    is_aborted = on_dates("run_date", aborted_dates)
+    is_aborted = on_dates("run_date", [run.run_date for run in aborted_runs])
     feeds = partner_feed(arrivals.where(~is_aborted), merchants, salts)
-    layout = ("partner_id", "run_date")
-    writes = [lambda: overwrite_partitions(clustered(feeds, *layout), f"{output_dir}/feeds", *layout)]
-    if aborted_runs:
-        audit = literal_rows(spark, aborted_runs, aborted.schema.toDDL())
-        writes += [
-            lambda: replace_dates(audit, f"{output_dir}/audit", "run_date", aborted_dates),
-            lambda: replace_dates(
-                bad_rows(arrivals.where(is_aborted)), f"{output_dir}/quarantine", "run_date", aborted_dates
-            ),
-        ]
-    side_by_side(spark, *writes)
+    side_by_side(
+        spark,
+        lambda: overwrite_partitions(clustered(feeds, *FEED_LAYOUT), f"{output_dir}/feeds", *FEED_LAYOUT),
+        lambda: _record_aborted(aborted_runs, arrivals.where(is_aborted), output_dir),
+    )
     return read_parquet(spark, f"{output_dir}/feeds", feeds.schema).where(~is_aborted)
+
+
+def _record_aborted(runs: Sequence[Row], their_arrivals: DataFrame, output_dir: str) -> None:
+    if not runs:
+        return
+    days = [run.run_date for run in runs]
+    log.error("no feeds for %s: too many repeated ids or missing merchants", ", ".join(map(str, sorted(days))))
+    audit = literal_rows(their_arrivals.sparkSession, runs, AUDIT_SCHEMA)
+    replace_dates(audit, f"{output_dir}/audit", "run_date", days)
+    replace_dates(bad_rows(their_arrivals), f"{output_dir}/quarantine", "run_date", days)

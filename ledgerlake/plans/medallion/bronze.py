@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.reshape import nulls_for_empty
-from ledgerlake.sources.files import list_names
+from ledgerlake.sources.files import exists, list_names
+from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.parquet import on_dates, overwrite_partitions
 from ledgerlake.sources.tables import LANDING_FIELDS, PARTNER_FIELDS
 from ledgerlake.sources.text_files import read_raw_csv
@@ -56,7 +57,9 @@ def ingest_bronze(
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str, run_date: date | None = None) -> DataFrame:
-    """All of Bronze, or the one date asked for."""
+    """All of Bronze, or the one date asked for. It is empty until the first files have come."""
+    if not exists(spark, bronze_dir):
+        return literal_rows(spark, [], BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
     bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_dir).select(*BRONZE_COLUMNS)
     return bronze if run_date is None else bronze.where(on_dates("run_date", [run_date]))
 

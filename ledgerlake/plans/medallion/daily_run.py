@@ -8,28 +8,22 @@ from any failure is to run the same dates again, with ``resume`` to keep what th
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from datetime import UTC, date, datetime
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.ranking import dedup_latest
-from ledgerlake.operators.upsert import KeyedTable
-from ledgerlake.plans.medallion.bronze import BRONZE_SCHEMA, LANDED_HEADER, ingest_bronze, read_bronze
+from ledgerlake.plans.medallion.bronze import LANDED_HEADER, ingest_bronze, read_bronze
 from ledgerlake.plans.medallion.gold import refresh_gold
+from ledgerlake.plans.medallion.run_log import RunLog
 from ledgerlake.plans.medallion.silver_load import HALT_ABOVE_PCT, DayLoad, load_days
 from ledgerlake.plans.silver import MERCHANT_DETAILS, silver_table
 from ledgerlake.sources import files
-from ledgerlake.sources.literals import literal_rows
+from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.text_files import read_raw_csv
 
 MERCHANT_HEADER = ("merchant_id", *MERCHANT_DETAILS)
-RUN_RECORD_SCHEMA = """
-    run_date date, run_status string, input_rows bigint, after_filter bigint, after_dedup bigint,
-    unmatched_rows bigint, output_rows bigint, silver_rows bigint, run_id string, started_at timestamp,
-    completed_at timestamp, error string"""
 
 
 def run_daily(
@@ -58,59 +52,36 @@ def run_days(
 
     With ``resume``, dates that the previous run had already merged into Silver when it stopped only need Gold.
     """
-    progress_path = f"{output_dir}/runs/_progress.json"
-    started_at = datetime.now(UTC)
-
-    def record(loads: Sequence[DayLoad], error: str | None = None) -> None:
-        run = {"run_id": run_id, "started_at": started_at, "completed_at": datetime.now(UTC), "error": error}
-        path = f"{output_dir}/runs/{started_at:%Y%m%dT%H%M%S}-{uuid4().hex}.json"
-        files.write_json(spark, path, *[{**asdict(load), **run} for load in loads])
-
-    def load_through_silver(silver: KeyedTable, merchants: DataFrame) -> list[DayLoad]:
-        _note_awaiting_gold(spark, progress_path, [])
-        bronze_dir = f"{output_dir}/bronze"
-        rerun = not {f"run_date={day}" for day in run_dates}.isdisjoint(files.list_names(spark, bronze_dir))
-        delivered = ingest_bronze(spark, f"{input_dir}/transactions", bronze_dir, run_dates, run_id, header)
-        after_stage("bronze")
-
-        # A day whose files are gone is skipped, even if Bronze still holds an earlier delivery of it.
-        bronze = read_bronze(spark, bronze_dir) if delivered else literal_rows(spark, [], BRONZE_SCHEMA)
-        loads = load_days(silver, bronze, merchants, run_dates, rerun, halt_above_pct, set(run_dates) - set(delivered))
-        _note_awaiting_gold(spark, progress_path, loads)
-        after_stage("silver")
-        return loads
-
+    run_log, started_at = RunLog(spark, output_dir), datetime.now(UTC)
+    bronze_dir, silver = f"{output_dir}/bronze", silver_table(spark, f"{output_dir}/silver")
     try:
-        silver = silver_table(spark, f"{output_dir}/silver")
-        merchants = read_raw_csv(spark, files.require(spark, f"{input_dir}/merchants"), MERCHANT_HEADER)
-        merchants = dedup_latest(merchants, ["merchant_id"], MERCHANT_DETAILS)
-        loads = _awaiting_gold(spark, progress_path) if resume else []
+        merchants = _read_merchants(spark, input_dir)
+        loads = run_log.awaiting_gold() if resume else []
         if [load.run_date for load in loads] != sorted(run_dates):
-            loads = load_through_silver(silver, merchants)
+            run_log.note_awaiting_gold([])
+            rerun = not {f"run_date={day}" for day in run_dates}.isdisjoint(files.list_names(spark, bronze_dir))
+            delivered = ingest_bronze(spark, f"{input_dir}/transactions", bronze_dir, run_dates, run_id, header)
+            after_stage("bronze")
+
+            # A day whose files are gone is skipped, even if Bronze still holds an earlier delivery of it.
+            skipped = set(run_dates) - set(delivered)
+            bronze = read_bronze(spark, bronze_dir)
+            loads = load_days(silver, bronze, merchants, run_dates, rerun, halt_above_pct, skipped)
+            run_log.note_awaiting_gold(loads)
+            after_stage("silver")
+
         refresh_gold(silver, merchants, f"{output_dir}/gold")
-        _note_awaiting_gold(spark, progress_path, [])
+        run_log.note_awaiting_gold([])
         after_stage("gold")
     except BaseException as error:
-        record([DayLoad(day, "FAILED") for day in run_dates], f"{type(error).__name__}: {error}")
+        failed = [DayLoad(day, "FAILED") for day in run_dates]
+        run_log.record(run_id, started_at, failed, f"{type(error).__name__}: {error}")
         raise
-    record(loads)
+    run_log.record(run_id, started_at, loads)
     return loads
 
 
-def read_run_records(spark: SparkSession, output_dir: str) -> DataFrame:
-    """One row per attempt and date, failed attempts included."""
-    return spark.read.schema(RUN_RECORD_SCHEMA).json(f"{output_dir}/runs")
-
-
-def latest_run_records(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Each date's most recent attempt."""
-    return dedup_latest(read_run_records(spark, output_dir), ["run_date"], ["started_at"])
-
-
-def _note_awaiting_gold(spark: SparkSession, path: str, loads: Sequence[DayLoad]) -> None:
-    files.write_json(spark, path, {"awaiting_gold": [asdict(load) for load in loads]})
-
-
-def _awaiting_gold(spark: SparkSession, path: str) -> list[DayLoad]:
-    noted = (files.read_json(spark, path) or {}).get("awaiting_gold", [])
-    return [DayLoad(**{**load, "run_date": date.fromisoformat(load["run_date"])}) for load in noted]
+def _read_merchants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The merchant master at one row per id, since a repeated line would double that merchant's revenue."""
+    listed = read_raw_csv(spark, files.require(spark, f"{input_dir}/merchants"), MERCHANT_HEADER)
+    return materialize(dedup_latest(listed, ["merchant_id"], MERCHANT_DETAILS))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans.medallion import daily_run, gold
 from ledgerlake.plans.medallion.bronze import LANDED_HEADER, as_bronze
+from ledgerlake.plans.medallion.run_log import RunLog
 from ledgerlake.plans.medallion.silver_load import append_after_cutoff, cast_lines, load_days
 from ledgerlake.plans.periods import AS_OF, MONTHLY_LOADS, date_range, successive_views
 from ledgerlake.plans.silver import (
@@ -45,7 +46,7 @@ def daily_load(
     """
     days = date_range(run_date, until or run_date)
     daily_run.run_days(spark, data_dir, output_dir, days, run_id, header, resume=resume)
-    return daily_run.latest_run_records(spark, output_dir).where(on_dates("run_date", days))
+    return RunLog(spark, output_dir).latest_attempts().where(on_dates("run_date", days))
 
 
 def silver_transactions_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import all_labels, all_of, any_of, first_label, is_true, translate_code
+from ledgerlake.functions.columns import all_of, any_of, first_label, is_true, translate_code
 from ledgerlake.functions.dates import time_literal
 from ledgerlake.functions.numeric import exact
 from ledgerlake.functions.text import strip
@@ -40,36 +40,15 @@ class ServiceLevels:
 
 
 def slo_alerts(runs: DataFrame, checked_at: datetime, levels: ServiceLevels) -> DataFrame:
-    """One row per alert: quality, volume and runtime per run, and freshness per job, with a null ``run_id``.
-
-    Ratios are compared as exact decimal products, so a run exactly on a threshold is on its right side.
-    """
-    rows, passed, least, most = (
-        F.col(name).cast("decimal(20,0)") for name in ("row_count", "passed_rows", "min_rows", "max_rows")
-    )
-    quality = {
-        alert: passed * F.signum(rows).cast("int") * 100 < F.abs(rows) * exact(limit_pct)
-        for alert, limit_pct in (
-            ("quality_threshold_breach", levels.quality_breach_pct),
-            ("quality_slightly_below_threshold", levels.quality_target_pct),
-        )
-    }
-    margin = exact(levels.near_bounds_pct)
-    volume = {
-        "row_count_out_of_bounds": (rows < least) | (rows > most),
-        "row_count_near_bounds": (rows * 100 <= least * (100 + margin)) | (rows * 100 >= most * (100 - margin)),
-    }
-    slow = F.col("completed_at") >= F.col("started_at") + timedelta(minutes=levels.runtime_warning_minutes)
-    raised = F.array_compact(F.array(*map(first_label, (quality, volume, {"runtime_approaching_limit": slow}))))
+    """One row per alert: quality, volume and runtime per run, and freshness per job, with a null ``run_id``."""
+    raised = F.array(_quality_alert(levels), _volume_alert(levels), _runtime_alert(levels))
     per_run = runs.select("job_name", "run_id", F.explode(raised).alias("alert"))
-
-    since = time_literal(checked_at - timedelta(hours=levels.freshness_hours))
-    fresh = (F.col("run_status") == "SUCCESS") & F.col("completed_at").between(since, time_literal(checked_at))
-    stale = all_labels({"data_freshness_breach": F.count_if(fresh) == 0})
-    per_job = runs.groupBy("job_name").agg(F.explode(stale).alias("alert"))
-
-    alerts = per_run.unionByName(per_job, allowMissingColumns=True)
-    return alerts.withColumn("severity", translate_code("alert", ALERT_SEVERITIES))
+    per_job = runs.groupBy("job_name").agg(_freshness_alert(levels, checked_at).alias("alert"))
+    return (
+        per_run.unionByName(per_job, allowMissingColumns=True)
+        .where(F.col("alert").isNotNull())
+        .withColumn("severity", translate_code("alert", ALERT_SEVERITIES))
+    )
 
 
 def error_fingerprints(runs: DataFrame) -> DataFrame:
@@ -145,3 +124,44 @@ def delivery_completeness(
         .join(received, ["sender", "delivery_date"], "left")
         .fillna({"files_found": 0, "delivery_status": "missing"})
     )
+
+
+def _quality_alert(levels: ServiceLevels) -> Column:
+    rows, passed = _as_decimal("row_count"), _as_decimal("passed_rows")
+
+    def is_below(limit_pct: float) -> Column:
+        return passed * F.signum(rows).cast("int") * 100 < F.abs(rows) * exact(limit_pct)
+
+    return first_label(
+        {
+            "quality_threshold_breach": is_below(levels.quality_breach_pct),
+            "quality_slightly_below_threshold": is_below(levels.quality_target_pct),
+        }
+    )
+
+
+def _volume_alert(levels: ServiceLevels) -> Column:
+    rows, least, most = map(_as_decimal, ("row_count", "min_rows", "max_rows"))
+    margin = exact(levels.near_bounds_pct)
+    return first_label(
+        {
+            "row_count_out_of_bounds": (rows < least) | (rows > most),
+            "row_count_near_bounds": (rows * 100 <= least * (100 + margin)) | (rows * 100 >= most * (100 - margin)),
+        }
+    )
+
+
+def _runtime_alert(levels: ServiceLevels) -> Column:
+    warning_from = F.col("started_at") + timedelta(minutes=levels.runtime_warning_minutes)
+    return F.when(F.col("completed_at") >= warning_from, "runtime_approaching_limit")
+
+
+def _freshness_alert(levels: ServiceLevels, checked_at: datetime) -> Column:
+    since = time_literal(checked_at - timedelta(hours=levels.freshness_hours))
+    fresh = (F.col("run_status") == "SUCCESS") & F.col("completed_at").between(since, time_literal(checked_at))
+    return F.when(F.count_if(fresh) == 0, "data_freshness_breach")
+
+
+def _as_decimal(count: str) -> Column:
+    """Ratios are compared as decimal products, which neither overflow nor misjudge a run exactly on a threshold."""
+    return F.col(count).cast("decimal(20,0)")

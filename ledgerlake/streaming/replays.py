@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.functions.columns import is_true
 from ledgerlake.functions.dates import epoch_minute
 from ledgerlake.plans.silver import ARRIVAL_ORDER
 from ledgerlake.sources.files import require
@@ -57,12 +58,8 @@ def drop_replays(batch: DataFrame, recent: DataFrame, minutes: int = REPLAY_MINU
         candidates.unionByName(recent, allowMissingColumns=True)
         .groupBy("transaction_id", F.floor(epoch_minute("ingestion_timestamp") / minutes).alias("slot"))
         .agg(F.min_by("row", F.struct(*ARRIVAL_ORDER)).alias("row"), F.max("ingestion_timestamp").alias("last_seen"))
-        .withColumn("quiet_from", previous_seen + timedelta(minutes=minutes))
-        .where(
-            F.col("row").isNotNull() & (
-                F.col("quiet_from").isNull() | (F.col("row.ingestion_timestamp") > F.col("quiet_from"))
-            )
-        )
+        .withColumn("is_replay", F.col("row.ingestion_timestamp") <= previous_seen + timedelta(minutes=minutes))
+        .where(F.col("row").isNotNull() & ~is_true(F.col("is_replay")))
         .select("row.*")
         .unionByName(batch.where(~keyed))
     )

@@ -92,36 +92,14 @@ TEXT = {
 }
 BAD_AMOUNTS = [None, "", " ", "-5", "1,234.50", "1,23,456", "1e3", "1.005", "\t7", "8\n", "12345678901234567"]
 
-DATES = [
-    date(2024, 1, 1),
-    date(2024, 1, 15),
-    date(2024, 1, 16),
-    date(2024, 2, 29),
-    date(2023, 12, 31),
-    date(2099, 1, 1),
-]
-DATES += [date(2024, 3, day) for day in (1, 2, 7, 8, 17, 18, 31)] + [date(2024, 4, 1)]
+DATES = [date(2024, 1, 1), date(2024, 1, 15), date(2024, 1, 16), date(2024, 2, 29), date(2023, 12, 31)]
+DATES += [date(2099, 1, 1)] + [date(2024, 3, day) for day in (1, 2, 7, 8, 17, 18, 31)] + [date(2024, 4, 1)]
 DATES += [date.min, date(1582, 10, 10), date.max]
 ANCHOR_TIMES = [datetime(2023, 10, 1), datetime(2024, 2, 1), datetime(2024, 3, 1), datetime(2024, 3, 2)]
 ANCHOR_TIMES += [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 30, 12), datetime(2024, 3, 31, 12)]
 ANCHOR_TIMES += [datetime(1970, 1, 1)]
 OFFSETS = [timedelta(seconds=seconds) for seconds in (0, 0, -1e-6, 1e-6, -300, 59, 600, 600.000001, 1200, 6600)]
-MONEY = [
-    "0",
-    "0.01",
-    "-0.01",
-    "-250",
-    "0.25",
-    "100",
-    "101",
-    "101.01",
-    "200",
-    "1000",
-    "5000",
-    "50000",
-    "100000",
-    "100000.01",
-]
+MONEY = "0 0.01 -0.01 -250 0.25 100 101 101.01 200 1000 5000 50000 100000 100000.01".split()
 VALUES = {
     T.DateType: DATES,
     T.TimestampNTZType: [anchor + offset for anchor in ANCHOR_TIMES for offset in OFFSETS],

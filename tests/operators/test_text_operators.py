@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark import TaskContext
 
 from ledgerlake.operators.text_retrieval import search_texts, summarize_and_answer
 from ledgerlake.operators.text_scoring import batch_score, classify_text, generate_columns, text_sentiment
@@ -43,6 +44,11 @@ def test_a_model_sees_each_distinct_text_once_and_its_failures_stay_local(any_si
     assert calls.value == 3
 
 
+def test_a_model_runs_in_several_tasks_however_few_bytes_the_texts_are(any_size, spark):
+    scored = batch_score(texts(spark, *map(str, range(60))), "text", lambda _: TaskContext.get().partitionId(), "int")
+    assert len(set(rows(scored, "result"))) == spark.sparkContext.defaultParallelism
+
+
 def test_each_prompt_gives_a_column_of_its_own(spark):
     def echo(prompt):
         instruction, text = prompt.split("\n\n")

@@ -3,7 +3,8 @@ from decimal import Decimal
 import pytest
 
 from ledgerlake.plans.medallion.bronze import ingest_bronze, read_bronze
-from ledgerlake.plans.medallion.daily_run import latest_run_records, read_run_records, run_daily, run_days
+from ledgerlake.plans.medallion.daily_run import run_daily, run_days
+from ledgerlake.plans.medallion.run_log import RunLog
 from ledgerlake.plans.medallion.silver_load import DayLoad
 from tests.support import by_key, march, rows
 
@@ -65,7 +66,7 @@ def day_by_day(spark, tmp_path_factory):
 
 
 def test_every_day_is_counted_and_recorded(spark, day_by_day):
-    records = latest_run_records(spark, day_by_day.output).drop("run_id", "started_at", "completed_at", "error")
+    records = RunLog(spark, day_by_day.output).latest_attempts().drop("run_id", "started_at", "completed_at", "error")
     assert [DayLoad(*record) for record in rows(records)] == EXPECTED_LOADS
 
 
@@ -110,7 +111,7 @@ def test_a_restart_ends_like_an_uninterrupted_load(spark, lake, day_by_day, stop
         lake.run([march(4)], "stopped", after_stage=stop)
     assert lake.run([march(4)], "restarted", resume=resume) == EXPECTED_LOADS[3:]
     assert lake.contents() == day_by_day.contents()
-    attempts = read_run_records(spark, lake.output).where("run_id != 'test'")
+    attempts = RunLog(spark, lake.output).attempts().where("run_id != 'test'")
     assert rows(attempts, "run_id", "run_status", "error") == [
         ("restarted", "SUCCESS", None),
         ("stopped", "FAILED", "RuntimeError: power cut"),
