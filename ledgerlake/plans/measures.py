@@ -12,6 +12,7 @@ from ledgerlake.functions.columns import ColumnOrName, as_column, rows_of
 from ledgerlake.functions.numeric import count_sum, money_per, money_sum, percent
 
 KNOWN_STATUSES = ("COMPLETED", "FAILED", "PENDING")
+FINAL_STATUSES = ("COMPLETED", "FAILED", "REFUNDED")
 
 
 def has_status(*statuses: str, column: str = "status") -> Column:
@@ -25,6 +26,7 @@ COUNTS: Mapping[str, Callable[[], Column]] = {
     "completed_txns": lambda: F.count_if(has_status("COMPLETED")),
     "failed_txns": lambda: F.count_if(has_status("FAILED")),
     "refunded_txns": lambda: F.count_if(has_status("REFUNDED")),
+    "finished_txns": lambda: F.count_if(has_status(*FINAL_STATUSES)),
     "priced_txns": lambda: F.count("amount"),
     "priced_completed_txns": lambda: F.count(F.when(has_status("COMPLETED"), F.col("amount"))),
 }
@@ -38,6 +40,7 @@ RATIOS = {
     "avg_amount": (money_per, "total_amount", "priced_txns"),
     "avg_completed_amount": (money_per, "total_revenue", "priced_completed_txns"),
     "failure_rate_pct": (percent, "failed_txns", "total_txns"),
+    "refund_rate_pct": (percent, "refunded_txns", "finished_txns"),
 }
 # Measures that count the distinct values of a column.
 DISTINCT_COUNTS = {"unique_customers": "customer_id", "unique_merchants": "merchant_id"}

@@ -138,11 +138,12 @@ def answer_plain_question(
     *,
     output_dir: str | None = None,
     question: str = "Which were the top 5 merchants by revenue in March 2024?",
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Answer a plain-language question from the named measures, and log it for audit."""
     silver = read_silver(spark, data_dir).select(*CORE_COLUMNS)
     audit_dir = f"{output_folder(spark, output_dir)}/question_audit"
-    return questions.ask(silver, read_table(spark, data_dir, "merchants"), question, audit_dir)
+    return questions.ask(silver, read_table(spark, data_dir, "merchants"), question, as_of, audit_dir)
 
 
 def run_sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.numeric import exact, money_per
 from ledgerlake.operators.ranking import top_k
-from ledgerlake.plans.measures import has_status, measure_query, measures, rolled_up, subtotals
+from ledgerlake.plans.measures import FINAL_STATUSES, has_status, measure_query, measures, rolled_up, subtotals
 from ledgerlake.plans.silver import with_merchant
 from ledgerlake.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def top_refund_rate(silver: DataFrame, merchants: DataFrame, as_of: date, k: int
     """The k merchants with the highest share of refunds among their finished payments in the year to date."""
     year_to_date = F.col("transaction_date").between(date(as_of.year, 1, 1), as_of)
     per_id = (
-        silver.where(has_status("REFUNDED", "COMPLETED", "FAILED") & year_to_date)
+        silver.where(has_status(*FINAL_STATUSES) & year_to_date)
         .groupBy("merchant_id")
         .agg(*measures(refund_count="refunded_txns", txn_count="total_txns"))
     )

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import re
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import all_of
+from ledgerlake.functions.dates import in_last_days
+from ledgerlake.functions.numeric import exact
 from ledgerlake.operators.ranking import top_k
 from ledgerlake.plans.measures import measure_query
 from ledgerlake.plans.reports.audit import Refused, audited
@@ -22,6 +25,7 @@ from ledgerlake.plans.silver import MERCHANT_DETAILS, with_merchant
 # The vocabulary. Each part is searched in order, and a phrase that is found is used up.
 MEASURE_PHRASES = {
     "failure_rate_pct": r"failure rates?",
+    "refund_rate_pct": r"refund rates?",
     "avg_amount": r"(average|mean)( transaction)? (amount|value|size)",
     "unique_customers": r"(how many|number of|unique|distinct) customers",
     "unique_merchants": r"(how many|number of|unique|distinct) merchants",
@@ -34,11 +38,11 @@ GROUPING_PHRASES = {
     "category": r"(merchant )?categor(y|ies)",
     "city": r"(merchant )?cit(y|ies)",
     "merchant_name": r"merchants?",
+    "customer_id": r"customers?",
     "status": r"status(es)?",
     "month": r"monthly|months?",
     "transaction_date": r"daily|days?|dates?",
 }
-MONTHS = "january february march april may june july august september october november december".split()
 FILTER_PHRASES = {
     "status": {"COMPLETED": "completed|successful", "FAILED": "failed", "PENDING": "pending", "REFUNDED": "refunded"},
     "payment_method": {
@@ -49,80 +53,128 @@ FILTER_PHRASES = {
         "WALLET": "wallets?",
     },
 }
-FILLER = set(
-    """a across all an and are by compare did do does each every for give had has have in is list me of orders our
-    overall payment payments per s show the there total transaction transactions trend was we were what which
-    with""".split()
-)
+MONTHS = "january february march april may june july august september october november december".split()
+FILLER = """a across all an and are by compare did do does each earned every for generated give had has have in is list
+    made me of orders our overall payment payments per s show system the there total transaction transactions trend
+    was we were what which with""".split()
 
 
 @dataclass(frozen=True)
 class Reading:
-    """What a question asks for. ``top`` ranks the groups by the first measure."""
+    """What a question asks for. ``above``, ``below`` and ``top`` pick groups by the first measure."""
 
     measures: list[str]
     by: list[str]
     filters: dict[str, list[str]]
+    last_days: int | None
+    above: float | None
+    below: float | None
     top: int | None
     ascending: bool
 
 
-def read_question(question: str) -> Reading:
-    """Match a question against the vocabulary; raises ``Refused`` unless all of it is understood."""
-    rest = " ".join(re.findall(r"\w+|[<>=%;]", question.lower()))
+class _Unread:
+    """The words of a question that no phrase has claimed yet."""
+
+    def __init__(self, question: str) -> None:
+        self.text = " ".join(re.findall(r"-?\d+(?:,\d{2,3})*(?:\.\d+)?\b|\w+|[<>=;]", question.lower()))
 
-    def take(phrase: str) -> re.Match | None:
-        nonlocal rest
-        found = re.search(rf"\b(?:{phrase})\b", rest)
+    def take(self, phrase: str) -> re.Match | None:
+        found = re.search(rf"(?<!\S)(?:{phrase})(?!\S)", self.text)
         if found:
-            rest = rest[: found.start()] + rest[found.end() :]
+            self.text = self.text[: found.start()] + self.text[found.end() :]
         return found
 
-    # "Across all merchants" asks for one total, not for a row per merchant.
-    take(rf"(across|over|of|for) all (customers|{'|'.join(GROUPING_PHRASES.values())})")
-    ranking = take(r"(top|bottom) ([1-9]\d{0,2})|highest|most|(lowest|least)")
-    month = take(rf"({'|'.join(MONTHS)}) (\d{{4}})")
-    wanted = [name for name, phrase in MEASURE_PHRASES.items() if take(phrase)]
-    by = [name for name, phrase in GROUPING_PHRASES.items() if take(phrase)]
-    filters = {name: [code for code, phrase in codes.items() if take(phrase)] for name, codes in FILTER_PHRASES.items()}
-    filters["month"] = [f"{month[2]}-{MONTHS.index(month[1]) + 1:02d}"] if month else []
-
-    unknown = [word for word in rest.split() if word not in FILLER]
-    if unknown:
-        raise Refused(f"words not understood: {', '.join(unknown)}")
-    if not wanted or (ranking and not by):
-        raise Refused("the question must name a measure, and for a ranking also what to rank")
-    return Reading(
-        measures=wanted,
-        by=by,
-        filters={name: codes for name, codes in filters.items() if codes},
-        top=int(ranking[2] or 1) if ranking else None,
-        ascending=bool(ranking and (ranking[1] == "bottom" or ranking[3])),
-    )
+    def take_number_after(self, words: str) -> float | None:
+        found = self.take(rf"(?:{words}) (\d[\d,]*(?:\.\d+)?)")
+        return found and float(found[1].replace(",", ""))
 
 
-def answer(silver: DataFrame, merchants: DataFrame, reading: Reading) -> DataFrame:
-    """The measures that a reading asks for. Grouping by a merchant's details leaves out unknown merchants."""
-    rows = silver.withColumns(
-        {"status": F.upper("status"), "month": F.col("transaction_date").cast("string").substr(1, 7)}
+def read_question(question: str) -> Reading:
+    """Match a question against the vocabulary; raises ``Refused`` unless all of it is understood."""
+    words = _Unread(question)
+    if words.take("(payments|transactions|orders)( of| were| are)? (above|over|more|below|under|less)"):
+        raise Refused("a threshold applies to the measure of a group, not to single payments")
+    # "Across all merchants" asks for one total, not for a row per merchant.
+    words.take(rf"(across|over|of|for) all ({'|'.join(GROUPING_PHRASES.values())})")
+    top, ascending = _read_ranking(words)
+    recent = words.take(r"last ([1-9]\d{0,3}) days")
+    reading = Reading(
+        measures=_read_measures(words),
+        by=[name for name, phrase in GROUPING_PHRASES.items() if words.take(phrase)],
+        filters=_read_filters(words),
+        last_days=recent and int(recent[1]),
+        above=words.take_number_after("above|over|more than"),
+        below=words.take_number_after("below|under|less than|fewer than"),
+        top=top,
+        ascending=ascending,
     )
+    if unknown := [word for word in words.text.split() if word not in FILLER]:
+        raise Refused(f"words not understood: {', '.join(unknown)}")
+    if not reading.measures:
+        raise Refused("the question names no measure")
+    picks_groups = any(limit is not None for limit in (reading.above, reading.below, reading.top))
+    if picks_groups and (not reading.by or len(reading.measures) > 1):
+        raise Refused("a ranking or a threshold needs one measure, and something to compare by it")
+    return reading
+
+
+def answer(silver: DataFrame, merchants: DataFrame, reading: Reading, as_of: date) -> DataFrame:
+    """The measures that a reading asks for. A row per merchant or customer leaves out the payments that have none."""
+    month = F.col("transaction_date").cast("string").substr(1, 7)
+    rows = silver.withColumns({"status": F.upper("status"), "month": month})
     if details := [name for name in reading.by if name in MERCHANT_DETAILS]:
         rows = with_merchant(rows, merchants, *details, how="inner")
+    if "customer_id" in reading.by:
+        rows = rows.dropna(subset="customer_id")
+    if reading.last_days:
+        rows = rows.where(in_last_days("transaction_date", as_of, reading.last_days))
     selected = all_of(F.col(name).isin(codes) for name, codes in reading.filters.items())
     result = measure_query(rows, reading.measures, reading.by, selected)
+
+    measure = F.col(reading.measures[0])
+    if reading.above is not None:
+        result = result.where(measure > exact(reading.above))
+    if reading.below is not None:
+        result = result.where(measure < exact(reading.below))
     if reading.top is None:
         return result
-    direction = F.asc if reading.ascending else F.desc
-    return top_k(result, reading.top, direction(reading.measures[0]), *map(F.asc_nulls_last, reading.by))
+    order = measure.asc_nulls_last() if reading.ascending else measure.desc()
+    return top_k(result, reading.top, order, *map(F.asc_nulls_last, reading.by))
 
 
-def ask(silver: DataFrame, merchants: DataFrame, question: str, audit_dir: str) -> DataFrame:
+def ask(silver: DataFrame, merchants: DataFrame, question: str, as_of: date, audit_dir: str) -> DataFrame:
     """Answer a question, and log it together with the way it was read."""
-    request: dict[str, object] = {"question": question}
+    request: dict[str, object] = {"question": question, "as_of": as_of}
 
     def read_and_answer() -> DataFrame:
         reading = read_question(question)
         request["reading"] = asdict(reading)
-        return answer(silver, merchants, reading)
+        return answer(silver, merchants, reading, as_of)
 
     return audited(silver.sparkSession, audit_dir, request, read_and_answer)
+
+
+def _read_measures(words: _Unread) -> list[str]:
+    named = [name for name, phrase in MEASURE_PHRASES.items() if words.take(phrase)]
+    return named or (["total_txns"] if words.take("transactions|payments") else [])
+
+
+def _read_filters(words: _Unread) -> dict[str, list[str]]:
+    filters = {}
+    for column, phrases in FILTER_PHRASES.items():
+        if codes := [code for code, phrase in phrases.items() if words.take(phrase)]:
+            filters[column] = codes
+    if month := words.take(rf"({'|'.join(MONTHS)}) (\d{{4}})"):
+        filters["month"] = [f"{month[2]}-{MONTHS.index(month[1]) + 1:02d}"]
+    return filters
+
+
+def _read_ranking(words: _Unread) -> tuple[int | None, bool]:
+    """How many groups are wanted, if not all, and whether the lowest come first."""
+    size = words.take(r"(top|bottom|which) ([1-9]\d{0,2})")
+    lowest = bool(words.take("lowest|least|fewest"))
+    superlative = lowest or words.take("highest|most")
+    if size:
+        return int(size[2]), lowest or size[1] == "bottom"
+    return (1 if superlative else None), lowest

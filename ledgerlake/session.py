@@ -35,6 +35,11 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.ui.showConsoleProgress": "false",
         # On a local disk, listing date folders directly is faster than starting a job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Local tables are small. Keep them on all cores, and spare each task the clearing of a 64 MB page.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.buffer.pageSize": "4m",
+        # With no web page to show it on, the full plan need not be rendered after every stage.
+        "spark.sql.ui.explainMode": "simple",
     }
     return build_session(settings={**local, **(settings or {})})
 

@@ -40,19 +40,23 @@ def asked(spark, tmp_path):
     merchants = table(
         spark, "merchants", {"merchant_id": "M1", "merchant_name": "One"}, {"merchant_id": "M2", "merchant_name": "Two"}
     )
-    return lambda question: rows(ask(silver, merchants, question, str(tmp_path)))
+    return lambda question: rows(ask(silver, merchants, question, march(8), str(tmp_path)))
 
 
 @pytest.mark.parametrize(
     ("question", "expected"),
     [
-        ("How many transactions do we have in total?", [(3,)]),
-        ("How many transactions failed?", [(1,)]),
-        ("What was the total revenue across all merchants?", [(350,)]),
-        ("Which merchant had the highest revenue?", [(1, "Two", 250)]),
+        ("How many payments are there overall?", [(3,)]),
+        ("How many payments failed?", [(1,)]),
+        ("What revenue was generated across all merchants?", [(350,)]),
+        ("Which merchant earned the most revenue?", [(1, "Two", 250)]),
         ("Which merchant had the lowest revenue in March 2024?", [(1, "One", 100)]),
-        ("What is the failure rate for each payment method?", [("CREDIT_CARD", 0.0), ("UPI", 50.0)]),
+        ("Which 2 merchants have the most payments?", [(1, "One", 2), (2, "Two", 1)]),
+        ("List the failure rates per method", [("CREDIT_CARD", 0.0), ("UPI", 50.0)]),
         ("Show the daily UPI volume trend", [(march(1), 1), (march(2), 1)]),
+        ("Which customers made more than 0 failed payments?", [("C1", 1)]),
+        ("Merchants with revenue over 100 and under 1,000.50", [("Two", 250)]),
+        ("Merchants with a failure rate over 60% in the last 7 days", [("One", 100.0)]),
     ],
 )
 def test_questions_are_answered_and_logged(asked, tmp_path, question, expected):
@@ -62,7 +66,19 @@ def test_questions_are_answered_and_logged(asked, tmp_path, question, expected):
 
 
 # The injection attempt is made up for the test.
-@pytest.mark.parametrize("question", ["Revenue; DROP TABLE merchants", "Revenue except UPI", "Show the merchants", ""])
+@pytest.mark.parametrize(
+    "question",
+    [
+        "Revenue; DROP TABLE merchants",
+        "Revenue except UPI",
+        "How many payments over 100 per merchant?",
+        "Revenue above 100",
+        "Merchants with revenue above -5",
+        "Top 3 merchants by revenue and volume",
+        "Show the merchants",
+        "",
+    ],
+)
 def test_a_question_that_is_not_fully_understood_is_refused_and_logged(asked, tmp_path, question):
     with pytest.raises(Refused):
         asked(question)
