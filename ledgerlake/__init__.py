@@ -1,7 +1,7 @@
 """Payments analytics and data quality on Apache Spark.
 
 The layers build on each other: ``functions`` (column expressions), ``sources`` (readers and writers),
-``operators`` (transforms that fit any table), ``plans`` (the batch jobs) and ``streaming``.
+``operators`` (transforms that fit any table), ``plans`` (the batch jobs), ``streaming`` and ``cli``.
 """
 
 __version__ = "0.1.0"
