@@ -6,58 +6,72 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from ledgerlake.functions.columns import all_of, as_column
 from ledgerlake.operators.reshape import union_labelled
+from ledgerlake.sources.parquet import measured
 from ledgerlake.sources.scratch import with_known_size
 from ledgerlake.sources.sizing import fits_broadcast, shuffle_partitions
 
-# A key is hot above this many rows. The session setting overrides the default.
+# No key of up to this many rows is worth splitting. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.ledgerlake.hotKeyRows"
-HOT_KEY_ROWS = 100_000
-# A key outside the thousand largest holds under a thousandth of the rows, and takes the ordinary path.
-MAX_HOT_KEYS = 1_000
+HOT_KEY_ROWS = 10_000
+# A larger key is hot when fewer than this many of its size would fill a reducer's even share of the rows.
+KEYS_PER_REDUCER = 4
 # Salts are hashed to reducers. With one each, some reducers would get three shares of a hot key and others none.
 SALTS_PER_REDUCER = 16
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the key columns that is true for the oversized keys, or None when there are none.
+    """A condition on the key columns that is true for every oversized key, or None when there are none.
 
-    Keys are counted by their hash, so the extra pass shuffles two numbers per key. A collision only makes
-    an ordinary key share the treatment of a hot one. Rows that are few enough to broadcast need no pass.
+    Oversized is measured against a reducer's share of the rows, so the number of reducers bounds how many such keys
+    there can be. Keys are counted by their hash, so the extra pass shuffles two numbers per key. A collision only
+    makes an ordinary key share the treatment of a hot one. Rows that are few enough to broadcast need no pass.
     """
     if fits_broadcast(rows):
         return None
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    most_hot_keys = KEYS_PER_REDUCER * shuffle_partitions(spark)
     key_hash = F.xxhash64(*[as_column(name).cast(rows.schema[name].dataType) for name in keys])
-    oversized = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > limit)
-    hot = [row.key_hash for row in oversized.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    counts, total = measured(rows.groupBy(key_hash.alias("key_hash")).count(), F.sum("count"))
+    large = counts.where(F.col("count") > int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS))))
+    largest = large.orderBy(F.desc("count")).take(most_hot_keys)
+    limit = total() / most_hot_keys if largest else 0
+    hot = [key for key, count in largest if count > limit]
     return key_hash.isin(hot) if hot else None
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a table with at most one row per key; ``how`` is left, inner, left_semi or left_anti.
 
     A lookup that is proven small is broadcast, and the rows are not shuffled at all. One that is derived
     from large input is first written out to learn its real size. If it is still too large, the rows of each
-    hot key are spread over all reducers, and its one lookup row is copied to each.
+    hot key are spread over all reducers, and its one lookup row is copied to each. When the rows are costly to
+    compute, name a table with the same keys as ``keys_from``, and the hot ones are looked for there.
 
-    The salt is a hash of the row and of its input partition. That parts even exact copies, and unlike a random
-    salt it lets a recomputed task send every row where it went before.
+    The salt is a hash of the row's plain columns and of its input partition. That parts even exact copies, and
+    unlike a random salt it lets a recomputed task send every row where it went before.
     """
     lookup = with_known_size(lookup)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, match_nulls)
 
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
     if is_hot is None:
         return _join(rows, lookup, keys, how, match_nulls)
 
     salts = SALTS_PER_REDUCER * shuffle_partitions(rows.sparkSession)
-    row_salt = F.pmod(F.hash(F.spark_partition_id(), *map(as_column, rows.columns)), F.lit(salts))
+    plain = [as_column(field.name) for field in rows.schema if _can_hash(field.dataType)]
+    row_salt = F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     spread = rows.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(every_salt))
@@ -90,3 +104,11 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matc
     pairs = [(as_column(name), F.col(alias)) for name, alias in aliases.items()]
     condition = all_of(ours.eqNullSafe(theirs) if match_nulls else ours == theirs for ours, theirs in pairs)
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def _can_hash(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_can_hash(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _can_hash(data_type.elementType)
+    return not isinstance(data_type, MapType | VariantType)

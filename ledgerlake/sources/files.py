@@ -28,6 +28,12 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark skips; none if it is missing."""
     file_system, location = _locate(spark, folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.sources.files import new_folder_until_done, new_folder_until_exit
 from ledgerlake.sources.parquet import measured, replace_table
-from ledgerlake.sources.sizing import fits_broadcast
+from ledgerlake.sources.sizing import fits_broadcast, is_stored
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -61,8 +61,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:
-    """The rows, written out unless they are proven small, so that a join is chosen by their size and not by a guess."""
-    return rows if fits_broadcast(rows) else materialize(rows)
+    """The rows, written out unless they are small or stored already, so that no join is chosen by a guess."""
+    return rows if fits_broadcast(rows) or is_stored(rows) else materialize(rows)
 
 
 @contextmanager

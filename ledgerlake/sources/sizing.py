@@ -22,6 +22,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are just columns of one stored table, so that a copy would be no smaller or cheaper to read."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() == "Project":
+        columns = [plan.projectList().apply(index) for index in range(plan.projectList().size())]
+        sources = (column.child() if column.nodeName() == "Alias" else column for column in columns)
+        if all(source.nodeName() == "AttributeReference" for source in sources):
+            plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
