@@ -1,0 +1,20 @@
+"""Keeping the disk use of an operator with many steps near that of its largest step."""
+
+from __future__ import annotations
+
+from contextlib import AbstractContextManager
+
+from pyspark.sql import SparkSession
+
+from ledgerlake.session import overridden
+
+SETTINGS = {
+    # Each step ends in a stored table, so its shuffle files need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, working tables are compressed harder and Spark drops a shuffle once its query has ended."""
+    return overridden(spark, SETTINGS)
