@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.common.arrays import RollingHash, bit_flips, offsets, ranges
 from ledgerlake.llm.common.documents import IDENTITY, identity, with_decisions
+from ledgerlake.llm.common.footprint import small_footprint
 from ledgerlake.llm.common.texts import Texts, Words, owners, spans, text_function, utf8
 from ledgerlake.operators.reshape import union_batches
 from ledgerlake.sources.scratch import materialize
@@ -176,7 +177,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFram
     for items in _bounded_parts(benchmark, rule.index_bytes):
         search = text_function(_ItemIndex(items, rule).search, MATCHES_TYPE)
         searched = docs.select("doc_id", *identity(), search("text").alias("matches"))
-        passes.append(materialize(searched.select("doc_id", *IDENTITY, F.inline("matches")).distinct()))
+        with small_footprint(docs.sparkSession):
+            passes.append(materialize(searched.select("doc_id", *IDENTITY, F.inline("matches")).distinct()))
     return union_batches(passes)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import is_true
 from ledgerlake.llm.common.blocks import Block, BlockStore
-from ledgerlake.llm.common.disk import sparing_disk
+from ledgerlake.llm.common.footprint import small_footprint
 from ledgerlake.llm.language_model.ngrams import START, BlockNgrams, OrderTotals, reply_width, sum_entries
 
 SCORE_COLUMNS = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double,
@@ -39,7 +39,7 @@ def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, block_bytes
         raise ValueError("the order must be positive")
     rows = docs.select(F.col("doc_id").cast("long"), is_true(learn_from).alias("learn"), "text")
     totals: list[OrderTotals] = []
-    with sparing_disk(docs.sparkSession):
+    with small_footprint(docs.sparkSession):
         store = BlockStore.of(rows, block_bytes)
         for step, size in enumerate(range(order, 0, -1)):
             store = store.consult(partial(_questions, size=size, order=order), sum_entries, 2 * block_bytes)

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common.components import connected_components, merged_further
-from ledgerlake.llm.common.disk import sparing_disk
 from ledgerlake.llm.common.documents import IDENTITY, identity, with_decisions
+from ledgerlake.llm.common.footprint import small_footprint
 from ledgerlake.llm.common.tiles import TILE, TILE_MEMBERS, tiled
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.reshape import union_batches
@@ -108,7 +108,7 @@ def simhash(hashes: Column) -> Column:
 
 
 def _edited(docs: DataFrame, rule: LineRule) -> DataFrame:
-    with sparing_disk(docs.sparkSession):
+    with small_footprint(docs.sparkSession):
         marked = with_decisions(docs, _removed_lines(docs.select("doc_id", "text"), rule), "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rest = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")

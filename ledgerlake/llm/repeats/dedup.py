@@ -16,13 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlake.llm.common.blocks import Block, BlockStore
-from ledgerlake.llm.common.disk import sparing_disk
 from ledgerlake.llm.common.documents import LAST_ID, doc_order
+from ledgerlake.llm.common.footprint import small_footprint
 from ledgerlake.llm.common.texts import values
 from ledgerlake.llm.repeats.intervals import DIVERSE, Interval, scan_intervals
 from ledgerlake.llm.repeats.suffixes import RepeatRule, candidate_suffixes
@@ -40,6 +40,7 @@ INTERVAL = pa.schema(
     }
 )
 INTERVAL_COLUMNS = from_arrow_schema(INTERVAL)
+LEAF = INTERVAL.names[:-1]
 GROUP = ["first_rank", "length", "last_rank", "first_doc"]
 PLACE = ["doc_order", "block", "row", "start"]
 REMAINDER_COLUMNS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -91,7 +92,7 @@ class RepeatIndex:
         slices = F.sequence(F.shiftright("first_rank", SLICE_SHIFT), F.shiftright("last_rank", SLICE_SHIFT))
         openings = intervals.select(F.explode(slices).alias("slice"), *GROUP)
         ranks = {"slice": F.shiftright("rank", SLICE_SHIFT), "first_rank": F.col("rank")}
-        places = self.suffix_array.withColumns(ranks).select(*ranks, "block", F.inline("places"))
+        places = self.suffix_array.withColumns(ranks).select(*ranks, *PLACE)
         events = openings.unionByName(places, allowMissingColumns=True).repartition("slice")
         events = events.sortWithinPartitions("slice", "first_rank", F.asc_nulls_last("length")).fillna(0)
         schema = ", ".join(f"{name} long" for name in GROUP + PLACE)
@@ -104,9 +105,10 @@ def index_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> RepeatInd
     A repeat never crosses the end of a text, and a null text is empty. Every row is a text of its own, be it repeated
     or without an id. Other columns are ignored, and an empty table has no repeats.
     """
-    with sparing_disk(docs.sparkSession):
+    with small_footprint(docs.sparkSession):
         store = BlockStore.of(docs.select(F.col("doc_id").cast("long"), doc_order(), "text"), rule.block_bytes)
-        suffixes = materialize(candidate_suffixes(store, rule))
+        # Sorted runs put similar suffixes side by side, so that they compress well in the shuffle.
+        suffixes = materialize(candidate_suffixes(store, rule).sortWithinPartitions("suffix"))
         ordered = suffixes.repartitionByRange("suffix", "block").sortWithinPartitions("suffix")
         suffix_array = materialize(ordered.withColumn("rank", F.monotonically_increasing_id()))
         return RepeatIndex(store, suffix_array, _repeat_intervals(suffix_array, rule))
@@ -120,20 +122,21 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     take nothing from each other. Other odd input is treated as in ``index_repeats``.
     """
     index = index_repeats(docs, rule)
-    with sparing_disk(docs.sparkSession):
-        spans = materialize(_merged(index.later_copies()))
-    return index.store.map(_remainders, REMAINDER_COLUMNS, mail=spans)
+    with small_footprint(docs.sparkSession):
+        copies = materialize(index.later_copies())
+    return index.store.map(_remainders, REMAINDER_COLUMNS, mail=copies)
 
 
 def _repeat_intervals(suffix_array: DataFrame, rule: RepeatRule) -> DataFrame:
-    first_doc = F.array_min("places.doc_order")
-    leaves = suffix_array.select("suffix", "rank", "rank", F.size("places"), first_doc, "left", "relay")
+    leaves = suffix_array.select("suffix", "rank", "rank", F.lit(1), "doc_order", "left", "relay")
     scan = partial(_scanned, min_length=rule.min_length)
-    scanned = materialize(leaves.toDF(*INTERVAL.names[:-1]).mapInArrow(partial(scan, in_slices=True), INTERVAL_COLUMNS))
+    length = F.length("prefix").cast("long")
+    scanned = leaves.toDF(*LEAF).mapInArrow(partial(scan, in_slices=True), INTERVAL_COLUMNS)
+    scanned = materialize(scanned.withColumns({"length": length, "prefix": F.when(F.col("partial"), F.col("prefix"))}))
 
-    edges = scanned.where("partial").drop("partial").repartition(F.substring("prefix", 1, rule.min_length))
+    edges = scanned.where("partial").select(*LEAF).repartition(F.substring("prefix", 1, rule.min_length))
     finished = edges.sortWithinPartitions("prefix").mapInArrow(partial(scan, in_slices=False), INTERVAL_COLUMNS)
-    repeats = scanned.where("NOT partial").unionByName(finished).withColumn("length", F.length("prefix").cast("long"))
+    repeats = scanned.where("NOT partial").unionByName(finished.withColumn("length", length))
     maximal = (F.col("left") == DIVERSE) & (F.col("length") < rule.horizon)
     return repeats.select(*GROUP, "occurrences", maximal.alias("maximal"))
 
@@ -171,19 +174,18 @@ def _longest_from_earlier(nested: list[Group], doc: int) -> list[Group]:
     return nested[earlier - 1 : earlier] if earlier else []
 
 
-def _merged(copies: DataFrame) -> DataFrame:
-    """Join the spans of each text that overlap or touch."""
-    in_order = Window.partitionBy("block", "row").orderBy("start")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = copies.withColumn("after_gap", F.col("start") > reach)
-    numbered = flagged.withColumn("run", F.count_if("after_gap").over(in_order))
-    runs = numbered.groupBy("block", "row", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.drop("run")
+def _removed_runs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each run of the block's copies that overlap or touch."""
+    copies = block.mail.sort_by([("row", "ascending"), ("start", "ascending")])
+    rows, starts, ends = (copies[name].to_numpy() for name in ("row", "start", "end"))
+    origins = rows * (len(block.texts.data) + 1)
+    reach = np.maximum.accumulate(np.append(-1, origins + ends))
+    firsts = np.flatnonzero(origins + starts > reach[:-1])
+    return rows[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)
 
 
 def _remainders(block: Block) -> Iterator[pa.RecordBatch]:
-    cuts = block.mail.sort_by([("row", "ascending"), ("start", "ascending")])
-    rows, starts, ends = (cuts[name].to_numpy() for name in ("row", "start", "end"))
+    rows, starts, ends = _removed_runs(block)
     bounds = np.searchsorted(rows, np.arange(len(block.texts) + 1)).astype(np.int32)
     spans, kept = pa.record_batch({"start": starts, "end": ends}).to_struct_array(), []
     for text, first, last in zip(block.texts, bounds, bounds[1:], strict=False):

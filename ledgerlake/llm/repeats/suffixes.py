@@ -13,7 +13,6 @@ Hashes only sift; repeats are measured on the bytes. A suffix is cut where its h
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -31,9 +30,7 @@ from ledgerlake.llm.repeats.intervals import DIVERSE
 UNIQUE, UNIFORM, VARIED = 0, 1, 2
 SUFFIXES_AT_ONCE = 20_000
 
-SUFFIX_COLUMNS = """suffix binary, block long, left int, relay boolean,
-    places array<struct<row: int, start: int, doc_order: long>>"""
-PLACE = pa.struct({"row": pa.int32(), "start": pa.int32(), "doc_order": pa.int64()})
+SUFFIX_COLUMNS = "suffix binary, left long, relay boolean, doc_order long, block long, row long, start long"
 
 
 @dataclass(frozen=True)
@@ -44,8 +41,8 @@ class RepeatRule:
     """
 
     min_length: int = 50
-    horizon: int = 1024
-    block_bytes: int = 1024 * 1024
+    horizon: int = 256
+    block_bytes: int = 512 * 1024
 
     def __post_init__(self) -> None:
         if self.min_length < 1 or self.horizon < 3 * self.min_length:
@@ -53,9 +50,9 @@ class RepeatRule:
 
 
 def candidate_suffixes(store: BlockStore, rule: RepeatRule) -> DataFrame:
-    """Each chosen ``suffix`` with its ``places`` in a ``block``, their ``left`` context and a ``relay`` flag."""
-    store = store.consult(lambda block: _Heads(block, rule).run_questions(), _verdicts, 4 * rule.block_bytes)
-    store = store.consult(lambda block: _Heads(block, rule).head_questions(), _verdicts, 2 * rule.block_bytes)
+    """Each chosen ``suffix`` with its ``left`` context, a ``relay`` flag and its place."""
+    store = store.consult(lambda block: _Heads(block, rule).run_questions(), _verdicts, 8 * rule.block_bytes)
+    store = store.consult(lambda block: _Heads(block, rule).head_questions(), _verdicts, 4 * rule.block_bytes)
     return store.map(partial(_suffixes, rule=rule), SUFFIX_COLUMNS)
 
 
@@ -95,7 +92,8 @@ class _Heads:
         shared[heads] = verdicts != UNIQUE
         starts, breaks = heads[verdicts == VARIED], np.flatnonzero(shared[:-1] & ~shared[1:])
         ends = breaks[np.searchsorted(breaks, starts)] + self._rule.min_length
-        return starts, np.minimum(ends, starts + self._rule.horizon)
+        text_ends = self._bounds[owners(self._bounds, starts) + 1]
+        return starts, np.minimum.reduce([ends, text_ends, starts + self._rule.horizon])
 
     def left_of(self, positions: np.ndarray) -> np.ndarray:
         """One more than the byte before each position. The start of a text differs from everything."""
@@ -166,19 +164,16 @@ def _suffixes(block: Block, rule: RepeatRule) -> Iterator[pa.RecordBatch]:
     heads, texts = _Heads(block, rule), block.texts
     starts, ends = heads.chosen()
     rows = owners(texts.bounds, starts)
-    places = (rows, starts - texts.bounds[rows], block.rows["doc_order"].to_numpy()[rows])
-    found = np.column_stack([starts, ends, heads.left_of(starts), np.isin(starts, heads.relays), *places])
-    for first in range(0, len(found), SUFFIXES_AT_ONCE):
-        alike = defaultdict(list)
-        for start, end, left, relay, *place in found[first : first + SUFFIXES_AT_ONCE].tolist():
-            alike[texts.data[start:end], left, bool(relay)].append(tuple(place))
-        suffixes, lefts, relays = zip(*alike, strict=True)
-        yield pa.record_batch(
-            {
-                "suffix": pa.array(suffixes, pa.binary()),
-                "block": np.full(len(alike), block.id),
-                "left": pa.array(lefts, pa.int32()),
-                "relay": pa.array(relays),
-                "places": pa.array(list(alike.values()), pa.list_(PLACE)),
-            }
-        )
+    described = pa.record_batch(
+        {
+            "left": heads.left_of(starts),
+            "relay": np.isin(starts, heads.relays),
+            "doc_order": block.rows["doc_order"].take(rows),
+            "block": np.full(len(rows), block.id),
+            "row": rows,
+            "start": starts - texts.bounds[rows],
+        }
+    )
+    for some in (slice(first, first + SUFFIXES_AT_ONCE) for first in range(0, len(rows), SUFFIXES_AT_ONCE)):
+        suffixes = [texts.data[span] for span in map(slice, starts[some].tolist(), ends[some].tolist())]
+        yield described[some].add_column(0, "suffix", pa.array(suffixes, pa.binary()))

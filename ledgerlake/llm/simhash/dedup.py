@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerlake.llm.common.components import connected_components, merged_further
-from ledgerlake.llm.common.disk import sparing_disk
 from ledgerlake.llm.common.documents import IDENTITY, identity, with_decisions
+from ledgerlake.llm.common.footprint import small_footprint
 from ledgerlake.llm.common.texts import Texts, text_function
 from ledgerlake.llm.common.tiles import TILE_MEMBERS
 from ledgerlake.llm.simhash.search import hamming_links
@@ -53,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
     Null and blank texts form one group. Repeated rows get the same result. A row with a null id joins a group like
     any other, and a group of only such rows has a null id. Other columns are ignored; an empty table gives no rows.
     """
-    with sparing_disk(docs.sparkSession):
+    with small_footprint(docs.sparkSession):
         grouped = _grouped(docs, rule)
         smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("count"))
         named = lookup_join(grouped, smallest.where("count > 1"), ["component"])
@@ -62,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
 
 def drop_near_duplicates(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, that with the smallest id, with all its columns."""
-    with sparing_disk(docs.sparkSession):
+    with small_footprint(docs.sparkSession):
         keepers = _grouped(docs, rule).groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("keeper"))
         kept = with_decisions(docs, keepers.select("keeper.*"), "left_semi")
     repeat_no = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(F.lit(0)))

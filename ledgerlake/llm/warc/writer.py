@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common.disk import sparing_disk
+from ledgerlake.llm.common.footprint import small_footprint
 from ledgerlake.llm.common.texts import pieces, utf8
 from ledgerlake.llm.warc import records
 from ledgerlake.operators.joins import lookup_join
@@ -45,7 +45,7 @@ def write_pages(
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     stored = copies.agg(F.max("page_id").alias("stored_under"), F.count("*").alias("count")).where("count > 1")
     writing = partial(_write_archive, folder=full_uri(spark, folder), fetched_at=fetched_at, level=level)
-    with sparing_disk(spark):
+    with small_footprint(spark):
         planned = lookup_join(rows, stored.drop("count"), ["content"]).drop("content")
         return materialize(planned.mapInArrow(writing, "archive string, records long"))
 
