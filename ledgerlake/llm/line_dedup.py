@@ -28,8 +28,8 @@ from ledgerlake.sources.scratch import materialize
 WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 # Without the sign bit, a fingerprint is seven counters of nine bits, nine times over.
 BITS, COUNTER_BITS = 63, 9
-# The edit distance is sought in ever wider bands, so its cost follows the real distance and not the line's length.
-EDIT_BANDS = (16, 64, 512, 4096, 32768, 2**31 - 1)
+# Long lines are first compared in pieces of about this many characters.
+PIECE_CHARACTERS = 1024
 # Bucket sizes are estimated from one fingerprint in this many. That decides how work is laid out, never the result.
 SIZE_ESTIMATE_STEP = 64
 
@@ -107,6 +107,32 @@ def simhash(hashes: Column) -> Column:
     return F.when(F.size(hashes) < 2**COUNTER_BITS, packed).otherwise(bit_by_bit)
 
 
+def are_similar(first: Column, second: Column, min_similarity: float) -> Column:
+    """Whether the edit similarity of two normalised lines reaches the minimum.
+
+    The full distance takes quadratic time. Editing word by word, or piece by piece, takes linear time and can only
+    need more edits, so where either is within the allowance the full distance is too, and is not worked out.
+    """
+    longer = F.greatest(F.length(first), F.length(second))
+    allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
+    pieces = F.ceil(longer / PIECE_CHARACTERS)
+
+    def retyped(ours: Column, theirs: Column) -> Column:
+        return F.when(ours == theirs, 0).otherwise(F.greatest(F.length(ours), F.length(theirs)) + 1)
+
+    def piece(line: Column, number: Column) -> Column:
+        start, end = (F.floor(F.length(line) * bound / pieces).cast("int") for bound in (number - 1, number))
+        return F.substr(line, start + 1, end - start)
+
+    def total(edits: Column) -> Column:
+        return F.aggregate(edits, F.lit(0), lambda so_far, more: so_far + more)
+
+    by_words = F.zip_with(F.split(first, " "), F.split(second, " "), retyped)
+    by_pieces = F.transform(F.sequence(F.lit(1), pieces), lambda n: F.levenshtein(piece(first, n), piece(second, n)))
+    in_full = F.call_function("levenshtein", first, second, allowed) >= 0
+    return (total(by_words) <= allowed) | ((pieces > 2) & (total(by_pieces) <= allowed)) | in_full
+
+
 def _edited(docs: DataFrame, rule: LineRule) -> DataFrame:
     with small_footprint(docs.sparkSession):
         marked = with_decisions(docs, _removed_lines(docs.select("doc_id", "text"), rule), "left")
@@ -220,13 +246,4 @@ def _similar(pairs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
     worded = materialize(pairs)
     for end in ("a", "b"):
         worded = lookup_join(worded, lines.select("node", "wording").toDF(end, f"wording_{end}"), [end], "inner")
-    longer = F.greatest(F.length("wording_a"), F.length("wording_b"))
-    allowed = F.floor(F.round(longer * (1 - rule.min_similarity), 6)).cast("int")
-
-    def within(band: int) -> Column:
-        return F.call_function("levenshtein", "wording_a", "wording_b", F.least(allowed, F.lit(band))) >= 0
-
-    similar = F.when(within(EDIT_BANDS[0]), True)
-    for tried, band in pairwise(EDIT_BANDS):
-        similar = similar.when(allowed <= tried, False).when(within(band), True)
-    return worded.where(similar).select(*pairs.columns)
+    return worded.where(are_similar(F.col("wording_a"), F.col("wording_b"), rule.min_similarity)).select(*pairs.columns)
