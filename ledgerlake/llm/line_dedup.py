@@ -11,12 +11,14 @@ most of a family of variants. Only pairs that this left in different groups are
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.columns import any_of
 from ledgerlake.llm.common.components import connected_components, merged_further
 from ledgerlake.llm.common.documents import IDENTITY, identity, with_decisions
 from ledgerlake.llm.common.footprint import small_footprint
@@ -26,14 +28,15 @@ from ledgerlake.operators.reshape import union_batches
 from ledgerlake.sources.scratch import materialize
 
 WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
-# Without the sign bit, a fingerprint is seven counters of nine bits, nine times over.
-BITS, COUNTER_BITS = 63, 9
-# Long lines are first compared in pieces of about this many characters.
-PIECE_CHARACTERS = 1024
+# A fingerprint leaves the sign bit unused.
+BITS = 63
+# A word of this many bytes seldom occurs twice in a line, so it marks the same place in two variants of the line.
+ANCHOR_BYTES = 6
 # Bucket sizes are estimated from one fingerprint in this many. That decides how work is laid out, never the result.
 SIZE_ESTIMATE_STEP = 64
 
-CONTENT = ["line_hash", "fingerprint"]
+OUTLINE = ["fingerprint", "length"]
+CONTENT = ["line_hash", *OUTLINE]
 PLACE = [*IDENTITY, "line_no"]
 
 
@@ -85,52 +88,50 @@ def line_words(line: Column) -> Column:
 
 
 def simhash(hashes: Column) -> Column:
-    """The 63-bit fingerprint of an array of hashes: each bit is set where it is set in more than half of them.
+    """Aggregate: the fingerprint that has each bit set where it is set in more than half of the hashes.
 
-    For all but very long arrays, seven bits are counted at once in the fields of one integer. The fields start at a
-    value that makes a majority carry into their top bit.
+    Each sum counts two bits at once, in its lower and upper half.
     """
-    half = F.shiftright(F.size(hashes), 1).cast("long")
-    ones = sum(1 << bit for bit in range(0, BITS, COUNTER_BITS))
-    top = COUNTER_BITS - 1
-
-    def packed_majorities(shift: int) -> Column:
-        start = (2**top - 1 - half) * ones
-        counts = F.aggregate(hashes, start, lambda total, value: total + F.shiftright(value, shift).bitwiseAND(ones))
-        return F.shiftleft(F.shiftright(counts, top).bitwiseAND(ones), shift)
-
-    def append_majority(bits: Column, bit: Column) -> Column:
-        return bits * 2 + (F.size(F.filter(hashes, lambda value: F.getbit(value, bit) == 1)) > half).cast("long")
-
-    packed = sum(map(packed_majorities, range(COUNTER_BITS)))
-    bit_by_bit = F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), F.lit(0).cast("long"), append_majority)
-    return F.when(F.size(hashes) < 2**COUNTER_BITS, packed).otherwise(bit_by_bit)
+    sums = [F.sum(F.shiftright(hashes, bit).bitwiseAND(2**32 + 1)) for bit in range(32)]
+    counts = [total.bitwiseAND(2**32 - 1) for total in sums] + [F.shiftright(total, 32) for total in sums]
+    return sum(F.shiftleft((2 * counts[bit] > F.count("*")).cast("long"), bit) for bit in range(BITS))
 
 
 def are_similar(first: Column, second: Column, min_similarity: float) -> Column:
     """Whether the edit similarity of two normalised lines reaches the minimum.
 
-    The full distance takes quadratic time. Editing word by word, or piece by piece, takes linear time and can only
-    need more edits, so where either is within the allowance the full distance is too, and is not worked out.
+    The full distance takes quadratic time. So both lines are first cut at words that they share, and edited piece by
+    piece. That can only need more edits, so if it is within the allowance, the full distance is not worked out.
     """
-    longer = F.greatest(F.length(first), F.length(second))
-    allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
-    pieces = F.ceil(longer / PIECE_CHARACTERS)
+    allowed = _allowed_edits(F.length(first), F.length(second), min_similarity)
+    shared = F.array_intersect(F.split(first, " "), F.split(second, " "))
+    step = F.ceil(F.sqrt(F.octet_length(first)) / 16)
+    anchors = F.filter(F.filter(shared, lambda word: F.octet_length(word) >= ANCHOR_BYTES), lambda _, n: n % step == 0)
+
+    def piecewise(words: Column) -> Column:
+        pieces = (_cut_before(line, words) for line in (first, second))
+        edits = F.zip_with(*pieces, lambda a, b: F.when(a == b, 0).otherwise(F.levenshtein(a, b)))
+        return F.aggregate(edits, F.lit(0), lambda so_far, more: so_far + more)
 
-    def retyped(ours: Column, theirs: Column) -> Column:
-        return F.when(ours == theirs, 0).otherwise(F.greatest(F.length(ours), F.length(theirs)) + 1)
+    return (_bound_once(anchors, piecewise) <= allowed) | (F.call_function("levenshtein", first, second, allowed) >= 0)
 
-    def piece(line: Column, number: Column) -> Column:
-        start, end = (F.floor(F.length(line) * bound / pieces).cast("int") for bound in (number - 1, number))
-        return F.substr(line, start + 1, end - start)
 
-    def total(edits: Column) -> Column:
-        return F.aggregate(edits, F.lit(0), lambda so_far, more: so_far + more)
+def _allowed_edits(first_length: Column, second_length: Column, min_similarity: float) -> Column:
+    """The margin keeps a product that is whole on paper from falling just short as a double."""
+    return (F.greatest(first_length, second_length) * (1 - min_similarity) + 1e-6).cast("int")
 
-    by_words = F.zip_with(F.split(first, " "), F.split(second, " "), retyped)
-    by_pieces = F.transform(F.sequence(F.lit(1), pieces), lambda n: F.levenshtein(piece(first, n), piece(second, n)))
-    in_full = F.call_function("levenshtein", first, second, allowed) >= 0
-    return (total(by_words) <= allowed) | ((pieces > 2) & (total(by_pieces) <= allowed)) | in_full
+
+def _cut_before(line: Column, words: Column) -> Column:
+    def pieces(cuts: Column) -> Column:
+        starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.length(line))
+        return F.zip_with(starts, ends, lambda start, end: F.substr(line, start + 1, end - start))
+
+    return _bound_once(F.sort_array(F.transform(words, lambda word: F.position(word, line) - 1)), pieces)
+
+
+def _bound_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
 def _edited(docs: DataFrame, rule: LineRule) -> DataFrame:
@@ -148,7 +149,7 @@ def _removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     distinct = occurrences.groupBy(*CONTENT).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
     lines = materialize(distinct.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
 
-    suspects = lines.join(_fingerprints_with_candidates(lines, rule), "fingerprint", "left_semi")
+    suspects = lines.join(_outlines_with_candidates(lines, rule), OUTLINE)
     grouped = _grouped(materialize(_with_wording(suspects, docs)), rule)
     keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
     near = lookup_join(grouped, keepers, ["component"]).select(*CONTENT, "keeper")
@@ -163,10 +164,11 @@ def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     known = docs.select(*identity(), "text")
     lines = known.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = lines.where(F.col("line").rlike(f"[{WORD_CHARACTERS}]"))
-    hashed = worded.withColumn("hashes", F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word)))
+    worded = worded.withColumn("words", line_words(F.col("line"))).withColumn("wording", F.array_join("words", " "))
+    described = worded.withColumns({"line_hash": F.xxhash64("wording"), "length": F.length("wording")})
     # Each word votes once, or the commonest words would pull all fingerprints of a language together.
-    hashed = hashed.select(*PLACE, F.xxhash64("hashes").alias("line_hash"), F.array_distinct("hashes").alias("votes"))
-    return hashed.select(*PLACE, "line_hash", simhash(F.col("votes")).alias("fingerprint"))
+    votes = described.withColumn("word", F.explode(F.array_distinct("words"))).withColumn("vote", F.xxhash64("word"))
+    return votes.groupBy(*PLACE, "line_hash", "length").agg(simhash(F.col("vote")).alias("fingerprint"))
 
 
 def _in_buckets(rows: DataFrame, rule: LineRule) -> DataFrame:
@@ -176,27 +178,29 @@ def _in_buckets(rows: DataFrame, rule: LineRule) -> DataFrame:
 
 
 def _close(first: str, second: str, rule: LineRule) -> Column:
-    return F.bit_count(F.col(first).bitwiseXOR(F.col(second))) <= rule.max_distance
+    """Whether the ``OUTLINE`` of two named sides leaves a link possible. Each character more takes an edit."""
+    distance = F.bit_count(F.col(f"{first}.fingerprint").bitwiseXOR(F.col(f"{second}.fingerprint")))
+    ours, theirs = F.col(f"{first}.length"), F.col(f"{second}.length")
+    return (distance <= rule.max_distance) & (F.abs(ours - theirs) <= _allowed_edits(ours, theirs, rule.min_similarity))
 
 
-def _fingerprints_with_candidates(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """Sift out the fingerprints whose one line is sure to have no candidate, as most have not.
+def _outlines_with_candidates(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """Each outline with the ``buckets`` in which its lines may have a candidate. Most have none, and are left out.
 
     The semi-join stops at a line's first candidate. Members of crowded buckets bypass it, and all go on.
     """
-    prints = lines.select("fingerprint")
+    outlines = lines.select(*OUTLINE)
     gauged = _in_buckets(lines.where(F.pmod("node", F.lit(SIZE_ESTIMATE_STEP)) == 0).select("fingerprint"), rule)
     crowded = gauged.groupBy("bucket").count().where(F.col("count") * SIZE_ESTIMATE_STEP > rule.tile_members)
-    members = lookup_join(_in_buckets(prints, rule), crowded, ["bucket"])
+    members = lookup_join(_in_buckets(outlines, rule), crowded, ["bucket"])
 
     ordinary = members.where(F.col("count").isNull()).drop("count")
-    different = F.col("ours.fingerprint") != F.col("theirs.fingerprint")
-    near = different & _close("ours.fingerprint", "theirs.fingerprint", rule)
-    same_bucket = F.col("ours.bucket") == F.col("theirs.bucket")
-    accompanied = ordinary.alias("ours").join(ordinary.alias("theirs").hint("merge"), same_bucket & near, "left_semi")
-    shared = prints.groupBy("fingerprint").count().where("count > 1")
-    found = (rows.select("fingerprint") for rows in (accompanied, members.dropna(subset="count"), shared))
-    return union_batches(found).distinct()
+    different = any_of(F.col(f"ours.{name}") != F.col(f"theirs.{name}") for name in OUTLINE)
+    candidate = (F.col("ours.bucket") == F.col("theirs.bucket")) & _close("ours", "theirs", rule) & different
+    accompanied = ordinary.alias("ours").join(ordinary.alias("theirs").hint("merge"), candidate, "left_semi")
+    shared = _in_buckets(outlines.groupBy(*OUTLINE).count().where("count > 1"), rule)
+    found = (rows.select(*OUTLINE, "bucket") for rows in (accompanied, members.dropna(subset="count"), shared))
+    return union_batches(found).groupBy(*OUTLINE).agg(F.collect_set("bucket").alias("buckets"))
 
 
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -205,18 +209,17 @@ def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
     holders = with_decisions(docs, wanted.agg(F.collect_list(F.struct(*lines.columns)).alias("wanted")), "inner")
     found = holders.select(F.split("row.text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     wording = F.array_join(line_words(F.get("lines", F.col("first.line_no"))), " ")
-    return found.select(*CONTENT, "node", "first", wording.alias("wording"))
+    return found.select(*CONTENT, "node", "first", "buckets", wording.alias("wording"))
 
 
 def _grouped(lines: DataFrame, rule: LineRule) -> DataFrame:
     """Each line with its ``component``."""
-    members = _in_buckets(lines.select("node", "fingerprint"), rule)
-    pivots = members.groupBy("bucket").agg(
-        F.min("node").alias("pivot"), F.min_by("fingerprint", "node").alias("pivot_print"), F.count("*").alias("count")
-    )
+    members = lines.select("node", *OUTLINE, F.explode("buckets").alias("bucket"))
+    pivot = F.struct(*[F.min_by(name, "node").alias(name) for name in ("node", *OUTLINE)])
+    pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("count"))
     spokes = lookup_join(members, pivots.where("count > 1"), ["bucket"], "inner")
-    spokes = spokes.where((F.col("node") != F.col("pivot")) & _close("fingerprint", "pivot_print", rule))
-    stars = connected_components(_similar(spokes.select("pivot", "node").toDF("a", "b").distinct(), lines, rule))
+    spokes = spokes.alias("line").where((F.col("node") != F.col("pivot.node")) & _close("line", "pivot", rule))
+    stars = connected_components(_similar(spokes.select("pivot.node", "node").toDF("a", "b").distinct(), lines, rule))
 
     grouped = lines.drop("wording").join(stars, "node", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
@@ -226,18 +229,18 @@ def _grouped(lines: DataFrame, rule: LineRule) -> DataFrame:
 
 def _pairs_across_groups(grouped: DataFrame, rule: LineRule) -> DataFrame:
     """The candidates ``a`` and ``b`` that are in different components, ``of_a`` and ``of_b``."""
-    members = _in_buckets(grouped.select("node", "fingerprint", "component"), rule)
+    members = grouped.select("node", *OUTLINE, "component", F.explode("buckets").alias("bucket"))
     mixed = members.groupBy("bucket", "component").count().groupBy("bucket")
     mixed = mixed.agg(
         F.max_by("component", "count").alias("main"), F.sum("count").alias("bucket_size"), F.count("*").alias("groups")
     )
-    members = lookup_join(members, materialize(mixed.where("groups > 1").drop("groups")), ["bucket"], "inner")
+    members = materialize(lookup_join(members, mixed.where("groups > 1").drop("groups"), ["bucket"], "inner"))
     strays = tiled(members.where(F.col("component") != F.col("main")), "node", 0, rule.tile_members)
     others = tiled(members, "node", 1, rule.tile_members).hint("merge")
 
     once = (F.col("b.component") == F.col("b.main")) | (F.col("a.component") < F.col("b.component"))
     pairs = strays.alias("a").join(others.alias("b"), ["bucket", *TILE])
-    pairs = pairs.where(once & _close("a.fingerprint", "b.fingerprint", rule))
+    pairs = pairs.where(once & _close("a", "b", rule))
     return pairs.select("a.node", "b.node", "a.component", "b.component").toDF("a", "b", "of_a", "of_b").distinct()
 
 
