@@ -1,9 +1,9 @@
 """Keeping a date-partitioned Parquet table at one row per key.
 
-The table stays plain Parquet that any reader can open. Parquet has no transactions, so a merge first copies
-the stored rows of the dates it will rewrite to a backup folder, and then overwrites those dates from the copy
-and the batch. A small note beside the table names the backup for as long as the overwrite is unfinished: a
-merge that stops midway counts as not having happened. There must be one writer at a time.
+The table stays plain Parquet that any reader can open. A merge first works out which rows leave and which enter, and
+stores just those. It then rewrites the dates that rows leave, once each, and appends to the others. Until that is done,
+a small note beside the table points to the stored changes, from which they can be undone: a merge that stops midway
+counts as not having happened. There must be one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,23 +17,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.functions.columns import is_true
-from ledgerlake.operators.ranking import dedup_latest
-from ledgerlake.operators.reshape import union_batches, union_labelled
+from ledgerlake.functions.columns import as_column, is_true
+from ledgerlake.operators.ranking import dedup_latest, top_k_per_group
+from ledgerlake.operators.reshape import union_labelled
 from ledgerlake.sources import files
-from ledgerlake.sources.parquet import Day, measured, on_dates, read_parquet, replace_dates, replace_table
-from ledgerlake.sources.scratch import with_known_size
+from ledgerlake.sources.parallel import side_by_side
+from ledgerlake.sources.parquet import Day, dates_among, measured, on_dates, read_parquet, replace_dates, replace_table
 from ledgerlake.sources.sizing import clustered
 
 
 @dataclass
 class KeyedTable:
-    """A table at ``path`` with one row per ``keys``, partitioned by the date column ``partition_by``."""
+    """A table at ``path`` with one row per ``keys``, partitioned by the date column ``partition_by``.
+
+    It remembers the dates that merges change, and the values that changed rows have in the ``tracked`` columns.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     partition_by: str
+    tracked: Sequence[str] = ()
     _listed: tuple[str, DataFrame] | None = field(default=None, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
@@ -45,94 +49,163 @@ class KeyedTable:
         note = self._note()
         if "schema" not in note:
             raise FileNotFoundError(self.path)
-        if self._listed is None or self._listed[0] != note["version"]:
-            self._listed = note["version"], self._open(self.path, note)
+        schema = StructType.fromJson(note["schema"])
+        if self._listed is None or self._listed[0] != note["version"] or note.get("unfinished"):
+            self._listed = note["version"], read_parquet(self.spark, self.path, schema)
         stored = self._listed[1]
-        if not note.get("backup"):
+        if not note.get("unfinished"):
             return stored
-        untouched = stored.where(~is_true(on_dates(self.partition_by, note["backup_dates"])))
-        return untouched.unionByName(self._open(note["backup"], note))
+        changes = read_parquet(self.spark, note["unfinished"], schema.add("_incoming", "boolean"))
+        return self._with_keys_replaced(stored, changes, ~F.col("_incoming"))
 
     def upsert(
-        self, batch: DataFrame, newest_by: Sequence[str], withdraw: Column | None = None, keep: Column | None = None
+        self,
+        batch: DataFrame,
+        newest_by: Sequence[str],
+        withdraw: Column | None = None,
+        keep: Column | None = None,
+        replace_ties: bool = True,
+        add_columns: bool = False,
     ) -> None:
-        """Merge a batch in: each key keeps its greatest row by ``newest_by``, the incoming one on a tie.
+        """Merge a batch in, computing it once: each key keeps its greatest row by ``newest_by``.
 
-        Only the dates that a key enters or leaves are rewritten. Stored rows that meet ``withdraw`` are
-        taken out before the merge, and winners that fail ``keep`` after it. Repeating a merge changes nothing.
+        Stored rows that meet ``withdraw`` are taken out before the merge, and winners that fail ``keep`` after it.
+        The incoming row wins a tie, unless ``replace_ties`` is false; then a repeated merge touches no file. With
+        ``add_columns`` the table gains the batch's new columns, and either side is null where it lacks one.
         """
-        keep = F.lit(True) if keep is None else keep
-        withdraw = F.lit(False) if withdraw is None else is_true(withdraw)
+        mark = newest_by[0] if withdraw is None and keep is None else None
+        keep = F.lit(True) if keep is None else is_true(keep)
+        newest = dedup_latest(batch, self.keys, newest_by)
         if not self.exists():
-            self._create(dedup_latest(batch, self.keys, newest_by).where(keep))
+            self._create(newest.where(keep))
             return
 
         self._roll_back_unfinished()
         stored = self.read()
-        days = self._affected_dates(stored, batch, withdraw)
-        if not days:
-            return
-        with files.new_folder_until_done(self.spark, self._merge_folder) as backup:
-            rivals = replace_table(stored.where(on_dates(self.partition_by, days)), backup).where(~withdraw)
-            self._update_note(backup=backup, backup_dates=list(days))
-            contest = union_labelled({False: rivals, True: batch}, "_incoming")
-            winners = dedup_latest(contest, self.keys, [*newest_by, "_incoming"]).drop("_incoming")
-            replace_dates(winners.where(keep), self.path, self.partition_by, days)
-            self._update_note(backup=None, backup_dates=[], changed_dates=list(self.changed_dates() | days))
-
-    def newer_than_stored(self, column: str, source_column: str | None = None) -> Column:
-        """A condition for the source rows strictly above the stored high-water mark; all of them on a first load."""
-        if not self.exists():
+        if add_columns:
+            stored = stored.unionByName(batch.limit(0), allowMissingColumns=True)
+            newest = newest.unionByName(stored.limit(0), allowMissingColumns=True)
+        order = [*map(F.desc_nulls_last, newest_by), F.desc("_incoming") if replace_ties else F.asc("_incoming")]
+        with files.new_folder_until_done(self.spark, self._merge_folder) as folder:
+            contest = self._contest(stored, newest, withdraw, f"{folder}/incoming")
+            ranked = top_k_per_group(contest, self.keys, 2, F.col("_withdrawn"), *order, place="_place")
+            stays = (F.col("_place") == 1) & ~F.col("_withdrawn") & keep
+            changes = ranked.where(F.col("_incoming") == stays).drop("_place", "_withdrawn")
+            self._apply(stored, changes, f"{folder}/changes", mark)
+
+    def newer_than_stored(self, column: str, source_column: str | None = None, or_equal: bool = False) -> Column:
+        """A condition for the source rows above the stored high-water mark; all of them on a first load.
+
+        The column is scanned once. From then on, merges that are ordered by it keep the mark in the note.
+        """
+        note = self._note()
+        if "schema" not in note:
             return F.lit(True)
-        stored = self.read()
-        mark = stored.agg(F.max(column).cast("string")).first()[0]
-        if mark is None:
+        marks = note.get("marks", {})
+        if column not in marks:
+            marks = {column: self.read().agg(F.max(column).cast("string")).first()[0]}
+            self._update_note(marks=marks, version=note["version"])
+        if marks[column] is None:
             return F.lit(True)
-        return F.col(source_column or column) > F.lit(mark).cast(stored.schema[column].dataType)
+        source, mark = F.col(source_column or column), self._typed(marks[column], column)
+        return source >= mark if or_equal else source > mark
 
     def changed_dates(self) -> set[Day]:
-        """The dates rewritten since ``acknowledge_changes``, so that tables derived from this one can catch up."""
+        """The dates changed since ``acknowledge_changes``, so that tables derived from this one can catch up."""
         return set(self._note().get("changed_dates", ()))
 
+    def changed_values(self) -> DataFrame | None:
+        """The distinct ``tracked`` values of the rows that came or went since then; None if any may have changed."""
+        if not self.tracked or not self.changed_dates() or self._note().get("tracked") != list(self.tracked):
+            return None
+        return read_parquet(self.spark, self._changed_values_path, self.read().select(*self.tracked).schema).distinct()
+
     def acknowledge_changes(self) -> None:
-        """Record that everything derived from the changed dates is up to date."""
-        self._update_note(changed_dates=[], version=self._note().get("version"))
+        """Record that everything derived from the changed rows is up to date."""
+        self._update_note(changed_dates=[], tracked=list(self.tracked), version=self._note().get("version"))
 
     def _create(self, rows: DataFrame) -> None:
         if not self._note() and files.list_names(self.spark, self.path):
             raise FileExistsError(f"{self.path} already holds other data")
         self._update_note(keys=list(self.keys))
         days = replace_dates(rows, self.path, self.partition_by)
-        self._update_note(schema=rows.schema.jsonValue(), changed_dates=list(days))
+        self._update_note(schema=rows.schema.jsonValue(), changed_dates=list(days), tracked=None)
+
+    def _contest(self, stored: DataFrame, newest: DataFrame, withdraw: Column | None, path: str) -> DataFrame:
+        """The incoming rows, and the stored rows that share a key with them or are ``_withdrawn``.
+
+        Only the batch's range of keys is read from the table. Those rows are shuffled only if the batch's own keys
+        are too many to broadcast.
+        """
+        ends = F.array(*[end(key).cast("string") for key in self.keys for end in (F.min, F.max)])
+        newest, key_ranges = measured(newest, ends)
+        incoming = replace_table(newest, path)
+        withdrawn = F.lit(False) if withdraw is None else is_true(withdraw)
+        rivals, bounds = stored.where(~withdrawn), key_ranges() or [None] * 2 * len(self.keys)
+        for key, low, high in zip(self.keys, bounds[::2], bounds[1::2], strict=True):
+            rivals = rivals.where(F.col(key).between(self._typed(low, key), self._typed(high, key)))
+        rivals = rivals.join(incoming.select(*self.keys), list(self.keys), "left_semi")
+        contest = union_labelled({False: stored.where(withdrawn).unionByName(rivals), True: incoming}, "_incoming")
+        return contest.withColumn("_withdrawn", ~F.col("_incoming") & withdrawn)
+
+    def _apply(self, stored: DataFrame, changes: DataFrame, path: str, mark: str | None) -> None:
+        """Store the rows that leave and those that enter, which are ``_incoming``, and then change the table."""
+        note, by, enters = self._note(), self.partition_by, F.col("_incoming")
+        facts = {"rewritten": dates_among(by, ~enters), "entered": dates_among(by, enters)}
+        if mark in note.get("marks", {}):
+            facts["mark"] = F.greatest(F.max(mark), self._typed(note["marks"][mark], mark)).cast("string")
+        changes, observed = measured(changes, F.struct(*[fact.alias(name) for name, fact in facts.items()]))
+        changes, found = replace_table(changes, path), observed()
+        rewritten, entered = ({day for (day,) in days} for days in (found[:2] if found else ((), ())))
+        if not rewritten | entered:
+            self._update_note(schema=stored.schema.jsonValue())
+            return
+
+        def rewrite() -> None:
+            if rewritten:
+                replace_dates(self._with_keys_replaced(stored, changes, enters), self.path, by, rewritten)
+
+        def append() -> None:
+            if entered - rewritten:
+                added = changes.where(on_dates(by, entered - rewritten)).drop("_incoming")
+                clustered(added, by).write.mode("append").partitionBy(by).parquet(self.path)
+
+        def track() -> None:
+            if self.tracked:
+                mode = "append" if note.get("changed_dates") else "overwrite"
+                changes.select(*self.tracked).write.mode(mode).parquet(self._changed_values_path)
+
+        self._update_note(unfinished=path, unfinished_dates=list(rewritten | entered))
+        side_by_side(self.spark, rewrite, append, track)
+        self._update_note(
+            unfinished=None,
+            schema=stored.schema.jsonValue(),
+            marks={mark: found.mark} if "mark" in facts else {},
+            changed_dates=list(self.changed_dates() | rewritten | entered),
+            tracked=list(self.tracked) if note.get("tracked") == list(self.tracked) else None,
+        )
 
     def _roll_back_unfinished(self) -> None:
         note = self._note()
-        if note.get("backup"):
-            replace_dates(self._open(note["backup"], note), self.path, self.partition_by, note["backup_dates"])
-            self._update_note(backup=None, backup_dates=[])
+        if note.get("unfinished"):
+            replace_dates(self.read(), self.path, self.partition_by, note["unfinished_dates"])
+            self._update_note(unfinished=None)
 
-    def _affected_dates(self, stored: DataFrame, batch: DataFrame, withdraw: Column) -> set[Day]:
-        """The dates that rows enter or leave, which the calendar bounds.
+    def _with_keys_replaced(self, stored: DataFrame, changes: DataFrame, wanted: Column) -> DataFrame:
+        untouched = stored.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        return untouched.unionByName(changes.where(wanted).drop("_incoming")).select(*map(as_column, stored.columns))
 
-        Unless the date is part of the key, this scans all stored keys. They are shuffled only if the batch's own
-        keys are too many to broadcast.
-        """
-        touched = [stored.where(withdraw)]
-        if self.partition_by in self.keys:
-            touched.append(batch)
-        else:
-            entering = with_known_size(batch.select(*self.keys, self.partition_by).distinct())
-            touched += [entering, stored.join(entering.select(*self.keys), list(self.keys), "left_semi")]
-        dates = union_batches(rows.select(self.partition_by) for rows in touched).distinct()
-        return {text for (text,) in dates.select(F.col(self.partition_by).cast("string")).collect()}
-
-    def _open(self, path: str, note: dict[str, Any]) -> DataFrame:
-        return read_parquet(self.spark, path, StructType.fromJson(note["schema"]))
+    def _typed(self, text: str | None, column: str) -> Column:
+        return F.lit(text).cast(StructType.fromJson(self._note()["schema"])[column].dataType)
 
     @property
     def _merge_folder(self) -> str:
         return f"{self.path.rstrip('/')}_merge"
 
+    @property
+    def _changed_values_path(self) -> str:
+        return f"{self._merge_folder}/changed_values"
+
     def _note(self) -> dict[str, Any]:
         return files.read_json(self.spark, f"{self._merge_folder}/note.json") or {}
 

@@ -14,7 +14,7 @@ from ledgerlake.sources.files import exists, list_names
 from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.parquet import on_dates, overwrite_partitions
 from ledgerlake.sources.tables import LANDING_FIELDS, PARTNER_FIELDS
-from ledgerlake.sources.text_files import read_raw_csv
+from ledgerlake.sources.text_files import MALFORMED, read_raw_csv, without_malformed_values
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +22,9 @@ LANDED_HEADER = (*LANDING_FIELDS, *PARTNER_FIELDS)
 BRONZE_SCHEMA = (
     "line_id bigint, "
     + "".join(f"{name} string, " for name in PARTNER_FIELDS)
-    + "source_file string, ingestion_timestamp timestamp_ntz, run_id string, run_date date"
+    + f"source_file string, ingestion_timestamp timestamp_ntz, run_id string, {MALFORMED} string, run_date date"
 )
-BRONZE_COLUMNS = ("line_id", *PARTNER_FIELDS, "source_file", "ingestion_timestamp", "run_date", "run_id")
+BRONZE_COLUMNS = ("line_id", *PARTNER_FIELDS, "source_file", "ingestion_timestamp", "run_date", "run_id", MALFORMED)
 
 
 def ingest_bronze(
@@ -35,12 +35,15 @@ def ingest_bronze(
     run_id: str,
     header: Sequence[str] = LANDED_HEADER,
     skip_missing: bool = True,
+    single_line: bool = False,
 ) -> list[date]:
     """Copy the CSV files in ``<landing_dir>/run_date=<date>/`` to Bronze, and return the dates that had files.
 
     Nothing is filtered, trimmed or cast, and only these dates are replaced. A date without files is skipped,
     or aborts the load before anything is written. ``header`` declares the files' columns; partner fields
-    that it lacks are null, and landing fields that it lacks are taken from the file itself.
+    that it lacks are null, and landing fields that it lacks are taken from the file itself. A malformed record
+    is kept as its raw ``malformed_text`` with no partner fields, so it counts as failing. ``single_line`` is as in
+    ``read_raw_csv``.
     """
     folders = {day: f"{landing_dir}/run_date={day}" for day in run_dates}
     present = set(list_names(spark, landing_dir))
@@ -50,7 +53,7 @@ def ingest_bronze(
     for day in missing:
         log.warning("no files for %s in %s; skipping the day", day, folders.pop(day))
     if folders:
-        lines = read_raw_csv(spark, list(folders.values()), header, basePath=landing_dir)
+        lines = read_raw_csv(spark, list(folders.values()), header, single_line, "_file", basePath=landing_dir)
         # Each input file holds one date, so the write needs no shuffle to get few files per date.
         overwrite_partitions(_with_provenance(lines, run_id), bronze_dir, "run_date")
     return list(folders)
@@ -71,18 +74,17 @@ def as_bronze(landed: DataFrame) -> DataFrame:
 
 
 def _with_provenance(lines: DataFrame, run_id: str) -> DataFrame:
-    fallbacks = {
-        **{name: F.lit(None).cast("string") for name in PARTNER_FIELDS},
-        # One task reads a whole file from top to bottom, so this rises with the line number.
-        "line_id": F.monotonically_increasing_id(),
-        "source_file": F.col("_metadata.file_name"),
-        "landed_at": F.col("_metadata.file_modification_time"),
-    }
-    complete = lines.select("*", *[value.alias(name) for name, value in fallbacks.items() if name not in lines.columns])
+    absent = {name: F.lit(None).cast("string") for name in LANDED_HEADER if name not in lines.columns}
+    unlanded = F.lit("source_file" in absent) | F.col(MALFORMED).isNotNull()
     provenance = {
-        "line_id": F.col("line_id").cast("bigint"),
-        "ingestion_timestamp": F.col("landed_at").cast("timestamp_ntz"),
+        # A task reads its part of a file from top to bottom, so this rises with the line number.
+        "line_id": F.coalesce(F.col("line_id").try_cast("bigint"), F.monotonically_increasing_id()),
+        "source_file": F.coalesce("source_file", F.when(unlanded, F.col("_file.file_name"))),
+        "ingestion_timestamp": F.coalesce(
+            F.col("landed_at").try_cast("timestamp_ntz"), F.col("_file.file_modification_time").cast("timestamp_ntz")
+        ),
         "run_date": F.col("run_date").cast("date"),
         "run_id": F.lit(run_id),
     }
-    return complete.withColumns(provenance).select(*BRONZE_COLUMNS)
+    trusted = without_malformed_values(lines.withColumns(absent), PARTNER_FIELDS)
+    return trusted.withColumns(provenance).select(*BRONZE_COLUMNS)

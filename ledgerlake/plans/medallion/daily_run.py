@@ -20,8 +20,8 @@ from ledgerlake.plans.medallion.run_log import RunLog
 from ledgerlake.plans.medallion.silver_load import HALT_ABOVE_PCT, DayLoad, load_days
 from ledgerlake.plans.silver import MERCHANT_DETAILS, silver_table
 from ledgerlake.sources import files
-from ledgerlake.sources.scratch import materialize
-from ledgerlake.sources.text_files import read_raw_csv
+from ledgerlake.sources.scratch import materialize, scratch_scope
+from ledgerlake.sources.text_files import read_raw_csv, without_malformed_values
 
 MERCHANT_HEADER = ("merchant_id", *MERCHANT_DETAILS)
 
@@ -29,8 +29,9 @@ MERCHANT_HEADER = ("merchant_id", *MERCHANT_DETAILS)
 def run_daily(
     spark: SparkSession, input_dir: str, output_dir: str, run_date: date, run_id: str, **options: Any
 ) -> DayLoad:
-    """Load one day. The options are those of ``run_days``."""
-    return run_days(spark, input_dir, output_dir, [run_date], run_id, **options)[0]
+    """Load one day, and remove its working tables. The options are those of ``run_days``."""
+    with scratch_scope(spark):
+        return run_days(spark, input_dir, output_dir, [run_date], run_id, **options)[0]
 
 
 def run_days(
@@ -42,6 +43,7 @@ def run_days(
     header: Sequence[str] = LANDED_HEADER,
     halt_above_pct: float = HALT_ABOVE_PCT,
     resume: bool = False,
+    single_line: bool = False,
     after_stage: Callable[[str], None] = lambda stage: None,
 ) -> list[DayLoad]:
     """Load several days in one go, with the same tables and records as one run per day would leave.
@@ -51,16 +53,18 @@ def run_days(
     all dates are recorded as FAILED and the error is raised. ``after_stage`` is told of each finished layer.
 
     With ``resume``, dates that the previous run had already merged into Silver when it stopped only need Gold.
+    ``single_line`` promises that no field spans lines, so that large files can be split over tasks.
     """
     run_log, started_at = RunLog(spark, output_dir), datetime.now(UTC)
-    bronze_dir, silver = f"{output_dir}/bronze", silver_table(spark, f"{output_dir}/silver")
+    bronze_dir, silver = f"{output_dir}/bronze", silver_table(spark, f"{output_dir}/silver", tracked=["customer_id"])
     try:
         merchants = _read_merchants(spark, input_dir)
         loads = run_log.awaiting_gold() if resume else []
         if [load.run_date for load in loads] != sorted(run_dates):
             run_log.note_awaiting_gold([])
             rerun = not {f"run_date={day}" for day in run_dates}.isdisjoint(files.list_names(spark, bronze_dir))
-            delivered = ingest_bronze(spark, f"{input_dir}/transactions", bronze_dir, run_dates, run_id, header)
+            landing = f"{input_dir}/transactions"
+            delivered = ingest_bronze(spark, landing, bronze_dir, run_dates, run_id, header, single_line=single_line)
             after_stage("bronze")
 
             # A day whose files are gone is skipped, even if Bronze still holds an earlier delivery of it.
@@ -84,4 +88,5 @@ def run_days(
 def _read_merchants(spark: SparkSession, input_dir: str) -> DataFrame:
     """The merchant master at one row per id, since a repeated line would double that merchant's revenue."""
     listed = read_raw_csv(spark, files.require(spark, f"{input_dir}/merchants"), MERCHANT_HEADER)
-    return materialize(dedup_latest(listed, ["merchant_id"], MERCHANT_DETAILS))
+    trusted = without_malformed_values(listed, MERCHANT_DETAILS)
+    return materialize(dedup_latest(trusted, ["merchant_id"], MERCHANT_DETAILS))

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numeric import commonest, money_per, money_sum
-from ledgerlake.operators.joins import join_groups
+from ledgerlake.operators.joins import join_groups, lookup_join
 from ledgerlake.operators.order_statistics import exact_median
 from ledgerlake.operators.upsert import KeyedTable
 from ledgerlake.plans.measures import measure_query, measures
 from ledgerlake.plans.silver import MERCHANT_DETAILS, with_merchant
+from ledgerlake.sources.files import exists
 from ledgerlake.sources.parallel import side_by_side
-from ledgerlake.sources.parquet import on_dates, replace_dates, replace_table
+from ledgerlake.sources.parquet import on_dates, read_parquet, replace_dates, replace_table
+from ledgerlake.sources.scratch import materialize, with_known_size
 
 DAILY_MEASURES = (
     "total_revenue",
@@ -78,8 +80,9 @@ def customer_ltv(silver: DataFrame) -> DataFrame:
 def refresh_gold(silver: KeyedTable, merchants: DataFrame, gold_dir: str) -> None:
     """Bring the three Gold tables up to date with Silver.
 
-    The daily tables are rebuilt only for the dates that changed, including those that a correction left.
-    Silver remembers these dates until this succeeds, so a run that stops in between loses none of them.
+    The daily tables are rebuilt only for the dates that changed, including those that a correction left, and
+    lifetime value only for the customers whose rows changed, if Silver tracks ``customer_id``. Silver remembers
+    both until this succeeds, so a run that stops in between loses none of them.
     """
     days = silver.changed_dates()
     if not days:
@@ -94,11 +97,25 @@ def refresh_gold(silver: KeyedTable, merchants: DataFrame, gold_dir: str) -> Non
         silver.spark,
         lambda: refresh("merchant_performance", merchant_daily_performance(changed, merchants)),
         lambda: refresh("daily_summary", daily_summary(changed)),
-        lambda: replace_table(customer_ltv(everything), f"{gold_dir}/customer_ltv"),
+        lambda: _refresh_ltv(everything, silver.changed_values(), f"{gold_dir}/customer_ltv"),
     )
     silver.acknowledge_changes()
 
 
+def _refresh_ltv(silver: DataFrame, changed_customers: DataFrame | None, path: str) -> None:
+    """Carry the other customers over. A table that was never written to its end is built anew."""
+    spark = silver.sparkSession
+    if changed_customers is None or not exists(spark, f"{path}/_SUCCESS"):
+        replace_table(customer_ltv(silver), path)
+        return
+    changed = with_known_size(changed_customers)
+    theirs = lookup_join(silver.select(*LTV_INPUTS), changed, ["customer_id"], "left_semi", match_nulls=True)
+    recomputed = customer_ltv(materialize(theirs))
+    stored = read_parquet(spark, path, recomputed.schema)
+    others = lookup_join(stored, changed, ["customer_id"], "left_anti", match_nulls=True)
+    replace_table(materialize(others.unionByName(recomputed)), path)
+
+
 def _performance(silver: DataFrame, merchants: DataFrame, *by: str) -> DataFrame:
     totals = silver.groupBy(*by).agg(*measures("total_revenue", "failure_rate_pct", txn_count="total_txns"))
     detailed = with_merchant(totals, merchants, *MERCHANT_DETAILS)

@@ -24,8 +24,8 @@ from ledgerlake.plans.silver import (
 )
 from ledgerlake.sources.files import write_json
 from ledgerlake.sources.parallel import side_by_side
-from ledgerlake.sources.parquet import on_dates, publish_dates, read_parquet, replace_table
-from ledgerlake.sources.scratch import materialize, output_folder, publish
+from ledgerlake.sources.parquet import on_dates, read_parquet, replace_table
+from ledgerlake.sources.scratch import materialize, output_folder, publish, publish_daily, scratch_scope
 from ledgerlake.sources.tables import read_table, read_tables
 
 
@@ -39,27 +39,27 @@ def daily_load(
     until: date | None = None,
     header: Sequence[str] = LANDED_HEADER,
     resume: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load the CSV files of one day, or of all days up to another, through Bronze and Silver to Gold.
 
-    ``header`` declares the columns of the files; an empty one takes them from the first file.
+    ``header`` declares the columns of the files; an empty one takes them from each file. With ``single_line``,
+    no field may span lines, and large files are split over tasks.
     """
     days = date_range(run_date, until or run_date)
-    daily_run.run_days(spark, data_dir, output_dir, days, run_id, header, resume=resume)
+    daily_run.run_days(spark, data_dir, output_dir, days, run_id, header, resume=resume, single_line=single_line)
     return RunLog(spark, output_dir).latest_attempts().where(on_dates("run_date", days))
 
 
 def silver_transactions_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Cast, filter, deduplicate and enrich the landed lines into Silver, halting each day that is too dirty.
-
-    The earlier days are caught up in one merge, and the newest day is merged into what they stored.
-    """
+    """Cast, filter, deduplicate and enrich the landed lines into Silver day by day, halting each that is too dirty."""
     bronze = as_bronze(read_table(spark, data_dir, "csv_transactions"))
     merchants = read_table(spark, data_dir, "merchants")
     silver = silver_table(spark, f"{output_folder(spark, output_dir)}/silver")
     days = sorted(day.run_date for day in bronze.select("run_date").distinct().collect())
-    for run_dates in (days[:-1], days[-1:]):
-        load_days(silver, bronze, merchants, run_dates)
+    for day in days:
+        with scratch_scope(spark):
+            load_days(silver, bronze, merchants, [day])
     stored = silver.read() if silver.exists() else enrich_merchants(cast_lines(bronze.limit(0)), merchants)
     return stored.select(*CORE_COLUMNS, *MERCHANT_DETAILS, "quality_flag", "ingestion_timestamp")
 
@@ -82,14 +82,19 @@ def silver_append_load(
     return read_parquet(spark, path, enrich_merchants(raw.select(*CORE_COLUMNS).limit(0), merchants).schema)
 
 
-def silver_incremental_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def silver_incremental_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, load_dates: Sequence[date] = MONTHLY_LOADS
+) -> DataFrame:
     """Keep a stored Silver table of the typed feed current, so that reports need not derive it each time.
 
-    A run merges only what arrived after everything stored. The table is ``silver_current`` in the output folder.
+    A load merges what arrived at or after the newest stored row, since more rows of that very instant may have come
+    since. The feed is loaded as it stood on each load date and then as it is. The table is ``silver_current``.
     """
     silver = silver_table(spark, f"{output_folder(spark, output_dir)}/silver_current")
     valid = read_table(spark, data_dir, "raw_transactions").where(is_valid())
-    silver.upsert(valid.where(silver.newer_than_stored("ingestion_timestamp")), ARRIVAL_ORDER)
+    for view in successive_views(valid, "ingestion_timestamp", load_dates):
+        recent = view.where(silver.newer_than_stored("ingestion_timestamp", or_equal=True))
+        silver.upsert(recent, ARRIVAL_ORDER, replace_ties=False)
     return silver.read()
 
 
@@ -98,8 +103,7 @@ def gold_merchant_daily(
 ) -> DataFrame:
     """Build revenue, volume and failure rate per merchant and day; with a run date, replace only that date."""
     rows = gold.merchant_daily_performance(read_silver(spark, data_dir), read_table(spark, data_dir, "merchants"))
-    path = f"{output_folder(spark, output_dir)}/merchant_performance"
-    return publish_dates(rows, path, "transaction_date", [run_date] if run_date else None)
+    return publish_daily(rows, output_dir, "merchant_performance", "transaction_date", run_date)
 
 
 def gold_daily_summary(
@@ -107,8 +111,7 @@ def gold_daily_summary(
 ) -> DataFrame:
     """Build daily revenue, volume, distinct accounts and failure rate; with a run date, replace only that date."""
     rows = gold.daily_summary(read_silver(spark, data_dir))
-    path = f"{output_folder(spark, output_dir)}/daily_summary"
-    return publish_dates(rows, path, "transaction_date", [run_date] if run_date else None)
+    return publish_daily(rows, output_dir, "daily_summary", "transaction_date", run_date)
 
 
 def gold_customer_ltv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

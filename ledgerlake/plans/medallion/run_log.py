@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.ranking import dedup_latest
 from ledgerlake.plans.medallion.silver_load import DayLoad
-from ledgerlake.sources.files import read_json, write_json
+from ledgerlake.sources.files import exists, read_json, write_json
+from ledgerlake.sources.literals import literal_rows
 
 RECORD_SCHEMA = """
     run_date date, run_status string, input_rows bigint, after_filter bigint, after_dedup bigint,
@@ -34,6 +35,8 @@ class RunLog:
 
     def attempts(self) -> DataFrame:
         """One row per attempt and date, failed attempts included."""
+        if not exists(self.spark, f"{self.output_dir}/runs"):
+            return literal_rows(self.spark, [], RECORD_SCHEMA)
         return self.spark.read.schema(RECORD_SCHEMA).json(f"{self.output_dir}/runs")
 
     def latest_attempts(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +18,7 @@ from ledgerlake.operators.upsert import KeyedTable, append_new_keys
 from ledgerlake.plans.silver import CORE_COLUMNS, enrich_merchants, first_transactions, is_valid, with_merchant
 from ledgerlake.sources.parallel import side_by_side
 from ledgerlake.sources.parquet import on_dates
+from ledgerlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +28,7 @@ HALT_ABOVE_PCT = 5
 
 @dataclass
 class DayLoad:
-    """What became of one day's lines. ``silver_rows`` is Silver's size once that day was loaded."""
+    """What became of one day's lines. ``silver_rows`` counts the ids loaded by this day and earlier ones."""
 
     run_date: date
     run_status: str = "SKIPPED"
@@ -63,25 +65,20 @@ def load_days(
     """
     lines = cast_lines(bronze)
     due = set(run_dates) - set(skipped)
-    counted = _count_days(lines.where(on_dates("run_date", due)), merchants, halt_above_pct) if due else {}
+    typed = materialize(lines.where(on_dates("run_date", due))) if due else None
+    counted = _count_days(typed, merchants, halt_above_pct) if due else {}
     loads = [counted.get(day) or DayLoad(day) for day in sorted(run_dates)]
-    accepted = [load.run_date for load in loads if load.run_status == "SUCCESS"]
-    added: dict[date, int] = {}
-    if accepted:
+    if accepted := [load.run_date for load in loads if load.run_status == "SUCCESS"]:
         from_these_days = on_dates("run_date", accepted)
-        batch = lines.where(from_these_days & is_valid())
-        if len(loads) > 1:
-            added = _new_ids_per_day(batch, silver)
+        batch = typed.where(from_these_days & is_valid())
         if rerun and silver.exists():
             withdrawn_ids = silver.read().where(from_these_days).select("transaction_id")
             batch = batch.unionByName(_loadable_versions(lines.where(~from_these_days), withdrawn_ids, halt_above_pct))
         silver.upsert(enrich_merchants(batch, merchants), LINE_ORDER, withdraw=from_these_days if rerun else None)
 
-    size = silver.read().count() if silver.exists() else 0
-    for load in reversed(loads):
-        load.silver_rows = size
-        size -= added.get(load.run_date, 0)
+    first_loads = _ids_by_first_load(silver, lines, loads[0].run_date, halt_above_pct) if loads else {}
     for load in loads:
+        load.silver_rows = sum(ids for day, ids in first_loads.items() if day <= load.run_date)
         log.log(logging.ERROR if load.run_status == "HALTED" else logging.INFO, "%s", load)
     return loads
 
@@ -128,12 +125,22 @@ def _count_days(lines: DataFrame, merchants: DataFrame, halt_above_pct: float) -
     return {day.run_date: DayLoad(**day.asDict()) for day in per_day.collect()}
 
 
-def _new_ids_per_day(batch: DataFrame, silver: KeyedTable) -> dict[date, int]:
-    """How many transactions each day brings that neither Silver nor an earlier day of the batch has."""
-    first_seen = batch.groupBy("transaction_id").agg(F.min("run_date").alias("run_date"))
-    if silver.exists():
-        first_seen = first_seen.join(silver.read(), "transaction_id", "left_anti")
-    return dict(first_seen.groupBy("run_date").count().collect())
+def _ids_by_first_load(silver: KeyedTable, lines: DataFrame, since: date, halt_above_pct: float) -> dict[date, int]:
+    """How many of Silver's transactions each day loaded first; up to ``since``, only the sum over the days is right.
+
+    Bronze is searched only for transactions whose stored version is from a later day, so a daily run never reads it.
+    """
+    if not silver.exists():
+        return {}
+    stored = silver.read().select("transaction_id", "run_date")
+    counts = dict(stored.groupBy("run_date").count().collect())
+    if max(counts, default=since) <= since:
+        return counts
+    later = stored.where(F.col("run_date") > since)
+    versions = _loadable_versions(lines, later.select("transaction_id"), halt_above_pct).select(*later.columns)
+    firsts = versions.unionByName(later).groupBy("transaction_id").agg(F.min("run_date").alias("run_date"))
+    earlier = Counter({day: ids for day, ids in counts.items() if day <= since})
+    return earlier + Counter(dict(firsts.groupBy("run_date").count().collect()))
 
 
 def _loadable_versions(lines: DataFrame, ids: DataFrame, halt_above_pct: float) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +49,9 @@ def first_transactions(raw: DataFrame) -> DataFrame:
     return dedup_first(raw.where(is_valid()), ["transaction_id"], ARRIVAL_ORDER)
 
 
-def silver_table(spark: SparkSession, path: str) -> KeyedTable:
+def silver_table(spark: SparkSession, path: str, tracked: Sequence[str] = ()) -> KeyedTable:
     """Silver as it is stored: one row per transaction, partitioned by its date."""
-    return KeyedTable(spark, path, ["transaction_id"], "transaction_date")
+    return KeyedTable(spark, path, ["transaction_id"], "transaction_date", tracked)
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +61,11 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_transactions(read_table(spark, data_dir, "raw_transactions"))
 
 
-def with_merchant(rows: DataFrame, merchants: DataFrame, *details: str | Column, how: str = "left") -> DataFrame:
-    """Add details from the merchant master by ``merchant_id``."""
-    return lookup_join(rows, merchants.select("merchant_id", *details), ["merchant_id"], how)
+def with_merchant(
+    rows: DataFrame, merchants: DataFrame, *details: str | Column, how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Add details from the merchant master by ``merchant_id``; the options are those of ``lookup_join``."""
+    return lookup_join(rows, merchants.select("merchant_id", *details), ["merchant_id"], how, keys_from=keys_from)
 
 
 def enrich_merchants(transactions: DataFrame, merchants: DataFrame) -> DataFrame:

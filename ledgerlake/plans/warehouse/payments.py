@@ -46,7 +46,8 @@ def fct_transactions(transactions: DataFrame, customers: DataFrame, merchants: D
     """Staged payments with their customer's tier, their merchant's details and what they add to GMV."""
     tiers = customers.select("customer_id", F.col("account_tier").alias("customer_tier"))
     details = ["merchant_name", F.col("category").alias("business_category"), F.col("city").alias("merchant_city")]
-    return with_merchant(lookup_join(transactions, tiers, ["customer_id"]), merchants, *details).select(
+    tiered = lookup_join(transactions, tiers, ["customer_id"])
+    return with_merchant(tiered, merchants, *details, keys_from=transactions).select(
         "transaction_id",
         "transaction_date",
         "customer_id",

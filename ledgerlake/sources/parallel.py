@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MOST_AT_ONCE = 8
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at once, so that one's last tasks do not idle the cluster.
@@ -17,6 +19,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. All steps finish before the first failure is raised, and they stay in the
     caller's job group, so cancelling the caller cancels them.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=min(len(steps), MOST_AT_ONCE)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

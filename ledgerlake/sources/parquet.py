@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from ledgerlake.functions.columns import as_column
 from ledgerlake.sources.files import exists
 from ledgerlake.sources.sizing import clustered
 
@@ -34,12 +35,21 @@ def measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[]
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table of known schema in the schema's column order, wherever its partition columns stand."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(as_column, schema.names))
 
 
 def on_dates(column: str, days: Collection[Day]) -> Column:
-    """A condition that keeps the given dates; Spark prunes a date-partitioned table with it."""
-    named = F.col(column).cast("string").isin([str(day) for day in days if day is not None])
+    """A condition that keeps the given dates.
+
+    Spark prunes a date-partitioned table with it. If the column is the date of a timestamp, the range from the first
+    date to the last is pushed down to that timestamp.
+    """
+    texts = sorted({str(day) for day in days if day is not None})
+    if not all(re.fullmatch(DATE_TEXT, text) for text in texts):
+        raise ValueError(f"not all of {days} are dates")
+    dates = ", ".join(f"DATE '{text}'" for text in texts)
+    in_range = f"`{column}` >= least(NULL, {dates}) AND `{column}` <= greatest(NULL, {dates})"
+    named = F.expr(f"{in_range} AND `{column}` IN ({dates})") if texts else F.lit(False)
     return named | F.col(column).isNull() if None in days else named
 
 
@@ -68,15 +78,12 @@ def replace_dates(rows: DataFrame, path: str, by: str, days: Collection[Day] | N
     if rows.schema[by].dataType != DateType():
         raise TypeError(f"{by} must be a date column")
     due = {day and str(day) for day in days or ()}
-    if not all(day is None or re.fullmatch(DATE_TEXT, day) for day in due):
-        raise ValueError(f"not all of {days} are dates")
-
     selected = rows if days is None else rows.where(on_dates(by, days))
-    arranged, folder_names = measured(clustered(selected, by), _folder_names(by))
+    arranged, dates = measured(clustered(selected, by), dates_among(by))
     mode = "static" if days is None else "dynamic"
     arranged.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(by).parquet(path)
 
-    written: set[Day] = {None if name == NULL_PARTITION else name for name in folder_names() or ()}
+    written: set[Day] = {day for (day,) in dates() or ()}
     for day in due - written:
         folder = f"{path}/{by}={day or NULL_PARTITION}"
         if exists(rows.sparkSession, folder):
@@ -90,6 +97,7 @@ def publish_dates(rows: DataFrame, path: str, by: str, days: Collection[Day] | N
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def _folder_names(column: str) -> Column:
-    """Aggregate: the partition folder names of a date column. The calendar bounds their number."""
-    return F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)))
+def dates_among(column: str, among: Column | None = None) -> Column:
+    """Aggregate: the distinct dates of some or all rows, each as a struct of its text. The calendar bounds them."""
+    day = F.struct(F.col(column).cast("string").alias("day"))
+    return F.collect_set(day if among is None else F.when(among, day))

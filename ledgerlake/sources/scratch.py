@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import date
 from functools import cache
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.files import new_folder_until_done, new_folder_until_exit
-from ledgerlake.sources.parquet import measured, replace_table
+from ledgerlake.sources.parquet import measured, publish_dates, replace_table
 from ledgerlake.sources.sizing import fits_broadcast, is_stored
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -49,6 +50,12 @@ def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return replace_table(rows, f"{output_folder(rows.sparkSession, output_dir)}/{name}")
 
 
+def publish_daily(rows: DataFrame, output_dir: str | None, name: str, by: str, run_date: date | None) -> DataFrame:
+    """Replace one date of the named table, or all of it when there is no run date, and return it as stored."""
+    path = f"{output_folder(rows.sparkSession, output_dir)}/{name}"
+    return publish_dates(rows, path, by, [run_date] if run_date else None)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and read that, which cuts their lineage."""
     return replace_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerlake.functions.columns import as_column
+
 # RFC 4180: quotes are doubled, backslashes mean nothing and a quoted field may span lines.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+MALFORMED = "malformed_text"
+# Without pruning, a record with too many or too few fields is noticed whichever columns are read.
+CSV_READ_OPTIONS = {**CSV_DIALECT, "columnNameOfCorruptRecord": MALFORMED, "columnPruning": False}
+# Once doubled quotes are gone: those that can only open a field, only close one, or do either.
+QUOTE_ROLES = {"opening": '(?<![^,])"(?=[^,])', "closing": '(?<=[^,])"(?![^,])', "either": '(?<![^,])"(?![^,])'}
 # By default Spark cuts times to milliseconds when it writes text.
 FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 CSV_WRITE_OPTIONS = {
@@ -28,15 +38,56 @@ def text_schema(columns: Sequence[str]) -> StructType:
 
 
 def read_raw_csv(
-    spark: SparkSession, paths: str | list[str], columns: Sequence[str] | None = None, **options: str
+    spark: SparkSession,
+    paths: str | list[str],
+    columns: Sequence[str] | None = None,
+    single_line: bool = False,
+    file_column: str | None = None,
+    **options: str,
 ) -> DataFrame:
-    """Header CSV files with every column as text and empty fields as null.
+    """Header CSV files with every column as text, empty fields as null, and no line lost.
+
+    With ``columns`` the schema is declared, and a file with another header fails the read rather than shifting its
+    values into the wrong columns. Without, each file is read under its own header, and is null where it lacks a column.
 
-    With ``columns`` the schema is declared; without, it is the first file's header. Either way a file
-    with a different header fails the read rather than shifting its values into the wrong columns.
+    A record with too many or too few fields keeps its raw text in ``malformed_text``, which is otherwise null. A file
+    with an unclosed quote cannot be told into records, so each of its lines is such a row, with no fields.
+
+    A file is read by one task, since fields may span lines. Promise with ``single_line`` that none does: Spark then
+    splits large files, and an unclosed quote spoils only its line. ``file_column`` names a struct to add with each
+    row's ``file_path``, ``file_name`` and ``file_modification_time``.
     """
-    schema = text_schema(columns) if columns else None
-    return spark.read.options(**{**CSV_READ_OPTIONS, **options}).csv(paths, schema=schema)
+    lines = spark.read.options(**options).text(paths)
+    by_header, unclosed = defaultdict(list), []
+    for file in _survey(lines):
+        if file.unclosed and not single_line:
+            unclosed.append(file)
+        else:
+            by_header[tuple(columns or _column_names(file.header))].append(file)
+
+    def of_files(rows: DataFrame, files: Sequence[Row]) -> DataFrame:
+        about = F.struct(*[f"_metadata.{name}" for name in ("file_path", "file_name", "file_modification_time")])
+        chosen = rows.where(F.col("_metadata.file_path").isin([file.file_path for file in files]))
+        return chosen.withColumn(file_column, about) if file_column else chosen
+
+    def parsed(header: Sequence[str], files: Sequence[Row]) -> DataFrame:
+        if not header:
+            return of_files(lines, []).withColumnRenamed("value", MALFORMED)
+        reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=not single_line, enforceSchema=not columns, **options)
+        records = of_files(reader.csv(paths, text_schema([*header, MALFORMED])), files)
+        # Spark refuses to read the raw text alone, so it is tied to an empty part of the first field.
+        return records.withColumn(MALFORMED, F.concat(MALFORMED, F.concat_ws("", as_column(header[0]).substr(1, 0))))
+
+    parts = [parsed(*group) for group in (by_header or {tuple(columns or ()): []}).items()]
+    if unclosed:
+        unparsed = of_files(lines, unclosed).where(~F.col("value").isin([file.header for file in unclosed]))
+        parts.append(unparsed.withColumnRenamed("value", MALFORMED))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def without_malformed_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with the given columns null where the record was malformed, as its values may have shifted."""
+    return rows.withColumns({name: F.when(F.col(MALFORMED).isNull(), as_column(name)) for name in columns})
 
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -48,3 +99,26 @@ def write_json_report(rows: DataFrame, path: str) -> DataFrame:
     """Replace a JSON-lines report, and return it as stored."""
     rows.write.mode("overwrite").options(ignoreNullFields=False, **FULL_PRECISION).json(path)
     return rows.sparkSession.read.schema(rows.schema).json(path)
+
+
+def _survey(lines: DataFrame) -> list[Row]:
+    """Each file's ``file_path``, its ``header`` line and whether a quote stays ``unclosed``; one row per file."""
+    unpaired = F.replace("value", F.lit('""'))
+
+    def quotes(role: str) -> Column:
+        return F.sum(F.when(unpaired.contains('"'), F.regexp_count(unpaired, F.lit(QUOTE_ROLES[role]))).otherwise(0))
+
+    surplus, either = quotes("opening") - quotes("closing"), quotes("either")
+    unclosed = (surplus > either) | ((surplus + either) % 2 == 1)
+    placed = lines.withColumn("place", F.struct("_metadata.file_block_start", F.monotonically_increasing_id()))
+    files = placed.where(F.trim("value") != "").groupBy(F.col("_metadata.file_path").alias("file_path"))
+    return sorted(files.agg(F.min_by("value", "place").alias("header"), unclosed.alias("unclosed")).collect())
+
+
+def _column_names(header: str) -> list[str]:
+    """The names in a header line. One that is empty or taken gets its position, as Spark would give it."""
+    names: dict[str, str] = {MALFORMED: MALFORMED}
+    for position, name in enumerate(next(csv.reader([header]))):
+        name = name if name and name.lower() not in names else f"{name or '_c'}{position}"
+        names[name.lower()] = name
+    return list(names.values())[1:]

@@ -30,7 +30,7 @@ def apply_batch(valid: DataFrame, merchants: DataFrame, output_dir: str) -> None
     Recounting, unlike adding and subtracting, gives the same totals however often a batch is applied.
     """
     silver = silver_table(valid.sparkSession, f"{output_dir}/silver")
-    silver.upsert(valid, ARRIVAL_ORDER)
+    silver.upsert(valid, ARRIVAL_ORDER, replace_ties=False)
     days = silver.changed_dates()
     recounted = measure_query(silver.read(), DAILY_MEASURES, ["merchant_id", "transaction_date"])
     daily = publish_dates(recounted, f"{output_dir}/merchant_days", "transaction_date", days)

@@ -33,6 +33,18 @@ def test_lookup_join_equals_a_plain_lookup(any_size, facts, names, how, match_nu
     assert rows(lookup_join(facts, names, ["key"], how, match_nulls)) == in_order(expected[how])
 
 
+def test_rows_with_maps_join_at_any_size(any_size, facts, names):
+    tags = F.create_map("id", "key")
+    tagged = facts.withColumns({"tags": tags, "nested": F.array(F.struct(tags))})
+    assert rows(lookup_join(tagged, names, ["key"], "inner"), "id") == in_order(zip([*range(40), 50, 51, 52]))
+
+
+def test_a_stored_lookup_is_not_copied(as_if_huge, spark, facts, names, tmp_path):
+    names.write.parquet(f"{tmp_path}/names")
+    lookup = spark.read.parquet(f"{tmp_path}/names").withColumnRenamed("name", "label")
+    assert lookup_join(facts, lookup, ["key"]).inputFiles() == lookup.inputFiles()
+
+
 def test_a_small_lookup_is_broadcast_and_the_rows_are_not_shuffled(facts, names):
     plan = final_plan(lookup_join(facts, names, ["key"]))
     assert "BroadcastHashJoin" in plan

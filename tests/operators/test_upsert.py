@@ -7,7 +7,7 @@ from ledgerlake.operators import upsert
 from ledgerlake.operators.upsert import KeyedTable, append_new_keys
 from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.parquet import replace_dates
-from tests.support import in_order, march, rows
+from tests.support import data_files, in_order, march, rows
 
 STORED = [("a", march(1), 1, "old"), ("b", march(2), 1, "old"), ("c", None, 1, "old")]
 
@@ -53,6 +53,42 @@ def test_a_move_rewrites_both_its_dates_and_no_other(spark, table, tmp_path):
     assert rows(spark.read.parquet(table.path), "key", "day") == [("a", march(5)), ("b", march(2)), ("c", march(5))]
 
 
+def test_new_keys_are_appended_and_a_repeated_merge_can_leave_all_files_alone(spark, table, tmp_path):
+    news, before = batch(spark, ("d", march(1), 1, "new"), ("b", march(2), 0, "older")), data_files(tmp_path / "table")
+    table.upsert(news, ["version"])
+    after = data_files(tmp_path / "table")
+    table.upsert(news, ["version"], replace_ties=False)
+    assert before < after == data_files(tmp_path / "table")
+    assert table.changed_dates() == {"2024-03-01"}
+
+
+def test_the_batch_is_computed_once(spark, table):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for some_rows in batches:
+            computed.add(len(some_rows))
+            yield some_rows
+
+    news = batch(spark, ("a", march(5), 2, "moved"), ("d", None, 1, "new"))
+    table.upsert(news.mapInArrow(counting, news.schema), ["version"])
+    assert computed.value == 2
+
+
+def test_merges_keep_the_high_water_mark_current(spark, table):
+    feed = batch(spark, *[(f"k{version}", None, version, "") for version in range(5)])
+
+    def newer(**options):
+        return rows(feed.where(table.newer_than_stored("version", **options)), "version")
+
+    assert newer(or_equal=True) == [(1,), (2,), (3,), (4,)]
+    table.upsert(feed.where("version = 3"), ["version"])
+    table.upsert(feed.where("version = 0"), ["version"])
+    assert newer() == [(4,)]
+    table.upsert(feed.limit(0), ["version"], withdraw=F.col("version") == 3)
+    assert newer() == [(2,), (3,), (4,)]
+
+
 def test_rows_can_be_withdrawn_and_winners_dropped(spark, table):
     table.upsert(
         batch(spark, ("b", march(2), 2, "void")),

@@ -96,10 +96,20 @@ def test_gold_follows_late_rows_and_forgets_the_date_that_a_correction_left(day_
 def test_a_backfill_equals_loading_day_by_day_and_a_rerun_changes_nothing(lake, day_by_day):
     assert lake.run(ALL_DAYS) == EXPECTED_LOADS
     assert lake.contents() == day_by_day.contents()
-    lake.run([march(1)])
+    assert lake.run([march(1)]) == EXPECTED_LOADS[:1]
+    assert lake.run(ALL_DAYS) == EXPECTED_LOADS
     assert lake.contents() == day_by_day.contents()
 
 
+def test_malformed_lines_are_kept_in_bronze_and_count_towards_the_halt(spark, lake):
+    lake.deliver(5, ["G,1,200.50,2024-03-05,M1", "H,1,2024-03-05,M1"])
+    lake.deliver(6, ['I,1,"2024-03-06,M1', "J,1,2024-03-06,M1", "K,1,2024-03-06,M1"])
+    counts = [(load.run_status, load.input_rows, load.after_filter) for load in lake.run([march(5), march(6)])]
+    assert counts == [("HALTED", 2, 1), ("HALTED", 3, 0)]
+    malformed = read_bronze(spark, f"{lake.output}/bronze").dropna(subset="malformed_text")
+    assert [text[:7] for (text,) in rows(malformed, "malformed_text")] == ["G,1,200", 'I,1,"20', "J,1,202", "K,1,202"]
+
+
 @pytest.mark.parametrize(("stop_after", "resume"), [("bronze", True), ("silver", True), ("silver", False)])
 def test_a_restart_ends_like_an_uninterrupted_load(spark, lake, day_by_day, stop_after, resume):
     def stop(stage):

@@ -1,11 +1,13 @@
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlake.session import overridden
 from ledgerlake.sources import files
 from ledgerlake.sources.literals import literal_rows
-from ledgerlake.sources.text_files import read_raw_csv, write_csv
-from tests.support import rows
+from ledgerlake.sources.text_files import MALFORMED, read_raw_csv, write_csv
+from tests.support import in_order, rows
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -16,12 +18,12 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
         spark, [(str(number), text, text) for number, text in enumerate(texts)], "id string, a string, b string"
     )
     write_csv(lines, str(tmp_path / "csv"))
-    assert rows(read_raw_csv(spark, str(tmp_path / "csv"), lines.columns)) == rows(lines)
+    assert rows(read_raw_csv(spark, str(tmp_path / "csv"), lines.columns)) == [(*row, None) for row in rows(lines)]
 
 
 def test_fields_stay_text_and_empty_ones_are_null(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'id,amount\r\n007,\r\n"", 1.50\r\n')
-    assert set(rows(read_raw_csv(spark, str(tmp_path)))) == {("007", None), (None, " 1.50")}
+    assert set(rows(read_raw_csv(spark, str(tmp_path)))) == {("007", None, None), (None, " 1.50", None)}
 
 
 def test_a_file_with_another_header_fails_the_read(spark, tmp_path):
@@ -30,6 +32,35 @@ def test_a_file_with_another_header_fails_the_read(spark, tmp_path):
         read_raw_csv(spark, str(tmp_path), ["id", "amount"]).collect()
 
 
+# The broken lines below are made up for the tests.
+def test_a_ragged_line_keeps_its_raw_text(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text('id,amount,note\nT1,1,200.50,keep\nT2,5\nT3,7,a 5" pipe\n')
+    found = {key: text and text.strip() for key, text in rows(read_raw_csv(spark, str(tmp_path)), "id", MALFORMED)}
+    assert found == {"T1": "T1,1,200.50,keep", "T2": "T2,5", "T3": None}
+
+
+@pytest.mark.parametrize("lines", [['T1,"open', "T2,x"], ['T1,"open', "T2,x", 'T3,"again'], ['T1,"', "T2,x"]])
+def test_every_line_of_a_file_with_an_unclosed_quote_is_malformed(spark, tmp_path, lines):
+    (tmp_path / "bad.csv").write_text("\n".join(["id,note", *lines]))
+    (tmp_path / "good.csv").write_text('id,note\nG1,"two\nlines"\n')
+    expected = [("G1", "two\nlines", None), *((None, None, line) for line in lines)]
+    assert rows(read_raw_csv(spark, str(tmp_path), ["id", "note"])) == in_order(expected)
+
+
+def test_single_line_files_are_split_and_a_quote_spoils_only_its_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(["id,note", '"T0,x', *(f"T{n},x" for n in range(1, 200))]))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        lines = read_raw_csv(spark, str(tmp_path), single_line=True).withColumn("task", F.spark_partition_id())
+        counts = lines.agg(F.count("*"), F.count(MALFORMED), F.count_distinct("task") > 1)
+        assert rows(counts) == [(200, 1, True)]
+
+
+def test_files_with_different_headers_are_read_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\ufeffid,amount\nT1,5\n")
+    (tmp_path / "b.csv").write_text("extra,amount,id\nx,6,T2\n")
+    assert rows(read_raw_csv(spark, str(tmp_path)), "id", "amount", "extra") == [("T1", "5", None), ("T2", "6", "x")]
+
+
 def test_a_json_document_is_replaced_whole_and_leaves_no_draft(spark, tmp_path):
     path = f"{tmp_path}/notes/note.json"
     assert files.read_json(spark, path) is None

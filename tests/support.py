@@ -26,6 +26,8 @@ AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.ledgerlake.ho
 
 def sample_tables(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -89,6 +91,18 @@ def json_records(folder: Path) -> list[dict]:
     return [json.loads(line) for file in sorted(folder.rglob("*.json")) for line in file.read_bytes().splitlines()]
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. Spark names each anew, so a rewritten file is another file."""
+    return set(folder.rglob("*.parquet"))
+
+
+def stored_tables(folder: Path, **tables: DataFrame) -> str:
+    """A data folder that holds the given tables."""
+    for name, records in tables.items():
+        records.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every table in the folder."""
     connection = duckdb.connect()
