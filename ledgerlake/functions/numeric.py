@@ -11,6 +11,7 @@ from ledgerlake.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
+LARGEST_AMOUNT = Decimal("9999999999999999.99")
 
 
 def exact(number: float | Decimal) -> Column:

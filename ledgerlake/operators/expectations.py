@@ -98,6 +98,10 @@ def run_suite(rows: DataFrame, suite: Sequence[Expectation], by: Sequence[str] =
             repeated_rows = count_sum(F.when(F.col("_copies") > 1, F.col("_copies"))).alias(f"_failed_{number}")
             counted = _copies(rows, by, rule.column).groupBy(*by).agg(repeated_rows)
             results.append(counted.select(*by, rows_of([result(number, rule)])))
+    if not results:
+        types = {"rule_no": "int", **dict.fromkeys(("check_type", "column_name", "severity"), "string")}
+        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in {**types, "failed_rows": "long"}.items()]
+        results.append(rows.limit(0).select(*by, *nulls))
     return union_batches(results).withColumn("passed", F.col("failed_rows") == 0)
 
 

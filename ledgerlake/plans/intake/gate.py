@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import all_labels, as_column
 from ledgerlake.functions.dates import time_literal
-from ledgerlake.functions.text import is_blank
+from ledgerlake.functions.numeric import LARGEST_AMOUNT, MONEY, MONEY_TOTAL
+from ledgerlake.functions.parsing import parse_amount
+from ledgerlake.functions.text import is_blank, strip
 from ledgerlake.operators.expectations import Expectation, load_decisions, quarantine, run_suite
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.profiling import profile_columns
@@ -21,9 +23,17 @@ from ledgerlake.sources.parallel import side_by_side
 from ledgerlake.sources.scratch import materialize
 from ledgerlake.sources.sizing import spread
 from ledgerlake.sources.tables import LANDING_FIELDS
-from ledgerlake.sources.text_files import read_raw_csv, write_csv, write_json_report
+from ledgerlake.sources.text_files import (
+    MALFORMED,
+    read_raw_csv,
+    without_malformed_values,
+    write_csv,
+    write_json_report,
+)
 
 BY_FILE = ("source_file",)
+# An imputed column is a double. Its twin of this name holds the same amount as exact money, for the CSV outputs.
+MONEY_TWIN = "{}_as_money"
 
 
 class Fix(NamedTuple):
@@ -36,8 +46,17 @@ class Fix(NamedTuple):
     apply: Callable[[DataFrame, str, DataFrame], DataFrame]
 
 
+def _fill_median(rows: DataFrame, column: str, raw: DataFrame) -> DataFrame:
+    twin = MONEY_TWIN.format(column)
+    imputed = impute_median(rows.withColumn(twin, parse_amount(strip(column))), column, BY_FILE, raw)
+    # As a double, a median of the very largest amounts can round to just beyond them.
+    median = as_column(column).cast(MONEY_TOTAL)
+    nearest = F.coalesce(median.try_cast(MONEY), (F.sign(median).cast("int") * F.lit(LARGEST_AMOUNT)).cast(MONEY))
+    return imputed.withColumn(twin, F.coalesce(as_column(twin), nearest))
+
+
 FIXES = {
-    "fill_median": Fix(is_blank, lambda rows, column, raw: impute_median(rows, column, BY_FILE, raw)),
+    "fill_median": Fix(is_blank, _fill_median),
     "mark_invalid_date": Fix(is_invalid_date, lambda rows, column, raw: mark_invalid_dates(rows, column)),
 }
 
@@ -46,7 +65,7 @@ def screen_and_repair(lines: DataFrame, suite: Sequence[Expectation]) -> DataFra
     """All lines, repaired, with ``held``, ``quarantine_reason`` and the list of ``fixes`` that touched each.
 
     Checks see the raw values, so a repair can never hide a defect. The suite's fixes run first, then all text
-    is trimmed.
+    is trimmed. A malformed line is always held.
     """
     requested = list(dict.fromkeys((rule.fix, rule.column) for rule in suite if rule.fix))
     unknown = sorted({name for name, _ in requested} - set(FIXES))
@@ -55,6 +74,9 @@ def screen_and_repair(lines: DataFrame, suite: Sequence[Expectation]) -> DataFra
 
     affected = all_labels({f"{name}:{column}": FIXES[name].affects(column) for name, column in requested})
     repaired = spread(quarantine(lines, suite, BY_FILE)).withColumn("fixes", affected)
+    if MALFORMED in lines.columns:
+        reason = F.when(F.col(MALFORMED).isNotNull(), "malformed_line").otherwise(F.col("quarantine_reason"))
+        repaired = repaired.withColumns({"held": reason.isNotNull(), "quarantine_reason": reason})
     for name, column in requested:
         repaired = FIXES[name].apply(repaired, column, lines)
     still_text = [name for name in _partner_fields(lines) if name in text_columns(repaired)]
@@ -65,8 +87,13 @@ def screen_and_repair(lines: DataFrame, suite: Sequence[Expectation]) -> DataFra
 def write_split(
     screened: DataFrame, output_dir: str, run_at: datetime, rejected_files: DataFrame | None = None
 ) -> None:
-    """Replace ``loadable/`` and ``quarantine/`` (CSV) and ``fix_log/`` (JSON) from ``screen_and_repair`` output."""
-    loadable = screened.where(~F.col("held")).drop("held", "quarantine_reason", "fixes")
+    """Replace ``loadable/`` and ``quarantine/`` (CSV) and ``fix_log/`` (JSON) from ``screen_and_repair`` output.
+
+    Imputed columns are written as plain amounts with two decimals, which is what the Silver load accepts.
+    """
+    twins = {name: MONEY_TWIN.format(name) for name in screened.columns if MONEY_TWIN.format(name) in screened.columns}
+    screened = screened.withColumns({name: as_column(twin) for name, twin in twins.items()}).drop(*twins.values())
+    loadable = screened.where(~F.col("held")).drop("held", "quarantine_reason", "fixes", MALFORMED)
     if rejected_files is not None:
         loadable = lookup_join(loadable, rejected_files, BY_FILE, "left_anti", match_nulls=True)
     held = screened.where("held").drop("held", "fixes").withColumn("quarantined_at", time_literal(run_at))
@@ -81,18 +108,35 @@ def write_split(
 
 
 def run_gate(
-    spark: SparkSession, csv_paths: str | list[str], suite: Sequence[Expectation], output_dir: str, run_at: datetime
+    spark: SparkSession,
+    csv_paths: str | list[str],
+    suite: Sequence[Expectation],
+    output_dir: str,
+    run_at: datetime,
+    single_line: bool = False,
 ) -> DataFrame:
-    """Take in header CSV files, and return the quality report with one decision per file.
+    """Take in header CSV files with ``gate_lines``, and return the report. ``single_line`` is as in ``read_raw_csv``.
 
-    Lines are grouped by their ``source_file`` column if they have one, else by the file they are in. Besides the
-    outputs of ``write_split``, this replaces the JSON reports ``profile/``, ``checks/`` and ``quality_report/``.
-    A rejected file loads nothing, not even its good lines.
+    Lines are grouped by their ``source_file`` value if they have one, else by the file they are in. Each file is read
+    under its own header. One that lacks a column of the suite has only nulls there, and is judged accordingly.
     """
-    raw = read_raw_csv(spark, csv_paths)
-    origin = F.coalesce("source_file", F.lit("")) if "source_file" in raw.columns else F.col("_metadata.file_path")
+    raw = read_raw_csv(spark, csv_paths, single_line=single_line, file_column="_file")
+    absent = [name for name in (*BY_FILE, *(rule.column for rule in suite)) if name not in raw.columns]
+    complete = raw.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    lines = complete.withColumn("source_file", F.coalesce("source_file", "_file.file_path")).drop("_file")
     # The text is parsed once; every later pass reads only the columns it needs.
-    lines = materialize(raw.withColumn("source_file", origin))
+    lines = materialize(without_malformed_values(lines, _partner_fields(lines)))
+    return gate_lines(lines, suite, output_dir, run_at)[0]
+
+
+def gate_lines(
+    lines: DataFrame, suite: Sequence[Expectation], output_dir: str, run_at: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Gate stored lines, and return the quality report with a decision per ``source_file``, and the suite's results.
+
+    Besides the outputs of ``write_split``, this replaces the JSON reports ``profile/``, ``checks/`` and
+    ``quality_report/``. A rejected file loads nothing, not even its good lines.
+    """
 
     def decide() -> DataFrame:
         screened = materialize(screen_and_repair(lines, suite))
@@ -115,17 +159,17 @@ def run_gate(
         write_split(screened, output_dir, run_at, report.where(F.col("load_decision") == "reject_all").select(*BY_FILE))
         return report
 
-    report, *_ = side_by_side(
-        spark,
+    report, checks, _ = side_by_side(
+        lines.sparkSession,
         decide,
-        lambda: write_json_report(profile_columns(lines, _partner_fields(lines), BY_FILE), f"{output_dir}/profile"),
         lambda: write_json_report(run_suite(lines, suite, BY_FILE), f"{output_dir}/checks"),
+        lambda: write_json_report(profile_columns(lines, _partner_fields(lines), BY_FILE), f"{output_dir}/profile"),
     )
-    return report
+    return report, checks
 
 
 def _partner_fields(lines: DataFrame) -> list[str]:
-    return [name for name in lines.columns if name not in LANDING_FIELDS]
+    return [name for name in lines.columns if name not in (*LANDING_FIELDS, MALFORMED)]
 
 
 def _rows_fixed(fix: str) -> Column:

@@ -1,8 +1,9 @@
-"""Entry points for partner lines. All but ``gate_csv_files`` read those that have landed in a table."""
+"""Entry points for partner lines. All but the two that take CSV files read those that have landed in a table."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,9 +11,12 @@ from pyspark.sql.types import StructType
 from ledgerlake.config import load_suite
 from ledgerlake.operators.expectations import run_suite
 from ledgerlake.operators.repair import clean_text
-from ledgerlake.operators.reshape import nulls_for_empty
+from ledgerlake.operators.reshape import nulls_for_empty, union_batches
 from ledgerlake.plans.intake import gate, healing, suggestions, triage
+from ledgerlake.plans.intake.onboarding import onboard_batch
 from ledgerlake.plans.periods import AS_OF, RUN_AT
+from ledgerlake.sources.files import list_names
+from ledgerlake.sources.parallel import side_by_side
 from ledgerlake.sources.scratch import materialize, output_folder
 from ledgerlake.sources.tables import PARTNER_FIELDS, read_table
 
@@ -33,10 +37,36 @@ FIELD_FORMATS = {
 
 
 def gate_csv_files(
-    spark: SparkSession, data_dir: str, *, output_dir: str, run_at: datetime, suite: str = "partner_suite"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str,
+    run_at: datetime,
+    suite: str = "partner_suite",
+    single_line: bool = False,
 ) -> DataFrame:
-    """Take in the CSV files of a folder: profile, check, repair and quarantine, then decide whether each loads."""
-    return gate.run_gate(spark, data_dir, load_suite(suite), f"{output_dir}/intake", run_at)
+    """Take in the CSV files of a folder: profile, check, repair and quarantine, then decide whether each loads.
+
+    With ``single_line``, no field may span lines, and large files are split over tasks.
+    """
+    return gate.run_gate(spark, data_dir, load_suite(suite), f"{output_dir}/intake", run_at, single_line)
+
+
+def onboard_csv_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str, run_at: datetime, single_line: bool = False
+) -> DataFrame:
+    """Take in CSV files of unknown layout: derive a suite from each one's profile, and gate it with that suite.
+
+    Each file or subfolder of the folder is a batch of its own, with its own outputs under ``onboarding/``.
+    """
+    names = list_names(spark, data_dir)
+    if not names:
+        raise FileNotFoundError(f"no files in {data_dir}")
+
+    def onboard(name: str) -> DataFrame:
+        return onboard_batch(spark, name, f"{data_dir}/{name}", f"{output_dir}/onboarding/{name}", run_at, single_line)
+
+    return union_batches(side_by_side(spark, *[partial(onboard, name) for name in names]))
 
 
 def intake_repair_quarantine(
@@ -50,7 +80,8 @@ def intake_repair_quarantine(
     """Repair what is safe in the partner lines, and split them into loadable and quarantined, with reasons."""
     screened = materialize(gate.screen_and_repair(_lines(spark, data_dir), load_suite(suite)))
     gate.write_split(screened, f"{output_folder(spark, output_dir)}/intake", run_at)
-    return screened.drop("sender", "landed_at", "merchant_id", "rep_mob", "remarks", "fixes")
+    twins = map(gate.MONEY_TWIN.format, PARTNER_FIELDS)
+    return screened.drop("sender", "landed_at", "merchant_id", "rep_mob", "remarks", "fixes", *twins)
 
 
 def expectation_suite_run(spark: SparkSession, data_dir: str, *, suite: str = "partner_suite") -> DataFrame:

@@ -22,9 +22,8 @@ from ledgerlake.sources.scratch import materialize
 # What this share of a column does is taken to be the rule. A format needs less, as broken formats are common.
 USUAL_SHARE = 0.9
 FORMAT_SHARE = 0.8
-# A column of codes has at most this many values, each in at least this share of its rows.
-MAX_CODES = 20
-MIN_CODE_SHARE = 0.01
+# A code is a value in at least one of so many rows, so no column can have more codes than that.
+ROWS_PER_CODE = 100
 
 
 def suggest_suite(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,6 +32,11 @@ def suggest_suite(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``support`` is the share of the column that the suggestion rests on. A column that is nearly always filled
     and nearly unique is taken for the key, and only its rules are critical.
     """
+    return rules_from_facts(column_facts(lines, columns))
+
+
+def rules_from_facts(facts: DataFrame) -> DataFrame:
+    """``suggest_suite`` for ``column_facts`` that are already at hand."""
     is_key, is_amount, usual_length = F.col("is_key"), F.col("is_amount"), F.round("length.mean")
     gap_severity, gap_fix = F.when(is_key, "critical").otherwise("medium"), F.when(is_amount, "fill_median")
     # Amounts are roughly log-normal: allow up to the next power of ten beyond four standard deviations.
@@ -47,7 +51,7 @@ def suggest_suite(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         _rule("length", "is_fixed_length", "medium", "filled", minimum=usual_length, maximum=usual_length),
     ]
     # A null fails every rule, so a column that is often empty gets none.
-    mostly_filled = _column_facts(lines, columns).where(_share("filled") >= FORMAT_SHARE)
+    mostly_filled = facts.where(_share("filled") >= FORMAT_SHARE)
     return mostly_filled.withColumns(_roles()).select("column_name", rows_of(rules)).where("applies").drop("applies")
 
 
@@ -69,6 +73,30 @@ def as_suite(suggestions: DataFrame) -> list[Expectation]:
     return sorted(suite, key=lambda rule: (SEVERITIES.index(rule.severity), rule.column, rule.check_type))
 
 
+def column_facts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name``: its ``rows``, how many are ``filled``, ``numbers`` or ``dates``, and more."""
+    counts = materialize(value_counts(lines, columns).withColumn("number", parse_amount("value")))
+    present = ~is_blank("value")
+    facts = counts.groupBy("column_name").agg(
+        F.sum("value_count").alias("rows"),
+        rows_where(present).alias("filled"),
+        F.count_if(present).alias("distinct"),
+        rows_where(F.col("number").isNotNull()).alias("numbers"),
+        rows_where(F.col("number") < 0).alias("negatives"),
+        rows_where(parse_date("value").isNotNull()).alias("dates"),
+        _moments(F.log10(F.abs("number") + 1)).alias("magnitude"),
+        _moments(F.when(present, F.length("value").cast("double"))).alias("length"),
+    )
+    commonest = (
+        top_k_per_group(counts.where(present), ["column_name"], ROWS_PER_CODE, F.desc("value_count"), F.asc("value"))
+        .groupBy("column_name")
+        .agg(F.array_sort(F.collect_list(F.struct("value", "value_count"))).alias("commonest"))
+    )
+    frequent = F.filter("commonest", lambda entry: entry["value_count"] * ROWS_PER_CODE >= F.col("filled"))
+    coded_rows = F.aggregate(frequent["value_count"], F.lit(0).cast("long"), lambda total, rows: total + rows)
+    return facts.join(commonest, "column_name", "left").withColumns({"codes": frequent["value"], "coded": coded_rows})
+
+
 def _rule(check_type: str, role: str, severity: Column | str, evidence: str, **parameters: object) -> dict[str, object]:
     """A rule for the columns that have a role, supported by the share of one of their counts."""
     arguments = {name: parameters.get(name) for name in ("minimum", "maximum", "allowed_values", "pattern", "fix")}
@@ -77,7 +105,7 @@ def _rule(check_type: str, role: str, severity: Column | str, evidence: str, **p
 
 
 def _roles() -> dict[str, Column]:
-    """What a column seems to be, judging by its ``_column_facts``."""
+    """What a column seems to be, judging by its ``column_facts``."""
     numeric, dated = _share("numbers") >= FORMAT_SHARE, _share("dates") >= FORMAT_SHARE
     required = _share("filled") >= USUAL_SHARE
     identifier = ~dated & (~numeric | F.col("column_name").rlike("(?i)(^|_)(id|key|no)$"))
@@ -97,29 +125,6 @@ def _share(count: str) -> Column:
     return F.try_divide(count, "rows" if count == "filled" else "filled")
 
 
-def _column_facts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = materialize(value_counts(lines, columns).withColumn("number", parse_amount("value")))
-    present = ~is_blank("value")
-    facts = counts.groupBy("column_name").agg(
-        F.sum("value_count").alias("rows"),
-        rows_where(present).alias("filled"),
-        F.count_if(present).alias("distinct"),
-        rows_where(F.col("number").isNotNull()).alias("numbers"),
-        rows_where(F.col("number") < 0).alias("negatives"),
-        rows_where(parse_date("value").isNotNull()).alias("dates"),
-        _moments(F.log10(F.abs("number") + 1)).alias("magnitude"),
-        _moments(F.when(present, F.length("value").cast("double"))).alias("length"),
-    )
-    commonest = (
-        top_k_per_group(counts.where(present), ["column_name"], MAX_CODES, F.desc("value_count"), F.asc("value"))
-        .groupBy("column_name")
-        .agg(F.array_sort(F.collect_list(F.struct("value", "value_count"))).alias("commonest"))
-    )
-    frequent = F.filter("commonest", lambda entry: entry["value_count"] >= F.col("filled") * MIN_CODE_SHARE)
-    coded_rows = F.aggregate(frequent["value_count"], F.lit(0).cast("long"), lambda total, rows: total + rows)
-    return facts.join(commonest, "column_name").withColumns({"codes": frequent["value"], "coded": coded_rows})
-
-
 def _moments(value: Column) -> Column:
     """Aggregate over value counts: the ``mean`` and standard deviation (``spread``) over the rows they stand for."""
     rows = rows_where(value.isNotNull())

@@ -1,8 +1,10 @@
+import json
 from datetime import datetime
 
 import pytest
 from pyspark.sql.types import StructType
 
+from ledgerlake.functions.parsing import parse_amount
 from ledgerlake.operators.expectations import Expectation, run_suite
 from ledgerlake.plans.intake import gate, healing, jobs
 from ledgerlake.plans.intake.suggestions import as_suite, suggest_suite
@@ -36,10 +38,10 @@ def test_the_gate_repairs_splits_decides_and_can_be_rerun(spark, tmp_path):
         (3, 2, 66.7, 0, 0, "reject_all", True, 0),
     ]
     assert rows(read_raw_csv(spark, f"{output}/loadable"), "id", "amount", "day") == [
-        ("A", "10.0", "2024-03-01"),
-        ("B", "25.0", "INVALID_DATE"),
-        ("C", "20.0", None),
-        ("D", "90.0", "2024-03-01"),
+        ("A", "10.00", "2024-03-01"),
+        ("B", "25.00", "INVALID_DATE"),
+        ("C", "20.00", None),
+        ("D", "90.00", "2024-03-01"),
     ]
     held = rows(read_raw_csv(spark, f"{output}/quarantine"), "quarantine_reason", "quarantined_at")
     assert [reason for reason, _ in held] == ["not_null:id", "unique:id", "unique:id"]
@@ -49,6 +51,52 @@ def test_the_gate_repairs_splits_decides_and_can_be_rerun(spark, tmp_path):
     assert (len(json_records(output / "profile")), len(json_records(output / "checks"))) == (2 * 3, 2 * len(SUITE))
 
 
+def test_no_file_stops_another_and_every_loadable_amount_can_be_loaded(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    files = {
+        "plain": "id,amount,day\nA,10.01,\nB,10.02,\nC,,",
+        "wider": "day,extra,amount,id\n,x,12000000.00,D\n,x,9999999999999999.99,E\n,x,9999999999999999.99,F\n,x,,G",
+        "keyless": "amount,day\n1,",
+        "ragged": "id,amount,day\nH,1,200.50,",
+        "unclosed": 'id,amount,day\nI,1,"\nJ,2,',
+    }
+    for name, content in files.items():
+        (inbox / name).write_text(content)
+    report = gate.run_gate(spark, str(inbox), SUITE, str(output), RUN_AT).collect()
+
+    counts = {row.source_file.rpartition("/")[2]: (row.total_rows, row.loaded_rows) for row in report}
+    assert counts == {"plain": (3, 3), "wider": (4, 4), "keyless": (1, 0), "ragged": (1, 0), "unclosed": (2, 0)}
+    amounts = read_raw_csv(spark, f"{output}/loadable").select("id", parse_amount("amount").cast("string"))
+    largest = dict.fromkeys("EFG", "9999999999999999.99")
+    assert dict(rows(amounts)) == {"A": "10.01", "B": "10.02", "C": "10.02", "D": "12000000.00", **largest}
+
+
+def test_a_column_of_many_equally_common_codes_keeps_them_all(spark):
+    codes = [f"code {letter}" for letter in "abcdefghijklmnopqrstuv"]
+    suite = as_suite(suggest_suite(literal_rows(spark, zip(codes * 5), "kind string"), ["kind"]))
+    assert [rule.values for rule in suite if rule.check_type == "in_set"] == [codes]
+
+
+def test_unseen_files_are_profiled_given_a_suite_and_gated(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    lines = [f"S{n % 2},B{n},{n}.50,user{n}@example.org,yes" for n in range(18)] + ["S1,B0,2,,yes", "S1,B99,,,yes"]
+    (tmp_path / "inbox/bills.csv").write_text("\n".join(["shop_id,bill_id,net.total,contact,held", *lines]))
+    (tmp_path / "inbox/notes.csv").write_text("note,mood\nhello,\n,good")
+    outcome = jobs.onboard_csv_files(spark, f"{tmp_path}/inbox", output_dir=str(tmp_path), run_at=RUN_AT)
+
+    assert rows(outcome.where("is_key OR inferred_type = 'numeric' OR column_name = 'note'")) == [
+        ("bills.csv", "bill_id", 0, "string", True, 20, 2, "quarantine_and_load", 18),
+        ("bills.csv", "net.total", 1, "numeric", False, 20, 2, "quarantine_and_load", 18),
+        ("notes.csv", "note", 1, "string", False, 2, 0, "load_clean", 2),
+    ]
+    folder = tmp_path / "onboarding/bills.csv"
+    report = json.loads((folder / "report.json").read_text())
+    assert (report["failed_rows"]["unique:bill_id"], report["load_restriction"]) == (2, "mask_before_load")
+    loadable = read_raw_csv(spark, f"{folder}/loadable")
+    assert ("B99", "8.50", "yes") in rows(loadable, "bill_id", "`net.total`", "delivered_held")
+
+
 def test_an_unknown_fix_is_refused(spark):
     with pytest.raises(ValueError, match="guess"):
         gate.screen_and_repair(table(spark, "csv_transactions"), [Expectation("not_null", "amount", fix="guess")])
