@@ -120,3 +120,20 @@ salts(partner_id, salt) AS (VALUES ('P1', 'salt-one'), ('P2', 'salt-two'), ('P3'
 SELECT run_date, partner_id, transaction_id, merchant_id, sha256(customer_id || salt) AS masked_customer_id,
     amount, payment_method, txn_timestamp, merchant_rating
 FROM survivors JOIN owners USING (merchant_id) JOIN salts USING (partner_id)"""
+
+DAILY_FEED_INVENTORY = f"""
+WITH {SILVER},
+feed_rows AS (
+    SELECT unnest(['fee_analysis', 'compliance_daily_summary']) AS feed, transaction_date, count(*) AS covered
+    FROM silver GROUP BY transaction_date, payment_method
+    UNION ALL
+    SELECT 'settlement_reconciliation', transaction_date, count(*)
+    FROM silver WHERE {COMPLETED} GROUP BY transaction_date, payment_gateway
+    UNION ALL
+    SELECT 'merchant_risk_scores', transaction_date, count(*)
+    FROM silver WHERE merchant_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY transaction_date, merchant_id)
+SELECT feed, transaction_date AS feed_date, count(*) AS row_count, sum(covered)::BIGINT AS txn_count
+FROM feed_rows GROUP BY ALL
+UNION ALL
+SELECT unnest(['quality_scorecard', 'contract_scan']), ingestion_timestamp::DATE AS day, unnest([7, 8]), count(*)
+FROM raw_transactions GROUP BY day"""

@@ -1,20 +1,21 @@
-"""Entry points for the business feeds."""
+"""Entry points for the business feeds. Those that are stored by date replace only ``run_date`` when given one."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.config import load_config
 from ledgerlake.plans.feeds import customers, finance, partners, risk
+from ledgerlake.plans.feeds.daily import DailyFeeds
 from ledgerlake.plans.periods import AS_OF, RUN_AT
 from ledgerlake.plans.secrets import secret_or_demo
 from ledgerlake.plans.silver import read_silver, with_run_date
 from ledgerlake.sources.parquet import on_dates
-from ledgerlake.sources.scratch import output_folder, publish
+from ledgerlake.sources.scratch import output_folder, publish, publish_daily
 from ledgerlake.sources.tables import read_table, read_tables
 
 # Made-up salts for trial runs.
@@ -47,9 +48,12 @@ def marketing_attribution(spark: SparkSession, data_dir: str, *, output_dir: str
     return publish(channels, output_dir, "marketing_attribution")
 
 
-def merchant_risk_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def merchant_risk_scores(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Flag the merchants whose failure rate on a day exceeds 30%, with a confidence level."""
-    return publish(risk.merchant_risk_scores(read_silver(spark, data_dir)), output_dir, "merchant_risk_scores")
+    scores = risk.merchant_risk_scores(read_silver(spark, data_dir))
+    return publish_daily(scores, output_dir, "merchant_risk_scores", "transaction_date", run_date)
 
 
 def merchant_risk_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,24 +62,38 @@ def merchant_risk_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_daily_summary(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_at: datetime = RUN_AT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Produce the daily regulatory totals per payment method, with transactions over 50,000 set out for review."""
     summary = risk.compliance_summary(risk.flag_for_review(read_silver(spark, data_dir)), run_at)
-    return publish(summary, output_dir, "compliance_daily_summary")
+    return publish_daily(summary, output_dir, "compliance_daily_summary", "transaction_date", run_date)
 
 
 def fee_analysis(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rates: str = "fee_rates"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    rates: str = "fee_rates",
 ) -> DataFrame:
     """Compute volume, fees and revenue after fees per payment method and day."""
-    return publish(finance.fee_analysis(read_silver(spark, data_dir), load_config(rates)), output_dir, "fee_analysis")
+    fees = finance.fee_analysis(read_silver(spark, data_dir), load_config(rates))
+    return publish_daily(fees, output_dir, "fee_analysis", "transaction_date", run_date)
 
 
-def settlement_reconciliation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def settlement_reconciliation(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Reconcile completed payments with the gateways' settlement files, and give the variance per gateway and day."""
     reconciled = finance.reconcile(read_silver(spark, data_dir), read_table(spark, data_dir, "settlements"))
-    return publish(finance.reconciliation_summary(reconciled), output_dir, "reconciliation_summary")
+    summary = finance.reconciliation_summary(reconciled)
+    return publish_daily(summary, output_dir, "reconciliation_summary", "reconciliation_date", run_date)
 
 
 def settlement_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +118,36 @@ def partner_feed_export(
     raw, merchants = read_tables(spark, data_dir, "raw_transactions", "merchants")
     due = on_dates("run_date", [run_date]) if run_date else F.lit(True)
     folder = f"{output_folder(spark, output_dir)}/partners"
-    return partners.export_feeds(with_run_date(raw).where(due), merchants, salts, folder).where(due)
+    return partners.export_feeds(with_run_date(raw), merchants, salts, folder, run_date).where(due)
+
+
+def daily_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str,
+    run_date: date,
+    backfill: bool = False,
+    run_at: datetime = RUN_AT,
+) -> DataFrame:
+    """Run the six daily feeds for one day's arrivals, or backfill all up to that day, and list what is stored."""
+    feeds = _daily_feeds(spark, data_dir, output_dir, run_at)
+    feeds.run(run_date, backfill)
+    return feeds.inventory()
+
+
+def daily_feeds_run(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: date = AS_OF, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Backfill the six daily feeds before a date, run each day that has arrivals from then on, and list the result."""
+    feeds = _daily_feeds(spark, data_dir, output_dir, run_at)
+    feeds.run(since - timedelta(days=1), backfill=True)
+    remaining = with_run_date(feeds.raw).where(F.col("run_date") >= since).select("run_date").distinct()
+    for (day,) in sorted(remaining.collect()):
+        feeds.run(day)
+    return feeds.inventory()
+
+
+def _daily_feeds(spark: SparkSession, data_dir: str, output_dir: str | None, run_at: datetime) -> DailyFeeds:
+    raw, settlements = read_tables(spark, data_dir, "raw_transactions", "settlements")
+    return DailyFeeds(raw, settlements, f"{output_folder(spark, output_dir)}/daily_feeds", run_at)

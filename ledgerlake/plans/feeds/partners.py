@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,9 +19,17 @@ from ledgerlake.functions.text import sha256_hex
 from ledgerlake.operators.expectations import flag_repeats
 from ledgerlake.operators.ranking import dedup_latest
 from ledgerlake.plans.silver import is_valid, with_merchant
+from ledgerlake.sources.files import exists, list_names
 from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.parallel import side_by_side
-from ledgerlake.sources.parquet import on_dates, overwrite_partitions, read_parquet, replace_dates
+from ledgerlake.sources.parquet import (
+    measured,
+    on_dates,
+    overwrite_partitions,
+    read_parquet,
+    replace_dates,
+    replace_table,
+)
 from ledgerlake.sources.sizing import clustered
 
 log = logging.getLogger(__name__)
@@ -76,33 +86,53 @@ def bad_rows(arrivals: DataFrame) -> DataFrame:
     return explained.where(F.col("quarantine_reason").isNotNull())
 
 
-def export_feeds(arrivals: DataFrame, merchants: DataFrame, salts: Mapping[str, str], output_dir: str) -> DataFrame:
-    """Write ``feeds/partner_id=<id>/run_date=<date>/`` for each ``run_date``, and return the feeds as stored.
+def export_feeds(
+    arrivals: DataFrame, merchants: DataFrame, salts: Mapping[str, str], output_dir: str, run_date: date | None = None
+) -> DataFrame:
+    """Write ``feeds/partner_id=<id>/run_date=<date>/`` for one or every ``run_date``, and return the feeds as stored.
 
     A date that fails ``check_runs`` gets no feed; it is logged in ``audit/`` and its bad rows go to ``quarantine/``.
+    A date that is run is replaced in all three folders and for every partner. So nothing of an earlier run stays with
+    a partner who has since lost a merchant or its salt.
     """
-    spark = arrivals.sparkSession
-    aborted = check_runs(arrivals).where(F.col("abort_reason").isNotNull())
+    spark, folder = arrivals.sparkSession, f"{output_dir}/feeds"
+    if run_date:
+        arrivals = arrivals.where(on_dates("run_date", [run_date]))
     mapped = partner_scope(merchants.select("merchant_id"), merchants, salts).select("partner_id").distinct()
-    aborted_runs, mapped_partners = side_by_side(spark, aborted.collect, mapped.collect)
+    runs, mapped_partners = side_by_side(spark, check_runs(arrivals).collect, mapped.collect)
     for partner in sorted(set(salts) - {row.partner_id for row in mapped_partners}):
         log.warning("partner %s has no merchants and gets no feed", partner)
 
+    days = [run_date] if run_date else [run.run_date for run in runs]
+    aborted_runs = [run for run in runs if run.abort_reason]
     is_aborted = on_dates("run_date", [run.run_date for run in aborted_runs])
     feeds = partner_feed(arrivals.where(~is_aborted), merchants, salts)
     side_by_side(
         spark,
-        lambda: overwrite_partitions(clustered(feeds, *FEED_LAYOUT), f"{output_dir}/feeds", *FEED_LAYOUT),
-        lambda: _record_aborted(aborted_runs, arrivals.where(is_aborted), output_dir),
+        lambda: _replace_feeds(feeds, folder, days),
+        lambda: _record_aborted(aborted_runs, arrivals.where(is_aborted), output_dir, days),
     )
-    return read_parquet(spark, f"{output_dir}/feeds", feeds.schema).where(~is_aborted)
-
-
-def _record_aborted(runs: Sequence[Row], their_arrivals: DataFrame, output_dir: str) -> None:
-    if not runs:
-        return
-    days = [run.run_date for run in runs]
-    log.error("no feeds for %s: too many repeated ids or missing merchants", ", ".join(map(str, sorted(days))))
-    audit = literal_rows(their_arrivals.sparkSession, runs, AUDIT_SCHEMA)
-    replace_dates(audit, f"{output_dir}/audit", "run_date", days)
-    replace_dates(bad_rows(their_arrivals), f"{output_dir}/quarantine", "run_date", days)
+    return read_parquet(spark, folder, feeds.schema)
+
+
+def _replace_feeds(feeds: DataFrame, folder: str, days: Collection[date]) -> None:
+    spark = feeds.sparkSession
+    partition = F.format_string("partner_id=%s/run_date=%s", "partner_id", F.col("run_date").cast("string"))
+    arranged, written = measured(clustered(feeds, *FEED_LAYOUT), F.collect_set(partition))
+    overwrite_partitions(arranged, folder, *FEED_LAYOUT)
+
+    due, fresh = {f"run_date={day}" for day in days}, set(written() or ())
+    for partner in list_names(spark, folder):
+        for day in due.intersection(list_names(spark, f"{folder}/{partner}")):
+            if f"{unquote(partner)}/{day}" not in fresh:
+                replace_table(feeds.drop(*FEED_LAYOUT).limit(0), f"{folder}/{partner}/{day}")
+
+
+def _record_aborted(runs: Sequence[Row], their_arrivals: DataFrame, output_dir: str, days: Collection[date]) -> None:
+    spark = their_arrivals.sparkSession
+    if runs:
+        named = ", ".join(sorted(str(run.run_date) for run in runs))
+        log.error("no feeds for %s: too many repeated ids or missing merchants", named)
+    if runs or exists(spark, f"{output_dir}/audit"):
+        replace_dates(literal_rows(spark, runs, AUDIT_SCHEMA), f"{output_dir}/audit", "run_date", days)
+        replace_dates(bad_rows(their_arrivals), f"{output_dir}/quarantine", "run_date", days)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,19 @@ from ledgerlake.functions.dates import time_literal
 from ledgerlake.functions.parsing import parse_amount
 from ledgerlake.operators import drift
 from ledgerlake.operators.reshape import nulls_for_empty
+from ledgerlake.operators.schema_change import SchemaHalt
 from ledgerlake.operators.text_scoring import classify_text
+from ledgerlake.operators.upsert import KeyedTable
 from ledgerlake.plans.monitoring import health, operations
-from ledgerlake.plans.monitoring.schema_load import load_evolving
+from ledgerlake.plans.monitoring.schema_load import load_evolving, merge_changing_batch
 from ledgerlake.plans.periods import LAST_MONTH_START
 from ledgerlake.plans.silver import CORE_COLUMNS, current_transactions, with_run_date
-from ledgerlake.sources.scratch import output_folder
+from ledgerlake.sources.files import require
+from ledgerlake.sources.scratch import materialize, output_folder
 from ledgerlake.sources.tables import SCHEMAS, read_as_stored, read_table, read_tables
+from ledgerlake.sources.text_files import MALFORMED, read_raw_csv
 
+LANDING_ORDER = ("landed_at", "line_id")
 CODE_COLUMNS = ("status", "currency", "payment_method", "merchant_id")
 
 
@@ -77,6 +83,30 @@ def evolve_table(
     return load_evolving(read_as_stored(spark, data_dir, table), StructType.fromDDL(expected or SCHEMAS[table]), folder)
 
 
+def merge_csv_batch(
+    spark: SparkSession, data_dir: str, *, table: str, batch_no: int, renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Merge one CSV batch of landed lines into a stored table across renamed and added columns, and return the table.
+
+    Each transaction keeps its last line, with that line's ``batch_no``. The drift report goes to ``<table>_drift/``. A
+    batch that has lost a column raises ``SchemaHalt``, and one with malformed lines ``ValueError``; both load nothing.
+    """
+    lines = materialize(read_raw_csv(spark, require(spark, data_dir)))
+    if malformed := lines.where(F.col(MALFORMED).isNotNull()).count():
+        raise ValueError(f"{malformed} malformed lines in {data_dir}")
+    landed_at = F.col("landed_at").cast("timestamp_ntz")
+    derived = {
+        "line_id": F.col("line_id").cast("bigint"),
+        "landed_at": landed_at,
+        "landed_on": landed_at.cast("date"),
+        "batch_no": F.lit(batch_no),
+    }
+    stored, report = KeyedTable(spark, table, ["transaction_id"], "landed_on"), f"{table}_drift/batch_{batch_no}.json"
+    if not merge_changing_batch(lines.drop(MALFORMED), stored, LANDING_ORDER, renames or {}, report, derived):
+        raise SchemaHalt(f"batch {batch_no} lacks required columns; see {report}")
+    return stored.read()
+
+
 def slo_alerts(
     spark: SparkSession,
     data_dir: str,

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.operators.schema_change import SchemaHalt, detect_drift, evolve_schema, overall_severity
-from ledgerlake.sources.files import write_json
+from ledgerlake.operators.upsert import KeyedTable
+from ledgerlake.sources.files import read_json, write_json
 from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.parquet import measured, replace_table
 
@@ -42,3 +44,38 @@ def load_evolving(arriving: DataFrame, expected: StructType, output_dir: str) ->
     changes = [(change.column_name, change.action) for change in drift] or [(None, None)]
     outcomes = [(name, action, severity, anomaly_rows.get(name), rows_written) for name, action in changes]
     return literal_rows(arriving.sparkSession, outcomes, OUTCOME_SCHEMA)
+
+
+def merge_changing_batch(
+    batch: DataFrame,
+    table: KeyedTable,
+    newest_by: Sequence[str],
+    renames: Mapping[str, str],
+    report_path: str,
+    derived: Mapping[str, Column] | None = None,
+) -> bool:
+    """Upsert a batch whose columns may have drifted, write its drift report, and tell whether it was loaded.
+
+    ``renames`` maps arriving names to stored ones. New columns join the table and are null in its earlier rows. A batch
+    that lacks a column of the table's very first batch is halted and changes nothing; one that only lacks a later
+    addition loads with nulls. ``derived`` columns are added to the batch, and take no part in the comparison.
+    """
+    spark, derived = batch.sparkSession, derived or {}
+    renamed = {old: new for old, new in renames.items() if old in batch.columns and new not in batch.columns}
+    arriving = batch.withColumnsRenamed(renamed)
+    required_path = f"{table.path}_required.json"
+    if table.exists():
+        required, known = read_json(spark, required_path)["columns"], table.read().columns
+    else:
+        required, known = [*table.keys, *newest_by], arriving.columns
+        write_json(spark, required_path, {"columns": arriving.columns})
+
+    added = [name for name in arriving.columns if name not in known]
+    removed = [name for name in required if name not in arriving.columns]
+    if not removed:
+        table.upsert(arriving.withColumns(dict(derived)), newest_by, replace_ties=False, add_columns=True)
+    severity = "BREAKING" if removed else "HIGH" if renamed else "LOW" if added else "NONE"
+    action = "HALT" if removed else "ADD_TO_SCHEMA" if added else "LOAD"
+    drift = {"added": added, "renamed": renamed, "removed": removed}
+    write_json(spark, report_path, {**drift, "severity": severity, "action": action})
+    return not removed

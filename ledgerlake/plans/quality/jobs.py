@@ -16,7 +16,7 @@ from ledgerlake.plans.periods import AS_OF
 from ledgerlake.plans.quality import rules
 from ledgerlake.plans.silver import CORE_COLUMNS, enrich_merchants, read_silver, with_run_date
 from ledgerlake.sources.files import write_json
-from ledgerlake.sources.scratch import output_folder, publish
+from ledgerlake.sources.scratch import output_folder, publish, publish_daily
 from ledgerlake.sources.tables import PARTNER_FIELDS, read_as_stored, read_table
 
 log = logging.getLogger(__name__)
@@ -36,13 +36,19 @@ def contract_scan(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    run_date: date | None = None,
     contract: str = "transactions_contract",
     strict: bool = False,
 ) -> DataFrame:
-    """Scan each day's arrivals against the data contract. With ``strict``, a failing check raises ``ChecksFailed``."""
+    """Scan each day's arrivals against the data contract. With ``strict``, a failing check raises ``ChecksFailed``.
+
+    With a run date, only that day is read, replaced and judged.
+    """
     arrivals = with_run_date(read_table(spark, data_dir, "raw_transactions"))
     results = table_checks.run_checks(arrivals, load_checks(contract), ["run_date"], MONEY_TOTAL)
-    return _record_checks(results, output_dir, "contract_scan", strict)
+    folder = f"{output_folder(spark, output_dir)}/contract_scan"
+    stored = publish_daily(results, folder, "results", "run_date", run_date)
+    return _judge_checks(stored.where(F.col("run_date") == run_date) if run_date else stored, folder, strict)
 
 
 def silver_table_checks(
@@ -57,7 +63,9 @@ def silver_table_checks(
     silver = enrich_merchants(
         read_silver(spark, data_dir).select(*CORE_COLUMNS), read_table(spark, data_dir, "merchants")
     )
-    results = _record_checks(table_checks.run_checks(silver, load_checks(checks)), output_dir, "silver_checks", strict)
+    folder = f"{output_folder(spark, output_dir)}/silver_checks"
+    stored = publish(table_checks.run_checks(silver, load_checks(checks)), folder, "results")
+    results = _judge_checks(stored, folder, strict)
     return results.select("check_name", "measured", F.when(F.col("passed"), "PASS").otherwise("FAIL").alias("outcome"))
 
 
@@ -71,11 +79,13 @@ def failed_row_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.select("check_name", "ingest_seq", "offending_rows", *rows.columns[1:])
 
 
-def quality_scorecard(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Score each day's arrivals on null rates, duplicates and schema match."""
+def quality_scorecard(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Score each day's arrivals on null rates, duplicates and schema match; with a run date, only that day's."""
     arrivals = with_run_date(read_as_stored(spark, data_dir, "raw_transactions"))
     scorecard = rules.quality_scorecard(arrivals, CORE_COLUMNS, key="transaction_id", by="run_date")
-    return publish(scorecard, output_dir, "data_quality_scorecard")
+    return publish_daily(scorecard, output_dir, "data_quality_scorecard", "run_date", run_date)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +144,12 @@ def code_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_distribution(read_table(spark, data_dir, "raw_transactions"), codes)
 
 
-def _record_checks(results: DataFrame, output_dir: str | None, name: str, strict: bool) -> DataFrame:
-    """Store check results with their totals, and only then signal a failure, so there is something to look at."""
-    folder = f"{output_folder(results.sparkSession, output_dir)}/{name}"
-    stored = publish(results, folder, "results")
+def _judge_checks(stored: DataFrame, folder: str, strict: bool) -> DataFrame:
+    """Write the totals of stored check results, and only then signal a failure, so there is something to look at."""
     totals = table_checks.check_totals(stored)
-    write_json(results.sparkSession, f"{folder}/totals.json", totals)
+    write_json(stored.sparkSession, f"{folder}/totals.json", totals)
     if totals["failed"]:
-        message = f"{name}: failing checks: {', '.join(totals['failed_checks'])}"
+        message = f"{folder.rpartition('/')[2]}: failing checks: {', '.join(totals['failed_checks'])}"
         if strict:
             raise table_checks.ChecksFailed(message)
         log.error(message)

@@ -2,11 +2,12 @@ import hashlib
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.plans.feeds import customers, finance, jobs, partners, risk
 from ledgerlake.plans.silver import with_run_date
-from tests.support import arrivals, by_key, march, rows, table
+from tests.support import arrivals, by_key, data_files, march, rows, table
 
 # Made-up salts for the tests.
 SALTS = {"P1": "first-salt", "P2": "second-salt", "P5": "unused-salt"}
@@ -98,6 +99,22 @@ def test_partners_get_their_own_masked_rows_and_a_dirty_day_is_quarantined(spark
     assert "partner P5 has no merchants" in caplog.text
 
 
+def test_a_rerun_leaves_no_stale_row_on_disk(spark, tmp_path):
+    def export(records, owner, salts=SALTS, run_date=march(1)):
+        raw = with_run_date(arrivals(spark, *records, {"ingestion_timestamp": datetime(2024, 3, 2)}))
+        merchants = table(spark, "merchants", {"merchant_id": "M1", "partner_ids": [owner]})
+        partners.export_feeds(raw, merchants, salts, str(tmp_path), run_date)
+        filled = (file for file in data_files(tmp_path) if pq.read_metadata(file).num_rows)
+        return {str(file.parent.relative_to(tmp_path)).replace("/run_date=2024-03-0", " day ") for file in filled}
+
+    other_day = "feeds/partner_id=P1 day 2"
+    assert export([{}], "P1", run_date=None) == {other_day, "feeds/partner_id=P1 day 1"}
+    assert export([{}], "P2") == {other_day, "feeds/partner_id=P2 day 1"}
+    assert export([{}, {"merchant_id": None}], "P2") == {other_day, "audit day 1", "quarantine day 1"}
+    assert export([{}], "P2") == {other_day, "feeds/partner_id=P2 day 1"}
+    assert export([{}], "P2", salts={"P1": SALTS["P1"]}) == {other_day}
+
+
 def test_real_feeds_are_never_written_with_the_demonstration_salts(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="secret"):
         jobs.partner_feed_export(spark, awkward_dir, output_dir=str(tmp_path))

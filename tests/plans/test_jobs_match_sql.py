@@ -58,6 +58,7 @@ STATEMENTS = {
     feeds.fee_analysis: feeds_sql.FEE_ANALYSIS,
     feeds.settlement_reconciliation: feeds_sql.SETTLEMENT_RECONCILIATION,
     feeds.settlement_exceptions: feeds_sql.SETTLEMENT_EXCEPTIONS,
+    feeds.daily_feeds_run: feeds_sql.DAILY_FEED_INVENTORY,
     feeds.partner_feed_export: feeds_sql.PARTNER_FEEDS,
     reports.semantic_measures: reports_sql.SEMANTIC_MEASURES,
     reports.failure_by_method: reports_sql.FAILURE_BY_METHOD,
