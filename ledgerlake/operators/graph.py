@@ -2,46 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.reshape import union_batches
+from ledgerlake.operators.joins import SALTS_PER_REDUCER, hot_key_test
 from ledgerlake.sources.parquet import measured, read_parquet, replace_table
 from ledgerlake.sources.scratch import materialize, scratch_folder
-from ledgerlake.sources.sizing import fits_broadcast
+from ledgerlake.sources.sizing import fits_broadcast, shuffle_partitions
 
 
-def reachable(edges: DataFrame, origins: DataFrame, stride: int = 4) -> DataFrame:
+def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every other ``node`` that each ``origin`` reaches, its least ``depth``, and whether a ``clear`` path exists.
 
     ``edges`` has ``source``, ``target`` and ``clear``; a path is clear when all its edges are. ``origins`` has
     one row per ``origin``. Nodes may be of any comparable type.
 
-    All origins advance together, ``stride`` levels per query, until the last of those levels holds nothing new.
-    So cycles end and there is no depth limit. A node is visited again only when a clear path to it turns up
-    after another kind. The levels of one query share a single shuffle or broadcast of the edges. They are written
+    All origins advance together, a level at a time, until a level holds nothing new. So cycles end and there is no
+    depth limit. A node is visited again only when a clear path to it turns up after another kind. Levels are written
     to the shared scratch folder, which keeps the plan short and limits what a lost executor can cost.
     """
     spark = edges.sparkSession
     visits = scratch_folder(spark, "visits")
-    edges = materialize(edges.groupBy("source", "target").agg(F.bool_or("clear").alias("clear_edge")))
-    if fits_broadcast(edges):
-        edges = F.broadcast(edges)
+    follow = edge_follower(materialize(edges.groupBy("source", "target").agg(F.bool_or("clear").alias("clear_edge"))))
     start = origins.select("origin", F.col("origin").alias("node"), F.lit(True).alias("clear"), F.lit(0).alias("depth"))
-    frontier = visited = replace_table(start, f"{visits}/up_to=0")
+    frontier = visited = replace_table(start, f"{visits}/level=0")
 
     same_visit = (F.col("found.origin") == F.col("seen.origin")) & (F.col("found.node") == F.col("seen.node"))
     nothing_new = same_visit & (F.col("seen.clear") | ~F.col("found.clear"))
-    for horizon in count(stride, stride):
-        news = _walk(frontier, edges, stride).alias("found").join(visited.alias("seen"), nothing_new, "left_anti")
-        at_horizon = F.col("depth") == horizon
-        news, frontier_size = measured(news, F.count_if(at_horizon))
-        frontier = replace_table(news, f"{visits}/up_to={horizon}").where(at_horizon)
-        visited = read_parquet(spark, visits, start.schema)
-        if not frontier_size():
+    still_clear = F.col("clear") & F.col("clear_edge")
+    for depth in count(1):
+        # Paths that meet are merged at once, so they never multiply.
+        arrivals = follow(frontier).groupBy("origin", F.col("target").alias("node"))
+        found = arrivals.agg(F.bool_or(still_clear).alias("clear"), F.lit(depth).alias("depth"))
+        news, size = measured(found.alias("found").join(visited.alias("seen"), nothing_new, "left_anti"), F.count("*"))
+        frontier = replace_table(news, f"{visits}/level={depth}")
+        if not size():
             break
+        visited = read_parquet(spark, visits, start.schema)
 
     return (
         visited.where(F.col("depth") > 0)
@@ -50,12 +50,20 @@ def reachable(edges: DataFrame, origins: DataFrame, stride: int = 4) -> DataFram
     )
 
 
-def _walk(frontier: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
-    """The visits within some steps of the frontier. Paths that meet are merged at once, so they never multiply."""
-    advanced = {"node": F.col("target"), "clear": F.col("clear") & F.col("clear_edge"), "depth": F.col("depth") + 1}
-    levels = []
-    for _ in range(steps):
-        followed = frontier.join(edges, F.col("node") == F.col("source"))
-        frontier = followed.withColumns(advanced).select("origin", *advanced).distinct()
-        levels.append(frontier)
-    return union_batches(levels).groupBy("origin", "node", "clear").agg(F.min("depth").alias("depth"))
+def edge_follower(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins rows to the stored edges whose ``source`` is their ``node``.
+
+    Edges that are proven few are broadcast. Otherwise the hubs are found once, and the edges of each are spread over
+    all reducers by their target; a row at a hub is copied to each.
+    """
+    at_source = F.col("node") == F.col("source")
+    if fits_broadcast(edges):
+        return lambda rows: rows.join(F.broadcast(edges), at_source)
+    is_hub = hot_key_test(edges.select(F.col("source").alias("node")), ["node"])
+    if is_hub is None:
+        return lambda rows: rows.join(edges, at_source)
+
+    salts = F.when(is_hub, SALTS_PER_REDUCER * shuffle_partitions(edges.sparkSession)).otherwise(1)
+    salted = edges.withColumnRenamed("source", "node").withColumn("_salt", F.pmod(F.hash("target"), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return lambda rows: rows.withColumn("_salt", every_salt).join(salted, ["node", "_salt"]).drop("_salt")

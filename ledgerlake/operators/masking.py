@@ -83,6 +83,13 @@ def mask_columns(rows: DataFrame, plan: Mapping[str, str], secret: str, identity
     return spread(rows).withColumns(digests).withColumns(masks).drop(*digests)
 
 
+def kept_text(masked: ColumnOrName, strategy: str) -> Column:
+    """The part of the original value that still shows in its mask; empty if none does."""
+    if strategy in ("last_four", "covered_last_four"):
+        return last_four(masked)
+    return _at_domain(as_column(masked)) if strategy == "keep_domain" else F.lit("")
+
+
 def _token(digest: Column) -> Column:
     return F.substring(digest, 1, TOKEN_HEX_DIGITS)
 

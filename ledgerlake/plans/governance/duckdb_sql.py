@@ -90,16 +90,27 @@ SELECT origin[1] AS origin_table, origin[2] AS origin_column, node[1] AS table_n
     min(depth) AS depth, bool_or(exposed) AS exposed
 FROM walk WHERE node <> origin GROUP BY ALL"""
 
-TABLE_CATALOGUE = r"""
-WITH ends AS (
-    SELECT lower(target_table) AS table_name, lower(target_column) AS column_name, transformation = 'sha256' AS hashed,
-        lower(source_table) AS source, NULL AS dependent
-    FROM lineage_edges
-    UNION ALL
-    SELECT lower(source_table), lower(source_column), false, NULL, lower(target_table) FROM lineage_edges)
+TABLE_CATALOGUE = rf"""
+WITH links AS (
+    SELECT lower(target_table) AS tt, lower(target_column) AS tc, lower(source_table) AS st, lower(source_column) AS sc
+    FROM lineage_edges),
+reached AS (
+    SELECT table_name, column_name, origin_column, exposed FROM ({PII_EXPOSURE})
+    UNION SELECT st, sc, sc, true FROM links WHERE contains(st, '.raw_') AND sc IN ('email', 'phone', 'pan_number')),
+personal AS (
+    SELECT table_name, column_name, 'column' AS entry, if(bool_or(exposed), 'exposed', 'hashed') AS personal_data
+    FROM reached GROUP BY ALL),
+tiers AS (
+    SELECT table_name, CASE WHEN bool_or(exposed AND origin_column = 'pan_number') THEN 'Restricted'
+        WHEN bool_or(exposed) THEN 'Confidential' ELSE 'Internal' END AS tier
+    FROM reached GROUP BY ALL),
+entries(table_name, entry, column_name, other_table, other_column) AS (
+    SELECT tt, 'column_source', tc, st, sc FROM links WHERE st IS NOT NULL AND sc IS NOT NULL
+    UNION SELECT tt, 'column', tc, NULL, NULL FROM links
+    UNION SELECT st, 'column', sc, NULL, NULL FROM links WHERE st IS NOT NULL AND sc IS NOT NULL
+    UNION SELECT tt, 'source_table', NULL, st, NULL FROM links WHERE st <> tt
+    UNION SELECT st, 'dependent_table', NULL, tt, NULL FROM links WHERE st <> tt)
 SELECT table_name, nullif(regexp_extract(table_name, '^([^.]+)\.[a-z]+_', 1), '') AS area,
-    nullif(regexp_extract(table_name, '^[^.]+\.([a-z]+)_', 1), '') AS layer,
-    count(DISTINCT column_name) AS column_count, count(DISTINCT column_name) FILTER (WHERE hashed) AS hashed_columns,
-    count(DISTINCT nullif(source, table_name)) AS source_tables,
-    count(DISTINCT nullif(dependent, table_name)) AS dependent_tables
-FROM ends WHERE table_name IS NOT NULL GROUP BY table_name"""
+    nullif(regexp_extract(table_name, '^[^.]+\.([a-z]+)_', 1), '') AS layer, coalesce(tier, 'Public') AS sensitivity,
+    entry, column_name, personal_data, other_table, other_column
+FROM entries LEFT JOIN personal USING (table_name, column_name, entry) LEFT JOIN tiers USING (table_name)"""

@@ -11,6 +11,7 @@ from ledgerlake.operators import pii
 from ledgerlake.operators.masking import email_domain, mask_columns
 from ledgerlake.operators.pii_context import contextual_pii
 from ledgerlake.plans.governance import lineage
+from ledgerlake.plans.governance.masked_copies import write_masked_copies
 from ledgerlake.plans.governance.sensitivity import write_sensitivity_report
 from ledgerlake.plans.secrets import secret_or_demo
 from ledgerlake.sources.parallel import side_by_side
@@ -96,6 +97,20 @@ def mask_pii(
     return publish(renamed, output_dir, "customers_masked")
 
 
+def mask_detected_pii(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tables: Sequence[str] = PERSONAL_TABLES,
+    secret: str | None = None,
+) -> DataFrame:
+    """Scan any tables for personal data, write copies with every column found masked, and list the masked cells."""
+    secret = secret_or_demo(secret, DEMO_SECRET, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/masked"
+    return write_masked_copies(_as_stored(spark, data_dir, tables), secret, folder)
+
+
 def lineage_impact(
     spark: SparkSession,
     data_dir: str,
@@ -113,7 +128,7 @@ def pii_lineage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_catalogue(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Catalogue every warehouse table with its layer, its columns, and how many tables it reads and feeds."""
+    """Catalogue every warehouse table: its columns and their sources, its personal data and its neighbours."""
     return publish(lineage.table_catalogue(read_table(spark, data_dir, "lineage_edges")), output_dir, "table_catalogue")
 
 

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import is_true, rows_of
+from ledgerlake.functions.columns import is_true, rows_of, translate_code
 from ledgerlake.functions.text import empty_to_null
 from ledgerlake.operators.graph import reachable
+from ledgerlake.operators.joins import lookup_join
+from ledgerlake.operators.pii import PII_TYPES, tier_rank
 from ledgerlake.sources.literals import literal_rows
+from ledgerlake.sources.scratch import materialize
 
 # The end of an edge that each direction starts from, and the end it leads to.
 DIRECTIONS = {"downstream": ("source", "target"), "upstream": ("target", "source")}
 TABLE_NAME_PATTERN = r"^([^.]+)\.([a-z]+)_"
+NODE = ["table_name", "column_name"]
+RAW_MARKER = ".raw_"
+# The names under which raw tables hold personal data, and the kind of identifier behind each.
+PERSONAL_COLUMNS = {"email": "email_address", "phone": "phone_number", "pan_number": "pan_number"}
 
 
 def lineage_impact(edges: DataFrame, downstream_of: tuple[str, str], upstream_of: tuple[str, str]) -> DataFrame:
@@ -36,8 +43,8 @@ def lineage_impact(edges: DataFrame, downstream_of: tuple[str, str], upstream_of
 
 def pii_exposure(
     edges: DataFrame,
-    personal_columns: Sequence[str] = ("email", "phone", "pan_number"),
-    raw_marker: str = ".raw_",
+    personal_columns: Sequence[str] = tuple(PERSONAL_COLUMNS),
+    raw_marker: str = RAW_MARKER,
     hashing: Sequence[str] = ("sha256",),
 ) -> DataFrame:
     """Where each personal column of a raw table arrives, and whether it is ``exposed``: unhashed on some path."""
@@ -46,8 +53,7 @@ def pii_exposure(
         _node("target").alias("target"),
         (~is_true(F.col("transformation").isin(list(hashing)))).alias("clear"),
     )
-    is_raw = F.col("source.table_name").contains(raw_marker)
-    is_origin = is_raw & F.col("source.column_name").isin(list(personal_columns))
+    is_origin = _is_raw_personal(F.col("source"), personal_columns, raw_marker)
     origins = links.where(is_origin).select(F.col("source").alias("origin")).distinct()
     return reachable(links, origins).select(
         F.col("origin.table_name").alias("origin_table"),
@@ -58,34 +64,61 @@ def pii_exposure(
     )
 
 
-def table_catalogue(edges: DataFrame, hashing: Sequence[str] = ("sha256",)) -> DataFrame:
-    """Per table of the lineage: its area and layer, its columns, and how many tables it reads and feeds.
+def table_catalogue(edges: DataFrame) -> DataFrame:
+    """The governance catalogue: one row per table and fact about it, so that even a hub's entry is no huge list.
 
-    Tables are named ``area.layer_name``. Neighbours are counted and not listed, since a shared source may feed
-    every other table. A table is not its own neighbour.
+    ``entry`` says what a row names: a ``column``, a ``source_table``, a ``dependent_table``, or a ``column_source``
+    that a column is computed from. A column that personal data reaches has ``personal_data`` of ``exposed`` or
+    ``hashed``. Each row repeats its table's ``area`` and ``layer``, from the name ``area.layer_name``, and its
+    ``sensitivity``: that of the most sensitive identifier exposed in it, or Internal if all of them are hashed.
     """
-    source, target = F.lower("source_table"), F.lower("target_table")
-    hashed = is_true(F.col("transformation").isin(list(hashing)))
-    ends = [
-        {"table_name": target, "column": F.lower("target_column"), "other": source, "reads": True, "hashed": hashed},
-        {"table_name": source, "column": F.lower("source_column"), "other": target, "reads": False, "hashed": False},
-    ]
-    neighbour = F.when(F.col("other") != F.col("table_name"), F.col("other"))
-    return (
-        edges.select(rows_of(ends))
-        .where(F.col("table_name").isNotNull())
-        .groupBy("table_name")
-        .agg(
-            empty_to_null(F.regexp_extract("table_name", TABLE_NAME_PATTERN, 1)).alias("area"),
-            empty_to_null(F.regexp_extract("table_name", TABLE_NAME_PATTERN, 2)).alias("layer"),
-            F.count_distinct("column").alias("column_count"),
-            F.count_distinct(F.when(F.col("hashed"), F.col("column"))).alias("hashed_columns"),
-            F.count_distinct(F.when(F.col("reads"), neighbour)).alias("source_tables"),
-            F.count_distinct(F.when(~F.col("reads"), neighbour)).alias("dependent_tables"),
-        )
+    source, target = _node("source"), _node("target")
+    nothing = F.lit(None).cast("string")
+
+    def entry(kind: str, ours: Column, column: bool = False, theirs: Column | None = None) -> dict[str, object]:
+        return {
+            "table_name": ours.table_name,
+            "entry": kind,
+            "column_name": ours.column_name if column else nothing,
+            "other_table": nothing if theirs is None else theirs.table_name,
+            "other_column": theirs.column_name if column and theirs is not None else nothing,
+        }
+
+    columns = edges.select(rows_of([entry("column", target, True), entry("column", source, True)]))
+    lineage = _known(edges).select(rows_of([entry("column_source", target, True, source)]))
+    links = [entry("source_table", target, theirs=source), entry("dependent_table", source, theirs=target)]
+    neighbours = edges.where(source.table_name != target.table_name).select(rows_of(links))
+
+    personal = materialize(_personal_columns(edges))
+    columns = columns.dropna(subset=NODE).distinct().join(personal.drop("sensitivity"), NODE, "left")
+    entries = columns.unionByName(lineage.union(neighbours).distinct(), allowMissingColumns=True)
+    tiers = personal.groupBy("table_name").agg(F.max_by("sensitivity", tier_rank("sensitivity")).alias("sensitivity"))
+    return lookup_join(entries, tiers, ["table_name"]).select(
+        "table_name",
+        empty_to_null(F.regexp_extract("table_name", TABLE_NAME_PATTERN, 1)).alias("area"),
+        empty_to_null(F.regexp_extract("table_name", TABLE_NAME_PATTERN, 2)).alias("layer"),
+        F.coalesce("sensitivity", F.lit("Public")).alias("sensitivity"),
+        *["entry", "column_name", "personal_data", "other_table", "other_column"],
+    )
+
+
+def _personal_columns(edges: DataFrame) -> DataFrame:
+    """The raw personal columns and all that they reach, with their ``personal_data`` state and ``sensitivity``."""
+    raw = _known(edges).select(_node("source").alias("node")).where(_is_raw_personal(F.col("node"))).select("node.*")
+    origins = raw.withColumns({"origin_column": F.col("column_name"), "exposed": F.lit(True)})
+    tiers = {column: PII_TYPES[kind].sensitivity for column, kind in PERSONAL_COLUMNS.items()}
+    sensitivity = F.when(F.col("exposed"), translate_code("origin_column", tiers)).otherwise("Internal")
+    reached = pii_exposure(edges).select(*origins.columns).union(origins).withColumn("sensitivity", sensitivity)
+    return reached.groupBy(*NODE).agg(
+        F.when(F.bool_or("exposed"), "exposed").otherwise("hashed").alias("personal_data"),
+        F.max_by("sensitivity", tier_rank("sensitivity")).alias("sensitivity"),
     )
 
 
+def _is_raw_personal(node: Column, names: Collection[str] = PERSONAL_COLUMNS, marker: str = RAW_MARKER) -> Column:
+    return node.table_name.contains(marker) & node.column_name.isin(list(names))
+
+
 def _known(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source_table").isNotNull() & F.col("source_column").isNotNull())
 

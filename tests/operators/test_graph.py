@@ -1,8 +1,9 @@
 import random
 
-import pytest
+from pyspark.sql import functions as F
 
-from ledgerlake.operators.graph import reachable
+from ledgerlake.operators.graph import edge_follower, reachable
+from ledgerlake.session import overridden
 from ledgerlake.sources.literals import literal_rows
 from tests.support import in_order, rows
 
@@ -16,13 +17,12 @@ def depths_from(origin, edges):
     return depths
 
 
-def search(spark, edges, origins, **options):
+def search(spark, edges, origins):
     edge_table = literal_rows(spark, edges, "source int, target int, clear boolean")
-    return rows(reachable(edge_table, literal_rows(spark, [[origin] for origin in origins], "origin int"), **options))
+    return rows(reachable(edge_table, literal_rows(spark, [[origin] for origin in origins], "origin int")))
 
 
-@pytest.mark.parametrize("stride", [1, 4])
-def test_search_equals_a_plain_one_on_a_graph_with_cycles(any_size, spark, stride):
+def test_search_equals_a_plain_one_on_a_graph_with_cycles(any_size, spark):
     draw = random.Random(5)
     edges = [(draw.randrange(25), draw.randrange(25), draw.random() < 0.6) for _ in range(70)]
     origins = [0, 1, 2, 99]
@@ -32,7 +32,7 @@ def test_search_equals_a_plain_one_on_a_graph_with_cycles(any_size, spark, strid
         for node, depth in depths_from(origin, edges).items()
         if node != origin
     ]
-    assert search(spark, edges, origins, stride=stride) == in_order(expected)
+    assert search(spark, edges, origins) == in_order(expected)
 
 
 def test_a_long_clear_detour_is_found_after_a_short_blocked_path(spark):
@@ -40,3 +40,13 @@ def test_a_long_clear_detour_is_found_after_a_short_blocked_path(spark):
     found = search(spark, [(0, 9, False), *detour, (9, 10, True), (10, 10, True)], [0])
     assert {(0, 8, 8, True), (0, 9, 1, True), (0, 10, 2, True)} <= set(found)
     assert len(found) == 10
+
+
+def test_the_edges_of_a_hub_are_spread_over_all_tasks(as_if_huge, spark):
+    source = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    edges = spark.range(3000).select(source.alias("source"), F.col("id").alias("target"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
+        followed = edge_follower(edges)(spark.range(1).toDF("node"))
+        per_task = [count for _, count in followed.groupBy(F.spark_partition_id()).count().collect()]
+    assert (sum(per_task), len(per_task)) == (1000, 8)
+    assert max(per_task) < 250

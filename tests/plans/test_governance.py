@@ -2,8 +2,9 @@ import pytest
 
 from ledgerlake.operators.pii import LOAD_RESTRICTIONS
 from ledgerlake.plans.governance import jobs
+from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.tables import read_table
-from tests.support import json_records, rows, sample_tables
+from tests.support import json_records, rows, sample_tables, stored_tables, table
 
 # A made-up secret for the tests.
 SECRET = "test-secret"
@@ -47,3 +48,40 @@ def test_context_reveals_addresses_and_cryptic_contact_columns_but_not_business_
     findings = jobs.contextual_pii_detection(spark, sample_tables("sf0.01"))
     personal = {name for (name,) in rows(findings.where("is_pii"), "column_name")}
     assert personal == {"home_address", "rep_mob", "date_of_birth", *jobs.CUSTOMER_MASKS}
+
+
+def test_whatever_the_scan_finds_is_masked_in_any_table(spark, tmp_path):
+    # Made-up contact details.
+    records = [(1, "+919876543210", "a@example.org", "kept"), (2, "ask 12", "nobody", None), (3, None, None, "kept")]
+    contacts = literal_rows(spark, records, "id int, c1 string, c2 string, note string")
+    tables = {"contacts": contacts, "again": contacts.select("id", "c2"), "plain": contacts.select("note")}
+    folder = stored_tables(tmp_path, **tables)
+    cells = jobs.mask_detected_pii(spark, folder, output_dir=f"{tmp_path}/out", tables=list(tables), secret=SECRET)
+
+    phones = rows(cells.where("column_name = 'c1'"), "kept_text", "masked_value")
+    assert phones == [("12", "XXXXXX12"), ("3210", "XXXXXX3210")]
+    emails = rows(cells.where("pii_type = 'email_address'").drop("table_name").distinct(), "kept_text", "masked_value")
+    assert [(kept, masked[32:]) for kept, masked in emails] == [("", ""), ("@example.org", "@example.org")]
+    copy = spark.read.parquet(f"{tmp_path}/out/masked/tables/contacts")
+    assert rows(copy.where("id = 3")) == records[2:]
+    assert rows(copy, "id", "note") == rows(contacts, "id", "note")
+
+
+def test_the_catalogue_names_columns_neighbours_and_personal_data(spark, tmp_path):
+    names = ("source_table", "source_column", "target_table", "target_column", "transformation")
+    edges = [
+        ("CRM.RAW_USERS", "EMAIL", "crm.stg_users", "mail", "trim"),
+        ("crm.stg_users", "mail", "crm.dim_users", "mail_hash", "sha256"),
+        (None, None, "crm.stg_users", "one", "constant"),
+    ]
+    lineage = table(spark, "lineage_edges", *[dict(zip(names, edge, strict=True)) for edge in edges * 2])
+    catalogue = jobs.table_catalogue(spark, stored_tables(tmp_path, lineage_edges=lineage))
+    assert [row[4:] for row in rows(catalogue.where("layer = 'stg'"))] == [
+        ("column", "mail", "exposed", None, None),
+        ("column", "one", None, None, None),
+        ("column_source", "mail", None, "crm.raw_users", "email"),
+        ("dependent_table", None, None, "crm.dim_users", None),
+        ("source_table", None, None, "crm.raw_users", None),
+    ]
+    tiers = dict(rows(catalogue, "layer", "sensitivity"))
+    assert tiers == {"raw": "Confidential", "stg": "Confidential", "dim": "Internal"}
