@@ -6,12 +6,17 @@ is generated rather than extracted, hand a model to ``text_scoring.batch_score``
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Mapping, Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import ColumnOrName, as_column
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.ranking import top_k
+from ledgerlake.operators.text_scoring import batch_score
 from ledgerlake.sources.scratch import materialize
 
 # English words that say nothing about what a text is about.
@@ -19,32 +24,47 @@ STOP_WORDS = """a all an and are as at be been but by came come could did do for
     it me my of on or our so that the then there they this to too us very was we were what when where which who why
     will with""".split()
 NEGATIONS = "not|no|never"
-# A sentence ends at a line break or at punctuation, but not at the point in a number.
-SENTENCE_BREAK = r"(?:[!?;\r\n]|\.(?!\d))++"
+# A clause ends at a line break, a dash, a bracket, "but" or punctuation, though not inside a number.
+CLAUSE_BREAK = r"(?:[!?;()\r\n—]|[.,:](?!\d)|\s[-–]\s|(?i:\bbut\b))++"
+# The options in a question such as "Was it late, early or on time?".
+ALTERNATIVES = r"((?:\p{L}+, )*\p{L}+,? or .*)"
 # So many imagined texts at the chance rate keep a word seen once or twice from looking related to a phrase.
 PRIOR_TEXTS = 5
 
+# Each meaning, as one word, with the other words that have it.
+Synonyms = Mapping[str, Sequence[str]]
+
+
+def content_words(text: ColumnOrName, synonyms: Synonyms | None = None) -> Column:
+    """The distinct lower-case words of any script but the stop words. "not fresh" is one word, unlike "fresh".
 
-def content_words(text: ColumnOrName) -> Column:
-    """The distinct lower-case words of any script but the stop words. "not fresh" is one word, unlike "fresh"."""
+    A word that ``synonyms`` lists is replaced by the word that it is listed under.
+    """
     negated = F.regexp_replace(F.lower(as_column(text)), rf"\b(?:{NEGATIONS}) ++", "not_")
-    return F.array_except(F.regexp_extract_all(negated, F.lit(r"[\p{L}\p{M}_]+"), 0), F.lit(STOP_WORDS))
+    words = F.regexp_extract_all(negated, F.lit(r"[\p{L}\p{M}_]+"), 0)
+    if synonyms:
+        plain = {word: meaning for meaning, listed in synonyms.items() for word in listed}
+        meanings = plain | {f"not_{word}": f"not_{meaning}" for word, meaning in plain.items()}
+        meaning_of = F.from_json(F.lit(json.dumps(meanings)), "map<string, string>")
+        words = F.transform(words, lambda word: F.coalesce(meaning_of[word], word))
+    return F.array_except(words, F.lit(STOP_WORDS))
 
 
-def search_texts(rows: DataFrame, column: str, phrase: str, k: int = 10, expansion: float = 0.5) -> DataFrame:
-    """The k texts closest to a phrase by cosine ``similarity``; texts with the same words are ``occurrences`` of one.
+def search_texts(
+    rows: DataFrame, column: str, phrase: str, k: int = 10, expansion: float = 0.5, synonyms: Synonyms | None = None
+) -> DataFrame:
+    """The k rows whose texts are closest to a phrase, with their ``place`` and cosine ``similarity``.
 
-    Texts are vectors of inverse document frequencies. The phrase is widened by relevance feedback: a word that
-    occurs with the phrase's words more often than chance joins it, at up to ``expansion`` of a full weight.
-    A text can therefore be found without sharing a word with the phrase.
+    Texts are vectors of inverse document frequencies, in which synonyms are one word. The phrase is widened by
+    relevance feedback: a word that occurs with the phrase's words more often than chance joins it, at up to
+    ``expansion`` of a full weight. A text can therefore be found without sharing a word with the phrase. Each set of
+    words is scored once, and ties go by the rows' own columns.
     """
-    texts = materialize(
-        rows.where(F.col(column).isNotNull())
-        .groupBy(F.sort_array(content_words(column)).alias("_words"))
-        .agg(F.max(column).alias(column), F.count("*").alias("occurrences"))
-        .withColumn("_text", F.md5(column))
-    )
-    vocabulary = materialize(_word_weights(texts, phrase, expansion))
+    words = F.sort_array(content_words(column, synonyms))
+    worded = rows.where(F.col(column).isNotNull()).withColumn("_words", words)
+    worded = materialize(worded.withColumn("_text", F.md5(F.array_join("_words", " "))))
+    texts = worded.select("_text", "_words").distinct()
+    vocabulary = materialize(_word_weights(texts, content_words(F.lit(phrase), synonyms), expansion))
     phrase_length = vocabulary.agg(F.sqrt(F.sum(F.pow("wanted", 2)))).scalar()
     projection = F.sum(F.col("idf") * F.col("wanted")) / F.sqrt(F.sum(F.pow("idf", 2)))
     scores = (
@@ -54,49 +74,68 @@ def search_texts(rows: DataFrame, column: str, phrase: str, k: int = 10, expansi
         .where(F.col("projection") > 0)
         .select("_text", F.round(F.col("projection") / phrase_length, 9).alias("similarity"))
     )
-    found = texts.join(scores, "_text").select(column, "occurrences", "similarity")
-    return top_k(found, k, F.desc("similarity"), F.desc("occurrences"), F.asc(column))
+    return _closest(lookup_join(worded, scores, ["_text"], "inner"), rows.columns, k)
+
 
+def search_by_embedding(
+    rows: DataFrame, column: str, phrase: str, embed: Callable[[str], Sequence[float]], k: int = 10
+) -> DataFrame:
+    """Like ``search_texts``, by the cosine of the caller's vectors. A text that ``embed`` fails on is not found."""
+    wanted = np.asarray(embed(phrase), float)
 
-def summarize_and_answer(rows: DataFrame, column: str, question: str) -> DataFrame:
-    """Add each text's ``summary`` and its ``answer`` to a question; both are sentences taken from the text.
+    def similarity(text: str) -> float | None:
+        vector = np.asarray(embed(text), float)
+        lengths = np.linalg.norm(vector) * np.linalg.norm(wanted)
+        return float(vector @ wanted / lengths) if lengths > 0 else None
 
-    The summary is the sentence whose words occur, on average, in the most texts (after SumBasic; Nenkova
-    and Vanderwende, 2005). The answer is the sentence that shares most words with the question, or null if
-    none does. Ties go to the earlier sentence.
+    scored = batch_score(rows, column, similarity, "double").withColumnRenamed("result", "similarity")
+    return _closest(scored.dropna(subset="similarity"), rows.columns, k)
+
+
+def summarize_and_answer(rows: DataFrame, column: str, question: str, synonyms: Synonyms | None = None) -> DataFrame:
+    """Add each text's ``summary`` and its ``answer`` to a question; both are clauses taken from the text.
+
+    The summary is the clause whose words occur, on average, in the most texts (after SumBasic; Nenkova and
+    Vanderwende, 2005). A clause answers a question with alternatives if it names one of them, and any other question
+    if it has more than half of its words. The answer is the one of those that shares most words with the question, or
+    null if there is none. Ties go to the earlier clause.
     """
-    sentences = materialize(
+    clauses = materialize(
         rows.select(column)
         .distinct()
-        .select(
-            F.md5(column).alias("_text"), F.posexplode(F.split(column, SENTENCE_BREAK)).alias("position", "sentence")
-        )
-        .withColumns({"sentence": F.trim("sentence"), "words": content_words("sentence")})
-        .where(F.col("sentence") != "")
+        .select(F.md5(column).alias("_text"), F.posexplode(F.split(column, CLAUSE_BREAK)).alias("position", "clause"))
+        .withColumns({"clause": F.trim("clause"), "words": content_words("clause", synonyms)})
+        .where(F.col("clause") != "")
     )
-    postings = sentences.select("_text", "position", F.explode("words").alias("word"))
+    postings = clauses.select("_text", "position", F.explode("words").alias("word"))
     usage = postings.groupBy("word").agg(F.count_distinct("_text").alias("texts"))
     salience = (
         lookup_join(postings, usage, ["word"], "inner")
         .groupBy("_text", "position")
         .agg(F.avg("texts").alias("salience"))
     )
-    overlap = F.size(F.array_intersect("words", content_words(F.lit(question))))
+    asked = content_words(F.lit(question), synonyms)
+    options = content_words(F.regexp_extract(F.lit(question), ALTERNATIVES, 1), synonyms)
+    overlap = F.size(F.array_intersect("words", asked))
+    answers = F.when(F.size(options) > 0, F.arrays_overlap("words", options)).otherwise(2 * overlap > F.size(asked))
     earlier = -F.col("position")
     extracts = (
-        sentences.join(salience, ["_text", "position"], "left")
+        clauses.join(salience, ["_text", "position"], "left")
         .groupBy("_text")
         .agg(
-            F.max_by("sentence", F.struct("salience", earlier)).alias("summary"),
-            F.max_by("sentence", F.when(overlap > 0, F.struct(overlap, earlier))).alias("answer"),
+            F.max_by("clause", F.struct("salience", earlier)).alias("summary"),
+            F.max_by("clause", F.when(answers, F.struct(overlap, earlier))).alias("answer"),
         )
     )
     return lookup_join(rows.withColumn("_text", F.md5(column)), extracts, ["_text"]).drop("_text")
 
 
-def _word_weights(texts: DataFrame, phrase: str, expansion: float) -> DataFrame:
-    """Per ``word``: its ``idf``, and how much it is ``wanted`` by the phrase once that has been widened."""
-    asked = content_words(F.lit(phrase))
+def _closest(scored: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+    return top_k(scored.select(*columns, "similarity"), k, F.desc("similarity"), *map(F.asc_nulls_last, columns))
+
+
+def _word_weights(texts: DataFrame, asked: Column, expansion: float) -> DataFrame:
+    """Per ``word``: its ``idf``, and how much it is ``wanted`` once the words that were asked for are widened."""
     on_topic = F.arrays_overlap("_words", asked)
     corpus = texts.agg(F.struct(F.count("*").alias("texts"), F.avg(on_topic.cast("int")).alias("topic_share"))).scalar()
     idf = F.log1p(F.col("corpus.texts") / F.col("texts"))

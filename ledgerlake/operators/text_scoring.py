@@ -53,15 +53,17 @@ def classify_text(
 def batch_score(rows: DataFrame, column: str, model: Callable[[str], object], result_type: str = "string") -> DataFrame:
     """Add the ``result`` of the caller's model for each non-null text, or the ``error`` it raised.
 
+    An answer that is not of the result type is that text's error too.
+
     The model is taken to be the expensive part. It sees each distinct text once, spread over all
     cores, and its answers are stored before they are joined back, so no later action calls it again.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def attempt(text: str) -> tuple[object, str | None]:
+        def attempt(text: str) -> tuple[pa.Scalar | None, str | None]:
             try:
-                return model(text), None
+                return pa.scalar(model(text), arrow_type), None
             except Exception as error:
                 return None, str(error) or type(error).__name__
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from ledgerlake.functions.dates import in_last_days
 from ledgerlake.functions.numeric import exact
 from ledgerlake.operators.ranking import top_k
 from ledgerlake.plans.measures import measure_query
+from ledgerlake.plans.periods import AS_OF
 from ledgerlake.plans.reports.audit import Refused, audited
 from ledgerlake.plans.silver import MERCHANT_DETAILS, with_merchant
 
@@ -41,6 +42,7 @@ GROUPING_PHRASES = {
     "customer_id": r"customers?",
     "status": r"status(es)?",
     "month": r"monthly|months?",
+    "year": r"yearly|years?",
     "transaction_date": r"daily|days?|dates?",
 }
 FILTER_PHRASES = {
@@ -54,9 +56,9 @@ FILTER_PHRASES = {
     },
 }
 MONTHS = "january february march april may june july august september october november december".split()
-FILLER = """a across all an and are by compare did do does each earned every for generated give had has have in is list
+FILLER = """a across all an and are by did do does each earned every for generated give had has have in is list
     made me of orders our overall payment payments per s show system the there total transaction transactions trend
-    was we were what which with""".split()
+    versus vs was we were what which with""".split()
 
 
 @dataclass(frozen=True)
@@ -90,8 +92,11 @@ class _Unread:
         return found and float(found[1].replace(",", ""))
 
 
-def read_question(question: str) -> Reading:
-    """Match a question against the vocabulary; raises ``Refused`` unless all of it is understood."""
+def read_question(question: str, as_of: date = AS_OF) -> Reading:
+    """Match a question against the vocabulary; raises ``Refused`` unless all of it is understood.
+
+    Several values of one column are shown side by side, unless the question asks for them combined.
+    """
     words = _Unread(question)
     if words.take("(payments|transactions|orders)( of| were| are)? (above|over|more|below|under|less)"):
         raise Refused("a threshold applies to the measure of a group, not to single payments")
@@ -99,13 +104,20 @@ def read_question(question: str) -> Reading:
     words.take(rf"(across|over|of|for) all ({'|'.join(GROUPING_PHRASES.values())})")
     top, ascending = _read_ranking(words)
     recent = words.take(r"last ([1-9]\d{0,3}) days")
+    above = words.take_number_after("above|over|more than")
+    below = words.take_number_after("below|under|less than|fewer than")
+    measures, filters = _read_measures(words), _read_filters(words, as_of)
+    by = [name for name, phrase in GROUPING_PHRASES.items() if words.take(phrase)]
+    comparing = words.take("compared? (to|with)|compare|comparison|versus|vs")
+    if not words.take("combined|together"):
+        by += [name for name, values in filters.items() if len(values) > 1 and name not in by]
     reading = Reading(
-        measures=_read_measures(words),
-        by=[name for name, phrase in GROUPING_PHRASES.items() if words.take(phrase)],
-        filters=_read_filters(words),
+        measures=measures,
+        by=by,
+        filters=filters,
         last_days=recent and int(recent[1]),
-        above=words.take_number_after("above|over|more than"),
-        below=words.take_number_after("below|under|less than|fewer than"),
+        above=above,
+        below=below,
         top=top,
         ascending=ascending,
     )
@@ -113,6 +125,8 @@ def read_question(question: str) -> Reading:
         raise Refused(f"words not understood: {', '.join(unknown)}")
     if not reading.measures:
         raise Refused("the question names no measure")
+    if comparing and not by and len(measures) == 1:
+        raise Refused("a comparison needs several measures, or several values of one column")
     picks_groups = any(limit is not None for limit in (reading.above, reading.below, reading.top))
     if picks_groups and (not reading.by or len(reading.measures) > 1):
         raise Refused("a ranking or a threshold needs one measure, and something to compare by it")
@@ -122,7 +136,7 @@ def read_question(question: str) -> Reading:
 def answer(silver: DataFrame, merchants: DataFrame, reading: Reading, as_of: date) -> DataFrame:
     """The measures that a reading asks for. A row per merchant or customer leaves out the payments that have none."""
     month = F.col("transaction_date").cast("string").substr(1, 7)
-    rows = silver.withColumns({"status": F.upper("status"), "month": month})
+    rows = silver.withColumns({"status": F.upper("status"), "month": month, "year": month.substr(1, 4)})
     if details := [name for name in reading.by if name in MERCHANT_DETAILS]:
         rows = with_merchant(rows, merchants, *details, how="inner")
     if "customer_id" in reading.by:
@@ -148,7 +162,7 @@ def ask(silver: DataFrame, merchants: DataFrame, question: str, as_of: date, aud
     request: dict[str, object] = {"question": question, "as_of": as_of}
 
     def read_and_answer() -> DataFrame:
-        reading = read_question(question)
+        reading = read_question(question, as_of)
         request["reading"] = asdict(reading)
         return answer(silver, merchants, reading, as_of)
 
@@ -160,14 +174,23 @@ def _read_measures(words: _Unread) -> list[str]:
     return named or (["total_txns"] if words.take("transactions|payments") else [])
 
 
-def _read_filters(words: _Unread) -> dict[str, list[str]]:
-    filters = {}
-    for column, phrases in FILTER_PHRASES.items():
-        if codes := [code for code, phrase in phrases.items() if words.take(phrase)]:
-            filters[column] = codes
-    if month := words.take(rf"({'|'.join(MONTHS)}) (\d{{4}})"):
-        filters["month"] = [f"{month[2]}-{MONTHS.index(month[1]) + 1:02d}"]
-    return filters
+def _read_filters(words: _Unread, as_of: date) -> dict[str, list[str]]:
+    month_before = as_of.replace(day=1) - timedelta(days=1)
+    relative = {
+        "month": {f"{as_of:%Y-%m}": "this month", f"{month_before:%Y-%m}": "(last|previous) month"},
+        "year": {str(as_of.year): "this year", str(as_of.year - 1): "(last|previous) year"},
+    }
+    filters = {
+        column: [code for code, phrase in phrases.items() if words.take(phrase)]
+        for column, phrases in {**FILTER_PHRASES, **relative}.items()
+    }
+    while month := words.take(rf"({'|'.join(MONTHS)}) (\d{{4}})"):
+        filters["month"].append(f"{month[2]}-{MONTHS.index(month[1]) + 1:02d}")
+    while year := words.take(r"(19|20)\d\d"):
+        filters["year"].append(year[0])
+    if filters["month"] and filters["year"]:
+        raise Refused("a question may name months or years, but not both")
+    return {column: codes for column, codes in filters.items() if codes}
 
 
 def _read_ranking(words: _Unread) -> tuple[int | None, bool]:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.config import load_config
-from ledgerlake.operators.text_retrieval import search_texts, summarize_and_answer
+from ledgerlake.operators.text_retrieval import search_by_embedding, search_texts, summarize_and_answer
 from ledgerlake.operators.text_scoring import batch_score, generate_columns, text_sentiment
 from ledgerlake.plans.text import decisions
 from ledgerlake.plans.warehouse.delivery import stage_ratings
@@ -51,17 +51,18 @@ def generative_text_columns(
     data_dir: str,
     *,
     question: str = "Was the rider late, early or quick?",
+    synonyms: str = "comment_synonyms",
     language: str = "Hindi",
     model: Callable[[str], str] | None = None,
 ) -> DataFrame:
     """Summarise every comment and answer a question from it.
 
-    Without a language model, both are sentences in the customer's own words. With one they are generated, and the
+    Without a language model, both are clauses in the customer's own words. With one they are generated, and the
     comment is also translated into the given language.
     """
     comments = _comments(spark, data_dir)
     if model is None:
-        return summarize_and_answer(comments, "user_comment", question)
+        return summarize_and_answer(comments, "user_comment", question, load_config(synonyms))
     prompts = {
         "summary": "Summarise this customer comment in one sentence.",
         "answer": f"Answer from this customer comment alone: {question}",
@@ -71,10 +72,22 @@ def generative_text_columns(
 
 
 def semantic_text_search(
-    spark: SparkSession, data_dir: str, *, phrase: str = "the food came cold and late"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    phrase: str = "the food came cold and late",
+    k: int = 10,
+    synonyms: str = "comment_synonyms",
+    embed: Callable[[str], Sequence[float]] | None = None,
 ) -> DataFrame:
-    """Find the ten comments closest in meaning to a phrase."""
-    return search_texts(_comments(spark, data_dir), "user_comment", phrase)
+    """Find the k comments closest in meaning to a phrase, each with its order and rating.
+
+    Meaning comes from a list of synonyms and from the words that comments use together, or from the caller's ``embed``.
+    """
+    comments = _comments(spark, data_dir)
+    if embed:
+        return search_by_embedding(comments, "user_comment", phrase, embed, k)
+    return search_texts(comments, "user_comment", phrase, k, synonyms=load_config(synonyms))
 
 
 def _comments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,8 +76,8 @@ def test_without_expansion_search_is_plain_cosine_similarity(spark):
         if own & asked
     }
     found = search_texts(texts(spark, *corpus, "cold soup", None), "text", "It was cold and late", expansion=0)
-    assert by_key(found, "text", "similarity") == pytest.approx(expected)
-    assert by_key(found, "text", "occurrences")["cold soup"] == 2
+    assert dict(rows(found, "text", "similarity")) == pytest.approx(expected)
+    assert found.where("text = 'cold soup'").select("id").distinct().count() == 2
 
 
 def test_search_finds_a_related_text_that_shares_no_word_with_the_phrase(spark):
