@@ -15,6 +15,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from ledgerlake.operators.schema_change import SchemaHalt
 from ledgerlake.operators.table_checks import ChecksFailed
 from ledgerlake.plans.silver import STORED_SILVER_SETTING
 from ledgerlake.session import build_session, overridden
@@ -39,6 +40,7 @@ JOB_PACKAGES = (
 # How an argument of each type is read. Arguments of other types, such as a model, are for Python callers only.
 OPTION_STYLES: Mapping[Any, dict[str, Any]] = {
     str: {},
+    int: {"type": int},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
@@ -49,9 +51,9 @@ OPTION_STYLES: Mapping[Any, dict[str, Any]] = {
 }
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every entry point by name."""
-    modules = [import_module(f"ledgerlake.{package}.jobs") for package in JOB_PACKAGES]
+def all_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
+    """Every entry point of the packages by name."""
+    modules = [import_module(f"ledgerlake.{package}.jobs") for package in packages]
     return {
         name: member
         for module in modules
@@ -60,7 +62,7 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
         prog="ledgerlake",
@@ -69,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -83,9 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> int:
     """Run one job. The exit status is 1 when its input is missing or refused, or a strict check fails."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     job, show, save, silver = (options.pop(name) for name in ("job", "show", "save", "silver"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerlake").setLevel(logging.INFO)
@@ -93,7 +95,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with overridden(spark, {STORED_SILVER_SETTING: silver} if silver else {}):
             result = job(spark, **options)
-    except (ChecksFailed, FileNotFoundError, ValueError) as error:
+    except (ChecksFailed, SchemaHalt, FileNotFoundError, ValueError) as error:
         print(f"{job.__name__}: {type(error).__name__}: {error}", file=sys.stderr)
         return 1
     if save:
