@@ -2,32 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common.running_totals import with_total_before
+from ledgerlake.llm import recipe
 from ledgerlake.llm.decontamination import flag_contamination
 from ledgerlake.llm.language_model import score_texts
 from ledgerlake.llm.line_dedup import dedup_lines
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.repeats import remove_repeats
 from ledgerlake.llm.simhash import near_duplicate_groups
-from ledgerlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from ledgerlake.llm.toxicity import score_toxicity
 from ledgerlake.llm.url_filter import judge_urls
+from ledgerlake.llm.warc import normalise_archives
+from ledgerlake.llm.winnowing import earliest_matches
 from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.tables import read_as_stored
 
-# The crawl policy: host, path prefix and verdict.
-URL_RULES = (
-    ("org", "/", "allow"),
-    ("example.org", "/es/", "block"),
-    ("example.org", "/en/1", "block"),
-    ("com", "/fr/", "allow"),
-    ("com", "/de/", "block"),
-)
-# The weights that sources get in turn, in the order of their names.
-SOURCE_WEIGHTS = (1, 2, 3)
-
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold a benchmark item, so that a model is not tested on what it was trained on."""
@@ -53,27 +44,27 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many words of each document a mix of the corpus's own size takes, under the ``source_weights``."""
+    """Show how many words of each document a mix of the corpus's own size takes, under the recipe's weights."""
     docs = _documents(spark, data_dir)
-    return mix_sources(docs, source_weights(docs)).usage()
+    return mix_sources(docs, recipe.source_weights(docs)).usage()
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. A third is ``held_out`` from training, to measure the model on."""
-    scored = score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
-    held_out, n_passages = _in_fold(3, 1).alias("held_out"), F.size("passages").alias("n_passages")
-    return scored.select("doc_id", held_out, "score", "predicted", n_passages)
+    scored = score_toxicity(_documents(spark, data_dir), recipe.toxicity_model(spark, data_dir))
+    held_out = recipe.in_fold(*recipe.TOXICITY_HOLD_OUT).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", F.size("passages").alias("n_passages"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's URL by the crawl policy; a page that no rule fits is allowed."""
-    rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
+    rules = literal_rows(spark, recipe.URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_as_stored(spark, data_dir, "pages"), rules)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of six sevenths of the corpus; unnatural text scores low per token."""
-    return score_texts(_documents(spark, data_dir), learn_from=~_in_fold(7, 2))
+    return score_texts(_documents(spark, data_dir), learn_from=~recipe.in_fold(*recipe.LANGUAGE_MODEL_HOLD_OUT))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,23 +72,15 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(_documents(spark, data_dir))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The model learned from the folder's labelled documents outside the held-out third."""
-    labels = read_as_stored(spark, data_dir, "labels").where(~_in_fold(3, 1))
-    return train_toxicity(_documents(spark, data_dir), labels)
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places at which a document shares a winnowed fingerprint with an earlier one."""
+    return earliest_matches(_documents(spark, data_dir))
 
 
-def source_weights(docs: DataFrame) -> DataFrame:
-    """Each ``source`` with its ``weight``: ``SOURCE_WEIGHTS`` in turn, by code point and with the null source last."""
-    ranked = with_total_before(docs.select("source").distinct(), "rank", F.lit(1), [F.asc_nulls_last("source")])
-    turn = (F.col("rank") % len(SOURCE_WEIGHTS)).cast("int")
-    return ranked.select("source", F.get(F.lit(list(SOURCE_WEIGHTS)), turn).alias("weight"))
+def seekable_archives(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
+    """Rewrite a folder of ``.warc.gz`` files with one gzip member per record, and index them."""
+    return normalise_archives(spark, data_dir, output_dir)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "documents")
-
-
-def _in_fold(folds: int, fold: int) -> Column:
-    """A split by id that every tool can reproduce; a null id is in no fold."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -3,8 +3,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ledgerlake.llm.jobs import source_weights
 from ledgerlake.llm.mixing import golden_stride, mix_sources
+from ledgerlake.llm.recipe import source_weights
 from ledgerlake.sources.literals import literal_rows
 from tests.llm.corpus import with_clashing_columns
 from tests.support import by_key, in_order, rows

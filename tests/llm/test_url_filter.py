@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from ledgerlake.llm.jobs import URL_RULES
+from ledgerlake.llm.recipe import URL_RULES
 from ledgerlake.llm.url_filter import allowed_pages, judge_urls
 from ledgerlake.sources.literals import literal_rows
 from tests.llm.corpus import with_clashing_columns
