@@ -40,23 +40,28 @@ class ExtremeValueLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its chance segments, and the logistic curve from evidence to probability."""
+    """A lexicon, the law of its chance segments, and the logistic curve from evidence to probability.
+
+    The curve also goes by length, because a short text without a passage says less for itself than a long one.
+    """
 
     lexicon: Lexicon
     law: ExtremeValueLaw
     intercept: float
-    slope: float
+    per_evidence: float
+    per_log_words: float
 
     def probability(self, scan: Column) -> Column:
         """How likely a text with this scan is toxic."""
-        return 1 / (1 + F.exp(-self.intercept - self.law.evidence(scan) * self.slope))
+        weighed = self.law.evidence(scan) * self.per_evidence + F.log1p(scan.words) * self.per_log_words
+        return 1 / (1 + F.exp(-self.intercept - weighed))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """For each row: ``doc_id``, a ``score`` from 0 to 1, ``predicted`` (1 from the threshold on) and its ``passages``.
 
-    Whole texts of any length are scanned, in one pass without a shuffle. A null or empty text has no passages and gets
-    the score of any other text without one. Only the text counts, so repeated rows and null ids are scored like any
+    Whole texts of any length are scanned, in one pass without a shuffle. A null or empty text has no passages, and is
+    scored as a text of no words. Only the text counts, so repeated rows and null ids are scored like any
     others. Other columns are ignored, and an empty table gives no rows.
     """
     scanned = docs.select("doc_id", model.lexicon.scan("text").alias("scan"))

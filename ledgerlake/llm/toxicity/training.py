@@ -18,6 +18,8 @@ from ledgerlake.sources.scratch import materialize, materialize_counted
 
 SKETCH_HASHES, SKETCH_WORDS = 8, 3
 NEWTON_STEPS = 50
+# A weak pull of the slopes towards 0, which settles them when the examples do not.
+RIDGE = np.diag([1e-9, 1e-2, 1.0])
 
 
 def train_toxicity(
@@ -48,7 +50,7 @@ def train_toxicity(
     scans = materialize(toxic.unionByName(clean))
 
     law = _chance_law(scans.where("NOT toxic"))
-    levels = scans.groupBy(F.round(law.evidence(F.col("scan")), 2).alias("evidence"), "toxic").count()
+    levels = scans.groupBy(F.round(law.evidence(F.col("scan")), 2), F.round(F.log1p("scan.words"), 1), "toxic").count()
     return ToxicityModel(lexicon, law, *_logistic_curve(sorted(levels.collect())))
 
 
@@ -139,15 +141,15 @@ def _chance_law(clean_scans: DataFrame) -> ExtremeValueLaw:
     return ExtremeValueLaw(rate=segments / words, decay=segments / score)
 
 
-def _logistic_curve(levels: list[Row]) -> tuple[float, float]:
-    """The intercept and slope of Platt's scaling, from the number of examples of each evidence and label."""
-    evidence, toxic, count = np.array(levels, float).reshape(-1, 3).T
+def _logistic_curve(levels: list[Row]) -> list[float]:
+    """The intercept and slopes of Platt's scaling, from the number of examples of each evidence, length and label."""
+    evidence, log_words, toxic, count = np.array(levels, float).reshape(-1, 4).T
     toxic_count, clean_count = count @ toxic, count @ (1 - toxic)
     target = np.where(toxic, (toxic_count + 1) / (toxic_count + 2), 1 / (clean_count + 2))
-    inputs = np.column_stack([np.ones_like(evidence), evidence])
-    weights = np.zeros(2)
+    inputs = np.column_stack([np.ones_like(evidence), evidence, log_words])
+    weights = np.zeros(3)
     for _ in range(NEWTON_STEPS):
         fitted = (1 + np.tanh(inputs @ weights / 2)) / 2
-        curvature = inputs.T * (count * fitted * (1 - fitted)) @ inputs + 1e-3 * np.eye(2)
-        weights += np.linalg.solve(curvature, inputs.T @ (count * (target - fitted)))
-    return float(weights[0]), float(weights[1])
+        curvature = inputs.T * (count * fitted * (1 - fitted)) @ inputs + RIDGE
+        weights += np.linalg.solve(curvature, inputs.T @ (count * (target - fitted)) - RIDGE @ weights)
+    return weights.tolist()
