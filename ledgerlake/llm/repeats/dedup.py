@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,10 +27,12 @@ from ledgerlake.llm.common.footprint import small_footprint
 from ledgerlake.llm.common.texts import values
 from ledgerlake.llm.repeats.intervals import DIVERSE, Interval, scan_intervals
 from ledgerlake.llm.repeats.suffixes import RepeatRule, candidate_suffixes
+from ledgerlake.operators.reshape import union_batches
 from ledgerlake.sources.scratch import materialize
 
-# A rank holds the number of its slice above these bits, and the position in the slice below.
-SLICE_SHIFT = 33
+SORTED_PARTS = 2
+# From its high bits down, a rank holds its part, its slice and its position in the slice.
+PART_SHIFT, SLICE_SHIFT = 56, 33
 ROWS_AT_ONCE = 10_000
 
 INTERVAL = pa.schema(
@@ -107,10 +110,7 @@ def index_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> RepeatInd
     """
     with small_footprint(docs.sparkSession):
         store = BlockStore.of(docs.select(F.col("doc_id").cast("long"), doc_order(), "text"), rule.block_bytes)
-        # Sorted runs put similar suffixes side by side, so that they compress well in the shuffle.
-        suffixes = materialize(candidate_suffixes(store, rule).sortWithinPartitions("suffix"))
-        ordered = suffixes.repartitionByRange("suffix", "block").sortWithinPartitions("suffix")
-        suffix_array = materialize(ordered.withColumn("rank", F.monotonically_increasing_id()))
+        suffix_array = _ranked(candidate_suffixes(store, rule), rule.min_length)
         return RepeatIndex(store, suffix_array, _repeat_intervals(suffix_array, rule))
 
 
@@ -127,6 +127,18 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     return index.store.map(_remainders, REMAINDER_COLUMNS, mail=copies)
 
 
+def _ranked(suffixes: DataFrame, min_length: int) -> DataFrame:
+    """Sort the suffixes one part at a time, to limit the shuffle on disk. No repeat has suffixes in two parts."""
+    # Sorted runs put similar suffixes side by side, so that they compress well in the shuffle.
+    suffixes = materialize(suffixes.sortWithinPartitions("suffix"))
+    part_of = F.pmod(F.hash(F.substring("suffix", 1, min_length)), F.lit(SORTED_PARTS))
+    parts = []
+    for part in range(SORTED_PARTS):
+        ordered = suffixes.where(part_of == part).repartitionByRange("suffix", "block").sortWithinPartitions("suffix")
+        parts.append(materialize(ordered.withColumn("rank", F.monotonically_increasing_id() + (part << PART_SHIFT))))
+    return union_batches(parts)
+
+
 def _repeat_intervals(suffix_array: DataFrame, rule: RepeatRule) -> DataFrame:
     leaves = suffix_array.select("suffix", "rank", "rank", F.lit(1), "doc_order", "left", "relay")
     scan = partial(_scanned, min_length=rule.min_length)
@@ -143,14 +155,40 @@ def _repeat_intervals(suffix_array: DataFrame, rule: RepeatRule) -> DataFrame:
 
 def _scanned(batches: Iterator[pa.RecordBatch], min_length: int, in_slices: bool) -> Iterator[pa.RecordBatch]:
     """The repeats and partial intervals. A task may be given several slices, which show as breaks in the ranks."""
-    leaves = enumerate(starmap(Interval, _tuples(batches)))
-    for _, run in groupby(leaves, lambda numbered: in_slices and numbered[1].first_rank - numbered[0]):
-        intervals = scan_intervals(map(itemgetter(1), run), min_length, in_slices)
+    leaves = starmap(Interval, _tuples(map(_joined_copies, batches)))
+    for run in _unbroken_runs(leaves) if in_slices else [leaves]:
+        intervals = scan_intervals(run, min_length, in_slices)
         wanted = (found for found in intervals if (found.occurrences if found.partial else found.is_repeat()))
         for rows in batched(map(attrgetter(*INTERVAL.names), wanted), ROWS_AT_ONCE):
             yield pa.record_batch(list(zip(*rows, strict=True)), INTERVAL)
 
 
+def _joined_copies(leaves: pa.RecordBatch) -> pa.RecordBatch:
+    """Make one leaf of each run of equal suffixes, which spares the stack most of its steps."""
+    prefix, first_rank, last_rank, occurrences, first_doc, left, relay = leaves.columns
+    same = pc.and_(pc.equal(prefix[1:], prefix[:-1]), pc.equal(first_rank[1:], pc.add(last_rank[:-1], 1)))
+    starts = np.flatnonzero(~np.append(False, same))
+
+    def each(combine: np.ufunc, column: pa.Array) -> np.ndarray:
+        return combine.reduceat(np.asarray(column), starts)
+
+    common_left = np.where(each(np.minimum, left) == each(np.maximum, left), left.take(starts), DIVERSE)
+    ranks = [first_rank.take(starts), each(np.maximum, last_rank)]
+    sums = [each(np.add, occurrences), each(np.minimum, first_doc), common_left, each(np.logical_or, relay)]
+    return pa.record_batch([prefix.take(starts), *ranks, *sums], LEAF)
+
+
+def _unbroken_runs(leaves: Iterator[Interval]) -> Iterator[Iterator[Interval]]:
+    ranks_seen = 0
+
+    def ranks_skipped(leaf: Interval) -> int:
+        nonlocal ranks_seen
+        ranks_seen += leaf.occurrences
+        return leaf.last_rank - ranks_seen
+
+    return (run for _, run in groupby(leaves, ranks_skipped))
+
+
 def _picked(batches: Iterator[pa.RecordBatch], pick: Pick) -> Iterator[pa.RecordBatch]:
     for rows in batched(_covering(_tuples(batches), pick), ROWS_AT_ONCE):
         yield pa.record_batch(list(np.array(rows, np.int64).T), GROUP + PLACE)

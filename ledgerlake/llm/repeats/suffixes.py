@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerlake.llm.common.arrays import RollingHash, number_distinct, ranges, window_minima
+from ledgerlake.llm.common.arrays import RollingHash, number_distinct, ranges, scramble, window_minima
 from ledgerlake.llm.common.blocks import Block, BlockStore
 from ledgerlake.llm.common.texts import owners, within_one_text
 from ledgerlake.llm.repeats.intervals import DIVERSE
@@ -65,11 +65,14 @@ class _Heads:
         self._rolling = RollingHash(self._symbols)
         gram = (rule.min_length + 1) // 2
         hashes = self._rolling.of_grams(gram)
-        heads = np.flatnonzero(within_one_text(self._bounds, rule.min_length))
-        minimizers = window_minima(hashes, rule.min_length - gram + 1)[heads].astype(np.int64)
-        firsts = np.flatnonzero(np.diff(minimizers, prepend=-1))
-        self._starts, self._sizes = heads[firsts], np.diff(firsts, append=len(heads))
-        self._run_keys = hashes[minimizers[firsts]]
+        is_head = within_one_text(self._bounds, rule.min_length)
+        minimizers = window_minima(hashes, rule.min_length - gram + 1)
+        continues = np.zeros(len(is_head) + 1, bool)
+        continues[1:-1] = is_head[:-1] & is_head[1:] & (minimizers[:-1] == minimizers[1:])
+        self._starts = np.flatnonzero(is_head & ~continues[:-1])
+        self._sizes = np.flatnonzero(is_head & ~continues[1:]) + 1 - self._starts
+        # Least hashes have small high bits, and would all go to the first few shards as they are.
+        self._run_keys = scramble(hashes[minimizers[self._starts]])
 
     def run_questions(self) -> tuple[np.ndarray, np.ndarray]:
         """Each minimizer, with a hash of its runs and the bytes before them as its context."""
@@ -111,7 +114,7 @@ class _Heads:
 
     @cached_property
     def _relay_runs(self) -> np.ndarray:
-        """The run with the least minimizer in each cell of a text. Copies of a passage mostly choose the same runs."""
+        """The run with the least key in each cell of a text. Copies of a passage mostly choose the same runs."""
         cell_size = (self._rule.horizon - self._rule.min_length) // 2
         cells = self._starts - (self._starts - self._bounds[owners(self._bounds, self._starts)]) % cell_size
         firsts = np.flatnonzero(np.diff(cells, prepend=-1))
