@@ -28,10 +28,10 @@ from ledgerlake.operators.reshape import union_batches
 from ledgerlake.sources.scratch import materialize
 
 WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
-# A fingerprint leaves the sign bit unused.
-BITS = 63
-# A word of this many bytes seldom occurs twice in a line, so it marks the same place in two variants of the line.
-ANCHOR_BYTES = 6
+# Without the sign bit, a fingerprint is seven counters of nine bits, nine times over.
+BITS, COUNTER_BITS = 63, 9
+# After an edit, two lines are taken to agree again at a pair of words of this size within so many words.
+ANCHOR_BYTES, LOOKAHEAD_WORDS = 9, 48
 # Bucket sizes are estimated from one fingerprint in this many. That decides how work is laid out, never the result.
 SIZE_ESTIMATE_STEP = 64
 
@@ -87,51 +87,79 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), f"[^{WORD_CHARACTERS}]+"), "")
 
 
-def simhash(hashes: Column) -> Column:
-    """Aggregate: the fingerprint that has each bit set where it is set in more than half of the hashes.
+def simhashes(rows: DataFrame) -> DataFrame:
+    """Turn each distinct row's ``votes`` into a ``fingerprint``, with each bit set where it is in over half of them.
 
-    Each sum counts two bits at once, in its lower and upper half.
+    Each sum counts seven bits at once in the fields of one integer, and an offset makes a majority carry into the top
+    bit of its field. Votes that are too many for a field are first reduced to one, bit by bit.
     """
-    sums = [F.sum(F.shiftright(hashes, bit).bitwiseAND(2**32 + 1)) for bit in range(32)]
-    counts = [total.bitwiseAND(2**32 - 1) for total in sums] + [F.shiftright(total, 32) for total in sums]
-    return sum(F.shiftleft((2 * counts[bit] > F.count("*")).cast("long"), bit) for bit in range(BITS))
+    votes, top = F.col("votes"), COUNTER_BITS - 1
+    ones = sum(1 << bit for bit in range(0, BITS, COUNTER_BITS))
 
+    def append_majority(bits: Column, bit: Column) -> Column:
+        ayes = F.size(F.filter(votes, lambda vote: F.getbit(vote, bit) == 1))
+        return bits * 2 + (2 * ayes > F.size(votes)).cast("long")
 
-def are_similar(first: Column, second: Column, min_similarity: float) -> Column:
-    """Whether the edit similarity of two normalised lines reaches the minimum.
+    def majorities(shift: int) -> Column:
+        offset = (2**top - 1 - F.shiftright(F.count("*"), 1)) * ones
+        counts = F.sum(F.shiftright("vote", shift).bitwiseAND(ones)) + offset
+        return F.shiftleft(F.shiftright(counts, top).bitwiseAND(ones), shift)
 
-    The full distance takes quadratic time. So both lines are first cut at words that they share, and edited piece by
-    piece. That can only need more edits, so if it is within the allowance, the full distance is not worked out.
-    """
+    bit_by_bit = F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), F.lit(0).cast("long"), append_majority)
+    few = F.when(F.size(votes) < 2**COUNTER_BITS, votes).otherwise(F.array(bit_by_bit))
+    # Repeated rows are numbered apart, as their votes together could overflow a field.
+    ballots = rows.withColumns({"votes": few, "ballot": F.monotonically_increasing_id()})
+    cast = ballots.withColumn("vote", F.explode_outer("votes")).groupBy(*ballots.drop("votes").columns)
+    return cast.agg(sum(map(majorities, range(COUNTER_BITS))).alias("fingerprint")).drop("ballot")
+
+
+def are_similar(first: Column, second: Column, min_similarity: float) -> Column:
+    """Whether the edit similarity of two normalised lines reaches the minimum. This takes quadratic time."""
     allowed = _allowed_edits(F.length(first), F.length(second), min_similarity)
-    shared = F.array_intersect(F.split(first, " "), F.split(second, " "))
-    step = F.ceil(F.sqrt(F.octet_length(first)) / 16)
-    anchors = F.filter(F.filter(shared, lambda word: F.octet_length(word) >= ANCHOR_BYTES), lambda _, n: n % step == 0)
+    return F.call_function("levenshtein", first, second, allowed) >= 0
 
-    def piecewise(words: Column) -> Column:
-        pieces = (_cut_before(line, words) for line in (first, second))
-        edits = F.zip_with(*pieces, lambda a, b: F.when(a == b, 0).otherwise(F.levenshtein(a, b)))
-        return F.aggregate(edits, F.lit(0), lambda so_far, more: so_far + more)
 
-    return (_bound_once(anchors, piecewise) <= allowed) | (F.call_function("levenshtein", first, second, allowed) >= 0)
+def are_plainly_similar(first: Column, second: Column, min_similarity: float) -> Column:
+    """A test in linear time that most similar lines pass, and no others.
 
+    It walks along the first line, matching words to the second in order, and retypes each gap between two matches.
+    That is one way to edit the lines, so the best way needs no more edits.
+    """
 
-def _allowed_edits(first_length: Column, second_length: Column, min_similarity: float) -> Column:
-    """The margin keeps a product that is whole on paper from falling just short as a double."""
-    return (F.greatest(first_length, second_length) * (1 - min_similarity) + 1e-6).cast("int")
+    def edits(lines: Column) -> Column:
+        def state(cursor: Column, gap: Column, retyped: Column) -> Column:
+            return F.struct(cursor.alias("cursor"), gap.alias("gap"), retyped.alias("retyped"))
+
+        def characters(start: Column, words: Column) -> Column:
+            return F.length(F.array_join(F.slice(lines.theirs, start + 1, words), "")) + words
+
+        def step(at: Column, number: Column) -> Column:
+            word, following = F.get(lines.ours, number), F.get(lines.ours, number + 1)
+            ahead = F.slice(lines.theirs, at.cursor + 1, LOOKAHEAD_WORDS)
+            skipped = F.array_position(ahead, word).cast("int") - 1
+            distinctive = F.octet_length(word) + F.octet_length(following) >= ANCHOR_BYTES
+            rejoined = distinctive & (skipped > 0) & (F.get(lines.theirs, at.cursor + skipped + 1) == following)
+            retyped = at.retyped + F.greatest(at.gap, characters(at.cursor, skipped))
+            return (
+                F.when(F.get(lines.theirs, at.cursor) == word, state(at.cursor + 1, zero, at.retyped + at.gap))
+                .when(rejoined, state(at.cursor + skipped + 1, zero, retyped))
+                .otherwise(state(at.cursor, at.gap + F.length(word) + 1, at.retyped))
+            )
 
+        def finish(at: Column) -> Column:
+            return at.retyped + F.greatest(at.gap, characters(at.cursor, F.size(lines.theirs) - at.cursor))
 
-def _cut_before(line: Column, words: Column) -> Column:
-    def pieces(cuts: Column) -> Column:
-        starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.length(line))
-        return F.zip_with(starts, ends, lambda start, end: F.substr(line, start + 1, end - start))
+        return F.aggregate(F.sequence(zero, F.size(lines.ours) - 1), state(zero, zero, zero), step, finish)
 
-    return _bound_once(F.sort_array(F.transform(words, lambda word: F.position(word, line) - 1)), pieces)
+    zero = F.lit(0)
+    # As the one element of an array, the lines are split once and not at every step.
+    split = F.array(F.struct(F.split(first, " ").alias("ours"), F.split(second, " ").alias("theirs")))
+    return F.transform(split, edits)[0] <= _allowed_edits(F.length(first), F.length(second), min_similarity)
 
 
-def _bound_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+def _allowed_edits(first_length: Column, second_length: Column, min_similarity: float) -> Column:
+    """The margin keeps a product that is whole on paper from falling just short as a double."""
+    return (F.greatest(first_length, second_length) * (1 - min_similarity) + 1e-6).cast("int")
 
 
 def _edited(docs: DataFrame, rule: LineRule) -> DataFrame:
@@ -167,8 +195,8 @@ def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     worded = worded.withColumn("words", line_words(F.col("line"))).withColumn("wording", F.array_join("words", " "))
     described = worded.withColumns({"line_hash": F.xxhash64("wording"), "length": F.length("wording")})
     # Each word votes once, or the commonest words would pull all fingerprints of a language together.
-    votes = described.withColumn("word", F.explode(F.array_distinct("words"))).withColumn("vote", F.xxhash64("word"))
-    return votes.groupBy(*PLACE, "line_hash", "length").agg(simhash(F.col("vote")).alias("fingerprint"))
+    votes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
+    return simhashes(described.select(*PLACE, "line_hash", "length", votes.alias("votes")))
 
 
 def _in_buckets(rows: DataFrame, rule: LineRule) -> DataFrame:
@@ -219,12 +247,16 @@ def _grouped(lines: DataFrame, rule: LineRule) -> DataFrame:
     pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("count"))
     spokes = lookup_join(members, pivots.where("count > 1"), ["bucket"], "inner")
     spokes = spokes.alias("line").where((F.col("node") != F.col("pivot.node")) & _close("line", "pivot", rule))
-    stars = connected_components(_similar(spokes.select("pivot.node", "node").toDF("a", "b").distinct(), lines, rule))
+    spokes = materialize(spokes.select("pivot.node", "node").toDF("a", "b").distinct())
+    stars = connected_components(_passing(spokes, are_plainly_similar, lines, rule))
 
     grouped = lines.drop("wording").join(stars, "node", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
-    bridges = _similar(_pairs_across_groups(grouped, rule), lines, rule)
-    return materialize(merged_further(grouped, connected_components(bridges.select("of_a", "of_b").toDF("a", "b"))))
+    pairs, groups = materialize(_pairs_across_groups(grouped, rule)), ["of_a", "of_b"]
+    plain = materialize(_passing(pairs, are_plainly_similar, lines, rule).select(*groups).distinct())
+    undecided = materialize(lookup_join(pairs, plain, groups, "left_anti"))
+    bridges = plain.union(_passing(undecided, are_similar, lines, rule).select(*groups))
+    return materialize(merged_further(grouped, connected_components(bridges.toDF("a", "b"))))
 
 
 def _pairs_across_groups(grouped: DataFrame, rule: LineRule) -> DataFrame:
@@ -244,9 +276,9 @@ def _pairs_across_groups(grouped: DataFrame, rule: LineRule) -> DataFrame:
     return pairs.select("a.node", "b.node", "a.component", "b.component").toDF("a", "b", "of_a", "of_b").distinct()
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
-    """The pairs of lines ``a`` and ``b`` whose edit similarity is high enough."""
-    worded = materialize(pairs)
+def _passing(pairs: DataFrame, test: Callable[..., Column], lines: DataFrame, rule: LineRule) -> DataFrame:
+    """The pairs of lines ``a`` and ``b`` whose wordings pass a test of similarity."""
+    worded = pairs
     for end in ("a", "b"):
         worded = lookup_join(worded, lines.select("node", "wording").toDF(end, f"wording_{end}"), [end], "inner")
-    return worded.where(are_similar(F.col("wording_a"), F.col("wording_b"), rule.min_similarity)).select(*pairs.columns)
+    return worded.where(test(F.col("wording_a"), F.col("wording_b"), rule.min_similarity)).select(*pairs.columns)

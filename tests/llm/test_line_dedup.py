@@ -6,7 +6,14 @@ import numpy as np
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerlake.llm.line_dedup import LineRule, are_similar, dedup_lines, drop_repeated_lines, simhash
+from ledgerlake.llm.line_dedup import (
+    LineRule,
+    are_plainly_similar,
+    are_similar,
+    dedup_lines,
+    drop_repeated_lines,
+    simhashes,
+)
 from ledgerlake.sources.literals import literal_rows
 from tests.llm.corpus import documents, groups_by_brute_force, prose, with_word
 from tests.support import by_key, evaluate, in_order, rows
@@ -49,23 +56,31 @@ def dedup_by_brute_force(texts, rule):
     return result
 
 
-def test_the_fingerprint_has_the_majority_of_each_bit(spark):
+def test_the_fingerprint_has_the_majority_of_each_bit_for_any_number_of_votes(spark):
     rng = random.Random(0)
-    votes = {size: [rng.getrandbits(64) - 2**63 for _ in range(size)] for size in (1, 2, 7, 900)} | {9: [-1] * 9}
-    table = literal_rows(spark, [(size, vote) for size in votes for vote in votes[size]], "size int, vote long")
-    found = table.groupBy("size").agg(simhash(F.col("vote")).alias("fingerprint"))
-    assert by_key(found, "size", "fingerprint") == {size: majority(hashes) for size, hashes in votes.items()}
+    votes = [[rng.getrandbits(64) - 2**63 for _ in range(size)] for size in (1, 2, 7, 256, 511, 512, 900)]
+    ballots = [*enumerate(votes), (-1, [-1] * 511), (-1, [-1] * 511), (-2, [-1] * 512)]
+    found = simhashes(literal_rows(spark, ballots, "id int, votes array<long>"))
+    assert rows(found) == in_order((number, majority(hashes)) for number, hashes in ballots)
 
 
-def test_the_shortcut_never_changes_the_verdict_on_edit_similarity(spark):
+def test_edit_similarity_is_exact_and_the_quick_test_passes_only_similar_lines(spark):
     pairs = []
     for size, step in product((12, 400), (2, 3, 4, 5, 6, 9, 50)):
         words = prose(size, size).split()
         replaced = ["other" if n % step == 0 else word for n, word in enumerate(words)]
         dropped = [word for n, word in enumerate(words) if n % step]
         pairs += [[" ".join(words), " ".join(changed)] for changed in (replaced, dropped, words[size // step :])]
-    expected = [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
-    assert evaluate(spark, are_similar(F.col("value")[0], F.col("value")[1], 0.8), pairs, "array<string>") == expected
+    rng = random.Random(0)
+    for _ in range(400):
+        words = rng.choices(["a", "é", "bc", "defgh", "ijklmnop"], k=rng.randint(1, 15))
+        changed = [new for word in words for new in rng.choice([[word]] * 9 + [[], ["bc"], ["a", word]])]
+        pairs.append([" ".join(words), " ".join(changed or "a")])
+    tests = (test(F.col("value")[0], F.col("value")[1], 0.8) for test in (are_similar, are_plainly_similar))
+    exact, quick = np.array(evaluate(spark, F.array(*tests), pairs, "array<string>")).T
+    assert exact.tolist() == [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    assert not (quick & ~exact).any()
+    assert quick.sum() > exact.sum() / 2
 
 
 def test_lines_within_the_radius_always_share_a_key():
