@@ -1,7 +1,7 @@
 """Choosing the suffixes that can start a maximal repeat, so that only those need to be sorted.
 
 Call the first ``min_length`` bytes of a suffix its head. A maximal repeat starts with a head that occurs after
-different bytes. Two rounds of hashed questions find all occurrences of those heads:
+different bytes. Two sets of hashed questions find all occurrences of those heads:
 
 1. Consecutive heads that share a minimizer form a run, and equal heads have equal minimizers. If a minimizer has a
    single run, its heads are unique. If all its runs and their preceding bytes are equal, they lie inside a repeat.
