@@ -31,8 +31,6 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.driver.memory": memory,
         # One JVM does everything here, and a batch job cares for throughput more than for short pauses.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-        # Without its native library, Hadoop starts a process for each file it makes. Checksum files would double that.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         # On a local disk, listing date folders directly is faster than starting a job to list them.

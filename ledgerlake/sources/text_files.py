@@ -15,9 +15,10 @@ from ledgerlake.functions.columns import as_column
 
 # RFC 4180: quotes are doubled, backslashes mean nothing and a quoted field may span lines.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 MALFORMED = "malformed_text"
 # Without pruning, a record with too many or too few fields is noticed whichever columns are read.
-CSV_READ_OPTIONS = {**CSV_DIALECT, "columnNameOfCorruptRecord": MALFORMED, "columnPruning": False}
+KEEP_MALFORMED = {**CSV_DIALECT, "columnNameOfCorruptRecord": MALFORMED, "columnPruning": False}
 # Once doubled quotes are gone: those that can only open a field, only close one, or do either.
 QUOTE_ROLES = {"opening": '(?<![^,])"(?=[^,])', "closing": '(?<=[^,])"(?![^,])', "either": '(?<![^,])"(?![^,])'}
 # By default Spark cuts times to milliseconds when it writes text.
@@ -58,8 +59,8 @@ def read_raw_csv(
     row's ``file_path``, ``file_name`` and ``file_modification_time``.
     """
     lines = spark.read.options(**options).text(paths)
-    by_header, unclosed = defaultdict(list), []
-    for file in _survey(lines):
+    all_files, by_header, unclosed = _inspected(lines), defaultdict(list), []
+    for file in all_files:
         if file.unclosed and not single_line:
             unclosed.append(file)
         else:
@@ -67,13 +68,14 @@ def read_raw_csv(
 
     def of_files(rows: DataFrame, files: Sequence[Row]) -> DataFrame:
         about = F.struct(*[f"_metadata.{name}" for name in ("file_path", "file_name", "file_modification_time")])
-        chosen = rows.where(F.col("_metadata.file_path").isin([file.file_path for file in files]))
-        return chosen.withColumn(file_column, about) if file_column else chosen
+        if not files or files != all_files:
+            rows = rows.where(F.col("_metadata.file_path").isin([file.file_path for file in files]))
+        return rows.withColumn(file_column, about) if file_column else rows
 
     def parsed(header: Sequence[str], files: Sequence[Row]) -> DataFrame:
         if not header:
             return of_files(lines, []).withColumnRenamed("value", MALFORMED)
-        reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=not single_line, enforceSchema=not columns, **options)
+        reader = spark.read.options(**KEEP_MALFORMED, multiLine=not single_line, enforceSchema=not columns, **options)
         records = of_files(reader.csv(paths, text_schema([*header, MALFORMED])), files)
         # Spark refuses to read the raw text alone, so it is tied to an empty part of the first field.
         return records.withColumn(MALFORMED, F.concat(MALFORMED, F.concat_ws("", as_column(header[0]).substr(1, 0))))
@@ -101,7 +103,7 @@ def write_json_report(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
-def _survey(lines: DataFrame) -> list[Row]:
+def _inspected(lines: DataFrame) -> list[Row]:
     """Each file's ``file_path``, its ``header`` line and whether a quote stays ``unclosed``; one row per file."""
     unpaired = F.replace("value", F.lit('""'))
 
