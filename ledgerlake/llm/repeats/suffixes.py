@@ -51,8 +51,8 @@ class RepeatRule:
 
 def candidate_suffixes(store: BlockStore, rule: RepeatRule) -> DataFrame:
     """Each chosen ``suffix`` with its ``left`` context, a ``relay`` flag and its place."""
-    store = store.consult(lambda block: _Heads(block, rule).run_questions(), _verdicts, 8 * rule.block_bytes)
-    store = store.consult(lambda block: _Heads(block, rule).head_questions(), _verdicts, 4 * rule.block_bytes)
+    store = store.consult(lambda block: _Heads(block, rule).run_questions(), _verdicts, 16 * rule.block_bytes)
+    store = store.consult(lambda block: _Heads(block, rule).head_questions(), _verdicts, 8 * rule.block_bytes)
     return store.map(partial(_suffixes, rule=rule), SUFFIX_COLUMNS)
 
 
