@@ -252,13 +252,29 @@ def _grouped(lines: DataFrame, rule: LineRule) -> DataFrame:
 
     grouped = lines.drop("wording").join(stars, "node", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
-    pairs, groups = materialize(_pairs_across_groups(grouped, rule)), ["of_a", "of_b"]
-    plain = materialize(_passing(pairs, are_plainly_similar, lines, rule).select(*groups).distinct())
-    undecided = materialize(lookup_join(pairs, plain, groups, "left_anti"))
-    bridges = plain.union(_passing(undecided, are_similar, lines, rule).select(*groups))
+    bridges = _linked_groups(materialize(_pairs_across_groups(grouped, rule)), lines, rule)
     return materialize(merged_further(grouped, connected_components(bridges.toDF("a", "b"))))
 
 
+def _linked_groups(pairs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
+    """The groups ``of_a`` and ``of_b`` that some pair links.
+
+    One link is enough. So the quick test comes first, then the full distance of a single pair for each two groups, and
+    their other pairs only where both have failed.
+    """
+    groups = ["of_a", "of_b"]
+
+    def linked(candidates: DataFrame, test: Callable[..., Column]) -> DataFrame:
+        return materialize(_passing(candidates, test, lines, rule).select(*groups).distinct())
+
+    plainly = linked(pairs, are_plainly_similar)
+    undecided = lookup_join(pairs, plainly, groups, "left_anti")
+    trials = materialize(undecided.dropDuplicates(groups))
+    by_trial = linked(trials, are_similar)
+    rest = lookup_join(undecided, by_trial, groups, "left_anti", keys_from=pairs).join(trials, ["a", "b"], "left_anti")
+    return union_batches([plainly, by_trial, linked(materialize(rest), are_similar)])
+
+
 def _pairs_across_groups(grouped: DataFrame, rule: LineRule) -> DataFrame:
     """The candidates ``a`` and ``b`` that are in different components, ``of_a`` and ``of_b``."""
     members = grouped.select("node", *OUTLINE, "component", F.explode("buckets").alias("bucket"))
