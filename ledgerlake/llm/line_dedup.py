@@ -30,6 +30,8 @@ from ledgerlake.sources.scratch import materialize
 WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 # Without the sign bit, a fingerprint is seven counters of nine bits, nine times over.
 BITS, COUNTER_BITS = 63, 9
+# So many votes are added up in one expression, which costs far less than aggregating a row for each.
+VOTES_PER_ROW = 16
 # After an edit, two lines are taken to agree again at a pair of words of this size within so many words.
 ANCHOR_BYTES, LOOKAHEAD_WORDS = 9, 48
 # Bucket sizes are estimated from one fingerprint in this many. That decides how work is laid out, never the result.
@@ -95,22 +97,25 @@ def simhashes(rows: DataFrame) -> DataFrame:
     """
     votes, top = F.col("votes"), COUNTER_BITS - 1
     ones = sum(1 << bit for bit in range(0, BITS, COUNTER_BITS))
+    bundle = {f"vote_{n}": F.coalesce(F.get(votes, F.col("first_vote") + n), F.lit(0)) for n in range(VOTES_PER_ROW)}
 
     def append_majority(bits: Column, bit: Column) -> Column:
         ayes = F.size(F.filter(votes, lambda vote: F.getbit(vote, bit) == 1))
         return bits * 2 + (2 * ayes > F.size(votes)).cast("long")
 
     def majorities(shift: int) -> Column:
-        offset = (2**top - 1 - F.shiftright(F.count("*"), 1)) * ones
-        counts = F.sum(F.shiftright("vote", shift).bitwiseAND(ones)) + offset
+        offset = (2**top - 1 - F.shiftright("turnout", 1)) * ones
+        counts = F.sum(sum(F.shiftright(vote, shift).bitwiseAND(ones) for vote in bundle)) + offset
         return F.shiftleft(F.shiftright(counts, top).bitwiseAND(ones), shift)
 
     bit_by_bit = F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), F.lit(0).cast("long"), append_majority)
     few = F.when(F.size(votes) < 2**COUNTER_BITS, votes).otherwise(F.array(bit_by_bit))
     # Repeated rows are numbered apart, as their votes together could overflow a field.
     ballots = rows.withColumns({"votes": few, "ballot": F.monotonically_increasing_id()})
-    cast = ballots.withColumn("vote", F.explode_outer("votes")).groupBy(*ballots.drop("votes").columns)
-    return cast.agg(sum(map(majorities, range(COUNTER_BITS))).alias("fingerprint")).drop("ballot")
+    ballots = ballots.withColumn("turnout", F.size(votes))
+    bundles = ballots.withColumn("first_vote", F.explode(F.sequence(F.lit(0), "turnout", F.lit(VOTES_PER_ROW))))
+    cast = bundles.withColumns(bundle).groupBy(*ballots.drop("votes").columns)
+    return cast.agg(sum(map(majorities, range(COUNTER_BITS))).alias("fingerprint")).drop("ballot", "turnout")
 
 
 def are_similar(first: Column, second: Column, min_similarity: float) -> Column:
