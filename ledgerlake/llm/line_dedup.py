@@ -32,8 +32,8 @@ WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 BITS, COUNTER_BITS = 63, 9
 # So many votes are added up in one expression, which costs far less than aggregating a row for each.
 VOTES_PER_ROW = 16
-# After an edit, two lines are taken to agree again at a pair of words of this size within so many words.
-ANCHOR_BYTES, LOOKAHEAD_WORDS = 9, 48
+# After an edit, the search for the place where two lines agree again starts with this many words.
+LOOKAHEAD_WORDS = 4
 # Bucket sizes are estimated from one fingerprint in this many. That decides how work is laid out, never the result.
 SIZE_ESTIMATE_STEP = 64
 
@@ -125,10 +125,12 @@ def are_similar(first: Column, second: Column, min_similarity: float) -> Column:
 
 
 def are_plainly_similar(first: Column, second: Column, min_similarity: float) -> Column:
-    """A test in linear time that most similar lines pass, and no others.
+    """A quick test that most similar lines pass, and no others.
 
     It walks along the first line, matching words to the second in order, and retypes each gap between two matches.
-    That is one way to edit the lines, so the best way needs no more edits.
+    That is one way to edit the lines, so the best way needs no more edits. A gap ends at a pair of words that both
+    lines have. The search for it widens with the gap, so it gets past a long insertion but does not leap to the next
+    round of a text that repeats itself. The walk gives up once the allowed edits are spent.
     """
 
     def edits(lines: Column) -> Column:
@@ -140,13 +142,13 @@ def are_plainly_similar(first: Column, second: Column, min_similarity: float) ->
 
         def step(at: Column, number: Column) -> Column:
             word, following = F.get(lines.ours, number), F.get(lines.ours, number + 1)
-            ahead = F.slice(lines.theirs, at.cursor + 1, LOOKAHEAD_WORDS)
+            ahead = F.slice(lines.theirs, at.cursor + 1, LOOKAHEAD_WORDS + at.gap)
             skipped = F.array_position(ahead, word).cast("int") - 1
-            distinctive = F.octet_length(word) + F.octet_length(following) >= ANCHOR_BYTES
-            rejoined = distinctive & (skipped > 0) & (F.get(lines.theirs, at.cursor + skipped + 1) == following)
+            rejoined = (skipped > 0) & (F.get(lines.theirs, at.cursor + skipped + 1) == following)
             retyped = at.retyped + F.greatest(at.gap, characters(at.cursor, skipped))
             return (
-                F.when(F.get(lines.theirs, at.cursor) == word, state(at.cursor + 1, zero, at.retyped + at.gap))
+                F.when(at.retyped + at.gap > lines.allowed, at)
+                .when(F.get(lines.theirs, at.cursor) == word, state(at.cursor + 1, zero, at.retyped + at.gap))
                 .when(rejoined, state(at.cursor + skipped + 1, zero, retyped))
                 .otherwise(state(at.cursor, at.gap + F.length(word) + 1, at.retyped))
             )
@@ -156,10 +158,10 @@ def are_plainly_similar(first: Column, second: Column, min_similarity: float) ->
 
         return F.aggregate(F.sequence(zero, F.size(lines.ours) - 1), state(zero, zero, zero), step, finish)
 
-    zero = F.lit(0)
+    zero, allowed = F.lit(0), _allowed_edits(F.length(first), F.length(second), min_similarity)
+    split = F.struct(F.split(first, " ").alias("ours"), F.split(second, " ").alias("theirs"), allowed.alias("allowed"))
     # As the one element of an array, the lines are split once and not at every step.
-    split = F.array(F.struct(F.split(first, " ").alias("ours"), F.split(second, " ").alias("theirs")))
-    return F.transform(split, edits)[0] <= _allowed_edits(F.length(first), F.length(second), min_similarity)
+    return F.transform(F.array(split), edits)[0] <= allowed
 
 
 def _allowed_edits(first_length: Column, second_length: Column, min_similarity: float) -> Column:

@@ -57,8 +57,8 @@ def dedup_by_brute_force(texts, rule):
 
 
 def test_the_fingerprint_has_the_majority_of_each_bit_for_any_number_of_votes(spark):
-    rng = random.Random(0)
-    votes = [[rng.getrandbits(64) - 2**63 for _ in range(size)] for size in (1, 2, 7, 256, 511, 512, 900)]
+    rng, sizes = random.Random(0), (1, 2, 7, 256, 511, 512, 900, 0, 15, 16, 17, 32)
+    votes = [[rng.getrandbits(64) - 2**63 for _ in range(size)] for size in sizes]
     ballots = [*enumerate(votes), (-1, [-1] * 511), (-1, [-1] * 511), (-2, [-1] * 512)]
     found = simhashes(literal_rows(spark, ballots, "id int, votes array<long>"))
     assert rows(found) == in_order((number, majority(hashes)) for number, hashes in ballots)
@@ -83,6 +83,17 @@ def test_edit_similarity_is_exact_and_the_quick_test_passes_only_similar_lines(s
     assert quick.sum() > exact.sum() / 2
 
 
+def test_the_quick_test_gets_past_long_insertions_and_through_text_that_repeats_itself(spark):
+    start, end, refrain = prose("start", 600), prose("end", 600), prose("refrain", 30).split() * 20
+    pairs = [
+        [f"{start} {end}", f"{start} {prose('inserted', 100)} {end}"],
+        [" ".join(refrain), " ".join(word for n, word in enumerate(refrain) if n % 50)],
+        [" ".join(["la"] * 500), with_word(" ".join(["la"] * 500), 3, "other")],
+    ]
+    quick = are_plainly_similar(F.col("value")[0], F.col("value")[1], 0.8)
+    assert evaluate(spark, quick, pairs, "array<string>") == [True] * 3
+
+
 def test_lines_within_the_radius_always_share_a_key():
     rng, rule = random.Random(0), LineRule()
     for _ in range(500):
