@@ -27,7 +27,7 @@ from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.reshape import union_batches
 from ledgerlake.sources.scratch import materialize
 
-WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
+WORD = r"[\p{L}\p{N}\p{M}]+"
 # Without the sign bit, a fingerprint is seven counters of nine bits, nine times over.
 BITS, COUNTER_BITS = 63, 9
 # So many votes are added up in one expression, which costs far less than aggregating a row for each.
@@ -86,7 +86,7 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
 
 def line_words(line: Column) -> Column:
     """The normalised form of a line: its runs of letters and digits, in lower case."""
-    return F.array_remove(F.split(F.lower(line), f"[^{WORD_CHARACTERS}]+"), "")
+    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
 def simhashes(rows: DataFrame) -> DataFrame:
@@ -198,12 +198,11 @@ def _removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
 def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     known = docs.select(*identity(), "text")
     lines = known.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(F.col("line").rlike(f"[{WORD_CHARACTERS}]"))
-    worded = worded.withColumn("words", line_words(F.col("line"))).withColumn("wording", F.array_join("words", " "))
+    worded = lines.withColumn("words", line_words(F.col("line"))).withColumn("wording", F.concat_ws(" ", "words"))
     described = worded.withColumns({"line_hash": F.xxhash64("wording"), "length": F.length("wording")})
     # Each word votes once, or the commonest words would pull all fingerprints of a language together.
     votes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    return simhashes(described.select(*PLACE, "line_hash", "length", votes.alias("votes")))
+    return simhashes(described.select(*PLACE, "line_hash", "length", votes.alias("votes"))).where("length > 0")
 
 
 def _in_buckets(rows: DataFrame, rule: LineRule) -> DataFrame:
@@ -243,7 +242,7 @@ def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = lines.groupBy(*(F.col("first")[name].alias(name) for name in IDENTITY))
     holders = with_decisions(docs, wanted.agg(F.collect_list(F.struct(*lines.columns)).alias("wanted")), "inner")
     found = holders.select(F.split("row.text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    wording = F.array_join(line_words(F.get("lines", F.col("first.line_no"))), " ")
+    wording = F.concat_ws(" ", line_words(F.get("lines", F.col("first.line_no"))))
     return found.select(*CONTENT, "node", "first", "buckets", wording.alias("wording"))
 
 
