@@ -294,7 +294,9 @@ def _pairs_across_groups(grouped: DataFrame, rule: LineRule) -> DataFrame:
 
     once = (F.col("b.component") == F.col("b.main")) | (F.col("a.component") < F.col("b.component"))
     pairs = strays.alias("a").join(others.alias("b"), ["bucket", *TILE])
-    pairs = pairs.where(once & _close("a", "b", rule))
+    # Two lines that share several buckets can meet in either order, and should be compared only once.
+    ends = [F.struct(f"{side}.component", f"{side}.node") for side in ("a", "b")]
+    pairs = pairs.where(once & _close("a", "b", rule)).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return pairs.select("a.node", "b.node", "a.component", "b.component").toDF("a", "b", "of_a", "of_b").distinct()
 
 
