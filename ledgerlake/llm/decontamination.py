@@ -6,6 +6,10 @@ radius of it. An exact weighted Jaccard similarity of word shingles then decides
 
 Item sizes are rounded down to three significant bits, which leaves four window sizes per doubling of the length.
 Every window of the rounded size in an item is indexed, and the similarity is taken over the item's full size.
+
+No radius holds every similar passage, so the near windows only set the similarity to beat. The shingles that a window
+shares with an item bound its similarity from above, and every window whose bound is high enough is verified as well.
+The result is that of comparing each item with every window, those cut short by either end of a document included.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +27,15 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.common.arrays import RollingHash, bit_flips, offsets, ranges
 from ledgerlake.llm.common.documents import IDENTITY, identity, with_decisions
 from ledgerlake.llm.common.footprint import small_footprint
-from ledgerlake.llm.common.texts import Texts, Words, owners, spans, text_function, utf8
+from ledgerlake.llm.common.texts import Texts, Words, owners, spans, text_function, utf8, within_one_text
 from ledgerlake.operators.reshape import union_batches
 from ledgerlake.sources.scratch import materialize
 
 BLOCKS, BLOCK_BITS = 4, 16
 # The bit counters of this many windows fit in a processor's cache.
 WINDOWS_AT_ONCE = 8192
+# A table with this many cells for each item shingle turns most other shingles away without a search.
+CELLS_PER_SHINGLE = 16
 MATCHES_TYPE = "array<struct<item_id: bigint, similarity: double, start_byte: bigint, end_byte: bigint>>"
 MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start_byte": pa.int64(), "end_byte": pa.int64()})
 
@@ -38,6 +45,7 @@ class MatchRule:
     """When a passage counts as a copy of an item, and how much benchmark text one pass over the corpus may hold.
 
     ``index_bytes`` bounds what is sent to each executor. A larger benchmark takes more passes and gives the same rows.
+    ``radius`` decides which windows are verified first, never the result.
     """
 
     radius: int = 7
@@ -49,7 +57,7 @@ class MatchRule:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """The best passage for each document and item in it: ``doc_id``, ``item_id``, ``similarity`` and its byte span.
 
-    Case, punctuation and spacing are ignored, and a verbatim copy is always found. Of equally good passages the first
+    Case, punctuation and spacing are ignored, and no similar passage is missed. Of equally good passages the first
     is given. Items with fewer words than a shingle, null ones included, match nothing, and neither do null or empty
     documents. Repeated rows count once, null ids are reported as null, and other columns are ignored. An empty table
     on either side gives no rows. No text is shuffled.
@@ -126,6 +134,50 @@ def weighted_similarity(first: Sequence[str], second: Sequence[str], shingle_wor
     return (ours & theirs).total() / (ours | theirs).total()
 
 
+class _ShingleIndex:
+    """Finds every window that holds enough of an item's shingles, by weight, to be similar to it."""
+
+    def __init__(self, items: Words, rule: MatchRule) -> None:
+        self._size, self._min_similarity = rule.shingle_words, rule.min_similarity
+        starts = np.flatnonzero(within_one_text(items.bounds, self._size))
+        letters = offsets(np.fromiter(map(len, items.spellings), np.int64)[items.ids])
+        holders, weights = owners(items.bounds, starts), letters[starts + self._size] - letters[starts]
+        self._counts, self._totals = np.bincount(holders), np.bincount(holders, weights)
+        entries = np.unique(np.column_stack([self._shingles(items.hashes())[starts], holders, weights]), axis=0)
+        self._keys, self._items, self._weights = entries.T.copy()
+        self._mask = (1 << (CELLS_PER_SHINGLE * len(entries)).bit_length()) - 1
+        self._occupied = np.zeros(self._mask + 1, bool)
+        self._occupied[self._keys & self._mask] = True
+
+    def windows(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """The text, the item, the word at which the item would start, and the most that the similarity can be."""
+        rows, items, places, weights = self._shared(hashes, bounds)
+        firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(items, prepend=-1))
+        ends, sums = np.append(firsts, len(rows))[1:], offsets(weights)
+        enough = (sums[ends] - sums[firsts]) / self._totals[items[firsts]] >= self._min_similarity
+        for first, end in zip(firsts[enough], ends[enough], strict=True):
+            row, item, own = int(rows[first]), int(items[first]), places[first:end]
+            aligned = np.arange(own[0] - self._counts[item] + 1, own[-1] + 1)
+            before, through = sums[first + np.searchsorted(own, [aligned, aligned + self._counts[item]])]
+            ceilings = (through - before) / self._totals[item]
+            for window in np.flatnonzero(ceilings >= self._min_similarity):
+                yield row, item, int(aligned[window]), min(ceilings[window], 1.0)
+
+    def _shared(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text, item, place and weight of each shingle that an item has too, by item and then by place."""
+        keys = self._shingles(hashes)
+        places = np.flatnonzero(self._occupied.take(keys & self._mask) & within_one_text(bounds, self._size))
+        starts = np.searchsorted(self._keys, keys[places])
+        sizes = np.searchsorted(self._keys, keys[places], side="right") - starts
+        entries = ranges(starts, sizes)
+        order = np.argsort(self._items[entries], kind="stable")
+        places, entries = np.repeat(places, sizes)[order], entries[order]
+        return owners(bounds, places), self._items[entries], places, self._weights[entries]
+
+    def _shingles(self, hashes: np.ndarray) -> np.ndarray:
+        return RollingHash(hashes).of_grams(self._size).view(np.int64)
+
+
 class _ItemIndex:
     """A bounded part of the benchmark, ready to be looked for."""
 
@@ -144,23 +196,30 @@ class _ItemIndex:
         for size, found in windows.items():
             fingerprints, self._starts[size] = map(np.concatenate, zip(*found, strict=True))
             self._indexes[size] = HammingIndex(fingerprints, rule.radius)
+        self._shingles = _ShingleIndex(self._words, rule)
 
     def search(self, texts: Texts) -> pa.Array:
         """The best verified passage of each item in each text."""
         words = texts.plain_words()
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for row, item, aligned in sorted(set(self._candidates(words))):
+        hashes, ranks = words.hashes(), {}
+        near = ((*candidate, 1.0) for candidate in sorted(set(self._candidates(words, hashes))))
+        for row, item, aligned, ceiling in chain(near, self._shingles.windows(hashes, words.bounds)):
+            to_beat = ranks.get((row, item), (self._rule.min_similarity, -np.inf))
+            if (ceiling, -aligned) <= to_beat:
+                continue
             wanted = _spelled(self._words, *self._words.bounds[item : item + 2])
             start, end = max(aligned, words.bounds[row]), min(aligned + len(wanted), words.bounds[row + 1])
             similarity = weighted_similarity(wanted, _spelled(words, start, end), self._rule.shingle_words)
-            if similarity >= self._rule.min_similarity and (item not in best[row] or similarity > best[row][item][1]):
+            if (similarity, -aligned) > to_beat:
+                ranks[row, item] = similarity, -aligned
                 span = words.starts[start] - texts.bounds[row], words.ends[end - 1] - texts.bounds[row]
                 best[row][item] = (self._ids[item], similarity, *span)
         return pa.array([list(found.values()) for found in best], pa.list_(MATCH))
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The text, the item and the word at which the item would start, for every pair of near windows."""
-        hashes, sizes = words.hashes(), list(self._indexes)
+        sizes = list(self._indexes)
         for first in range(0, len(hashes) if sizes else 0, WINDOWS_AT_ONCE):
             stretch = hashes[first : first + WINDOWS_AT_ONCE + max(sizes) - 1]
             for size, fingerprints in zip(sizes, window_fingerprints(stretch, sizes), strict=True):

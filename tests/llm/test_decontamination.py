@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -69,6 +71,32 @@ def test_lightly_changed_copies_count_and_fragments_do_not(spark):
     assert rows(find_contamination(docs, benchmark(spark, ITEMS.items())), "doc_id") == [(1,), (2,), (3,)]
 
 
+def best_passages_by_brute_force(texts, items):
+    for (doc_id, text), (item_id, item) in product(texts, items):
+        words, wanted = text.split(), item.split()
+        windows = [(max(start, 0), start + len(wanted)) for start in range(1 - len(wanted), len(words))]
+        scores = [weighted_similarity(wanted, words[start:end], 5) for start, end in windows]
+        if max(scores) >= 0.8:
+            start, end = windows[scores.index(max(scores))]
+            end_byte = len(" ".join(words[:end]).encode())
+            yield doc_id, item_id, max(scores), end_byte - len(" ".join(words[start:end]).encode()), end_byte
+
+
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(radius=0)])
+def test_edited_and_clipped_items_match_a_scan_of_all_windows(spark, rule):
+    items = [(size, prose(f"item {size}", size)) for size in (16, 24, 32, 56)] + [(0, " ".join(["la di da"] * 7))]
+    passages = []
+    for _, item in items:
+        words = item.split()
+        passages += [with_word(item, place, "changed") for place in (0, 1, len(words) // 2, len(words) - 2)]
+        passages += [" ".join(kept) for cut in (1, len(words) // 9) for kept in (words[cut:], words[:-cut])]
+    embedded = [f"{prose(n, 6)} {passage} {prose(-n, 6)}" for n, passage in enumerate(passages)]
+    texts = list(enumerate([*passages, *embedded, f"{embedded[0]} {embedded[0]}"]))
+    expected = in_order(best_passages_by_brute_force(texts, items))
+    assert len(texts) / 2 < len(expected) < len(texts)
+    assert rows(find_contamination(documents(spark, texts), benchmark(spark, items), rule)) == expected
+
+
 def test_odd_rows(spark, any_size):
     items = benchmark(spark, [(1, ITEMS[15]), (1, ITEMS[15]), (None, ITEMS[9]), (2, None), (3, ""), (4, "too short")])
     texts = [(1, None), (2, ""), (3, "too short"), *[(4, f"{ITEMS[15]} {ITEMS[9]}")] * 2, (None, ITEMS[9]), (None, "x")]
