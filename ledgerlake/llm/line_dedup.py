@@ -1,9 +1,12 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame operations only.
 
-A line is normalised to its lower-case words, and gets a SimHash of those. The fingerprint is cut into blocks, and
-lines that agree on enough whole blocks are candidates; by the pigeonhole principle these include all lines within a
-given Hamming distance. Candidates with a high edit similarity are linked, and each connected group of lines keeps
-its first occurrence only.
+A line is normalised to its lower-case words, and lines that share a key of any of three kinds are candidates:
+
+- Blocks of a SimHash of the words. By the pigeonhole principle, all lines within a given Hamming distance share one.
+- Bands of independent MinHashes of the character grams, which survive typos and edits that move a SimHash far.
+- For a short line, all that is left of it after as many deletions as it allows edits. Similar short lines share one.
+
+Candidates with a high edit similarity are linked, and each connected group of lines keeps its first occurrence only.
 
 A bucket of candidates is never expanded into all its pairs. Its lines are first compared with one pivot, which joins
 most of a family of variants. Only pairs that this left in different groups are compared next, so no link is lost.
@@ -13,12 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import batched, combinations, pairwise
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import any_of
 from ledgerlake.llm.common.components import connected_components, merged_further
 from ledgerlake.llm.common.documents import IDENTITY, identity, with_decisions
 from ledgerlake.llm.common.footprint import small_footprint
@@ -32,13 +35,17 @@ WORD = r"[\p{L}\p{N}\p{M}]+"
 BITS, COUNTER_BITS = 63, 9
 # So many votes are added up in one expression, which costs far less than aggregating a row for each.
 VOTES_PER_ROW = 16
+# Shorter grams or narrower bands make unrelated lines of one language meet far more often.
+GRAM_LENGTH, BAND_HASHES = 7, 3
+# So many bands are aggregated in one row; a much wider aggregate runs slowly.
+BANDS_PER_ROW = 8
 # After an edit, the search for the place where two lines agree again starts with this many words.
 LOOKAHEAD_WORDS = 4
-# Bucket sizes are estimated from one fingerprint in this many. That decides how work is laid out, never the result.
+# Bucket sizes are estimated from one line in this many. That decides how work is laid out, never the result.
 SIZE_ESTIMATE_STEP = 64
 
-OUTLINE = ["fingerprint", "length"]
-CONTENT = ["line_hash", *OUTLINE]
+CONTENT = ["line_hash", "fingerprint", "length"]
+OUTLINE = ["node", "length"]
 PLACE = [*IDENTITY, "line_no"]
 
 
@@ -46,15 +53,16 @@ PLACE = [*IDENTITY, "line_no"]
 class LineRule:
     """When two lines are linked.
 
-    They must agree on ``key_blocks`` of ``radius + key_blocks`` fingerprint blocks, as all lines within ``radius`` bits
-    do and many further ones; differ in at most ``max_distance`` bits; and have an edit similarity, one minus their
-    distance over the longer length, of at least ``min_similarity``. Raise ``key_blocks`` for billions of lines: keys
-    get longer and chance candidates rarer.
+    They must share a key and have an edit similarity, one minus their distance over the longer length, of at least
+    ``min_similarity``. Similar lines are sure to share a key if neither is longer than ``short_length``, or if their
+    fingerprints are within ``radius`` bits, and so agree on ``key_blocks`` of ``radius + key_blocks`` blocks. For other
+    lines, each of the ``bands`` is shared with the cube of the Jaccard similarity of their grams as its chance.
     """
 
     radius: int = 4
     key_blocks: int = 2
-    max_distance: int = 10
+    bands: int = 32
+    short_length: int = 19
     min_similarity: float = 0.8
     tile_members: int = TILE_MEMBERS
 
@@ -184,8 +192,9 @@ def _removed_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     distinct = occurrences.groupBy(*CONTENT).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
     lines = materialize(distinct.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
 
-    suspects = lines.join(_outlines_with_candidates(lines, rule), OUTLINE)
-    grouped = _grouped(materialize(_with_wording(suspects, docs)), rule)
+    worded = materialize(_with_wording(lines, docs))
+    suspects = lines.join(_nodes_with_candidates(materialize(_keyed(worded, rule)), rule), "node")
+    grouped = _grouped(materialize(suspects), worded, rule)
     keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
     near = lookup_join(grouped, keepers, ["component"]).select(*CONTENT, "keeper")
     exact = lines.where("copies > 1").select(*CONTENT, F.col("first").alias("keeper"))
@@ -205,58 +214,93 @@ def _fingerprinted_lines(docs: DataFrame) -> DataFrame:
     return simhashes(described.select(*PLACE, "line_hash", "length", votes.alias("votes"))).where("length > 0")
 
 
-def _in_buckets(rows: DataFrame, rule: LineRule) -> DataFrame:
-    """Each row once for every key of its fingerprint."""
-    keyed = rows.withColumn("mask", F.explode(F.lit(rule.key_masks()).cast("array<long>")))
-    return keyed.withColumn("bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))).drop("mask")
+def _keyed(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """The ``buckets`` of each line, spread over a few rows."""
+    blocks = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in rule.key_masks()))
+    by_blocks = lines.select(*OUTLINE, blocks.alias("buckets"))
+    return union_batches([by_blocks, _band_keys(lines, rule), _deletion_keys(lines, rule)])
+
+
+def _band_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
+    # The margins put the characters at either end into more than one gram.
+    padded = F.concat(F.lit("  "), "wording", F.lit("  "))
+    gram = F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{GRAM_LENGTH}}}))"), 1))
+    # Dealt out first, a line is shuffled as its wording, which is mostly smaller than its minima.
+    grams = lines.repartition("node").select(*OUTLINE, gram.alias("gram"))
+    first_bands = F.lit(list(range(0, rule.bands, BANDS_PER_ROW))).cast("array<int>")
+    hashed = grams.withColumn("gram", F.hash("gram")).withColumn("first_band", F.explode(first_bands))
+    hashed = hashed.withColumn("gram", F.hash("gram", "first_band").cast("long"))
+    # Each odd factor permutes the 32-bit hashes, and is too small to overflow a long.
+    factors = [Random(number).getrandbits(31) | 1 for number in range(BANDS_PER_ROW * BAND_HASHES)]
+    minima = (F.min((F.col("gram") * factor).bitwiseAND(2**32 - 1)) for factor in factors)
+    keys = (F.xxhash64(*band) for band in batched(minima, BAND_HASHES))
+    buckets = F.slice(F.array(*keys), 1, rule.bands - F.col("first_band"))
+    return hashed.groupBy(*OUTLINE, "first_band").agg(buckets.alias("buckets")).drop("first_band")
+
+
+def _deletion_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
+    def one_less(variant: Column) -> Column:
+        """The place past the end leaves the variant as it is."""
+        places = F.sequence(F.lit(1), F.length(variant) + 1)
+        return F.transform(places, lambda place: F.overlay(variant, F.lit(""), place, 1))
+
+    def shortened(variants: Column, _: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(variants, one_less)))
+
+    edits = F.array_repeat(F.lit(0), _allowed_edits(F.col("length"), F.col("length"), rule.min_similarity))
+    variants = F.aggregate(edits, F.array("wording"), shortened)
+    keys = F.transform(variants, lambda variant: F.xxhash64(variant))
+    return lines.where(F.col("length") <= rule.short_length).select(*OUTLINE, keys.alias("buckets"))
+
+
+def _in_buckets(rows: DataFrame, *others: str) -> DataFrame:
+    """Each line's ``OUTLINE`` and other named columns, once for each of its ``buckets``."""
+    return rows.select(*OUTLINE, *others, F.explode("buckets").alias("bucket"))
 
 
 def _close(first: str, second: str, rule: LineRule) -> Column:
-    """Whether the ``OUTLINE`` of two named sides leaves a link possible. Each character more takes an edit."""
-    distance = F.bit_count(F.col(f"{first}.fingerprint").bitwiseXOR(F.col(f"{second}.fingerprint")))
+    """Whether two named sides are different lines whose lengths allow a link. Each character more takes an edit."""
     ours, theirs = F.col(f"{first}.length"), F.col(f"{second}.length")
-    return (distance <= rule.max_distance) & (F.abs(ours - theirs) <= _allowed_edits(ours, theirs, rule.min_similarity))
+    different = F.col(f"{first}.node") != F.col(f"{second}.node")
+    return different & (F.abs(ours - theirs) <= _allowed_edits(ours, theirs, rule.min_similarity))
 
 
-def _outlines_with_candidates(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """Each outline with the ``buckets`` in which its lines may have a candidate. Most have none, and are left out.
+def _nodes_with_candidates(keyed: DataFrame, rule: LineRule) -> DataFrame:
+    """Each ``node`` with the ``buckets`` in which it may have a candidate. Those that have none are left out.
 
     The semi-join stops at a line's first candidate. Members of crowded buckets bypass it, and all go on.
     """
-    outlines = lines.select(*OUTLINE)
-    gauged = _in_buckets(lines.where(F.pmod("node", F.lit(SIZE_ESTIMATE_STEP)) == 0).select("fingerprint"), rule)
+    gauged = _in_buckets(keyed.where(F.pmod("node", F.lit(SIZE_ESTIMATE_STEP)) == 0))
     crowded = gauged.groupBy("bucket").count().where(F.col("count") * SIZE_ESTIMATE_STEP > rule.tile_members)
-    members = lookup_join(_in_buckets(outlines, rule), crowded, ["bucket"])
+    members = lookup_join(_in_buckets(keyed), crowded, ["bucket"])
 
     ordinary = members.where(F.col("count").isNull()).drop("count")
-    different = any_of(F.col(f"ours.{name}") != F.col(f"theirs.{name}") for name in OUTLINE)
-    candidate = (F.col("ours.bucket") == F.col("theirs.bucket")) & _close("ours", "theirs", rule) & different
+    candidate = (F.col("ours.bucket") == F.col("theirs.bucket")) & _close("ours", "theirs", rule)
     accompanied = ordinary.alias("ours").join(ordinary.alias("theirs").hint("merge"), candidate, "left_semi")
-    shared = _in_buckets(outlines.groupBy(*OUTLINE).count().where("count > 1"), rule)
-    found = (rows.select(*OUTLINE, "bucket") for rows in (accompanied, members.dropna(subset="count"), shared))
-    return union_batches(found).groupBy(*OUTLINE).agg(F.collect_set("bucket").alias("buckets"))
+    found = (rows.select("node", "bucket") for rows in (accompanied, members.dropna(subset="count")))
+    return union_batches(found).groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
 
 
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each line's normalised ``wording``, taken from its first occurrence."""
+    """Each line's ``OUTLINE``, ``fingerprint`` and normalised ``wording``, taken from its first occurrence."""
     wanted = lines.groupBy(*(F.col("first")[name].alias(name) for name in IDENTITY))
     holders = with_decisions(docs, wanted.agg(F.collect_list(F.struct(*lines.columns)).alias("wanted")), "inner")
     found = holders.select(F.split("row.text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
     wording = F.concat_ws(" ", line_words(F.get("lines", F.col("first.line_no"))))
-    return found.select(*CONTENT, "node", "first", "buckets", wording.alias("wording"))
+    return found.select(*OUTLINE, "fingerprint", wording.alias("wording"))
 
 
-def _grouped(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """Each line with its ``component``."""
-    members = lines.select("node", *OUTLINE, F.explode("buckets").alias("bucket"))
-    pivot = F.struct(*[F.min_by(name, "node").alias(name) for name in ("node", *OUTLINE)])
+def _grouped(suspects: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
+    """Each suspect with its ``component``. The ``lines`` hold the wordings."""
+    members = _in_buckets(suspects)
+    pivot = F.struct(*[F.min_by(name, "node").alias(name) for name in OUTLINE])
     pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("count"))
     spokes = lookup_join(members, pivots.where("count > 1"), ["bucket"], "inner")
-    spokes = spokes.alias("line").where((F.col("node") != F.col("pivot.node")) & _close("line", "pivot", rule))
+    spokes = spokes.alias("line").where(_close("line", "pivot", rule))
     spokes = materialize(spokes.select("pivot.node", "node").toDF("a", "b").distinct())
     stars = connected_components(_passing(spokes, are_plainly_similar, lines, rule))
 
-    grouped = lines.drop("wording").join(stars, "node", "left")
+    grouped = suspects.join(stars, "node", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
     bridges = _linked_groups(materialize(_pairs_across_groups(grouped, rule)), lines, rule)
     return materialize(merged_further(grouped, connected_components(bridges.toDF("a", "b"))))
@@ -283,7 +327,7 @@ def _linked_groups(pairs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFr
 
 def _pairs_across_groups(grouped: DataFrame, rule: LineRule) -> DataFrame:
     """The candidates ``a`` and ``b`` that are in different components, ``of_a`` and ``of_b``."""
-    members = grouped.select("node", *OUTLINE, "component", F.explode("buckets").alias("bucket"))
+    members = _in_buckets(grouped, "component")
     mixed = members.groupBy("bucket", "component").count().groupBy("bucket")
     mixed = mixed.agg(
         F.max_by("component", "count").alias("main"), F.sum("count").alias("bucket_size"), F.count("*").alias("groups")

@@ -4,7 +4,6 @@ from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from ledgerlake.llm.line_dedup import (
     LineRule,
@@ -24,27 +23,28 @@ def majority(hashes):
 
 
 def edit_distance(first, second):
-    steps, letters = np.arange(len(second) + 1), np.array(list(second))
-    costs = steps
-    for done, letter in enumerate(first, start=1):
-        costs = np.concatenate([[done], np.minimum(costs[1:] + 1, costs[:-1] + (letters != letter))])
-        costs = np.minimum.accumulate(costs - steps) + steps
-    return costs[-1]
+    """Myers' method: the bits of two integers say where a column of the table of costs rises and falls."""
+    places, full = {}, 2 ** len(second) - 1
+    for place, letter in enumerate(second):
+        places[letter] = places.get(letter, 0) | 1 << place
+    rises, falls = full, 0
+    for letter in first:
+        equal = places.get(letter, 0)
+        free = (((equal & rises) + rises) ^ rises) | equal | falls
+        gains, losses = (falls | ~(free | rises)) << 1 | 1, (rises & free) << 1
+        rises, falls = (losses | ~(free | gains)) & full, gains & free & full
+    return len(first) + rises.bit_count() - falls.bit_count()
 
 
 def normalised(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def dedup_by_brute_force(texts, rule):
+def dedup_by_brute_force(texts):
     lines = {normalised(line) for _, text in texts for line in text.split("\n")}
-    prints = {line: majority([xxh64_intdigest(word, 42) for word in set(line.split())]) for line in lines}
-    masks = rule.key_masks()
 
     def linked(first, second):
-        difference = prints[first] ^ prints[second]
-        candidate = difference.bit_count() <= rule.max_distance and any(not difference & mask for mask in masks)
-        return candidate and 5 * edit_distance(first, second) <= max(len(first), len(second))
+        return 5 * edit_distance(first, second) <= max(len(first), len(second))
 
     groups, seen, result = groups_by_brute_force(sorted(lines), linked), set(), {}
     for doc_id, text in sorted(texts):
@@ -109,11 +109,24 @@ def test_families_and_chains_of_variants_match_brute_force(spark):
     rng.shuffle(lines)
     texts = [(n, "\n".join([*lines[n::40], "All rights reserved."])) for n in range(40)]
     rule = LineRule(tile_members=10)
-    expected = dedup_by_brute_force(texts, rule)
+    expected = dedup_by_brute_force(texts)
     assert sum(text.count("\n") + 1 for text in expected.values() if text) < 90
     assert by_key(dedup_lines(documents(spark, texts), rule), "doc_id", "text") == expected
 
 
+def test_variants_with_distant_fingerprints_match_edit_similarity_alone(spark):
+    lines = ["ening", "eting", "abcdefghijklmnopqrs", "abcdxfghixklmnxpqrs", "bcdefgijklmnpqrs", "abcd", "abce"]
+    for size in (2, 3, 5, 8, 12, 20):
+        line = prose(size, size)
+        typos = "".join("x" if n % 40 == 5 else letter for n, letter in enumerate(line))
+        lines += [line, typos, with_word(line, size // 2, "other"), line.rpartition(" ")[0]]
+    unspaced = prose("unspaced", 15).replace(" ", "")
+    texts = list(enumerate([*lines, unspaced, f"{unspaced[:40]}x{unspaced[40:]}"]))
+    expected = dedup_by_brute_force(texts)
+    assert sum(not text for text in expected.values()) > 15
+    assert by_key(dedup_lines(documents(spark, texts)), "doc_id", "text") == expected
+
+
 def test_odd_rows(spark, as_if_huge):
     long_line = prose("long", 20_000)
     texts = [(1, "Hello, world!\n\n---\nhello   WORLD\nÉté"), (2, "---\n\nété.\r\nnew"), (3, None), (4, ""), (5, "new")]
