@@ -2,6 +2,9 @@
 
 Spark's range sort builds the array, in slices of equal size whatever the skew. Each slice is scanned as a stream, and
 the few intervals that reach its edges are finished by a second scan.
+
+Removal needs no more than the horizon of each suffix. To list longer repeats whole, the intervals that reach the
+horizon are sorted again by the bytes that follow, which doubles the depth each time, until every repeat has ended.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, groupby, starmap
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
@@ -26,7 +29,7 @@ from ledgerlake.llm.common.documents import LAST_ID, doc_order
 from ledgerlake.llm.common.footprint import small_footprint
 from ledgerlake.llm.common.texts import values
 from ledgerlake.llm.repeats.intervals import DIVERSE, Interval, scan_intervals
-from ledgerlake.llm.repeats.suffixes import RepeatRule, candidate_suffixes
+from ledgerlake.llm.repeats.suffixes import SUFFIX_COLUMNS, RepeatRule, candidate_suffixes
 from ledgerlake.operators.reshape import union_batches
 from ledgerlake.sources.scratch import materialize
 
@@ -34,6 +37,9 @@ SORTED_PARTS = 2
 # From its high bits down, a rank holds its part, its slice and its position in the slice.
 PART_SHIFT, SLICE_SHIFT = 56, 33
 ROWS_AT_ONCE = 10_000
+BYTES_AT_ONCE = 4 * 1024 * 1024
+# Beyond the horizon, the first rank of its interval stands for the bytes of a suffix that were already compared.
+RANK_BYTES = 8
 
 INTERVAL = pa.schema(
     {
@@ -64,38 +70,56 @@ Pick = Callable[[list[Group], int], Sequence[Group]]
 
 @dataclass(frozen=True)
 class RepeatIndex:
-    """The stored suffix array and repeat intervals of a corpus."""
+    """The stored suffix array and repeat intervals of a corpus, as far as the ``horizon``."""
 
     store: BlockStore
     suffix_array: DataFrame
     intervals: DataFrame
+    horizon: int
 
     def groups(self) -> DataFrame:
         """One row per repeat, known by ``first_rank`` and ``length``, with its ``occurrences`` and ``first_doc_id``.
 
-        Those that are ``maximal`` are exactly the maximal repeats shorter than the horizon. The others are the
-        overlapping parts of longer ones.
+        These are exactly the ``maximal`` repeats, each with its whole length, however far beyond the horizon.
         """
+        _, repeats = self._whole
         first_doc_id = _doc_id("first_doc").alias("first_doc_id")
-        return self.intervals.select("first_rank", "length", "occurrences", first_doc_id, "maximal")
+        return repeats.select("first_rank", "length", "occurrences", first_doc_id, "maximal")
 
     def occurrences(self, groups: DataFrame | None = None) -> DataFrame:
         """Every ``doc_id`` and ``start`` of each of the given ``groups``, or of all."""
-        wanted = self.intervals if groups is None else self.intervals.join(groups, GROUP[:2], "left_semi")
-        found = self._at_each_suffix(wanted, lambda nested, _: nested)
+        suffix_array, repeats = self._whole
+        wanted = repeats if groups is None else repeats.join(groups, GROUP[:2], "left_semi")
+        found = self._at_each_suffix(suffix_array, wanted, lambda nested, _: nested)
         return found.select("first_rank", "length", _doc_id("doc_order").alias("doc_id"), "start")
 
     def later_copies(self) -> DataFrame:
         """The ``start`` and ``end`` of the longest repeat at each place that also occurs under a smaller id."""
-        found = self._at_each_suffix(self.intervals, _longest_from_earlier)
+        found = self._at_each_suffix(self.suffix_array, self.intervals, _longest_from_earlier)
         return found.select("block", "row", "start", (F.col("start") + F.col("length")).alias("end"))
 
-    def _at_each_suffix(self, intervals: DataFrame, pick: Pick) -> DataFrame:
+    @cached_property
+    def _whole(self) -> tuple[DataFrame, DataFrame]:
+        """The ranked places and the maximal repeats of all depths. Each depth has ranks of its own."""
+        arrays, intervals, depth = [self.suffix_array], self.intervals, self.horizon
+        repeats = [intervals.where("maximal")]
+        with small_footprint(intervals.sparkSession):
+            while not (unfinished := intervals.where("unfinished")).isEmpty():
+                places = self._at_each_suffix(arrays[-1], unfinished, lambda nested, _: nested)
+                suffixes = self.store.map(partial(_continuations, depth=depth), SUFFIX_COLUMNS, mail=places)
+                arrays.append(_ranked(suffixes, RANK_BYTES, first_part=len(arrays) * SORTED_PARTS))
+                intervals = materialize(_repeat_intervals(arrays[-1], RANK_BYTES, RANK_BYTES + depth))
+                repeats.append(intervals.where("maximal").withColumn("length", F.col("length") - RANK_BYTES + depth))
+                depth *= 2
+        return union_batches([array.select("rank", *PLACE) for array in arrays]), union_batches(repeats)
+
+    @staticmethod
+    def _at_each_suffix(suffix_array: DataFrame, intervals: DataFrame, pick: Pick) -> DataFrame:
         """Walk each slice together with the intervals that reach into it."""
         slices = F.sequence(F.shiftright("first_rank", SLICE_SHIFT), F.shiftright("last_rank", SLICE_SHIFT))
         openings = intervals.select(F.explode(slices).alias("slice"), *GROUP)
         ranks = {"slice": F.shiftright("rank", SLICE_SHIFT), "first_rank": F.col("rank")}
-        places = self.suffix_array.withColumns(ranks).select(*ranks, *PLACE)
+        places = suffix_array.withColumns(ranks).select(*ranks, *PLACE)
         events = openings.unionByName(places, allowMissingColumns=True).repartition("slice")
         events = events.sortWithinPartitions("slice", "first_rank", F.asc_nulls_last("length")).fillna(0)
         schema = ", ".join(f"{name} long" for name in GROUP + PLACE)
@@ -111,7 +135,8 @@ def index_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> RepeatInd
     with small_footprint(docs.sparkSession):
         store = BlockStore.of(docs.select(F.col("doc_id").cast("long"), doc_order(), "text"), rule.block_bytes)
         suffix_array = _ranked(candidate_suffixes(store, rule), rule.min_length)
-        return RepeatIndex(store, suffix_array, _repeat_intervals(suffix_array, rule))
+        intervals = _repeat_intervals(suffix_array, rule.min_length, rule.horizon)
+        return RepeatIndex(store, suffix_array, intervals, rule.horizon)
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -127,30 +152,55 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     return index.store.map(_remainders, REMAINDER_COLUMNS, mail=copies)
 
 
-def _ranked(suffixes: DataFrame, min_length: int) -> DataFrame:
+def _continuations(block: Block, depth: int) -> Iterator[pa.RecordBatch]:
+    """Each suffix in the mail as the first rank of its interval, which is ``depth`` bytes long, and as many more."""
+    data, bounds = block.texts.data, block.texts.bounds
+    for places in block.mail.to_batches(BYTES_AT_ONCE // depth + 1):
+        ranks, rows, starts = (places[name].to_numpy() for name in ("first_rank", "row", "start"))
+        origins = bounds[rows] + starts
+        ends = np.minimum(origins + 2 * depth, bounds[rows + 1])
+        parts = zip(ranks.tolist(), (origins + depth).tolist(), ends.tolist(), strict=True)
+        suffixes = [rank.to_bytes(RANK_BYTES) + data[start:end] for rank, start, end in parts]
+        yield pa.record_batch(
+            {
+                "suffix": pa.array(suffixes, pa.binary()),
+                "left": np.where(starts == 0, DIVERSE, block.texts.symbols()[origins - 1].astype(np.int64) + 1),
+                "relay": np.zeros(len(places), bool),
+                "doc_order": places["doc_order"],
+                "block": np.full(len(places), block.id),
+                "row": rows,
+                "start": starts,
+            }
+        )
+
+
+def _ranked(suffixes: DataFrame, min_length: int, first_part: int = 0) -> DataFrame:
     """Sort the suffixes one part at a time, to limit the shuffle on disk. No repeat has suffixes in two parts."""
     # Sorted runs put similar suffixes side by side, so that they compress well in the shuffle.
     suffixes = materialize(suffixes.sortWithinPartitions("suffix"))
     part_of = F.pmod(F.hash(F.substring("suffix", 1, min_length)), F.lit(SORTED_PARTS))
     parts = []
     for part in range(SORTED_PARTS):
+        rank = F.monotonically_increasing_id() + ((first_part + part) << PART_SHIFT)
         ordered = suffixes.where(part_of == part).repartitionByRange("suffix", "block").sortWithinPartitions("suffix")
-        parts.append(materialize(ordered.withColumn("rank", F.monotonically_increasing_id() + (part << PART_SHIFT))))
+        parts.append(materialize(ordered.withColumn("rank", rank)))
     return union_batches(parts)
 
 
-def _repeat_intervals(suffix_array: DataFrame, rule: RepeatRule) -> DataFrame:
+def _repeat_intervals(suffix_array: DataFrame, min_length: int, horizon: int) -> DataFrame:
+    """The repeats. Those that cannot grow to the left are ``maximal``, or ``unfinished`` if they reach the horizon."""
     leaves = suffix_array.select("suffix", "rank", "rank", F.lit(1), "doc_order", "left", "relay")
-    scan = partial(_scanned, min_length=rule.min_length)
+    scan = partial(_scanned, min_length=min_length)
     length = F.length("prefix").cast("long")
     scanned = leaves.toDF(*LEAF).mapInArrow(partial(scan, in_slices=True), INTERVAL_COLUMNS)
     scanned = materialize(scanned.withColumns({"length": length, "prefix": F.when(F.col("partial"), F.col("prefix"))}))
 
-    edges = scanned.where("partial").select(*LEAF).repartition(F.substring("prefix", 1, rule.min_length))
+    edges = scanned.where("partial").select(*LEAF).repartition(F.substring("prefix", 1, min_length))
     finished = edges.sortWithinPartitions("prefix").mapInArrow(partial(scan, in_slices=False), INTERVAL_COLUMNS)
     repeats = scanned.where("NOT partial").unionByName(finished.withColumn("length", length))
-    maximal = (F.col("left") == DIVERSE) & (F.col("length") < rule.horizon)
-    return repeats.select(*GROUP, "occurrences", maximal.alias("maximal"))
+    diverse, ended = F.col("left") == DIVERSE, F.col("length") < horizon
+    flags = {"maximal": diverse & ended, "unfinished": diverse & ~ended}
+    return repeats.withColumns(flags).select(*GROUP, "occurrences", *flags)
 
 
 def _scanned(batches: Iterator[pa.RecordBatch], min_length: int, in_slices: bool) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ SUFFIX_COLUMNS = "suffix binary, left long, relay boolean, doc_order long, block
 
 @dataclass(frozen=True)
 class RepeatRule:
-    """Repeats have at least ``min_length`` bytes; those longer than ``horizon`` are reported in overlapping parts.
+    """Repeats have at least ``min_length`` bytes; listing those of ``horizon`` or more takes further sorts.
 
     A task holds ``block_bytes`` of text, or one longer document, at a time.
     """

@@ -65,6 +65,26 @@ def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark):
         assert (group.occurrences, group.first_doc_id, group.maximal) == (len(own), min(own)[0], True)
 
 
+def test_groups_beyond_the_horizon_are_listed_whole(spark):
+    passage = "".join(random.Random(2).choices("abcd", k=100))
+    texts = [passage, passage, f"x{passage[:80]}y{passage[10:]}", "a" * 45, "x" + "ab" * 30, ""]
+    texts = list(enumerate([*texts, *(passage[:size] for size in (17, 18, 19, 36, 37, 72))]))
+    with overridden(spark, MANY_SLICES):
+        index = index_repeats(documents(spark, texts), RepeatRule(min_length=6, horizon=18, block_bytes=200))
+        groups, occurrences = index.groups().collect(), index.occurrences().collect()
+        longest = rows(index.occurrences(index.groups().where("length = 100")), "doc_id", "start")
+    places = defaultdict(list)
+    for row in occurrences:
+        places[row.first_rank, row.length].append((row.doc_id, row.start))
+    found = [(length, frozenset(starts)) for (_, length), starts in places.items()]
+    assert set(found) == maximal_repeats_by_brute_force(texts, 6)
+    assert len(found) == len(groups) == len(set(found))
+    assert longest == [(0, 0), (1, 0)]
+    for group in groups:
+        own = places[group.first_rank, group.length]
+        assert (group.occurrences, group.first_doc_id, group.maximal) == (len(own), min(own)[0], True)
+
+
 @pytest.mark.parametrize("min_length", [1, 8])
 def test_removal_is_exact_far_beyond_the_horizon(spark, min_length):
     rng = random.Random(min_length)
