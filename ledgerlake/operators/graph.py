@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.joins import SALTS_PER_REDUCER, hot_key_test
 from ledgerlake.sources.parquet import measured, read_parquet, replace_table
 from ledgerlake.sources.scratch import materialize, scratch_folder
-from ledgerlake.sources.sizing import fits_broadcast, shuffle_partitions
+from ledgerlake.sources.sizing import shuffle_partitions
 
 
 def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -23,6 +23,9 @@ def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
     All origins advance together, a level at a time, until a level holds nothing new. So cycles end and there is no
     depth limit. A node is visited again only when a clear path to it turns up after another kind. Levels are written
     to the shared scratch folder, which keeps the plan short and limits what a lost executor can cost.
+
+    Nothing is broadcast. Node names compress so well that a small file can be a large table in memory, and it would
+    pass through the driver again at every level.
     """
     spark = edges.sparkSession
     visits = scratch_folder(spark, "visits")
@@ -37,7 +40,8 @@ def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
         # Paths that meet are merged at once, so they never multiply.
         arrivals = follow(frontier).groupBy("origin", F.col("target").alias("node"))
         found = arrivals.agg(F.bool_or(still_clear).alias("clear"), F.lit(depth).alias("depth"))
-        news, size = measured(found.alias("found").join(visited.alias("seen"), nothing_new, "left_anti"), F.count("*"))
+        seen = visited.alias("seen").hint("merge")
+        news, size = measured(found.alias("found").join(seen, nothing_new, "left_anti"), F.count("*"))
         frontier = replace_table(news, f"{visits}/level={depth}")
         if not size():
             break
@@ -53,17 +57,14 @@ def reachable(edges: DataFrame, origins: DataFrame) -> DataFrame:
 def edge_follower(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that joins rows to the stored edges whose ``source`` is their ``node``.
 
-    Edges that are proven few are broadcast. Otherwise the hubs are found once, and the edges of each are spread over
-    all reducers by their target; a row at a hub is copied to each.
+    The hubs are found once, and the edges of each are spread over all reducers by their target; a row at a hub is
+    copied to each.
     """
-    at_source = F.col("node") == F.col("source")
-    if fits_broadcast(edges):
-        return lambda rows: rows.join(F.broadcast(edges), at_source)
     is_hub = hot_key_test(edges.select(F.col("source").alias("node")), ["node"])
     if is_hub is None:
-        return lambda rows: rows.join(edges, at_source)
+        return lambda rows: rows.join(edges.hint("merge"), F.col("node") == F.col("source"))
 
     salts = F.when(is_hub, SALTS_PER_REDUCER * shuffle_partitions(edges.sparkSession)).otherwise(1)
     salted = edges.withColumnRenamed("source", "node").withColumn("_salt", F.pmod(F.hash("target"), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return lambda rows: rows.withColumn("_salt", every_salt).join(salted, ["node", "_salt"]).drop("_salt")
+    return lambda rows: rows.withColumn("_salt", every_salt).join(salted.hint("merge"), ["node", "_salt"]).drop("_salt")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.graph import edge_follower, reachable
 from ledgerlake.session import overridden
 from ledgerlake.sources.literals import literal_rows
-from tests.support import in_order, rows
+from tests.support import in_order, rows, written_plans
 
 
 def depths_from(origin, edges):
@@ -50,3 +50,10 @@ def test_the_edges_of_a_hub_are_spread_over_all_tasks(as_if_huge, spark):
         per_task = [count for _, count in followed.groupBy(F.spark_partition_id()).count().collect()]
     assert (sum(per_task), len(per_task)) == (1000, 8)
     assert max(per_task) < 250
+
+
+def test_neither_edges_nor_visits_pass_through_the_driver(spark):
+    with written_plans(spark) as plans:
+        assert search(spark, [(0, 1, True), (1, 2, False)], [0]) == [(0, 1, 1, True), (0, 2, 2, False)]
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
