@@ -90,7 +90,8 @@ def table_catalogue(edges: DataFrame) -> DataFrame:
     neighbours = edges.where(source.table_name != target.table_name).select(rows_of(links))
 
     personal = materialize(_personal_columns(edges))
-    columns = columns.dropna(subset=NODE).distinct().join(personal.drop("sensitivity"), NODE, "left")
+    # Names compress so well that Spark would take this table for a small one, and send it through the driver.
+    columns = columns.dropna(subset=NODE).distinct().join(personal.drop("sensitivity").hint("merge"), NODE, "left")
     entries = columns.unionByName(lineage.union(neighbours).distinct(), allowMissingColumns=True)
     tiers = personal.groupBy("table_name").agg(F.max_by("sensitivity", tier_rank("sensitivity")).alias("sensitivity"))
     return lookup_join(entries, tiers, ["table_name"]).select(

@@ -4,7 +4,7 @@ from ledgerlake.operators.pii import LOAD_RESTRICTIONS
 from ledgerlake.plans.governance import jobs
 from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.tables import read_table
-from tests.support import json_records, rows, sample_tables, stored_tables, table
+from tests.support import json_records, rows, sample_tables, stored_tables, table, written_plans
 
 # A made-up secret for the tests.
 SECRET = "test-secret"
@@ -85,3 +85,13 @@ def test_the_catalogue_names_columns_neighbours_and_personal_data(spark, tmp_pat
     ]
     tiers = dict(rows(catalogue, "layer", "sensitivity"))
     assert tiers == {"raw": "Confidential", "stg": "Confidential", "dim": "Internal"}
+
+
+def test_the_catalogue_broadcasts_no_table_of_columns(spark, tmp_path):
+    edge = {"source_table": "crm.raw_users", "source_column": "email", "target_table": "crm.x", "target_column": "y"}
+    data_dir = stored_tables(tmp_path, lineage_edges=table(spark, "lineage_edges", edge))
+    with written_plans(spark) as plans:
+        assert jobs.table_catalogue(spark, data_dir).where("personal_data = 'exposed'").count() == 2
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "column_name" in line]
+    assert joins
+    assert not any("Broadcast" in join for join in joins)
