@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.functions.columns import as_column, is_true
-from ledgerlake.operators.ranking import dedup_latest, top_k_per_group
+from ledgerlake.functions.columns import all_of, as_column, is_true
+from ledgerlake.operators.ranking import dedup_latest
 from ledgerlake.operators.reshape import union_labelled
 from ledgerlake.sources import files
 from ledgerlake.sources.parallel import side_by_side
@@ -56,7 +56,7 @@ class KeyedTable:
         if not note.get("unfinished"):
             return stored
         changes = read_parquet(self.spark, note["unfinished"], schema.add("_incoming", "boolean"))
-        return self._with_keys_replaced(stored, changes, ~F.col("_incoming"))
+        return self._with_keys_replaced(stored, changes, changes.where(~F.col("_incoming")))
 
     def upsert(
         self,
@@ -85,12 +85,13 @@ class KeyedTable:
         if add_columns:
             stored = stored.unionByName(batch.limit(0), allowMissingColumns=True)
             newest = newest.unionByName(stored.limit(0), allowMissingColumns=True)
-        order = [*map(F.desc_nulls_last, newest_by), F.desc("_incoming") if replace_ties else F.asc("_incoming")]
+        withdrawn = F.lit(False) if withdraw is None else is_true(withdraw)
         with files.new_folder_until_done(self.spark, self._merge_folder) as folder:
-            contest = self._contest(stored, newest, withdraw, f"{folder}/incoming")
-            ranked = top_k_per_group(contest, self.keys, 2, F.col("_withdrawn"), *order, place="_place")
-            stays = (F.col("_place") == 1) & ~F.col("_withdrawn") & keep
-            changes = ranked.where(F.col("_incoming") == stays).drop("_place", "_withdrawn")
+            incoming, in_range = self._staged(newest, f"{folder}/incoming")
+            rivals = stored.where(~withdrawn & in_range)
+            leaving, winning = self._contest(rivals, incoming, newest_by, keep, replace_ties, folder)
+            leaving = stored.where(withdrawn).unionByName(leaving)
+            changes = union_labelled({False: leaving, True: winning.where(keep)}, "_incoming")
             self._apply(stored, changes, f"{folder}/changes", mark)
 
     def newer_than_stored(self, column: str, source_column: str | None = None, or_equal: bool = False) -> Column:
@@ -131,22 +132,35 @@ class KeyedTable:
         days = replace_dates(rows, self.path, self.partition_by)
         self._update_note(schema=rows.schema.jsonValue(), changed_dates=list(days), tracked=None)
 
-    def _contest(self, stored: DataFrame, newest: DataFrame, withdraw: Column | None, path: str) -> DataFrame:
-        """The incoming rows, and the stored rows that share a key with them or are ``_withdrawn``.
-
-        Only the batch's range of keys is read from the table. Those rows are shuffled only if the batch's own keys
-        are too many to broadcast.
-        """
+    def _staged(self, newest: DataFrame, path: str) -> tuple[DataFrame, Column]:
+        """The batch as stored, and a condition for its range of keys, which is all that is read from the table."""
         ends = F.array(*[end(key).cast("string") for key in self.keys for end in (F.min, F.max)])
         newest, key_ranges = measured(newest, ends)
-        incoming = replace_table(newest, path)
-        withdrawn = F.lit(False) if withdraw is None else is_true(withdraw)
-        rivals, bounds = stored.where(~withdrawn), key_ranges() or [None] * 2 * len(self.keys)
-        for key, low, high in zip(self.keys, bounds[::2], bounds[1::2], strict=True):
-            rivals = rivals.where(F.col(key).between(self._typed(low, key), self._typed(high, key)))
-        rivals = rivals.join(incoming.select(*self.keys), list(self.keys), "left_semi")
-        contest = union_labelled({False: stored.where(withdrawn).unionByName(rivals), True: incoming}, "_incoming")
-        return contest.withColumn("_withdrawn", ~F.col("_incoming") & withdrawn)
+        incoming, bounds = replace_table(newest, path), key_ranges() or [None] * 2 * len(self.keys)
+        return incoming, all_of(
+            F.col(key).between(self._typed(low, key), self._typed(high, key))
+            for key, low, high in zip(self.keys, bounds[::2], bounds[1::2], strict=True)
+        )
+
+    def _contest(
+        self, rivals: DataFrame, incoming: DataFrame, order: Sequence[str], keep: Column, ties: bool, folder: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored rivals that leave, and the incoming rows that no rival beats; they win ``ties`` if that is set.
+
+        Only keys and their ``order`` are shuffled to decide this. Whole rows are shuffled only if the keys that are
+        taken out of their side are too many to broadcast.
+        """
+        keys, version = list(self.keys), F.struct(*order)
+        ours = rivals.select(*keys, version.alias("_stored"), keep.alias("_kept"))
+        both = ours.join(incoming.select(*keys, version.alias("_offered")), keys)
+        loses = F.col("_offered") < F.col("_stored") if ties else F.col("_offered") <= F.col("_stored")
+        verdicts = both.select(*keys, loses.alias("_loses"), (~loses | ~F.col("_kept")).alias("_leaves"))
+        verdicts, counts = measured(verdicts, F.array(F.count_if("_leaves"), F.count_if("_loses")))
+        verdicts, (leavers, losers) = replace_table(verdicts, f"{folder}/verdicts"), counts() or (0, 0)
+        return (
+            rivals.join(verdicts.where("_leaves"), keys, "left_semi") if leavers else rivals.limit(0),
+            incoming.join(verdicts.where("_loses"), keys, "left_anti") if losers else incoming,
+        )
 
     def _apply(self, stored: DataFrame, changes: DataFrame, path: str, mark: str | None) -> None:
         """Store the rows that leave and those that enter, which are ``_incoming``, and then change the table."""
@@ -163,7 +177,10 @@ class KeyedTable:
 
         def rewrite() -> None:
             if rewritten:
-                replace_dates(self._with_keys_replaced(stored, changes, enters), self.path, by, rewritten)
+                # Stored apart from the many new keys, the few that leave can be broadcast.
+                leaving = replace_table(changes.where(~enters).select(*self.keys), f"{path}_leaving")
+                merged = self._with_keys_replaced(stored, leaving, changes.where(enters))
+                replace_dates(merged, self.path, by, rewritten)
 
         def append() -> None:
             if entered - rewritten:
@@ -191,9 +208,9 @@ class KeyedTable:
             replace_dates(self.read(), self.path, self.partition_by, note["unfinished_dates"])
             self._update_note(unfinished=None)
 
-    def _with_keys_replaced(self, stored: DataFrame, changes: DataFrame, wanted: Column) -> DataFrame:
-        untouched = stored.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return untouched.unionByName(changes.where(wanted).drop("_incoming")).select(*map(as_column, stored.columns))
+    def _with_keys_replaced(self, stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+        untouched = stored.join(removed.select(*self.keys), list(self.keys), "left_anti")
+        return untouched.unionByName(added.drop("_incoming")).select(*map(as_column, stored.columns))
 
     def _typed(self, text: str | None, column: str) -> Column:
         return F.lit(text).cast(StructType.fromJson(self._note()["schema"])[column].dataType)

@@ -7,7 +7,7 @@ from ledgerlake.operators import upsert
 from ledgerlake.operators.upsert import KeyedTable, append_new_keys
 from ledgerlake.sources.literals import literal_rows
 from ledgerlake.sources.parquet import replace_dates
-from tests.support import data_files, in_order, march, rows
+from tests.support import data_files, in_order, march, rows, written_plans
 
 STORED = [("a", march(1), 1, "old"), ("b", march(2), 1, "old"), ("c", None, 1, "old")]
 
@@ -146,3 +146,22 @@ def test_appending_adds_only_unseen_keys(spark, tmp_path):
     later = batch(spark, ("a", march(9), 2, "ignored"), ("d", march(1), 1, "new"))
     assert [append_new_keys(load, path, ["key"], "day") for load in (batch(spark, *STORED), later, later)] == [3, 1, 0]
     assert rows(spark.read.parquet(path), "key", "note") == [("a", "old"), ("b", "old"), ("c", "old"), ("d", "new")]
+
+
+def test_a_staged_batch_is_not_shuffled_again_to_replace_a_few_rows(spark, table):
+    news = [("a", march(5), 2, "moved"), ("d", None, 1, "new")]
+    with written_plans(spark) as plans:
+        table.upsert(batch(spark, *news, ("b", march(2), None, "older")), ["version"])
+    assert rows(table.read()) == in_order([*news, *STORED[1:]])
+    assert sum("hashpartitioning(key" in plan and "note#" in plan for plan in plans[1:]) == 0
+
+
+def test_nulls_are_lowest_in_every_column_of_the_order(spark, tmp_path):
+    versions = [(version, note) for version in (None, 1) for note in (None, "x")]
+    duels = {f"{old}{new}": (old, new) for old in range(4) for new in range(4)}
+    table = KeyedTable(spark, str(tmp_path / "ordered"), ["key"], "day")
+    for side in (0, 1):
+        values = [(key, march(side + 1), *versions[ranks[side]]) for key, ranks in duels.items()]
+        table.upsert(batch(spark, *values), ["version", "note"])
+    winners = [(key, march(1 + (new >= old)), *versions[max(old, new)]) for key, (old, new) in duels.items()]
+    assert rows(table.read()) == in_order(winners)
