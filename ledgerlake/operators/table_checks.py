@@ -15,7 +15,8 @@ from ledgerlake.operators.ranking import top_k_per_group
 from ledgerlake.operators.reshape import require_columns, union_batches
 from ledgerlake.sources.scratch import materialize
 
-DEFECT_METRICS = ("missing_count", "invalid_count", "duplicate_count", "surplus_count")
+REPEAT_METRICS = ("duplicate_count", "surplus_count")
+DEFECT_METRICS = ("missing_count", "invalid_count", *REPEAT_METRICS)
 METRICS = (*DEFECT_METRICS, "row_count", "min", "max", "mean")
 
 
@@ -56,14 +57,16 @@ class Check:
         return value.isNotNull() & ~valid
 
     def aggregate(self) -> Column:
-        """The metric as an aggregate; ``duplicate_count`` needs a grouping of its own instead."""
+        """The metric as an aggregate: of the rows, or for ``REPEAT_METRICS`` of each value's ``_copies``."""
         match self.metric:
             case "row_count":
                 return F.count("*")
             case "missing_count" | "invalid_count":
                 return F.count_if(self.offence())
+            case "duplicate_count":
+                return F.count_if(F.col("_copies") > 1)
             case "surplus_count":
-                return F.count(self.column) - F.count_distinct(self.column)
+                return F.coalesce(F.sum("_copies"), F.lit(0)) - F.count_if(F.col("_copies") > 0)
             case _:
                 return {"min": F.min, "max": F.max, "mean": money_mean}[self.metric](self.column)
 
@@ -77,21 +80,25 @@ class Check:
 def run_checks(
     rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), measured_as: str = "double"
 ) -> DataFrame:
-    """One row per batch and check: ``check_name``, ``measured`` and ``passed``. The checks share one aggregation."""
+    """One row per batch and check: ``check_name``, ``measured`` and ``passed``.
+
+    The checks share one aggregation, except those for repeats. Among the others, a distinct count would make each
+    task hold the totals of all checks for every value.
+    """
     require_columns(rows, [check.column for check in checks if check.column])
 
     def result(check: Check, measured: Column) -> dict[str, object]:
         return {"check_name": check.name, "measured": measured.cast(measured_as), "passed": check.passes(measured)}
 
     results = []
-    fused = {f"_metric_{index}": check for index, check in enumerate(checks) if check.metric != "duplicate_count"}
+    fused = {f"_metric_{index}": check for index, check in enumerate(checks) if check.metric not in REPEAT_METRICS}
     if fused:
         metrics = rows.groupBy(*by).agg(*[check.aggregate().alias(name) for name, check in fused.items()])
         results.append(metrics.select(*by, rows_of(result(check, F.col(name)) for name, check in fused.items())))
     for check in checks:
-        if check.metric == "duplicate_count":
+        if check.metric in REPEAT_METRICS:
             copies = rows.groupBy(*by, check.column).agg(F.count(check.column).alias("_copies"))
-            repeated = copies.groupBy(*by).agg(F.count_if(F.col("_copies") > 1).alias("_repeated"))
+            repeated = copies.groupBy(*by).agg(check.aggregate().alias("_repeated"))
             results.append(repeated.select(*by, rows_of([result(check, F.col("_repeated"))])))
     return union_batches(results)
 
@@ -115,7 +122,7 @@ def failed_row_samples(rows: DataFrame, checks: Sequence[Check], order: Sequence
     require_columns(rows, [check.column for check in checks if check.column])
     flagged, offences = rows, {}
     for index, check in enumerate(checks):
-        if check.metric in ("duplicate_count", "surplus_count"):
+        if check.metric in REPEAT_METRICS:
             flagged = flag_repeats(flagged, check.column, f"_repeated_{index}")
             offences[check.name] = F.col(f"_repeated_{index}") & F.col(check.column).isNotNull()
         elif check.metric in DEFECT_METRICS:

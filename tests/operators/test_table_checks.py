@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from ledgerlake.config import load_checks
 from ledgerlake.operators.table_checks import Check, check_totals, failed_row_samples, run_checks
 from ledgerlake.sources.literals import literal_rows
-from tests.support import by_key, rows
+from tests.support import by_key, final_plan, rows
 
 CONTRACT = [
     Check("has_rows", "row_count", at_least=1),
@@ -64,3 +65,16 @@ def test_samples_are_the_first_offenders_and_carry_the_full_count(any_size, orde
 def test_malformed_checks_are_refused(arguments):
     with pytest.raises(ValueError):
         Check(*arguments)
+
+
+def test_a_task_holds_only_one_count_for_each_value(orders):
+    per_value = re.findall(r"keys=\[id#\d+\], functions=\[(.*?)\]", final_plan(run_checks(orders, CONTRACT)))
+    assert per_value
+    assert all(re.fullmatch(r"(partial_)?count\([^()]*\)", totals) for totals in per_value)
+
+
+def test_surplus_rows_are_counted_per_batch_and_nulls_are_none(spark):
+    values = [(1, "a"), (1, "a"), (1, "a"), (1, None), (1, None), (2, "a"), (3, None), (None, "b"), (None, "b")]
+    batches, checks = literal_rows(spark, values, "batch int, id string"), [Check("surplus", "surplus_count", "id")]
+    assert by_key(run_checks(batches, checks, ["batch"]), "batch", "measured") == {1: 2, 2: 0, 3: 0, None: 1}
+    assert rows(run_checks(batches.limit(0), checks)) == [("surplus", 0.0, True)]
