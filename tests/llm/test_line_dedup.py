@@ -1,10 +1,11 @@
 import random
 import re
-from itertools import product
+from itertools import batched, product
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import line_dedup
 from ledgerlake.llm.line_dedup import (
     LineRule,
     are_plainly_similar,
@@ -151,3 +152,32 @@ def test_an_empty_table_keeps_its_columns(spark):
     docs = documents(spark, [])
     kept = drop_repeated_lines(docs)
     assert (kept.columns, kept.count()) == (docs.columns, 0)
+
+
+def test_bands_are_the_minima_over_every_gram_at_any_length(spark):
+    wordings = [(size, size, prose(size, 30)[:size]) for size in range(1, 70)]
+    lines = literal_rows(spark, wordings, "node long, length int, wording string")
+    grams = [(node, f"  {text}  "[start : start + 7]) for node, size, text in wordings for start in range(size - 2)]
+    grams = literal_rows(spark, grams, "node long, gram string").withColumn("band", F.explode(F.lit([0, 8, 16, 24])))
+    hashed = F.hash(F.hash("gram"), "band").cast("long")
+    minima = (F.min((hashed * (random.Random(n).getrandbits(31) | 1)).bitwiseAND(2**32 - 1)) for n in range(24))
+    buckets = F.array(*(F.xxhash64(*band) for band in batched(minima, 3))).alias("buckets")
+    expected = rows(grams.groupBy("node", "band").agg(buckets), "node", "buckets")
+    assert rows(line_dedup._band_keys(lines, LineRule()), "node", "buckets") == expected
+
+
+def test_many_candidates_are_verified_in_slices_without_losing_a_link(spark, monkeypatch):
+    sizes, verify = [], line_dedup._linked_groups
+
+    def counting(pairs, *others):
+        sizes.append(pairs.distinct().count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_linked_groups", counting)
+    rng, words = random.Random(4), prose("shuffled", 20).split()
+    lines = [" ".join(rng.sample(words, 20)) for _ in range(20)]
+    texts = list(enumerate([*lines, *(line.replace(" ", "", 5) for line in lines)]))
+    expected = dedup_by_brute_force(texts)
+    assert sum(not text for text in expected.values()) == 20
+    assert by_key(dedup_lines(documents(spark, texts), LineRule(least_slice_pairs=2000)), "doc_id", "text") == expected
+    assert max(sizes) < 0.7 * sum(sizes)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.sources import sizing
 from ledgerlake.sources.parallel import side_by_side
-from ledgerlake.sources.scratch import materialize, scratch_folder, scratch_scope
+from ledgerlake.sources.scratch import materialize, materialize_step, scratch_folder, scratch_scope
 from tests.support import final_plan, rows
 
 
@@ -57,3 +57,15 @@ def test_only_small_tables_are_shuffled_to_spread_them(spark):
 def test_large_writes_let_spark_split_an_oversized_date(spark):
     large = spark.range(10**7).where(F.col("id") < 3).withColumn("day", F.col("id") * 2)
     assert "REBALANCE_PARTITIONS_BY_COL" in final_plan(sizing.clustered(large, "day"))
+
+
+def test_a_step_leaves_its_result_and_none_of_its_working_tables(spark):
+    working = []
+
+    def step():
+        numbers = materialize(spark.range(3))
+        working.append(stored_at(numbers))
+        return numbers.where("id > 0")
+
+    assert rows(materialize_step(spark, step)) == [(1,), (2,)]
+    assert not working[0].exists()
