@@ -2,9 +2,11 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm.repeats import RepeatRule, index_repeats, remove_repeats
+from ledgerlake.llm.repeats.dedup import GROUP, PLACE, _covering
 from ledgerlake.session import overridden
 from tests.llm.corpus import documents, prose, with_word
 from tests.support import in_order, rows
@@ -112,3 +114,19 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_a_short_horizon_is_refused():
     with pytest.raises(ValueError, match="horizon"):
         RepeatRule(min_length=50, horizon=100)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+def test_open_repeats_are_carried_from_batch_to_batch_but_not_to_the_next_slice(batch_rows):
+    docs, repeats = [4, 5, 3, 9, 1, 2, 7], [(0, 10, 5, 1), (0, 20, 2, 3), (0, 30, 1, 4), (3, 15, 4, 1)]
+    events = [(0, *repeat, 0, 0, 0, 0) for repeat in repeats] + [(1, *repeats[0], 0, 0, 0, 0)]
+    events += [(rank // 5, rank, 0, 0, 0, doc, 0, 0, rank) for rank, doc in enumerate(docs)]
+    events.sort(key=lambda event: event[:2])
+    batches = pa.table(list(zip(*events, strict=True)), ["slice", *GROUP, *PLACE]).to_batches(batch_rows)
+
+    def found(copies_only):
+        covered = pa.Table.from_batches(_covering(iter(batches), copies_only)).to_pylist()
+        return sorted((row["start"], row["length"]) for row in covered)
+
+    assert found(False) == sorted((n, length) for first, length, last, _ in repeats for n in range(first, last + 1))
+    assert found(True) == [(0, 20), (1, 30), (2, 10), (3, 15), (5, 10)]
