@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common.arrays import RollingHash, window_minima
+from ledgerlake.llm.common.arrays import KEPT_POWERS, RollingHash, window_minima
 from ledgerlake.llm.common.components import connected_components
 from ledgerlake.llm.common.running_totals import with_total_before
 from ledgerlake.llm.common.texts import Texts, pieces, spans
@@ -40,6 +40,13 @@ def test_rolling_hashes_are_equal_just_for_equal_grams(symbols, size):
     assert len(set(zip(hashes, grams, strict=True))) == len(set(hashes)) == len(set(grams))
 
 
+def test_rolling_hashes_agree_within_and_beyond_the_kept_powers():
+    symbols = np.frombuffer(random.Random(0).randbytes(KEPT_POWERS + 1), np.uint8)
+    expected = RollingHash(symbols[-100:]).of_grams(9).tolist()
+    for skipped in range(3):
+        assert RollingHash(symbols[skipped:]).of_grams(9)[-len(expected) :].tolist() == expected
+
+
 @quickly
 @given(st.lists(st.integers(0, 3), max_size=30), st.integers(1, 9))
 def test_window_minima_take_the_rightmost_of_equals(numbers, width):

@@ -4,10 +4,13 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.repeats import RepeatRule, index_repeats, remove_repeats
 from ledgerlake.llm.repeats.dedup import GROUP, PLACE, _covering
+from ledgerlake.llm.repeats.suffixes import HEADS_AT_ONCE, _minimizers
 from ledgerlake.session import overridden
+from ledgerlake.sources.scratch import materialize_parts
 from tests.llm.corpus import documents, prose, with_word
 from tests.support import in_order, rows
 
@@ -130,3 +133,25 @@ def test_open_repeats_are_carried_from_batch_to_batch_but_not_to_the_next_slice(
 
     assert found(False) == sorted((n, length) for first, length, last, _ in repeats for n in range(first, last + 1))
     assert found(True) == [(0, 20), (1, 30), (2, 10), (3, 15), (5, 10)]
+
+
+@pytest.mark.parametrize("head", [1, 6, 15, 50])
+def test_equal_heads_choose_the_same_gram_whatever_follows_them(head):
+    rng, gram, chosen = random.Random(head), (head + 1) // 2, defaultdict(set)
+    passages = [rng.randbytes(60), b"a" * 70, b"abc" * 25]
+    data = b"".join(rng.choice(passages) + rng.randbytes(3) for _ in range(HEADS_AT_ONCE // 25))
+    minimizers = _minimizers(data, gram, head).tolist()
+    for start, minimizer in enumerate(minimizers):
+        chosen[data[start : start + head]].add(minimizer - start)
+    assert len(minimizers) == len(data) - head + 1
+    assert all(len(places) == 1 and 0 <= min(places) <= head - gram for places in chosen.values())
+
+
+def test_stored_parts_keep_their_order_and_share_no_file(spark):
+    numbers = spark.range(0, 200, numPartitions=1).sortWithinPartitions(F.desc("id"))
+    parts = materialize_parts(numbers, 2, F.col("id") % 10)
+    first, second = (part.withColumn("file", F.input_file_name()).collect() for part in parts)
+    assert sorted(number for number, _ in first + second) == list(range(200))
+    assert all(part and part == sorted(part, reverse=True) for part in (first, second))
+    assert {row.id % 10 for row in first}.isdisjoint(row.id % 10 for row in second)
+    assert {row.file for row in first}.isdisjoint(row.file for row in second)
