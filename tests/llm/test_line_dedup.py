@@ -12,6 +12,7 @@ from ledgerlake.llm.line_dedup import (
     are_similar,
     dedup_lines,
     drop_repeated_lines,
+    may_be_similar,
     simhashes,
 )
 from ledgerlake.sources.literals import literal_rows
@@ -181,3 +182,43 @@ def test_many_candidates_are_verified_in_slices_without_losing_a_link(spark, mon
     assert sum(not text for text in expected.values()) == 20
     assert by_key(dedup_lines(documents(spark, texts), LineRule(least_slice_pairs=2000)), "doc_id", "text") == expected
     assert max(sizes) < 0.7 * sum(sizes)
+
+
+def test_the_lower_bounds_pass_every_similar_pair_and_no_unrelated_one(spark, any_size):
+    # Made-up lines, corrupted by just as many edits as they allow: spread evenly, all at one end, or at random.
+    rng, letters, similar = random.Random(5), "abcdefghij éя語𐐨", []
+    for size in [*range(1, 45), 100, 333]:
+        line, edits = "".join(rng.choices(letters, k=size)), size // 5
+        changed = ["".join("x" if n % 5 == 4 else letter for n, letter in enumerate(line)), line + "x" * (size // 4)]
+        for cut in (edits // 2, edits):
+            changed += [line[cut:] + "x" * (edits - cut), "x" * (edits - cut) + line[: size - cut]]
+        typed = list(line)
+        for place in rng.sample(range(size), edits):
+            typed[place] = rng.choice(["", "語", f"x{line[place]}"])
+        similar += [pair for other in [*changed, "".join(typed)] for pair in ([line, other], [other, line])]
+    assert all(5 * edit_distance(*pair) <= max(map(len, pair)) for pair in similar)
+    pairs = similar + [["".join(rng.choices(letters, k=size)) for _ in range(2)] for size in range(20, 2000, 100)]
+    bound = may_be_similar(F.col("value")[0], F.col("value")[1], 0.8)
+    assert evaluate(spark, bound, pairs, "array<string>") == [n < len(similar) for n in range(len(pairs))]
+
+    wordings = [(2 * n + end, len(pair[end]), pair[end]) for n, pair in enumerate(pairs) for end in (0, 1)]
+    lines = literal_rows(spark, wordings, "node long, length int, wording string")
+    ends = [(*[2 * n, 2 * n + 1] * 2, *sorted(map(len, pair))) for n, pair in enumerate(pairs)]
+    candidates = literal_rows(spark, ends, "a long, b long, of_a long, of_b long, min_length int, max_length int")
+    plausible = line_dedup._plausible(candidates, lines, LineRule())
+    assert rows(plausible, "a") == in_order((2 * n,) for n in range(len(similar)))
+
+
+def test_lines_that_only_share_keys_are_ruled_out_before_their_distance(spark, monkeypatch):
+    sizes, verify = [], line_dedup._verified
+
+    def counting(pairs, *others):
+        sizes.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    # Lines of the same words have the same fingerprint, however often each word occurs.
+    words = [letter * 6 for letter in "abcdefghij"]
+    texts = list(enumerate(" ".join(words + [word] * 400) for word in words))
+    assert by_key(dedup_lines(documents(spark, texts)), "doc_id", "text") == dict(texts)
+    assert sizes == [0]
