@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import batched, product
+from itertools import batched, combinations, product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from ledgerlake.llm.line_dedup import (
     may_be_similar,
     simhashes,
 )
+from ledgerlake.sources import scratch
 from ledgerlake.sources.literals import literal_rows
 from tests.llm.corpus import documents, groups_by_brute_force, prose, with_word
 from tests.support import by_key, evaluate, in_order, rows
@@ -222,3 +223,41 @@ def test_lines_that_only_share_keys_are_ruled_out_before_their_distance(spark, m
     texts = list(enumerate(" ".join(words + [word] * 400) for word in words))
     assert by_key(dedup_lines(documents(spark, texts)), "doc_id", "text") == dict(texts)
     assert sizes == [0]
+
+
+def test_a_large_corpus_rules_out_chance_pairs_before_they_leave_their_buckets(spark, as_if_huge, monkeypatch):
+    sizes, verify = [], line_dedup._linked_groups
+
+    def counting(pairs, *others):
+        sizes.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_linked_groups", counting)
+    # Made-up lines. Their common opening is little of their text but most of their distinct grams, so they share bands.
+    opening = prose("opening", 10).replace(" ", "")
+    lines = [opening + f" {letter} {letter * 2} {letter * 3}" * 100 for letter in "abcdefghij"]
+    texts = list(enumerate([*lines, with_word(lines[1], 15, "b")]))
+    assert by_key(dedup_lines(documents(spark, texts)), "doc_id", "text") == dedup_by_brute_force(texts)
+    assert sizes == [0]
+
+
+def test_similar_lines_of_different_groups_meet_once_across_keys_tiles_and_slices(spark, as_if_huge):
+    # Every other node is in the sample that finds crowded buckets. The first twelve lines are one group.
+    line, nodes = prose("crowd", 16), range(0, 24 * 32, 32)
+    groups = {node: 0 if n < 12 else node for n, node in enumerate(nodes)}
+    fingerprints = [0 if n % 3 else random.Random(n).getrandbits(63) for n in range(24)]
+    wordings = [with_word(line, n % 16, prose(n, 1)) for n in range(24)]
+    lines = zip(nodes, map(len, wordings), fingerprints, wordings, strict=True)
+    lines = literal_rows(spark, list(lines), "node long, length int, fingerprint long, wording string")
+    stars = [(node, len(wording), [7, 8], groups[node]) for node, wording in zip(nodes, wordings, strict=True)]
+    stars = literal_rows(spark, stars, "node long, length int, buckets array<long>, component long")
+    pairs = line_dedup._pairs_across_groups(stars, lines, LineRule(tile_members=150, least_slice_pairs=300))
+    assert rows(pairs, "a", "b") == in_order((a, b) for a, b in combinations(nodes, 2) if groups[a] != groups[b])
+
+
+def test_only_the_decisions_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+    with scratch.scratch_scope(spark):
+        result = dedup_lines(documents(spark, [(1, "same line"), (2, "same line\nother")]))
+        assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 1
+        assert by_key(result, "doc_id", "text") == {1: "same line", 2: "other"}
