@@ -261,3 +261,19 @@ def test_only_the_decisions_stay_on_disk(spark, tmp_path, monkeypatch):
         result = dedup_lines(documents(spark, [(1, "same line"), (2, "same line\nother")]))
         assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 1
         assert by_key(result, "doc_id", "text") == {1: "same line", 2: "other"}
+
+
+def test_the_lower_bound_counts_the_edits_that_move_a_gram_and_loses_no_pair_by_it(spark):
+    # Made-up lines, corrupted by all the edits they allow: deletions towards one end, other edits towards the other.
+    rng, letters, similar = random.Random(6), "abcdefghijklmnopqrstuvwxyz", []
+    for _ in range(1500):
+        line = "".join(rng.choices(letters, k=rng.randint(1, 80)))
+        typed, gone = list(line), rng.randint(0, len(line) // 5)
+        for n, place in enumerate(sorted(rng.sample(range(len(line)), len(line) // 5), reverse=rng.random() < 0.5)):
+            typed[place] = "" if n < gone else rng.choice(["é", f"é{line[place]}"])
+        similar.append(rng.sample([line, "".join(typed)], 2))
+    line = "".join(rng.choices(letters, k=100))
+    shifted = [line, f"{'é' * 10}{line[:36]}{'é' * 54}"]
+    assert 5 * edit_distance(*shifted) > 100
+    bound = may_be_similar(F.col("value")[0], F.col("value")[1], 0.8)
+    assert evaluate(spark, bound, [*similar, shifted], "array<string>") == [True] * len(similar) + [False]
