@@ -277,3 +277,35 @@ def test_the_lower_bound_counts_the_edits_that_move_a_gram_and_loses_no_pair_by_
     assert 5 * edit_distance(*shifted) > 100
     bound = may_be_similar(F.col("value")[0], F.col("value")[1], 0.8)
     assert evaluate(spark, bound, [*similar, shifted], "array<string>") == [True] * len(similar) + [False]
+
+
+def test_a_line_takes_its_letters_only_to_buckets_with_another_group(spark, as_if_huge):
+    # Lines 0 and 1 agree on one key of blocks. Lines 2 and 3 agree on all of them, but are one group.
+    rule, line = LineRule(), prose("seated", 8)
+    fingerprints = [0, 2**63 - 1 - rule.key_masks()[0], *(random.Random(n).getrandbits(63) for n in (2, 2, 4, 5))]
+    lines = [(node, len(line), fingerprint, line) for node, fingerprint in enumerate(fingerprints)]
+    lines = literal_rows(spark, lines, "node long, length int, fingerprint long, wording string")
+    stars = literal_rows(spark, [(2, [7], 2), (3, [7], 2)], "node long, buckets array<long>, component long")
+    placed = line_dedup._placed(stars, lines, rule)
+    assert by_key(placed.withColumn("seats", F.size("seats")), "node", "seats") == {0: 1, 1: 1}
+
+
+def test_a_large_family_meets_the_strays_of_its_bucket_and_never_itself(spark, monkeypatch):
+    sides, in_tiles = {}, line_dedup._in_tiles
+
+    def recording(members, side):
+        sides[side] = in_tiles(members, side)
+        return sides[side]
+
+    monkeypatch.setattr(line_dedup, "_in_tiles", recording)
+    line, groups = prose("family", 8), {node: 5 if node > 2 else node for node in range(303)}
+    lines = [(node, len(line), random.Random(node).getrandbits(63), line) for node in groups]
+    lines = literal_rows(spark, lines, "node long, length int, fingerprint long, wording string")
+    stars = [(node, len(line), [7], group) for node, group in groups.items()]
+    stars = literal_rows(spark, stars, "node long, length int, buckets array<long>, component long")
+    pairs = line_dedup._pairs_across_groups(stars, lines, LineRule(tile_members=2))
+    assert rows(pairs, "a", "b") == in_order((a, b) for a, b in combinations(groups, 2) if groups[a] != groups[b])
+
+    tiles = list(sides.values())
+    met = tiles[0].alias("a").join(tiles[-1].alias("b"), ["bucket", "tile_row", "tile_column"])
+    assert met.count() <= 3 * len(groups)
