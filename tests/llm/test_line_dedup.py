@@ -309,3 +309,21 @@ def test_a_large_family_meets_the_strays_of_its_bucket_and_never_itself(spark, m
     tiles = list(sides.values())
     met = tiles[0].alias("a").join(tiles[-1].alias("b"), ["bucket", "tile_row", "tile_column"])
     assert met.count() <= 3 * len(groups)
+
+
+def test_edit_distances_are_spread_over_all_reducers_however_few_bytes_they_take(spark, as_if_huge, monkeypatch):
+    tasks, passing = [], line_dedup._passing
+
+    def counting(*arguments):
+        passed = passing(*arguments)
+        tasks.append(passed.rdd.getNumPartitions())
+        return passed
+
+    monkeypatch.setattr(line_dedup, "_passing", counting)
+    wordings = [with_word(prose(node // 2, 20), node % 2, "other") for node in range(40)]
+    lines = [(node, len(wording), wording) for node, wording in enumerate(wordings)]
+    lines = literal_rows(spark, lines, "node long, length int, wording string")
+    links = [(node, node + 1) for node in range(0, 40, 2)]
+    pairs = literal_rows(spark, [ends * 2 for ends in [*links, (0, 2)]], "a long, b long, of_a long, of_b long")
+    assert rows(line_dedup._verified(pairs, lines, LineRule())) == in_order(links)
+    assert max(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
